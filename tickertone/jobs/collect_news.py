@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.sources import news_pages
 from tickertone.sources.csv_tables import store_csv, write_csv
 from tickertone.sources.files import child
-from tickertone.sources.schemas import COLLECTED_ARTICLES, NEWS_PAGES
-from tickertone.sources.tables import read_table
+from tickertone.sources.schemas import COLLECTED_ARTICLES
 from tickertone.sources.workspace import cached
 
 TABLE = "articles"
@@ -23,7 +22,7 @@ def run(
     Failed or malformed pages and articles without a readable publish time go to a quarantine
     table with their text and the reason.
     """
-    with cached(news_pages.unpack_pages(read_table(spark, pages_location, NEWS_PAGES))) as unpacked:
+    with cached(news_pages.unpack_pages(news_pages.read_pages(spark, pages_location))) as unpacked:
         write_csv(news_pages.rejected(unpacked), child(output, QUARANTINE))
         articles = news_pages.published_between(unpacked, since, until).select(COLLECTED_ARTICLES.names)
         return store_csv(articles, child(output, TABLE))

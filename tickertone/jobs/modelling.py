@@ -69,29 +69,37 @@ def score_latest_bars(
     return store_parquet(scored.select(columns), child(output, "latest_signals"))
 
 
-def classify_headlines(labels: DataFrame, articles: DataFrame, output: str) -> DataFrame:
-    """Train and save a headline classifier, report its holdout accuracy and apply it to every distinct headline."""
-    spark, split, split_name = labels.sparkSession, split_labels(labels), F.col("split_name")
+def train_headline_model(labels: DataFrame, output: str) -> HeadlineClassifier | None:
+    """Train a headline classifier, save it and report its holdout accuracy. None without training rows."""
+    split, split_name = split_labels(labels), F.col("split_name")
     train = split.where(split_name == "train")
     if train.isEmpty():
-        return small_table(spark, [], CLASSIFIED_HEADLINES)
+        return None
     model = HeadlineClassifier.fit(train)
     is_right = (F.col("sentiment_label") == F.col("human_label")).cast("int")
     accuracy = score_headlines(split.where(split_name == "holdout"), model).agg(
         F.count("*").alias("holdout_rows"), F.avg(is_right).alias("holdout_accuracy")
     )
     run_concurrently(
-        spark,
+        labels.sparkSession,
         [
             lambda: model.save(child(output, "headline_model")),
             lambda: write_csv(accuracy, child(output, "reports/holdout_accuracy")),
         ],
     )
+    return model
+
+
+def classify_headlines(labels: DataFrame, articles: DataFrame, output: str) -> DataFrame:
+    """Train a headline classifier and apply it to every distinct headline, next to its human label."""
+    model = train_headline_model(labels, output)
+    if model is None:
+        return small_table(labels.sparkSession, [], CLASSIFIED_HEADLINES)
     headlines = (
         articles.select("article_id", "title")
         .dropna()
         .distinct()
-        .join(split.drop("title"), "article_id", "left")
+        .join(split_labels(labels).drop("title"), "article_id", "left")
         .fillna({"split_name": "unlabelled"})
     )
     return score_headlines(headlines, model).select(CLASSIFIED_HEADLINES.names)

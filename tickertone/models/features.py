@@ -36,17 +36,14 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
         """Measure all features in one pass. A constant feature has a deviation of exactly 0."""
-        values = [F.col(name) for name in features]
-        means, deviations, count = (
-            train.select([feature_value(name).alias(name) for name in features])
-            .agg(
-                F.array([F.avg(value) for value in values]).alias("means"),
-                F.array([F.stddev_pop(value) * varies(value).cast("int") for value in values]).alias("deviations"),
-                F.count("*"),
-            )
-            .first()
+        value = F.col("value")
+        cells = train.select(F.posexplode(F.array([feature_value(name) for name in features])).alias("position", "value"))
+        measured = cells.groupBy("position").agg(
+            F.avg(value), F.when(varies(value), F.stddev_pop(value)).otherwise(0.0), F.count("*")
         )
-        return cls(tuple(features), tuple(means), tuple(deviations), count)
+        rows = sorted(measured.collect()) or [(position, None, None, 0) for position in range(len(features))]
+        _, means, deviations, counts = zip(*rows, strict=True)
+        return cls(tuple(features), means, deviations, counts[0])
 
     @classmethod
     def from_table(cls, scaling: DataFrame) -> Scaler:

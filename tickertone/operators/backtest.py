@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickertone.functions import trading
 from tickertone.functions.numeric import nan_to_null, ratio_or_zero, varies
 from tickertone.functions.trading import HOLD, RISK_FREE_RATE, TRADING_COST, growth
-from tickertone.operators.series import BY_MODEL, Series, with_forward_return
+from tickertone.operators.series import BY_MODEL, Series, join_on_day, with_forward_return
 from tickertone.sources.schemas import BAR_KEY
 
 LEDGER_COLUMNS = (
@@ -45,7 +45,7 @@ METRIC_COLUMNS = (
 
 def with_close(signals: DataFrame, bars: DataFrame) -> DataFrame:
     """The signals that have a cleaned bar on their day, with its ``close_price``."""
-    return signals.join(bars.select(*BAR_KEY, "close_price"), BAR_KEY)
+    return join_on_day(signals, bars.select(*BAR_KEY, "close_price"))
 
 
 def with_market_returns(rows: DataFrame, series: Series = BY_MODEL, strict: bool = False) -> DataFrame:

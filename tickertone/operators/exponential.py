@@ -13,11 +13,13 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Mapping
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.operators.series import BY_SYMBOL, Series, with_simple_return
+from tickertone.operators.series import BY_SYMBOL, Series, with_row_number, with_simple_return
 
 # How much the log of a weight falls over one block. Twice this must stay below the log of the largest double.
 _LOG_DECAY_PER_BLOCK = 300
@@ -33,19 +35,25 @@ def decay_of(span: float) -> float:
 def _with_earlier_sums(
     rows: DataFrame, terms: Mapping[str, tuple[Column, int]], clock: Column, decay: float, series: Series
 ) -> DataFrame:
-    """Add the decayed sum over earlier rows of each term, given as its value and the power of its decay."""
+    """Add ``_block`` and the decayed sum over earlier rows of each term: a value and the power of its decay."""
     length = math.floor(_LOG_DECAY_PER_BLOCK / -math.log(decay))
+    block, scale, zero = F.floor(clock / length), F.col("_scale"), F.lit(0.0)
     in_block = series.by("_block").earlier
     block_before = Window.partitionBy(*series.keys).orderBy("_block").rangeBetween(-1, -1)
-    zero = F.lit(0.0)
-    scales = {f"_scale_{power}": F.pow(F.lit(decay**-power), clock % length) for _, power in terms.values()}
-    sums = {}
+    running, complete = {}, {}
     for name, (value, power) in terms.items():
-        scale = F.col(f"_scale_{power}")
-        total = F.sum(value * scale)
-        carried = F.coalesce(total.over(block_before), zero) / (decay**-power) ** length
-        sums[name] = (F.coalesce(total.over(in_block), zero) + carried) / scale
-    return rows.withColumns({"_block": F.floor(clock / length), **scales}).withColumns(sums).drop("_block", *scales)
+        term_scale = reduce(mul, [scale] * power)
+        total = F.sum(value * term_scale)
+        running[name] = F.coalesce(total.over(in_block), zero)
+        carried = F.coalesce(total.over(block_before), zero) / (1 / decay) ** (power * length)
+        complete[name] = (F.col(name) + carried) / term_scale
+    # In this order, the sort for the first window also serves the second.
+    return (
+        rows.withColumns({"_block": block, "_scale": F.pow(F.lit(1 / decay), clock - block * length)})
+        .withColumns(running)
+        .withColumns(complete)
+        .drop("_scale")
+    )
 
 
 def with_ema(bars: DataFrame, name: str = "ema_20", span: float = 20, series: Series = BY_SYMBOL) -> DataFrame:
@@ -58,12 +66,12 @@ def with_ema(bars: DataFrame, name: str = "ema_20", span: float = 20, series: Se
     if decay == 0:
         return bars.withColumn(name, series.filled(close))
     smoothing = 1.0 - decay
-    observed_at, gap, share = F.col("_observed_at"), F.col("_gap"), F.col("_share")
+    observed_at, gap, share = F.when(close.isNotNull(), F.col("row_number")), F.col("_gap"), F.col("_share")
     total_weight = F.pow(F.lit(decay), gap) + smoothing
     # A close after a gap ages the past by ``decay**gap / total_weight``; the clock runs on by that many rows.
     tick = F.when(gap > 1, gap - F.log(total_weight) / math.log(decay)).when(close.isNotNull(), 1.0)
     timed = (
-        bars.withColumn("_observed_at", F.when(close.isNotNull(), F.row_number().over(series.ordered)))
+        with_row_number(bars, series)
         .withColumn("_gap", observed_at - F.max(observed_at).over(series.earlier))
         .withColumns(
             {
@@ -75,7 +83,7 @@ def with_ema(bars: DataFrame, name: str = "ema_20", span: float = 20, series: Se
     return (
         _with_earlier_sums(timed, {name: (share, 1)}, F.col("_clock"), decay, series)
         .withColumn(name, F.col(name) + share)
-        .drop("_observed_at", "_gap", "_clock", "_share")
+        .drop("_gap", "_clock", "_share", "_block")
     )
 
 
@@ -87,27 +95,22 @@ def with_ewm_volatility(bars: DataFrame, spans: Mapping[str, float], series: Ser
     label a halted stock a buy.
     """
     change = F.col("simple_return")
-    has_varied = F.min(change).over(series.so_far) < F.max(change).over(series.so_far)
-    rows = with_simple_return(bars, series).withColumns(
-        {
-            "_clock": F.row_number().over(series.ordered),
-            "_has_varied": F.when(change.isNotNull() & (F.count(change).over(series.so_far) >= 2), has_varied),
-        }
-    )
     present = F.when(change.isNotNull(), 1.0)
     terms = {"_weight": (present, 1), "_sum": (change, 1), "_squares": (change * change, 1), "_weight2": (present, 2)}
     weight, total, squares, squared_weights = map(F.col, terms)
     # The current return, of weight 1, is added in expanded form. That stays accurate when the
     # earlier returns weigh almost nothing, as they do after a long gap.
     spread = (weight * squares - total * total) + (squares - change * (total * 2.0 - change * weight))
-    correction = (weight * weight - squared_weights) + weight * 2.0
-    variance = F.greatest(F.try_divide(spread, correction), F.lit(sys.float_info.min))
-    varied = F.col("_has_varied")
-    deviation = F.when(varied, F.sqrt(variance)).when(~varied, 0.0)
+    variance = F.try_divide(spread, (weight * weight - squared_weights) + weight * 2.0)
+    # Blocks follow the dates, so this is the series' own order, and the rows are in it already.
+    so_far = Window.partitionBy(*series.keys).orderBy("_block", series.order).rowsBetween(Window.unboundedPreceding, 0)
+    # A row without a return ages all weights alike, which leaves the variance as it was.
+    latest_variance = F.greatest(F.last(variance, ignorenulls=True).over(so_far), F.lit(sys.float_info.min))
+    has_varied = F.min(change).over(so_far) < F.max(change).over(so_far)
+    deviation = F.when(has_varied, F.sqrt(latest_variance)).when(F.count(change).over(so_far) >= 2, 0.0)
+    rows = with_simple_return(bars, series)
     for name, span in spans.items():
-        decay = decay_of(span)
-        if decay == 0:
-            raise ValueError("a deviation needs a span above 1")
-        rows = _with_earlier_sums(rows, terms, F.col("_clock"), decay, series).withColumn(name, deviation)
-    # A row without a return ages all weights alike, which leaves the deviation as it was.
-    return rows.withColumns({name: series.filled(F.col(name)) for name in spans}).drop("_clock", "_has_varied", *terms)
+        if span <= 1:
+            raise ValueError(f"a deviation needs a span above 1, got {span}")
+        rows = _with_earlier_sums(rows, terms, F.col("row_number"), decay_of(span), series).withColumn(name, deviation)
+    return rows.drop("_block", *terms)

@@ -32,35 +32,41 @@ def momentum(value: Column, rows: int, series: Series = BY_SYMBOL) -> Column:
     return value - series.shifted(value, -rows)
 
 
-def with_rsi(bars: DataFrame, rows: int = 14, series: Series = BY_SYMBOL) -> DataFrame:
-    """Add ``rsi``: ``100 - 100 / (1 + mean / deviation)`` of the latest simple returns.
+def rsi(mean: Column, deviation: Column) -> Column:
+    """``100 - 100 / (1 + mean / deviation)`` of returns: an unbounded drift-to-noise reading, not Wilder's index.
 
-    This is a drift-to-noise reading, not Wilder's index, and it is unbounded. Its limits are
-    spelled out because Spark has no floating-point division by zero.
+    Its limits are spelled out because Spark has no floating-point division by zero.
     """
-    change, mean, deviation = F.col("simple_return"), F.col("_mean"), F.col("_deviation")
     divisor = F.try_divide(mean, deviation) + 1.0
-    rsi = (
+    return (
         F.when((deviation == 0) & (mean != 0), 100.0)
         .when(divisor == 0, -math.inf)
         .otherwise(100.0 - F.try_divide(F.lit(100.0), divisor))
     )
-    moments = {"_mean": moving_average(change, rows, series), "_deviation": moving_deviation(change, rows, series)}
-    return with_simple_return(bars, series).withColumns(moments).withColumn("rsi", rsi).drop(*moments)
+
+
+def with_moving_indicators(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """Add the five indicators over a fixed number of rows. ``volatility_20`` measures prices, not returns."""
+    close, change = F.col("close_price"), F.col("simple_return")
+    windows = {
+        "sma_20": moving_average(close, 20, series),
+        "sma_50": moving_average(close, 50, series),
+        "volatility_20": moving_deviation(close, 20, series),
+        "momentum_10": momentum(close, 10, series),
+        "_drift": moving_average(change, 14, series),
+        "_noise": moving_deviation(change, 14, series),
+    }
+    return (
+        with_simple_return(bars, series)
+        .withColumns(windows)
+        .withColumn("rsi", rsi(F.col("_drift"), F.col("_noise")))
+        .drop("_drift", "_noise")
+    )
 
 
 def with_indicators(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Add the six indicators that the signal model uses to cleaned bars."""
-    close = F.col("close_price")
-    windowed = with_rsi(bars, 14, series).withColumns(
-        {
-            "sma_20": moving_average(close, 20, series),
-            "sma_50": moving_average(close, 50, series),
-            "volatility_20": moving_deviation(close, 20, series),
-            "momentum_10": momentum(close, 10, series),
-        }
-    )
-    return with_ema(windowed, "ema_20", 20, series)
+    return with_ema(with_moving_indicators(bars, series), series=series)
 
 
 def latest_indicators(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:

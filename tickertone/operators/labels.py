@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.trading import BUY, HOLD, SELL
 from tickertone.operators.bars import clean_bars
-from tickertone.operators.exponential import with_ewm_volatility
-from tickertone.operators.indicators import with_indicators
-from tickertone.operators.series import BY_SYMBOL, Series, with_simple_return
+from tickertone.operators.exponential import with_ema, with_ewm_volatility
+from tickertone.operators.indicators import with_moving_indicators
+from tickertone.operators.series import BY_SYMBOL, Series, join_on_day, with_simple_return
 from tickertone.sources.schemas import LABELLED_BARS
 
 
@@ -51,16 +51,21 @@ def _with_label_inputs(bars: DataFrame, rules: Sequence[Barriers], series: Serie
     """Add the extremes of each row's path once per horizon, and the volatility once per span."""
     horizons = sorted({rule.horizon for rule in rules})
     change, order = F.col("simple_return"), F.col(series.order)
-    ahead = {f"_return_{step}": series.shifted(change, step) for step in range(horizons[-1])}
+    ahead = {f"_return_{step}": series.shifted(change, step) for step in range(1, horizons[-1])}
     beyond = {f"_beyond_{horizon}": series.shifted(order, horizon + 1) for horizon in horizons}
-    path = list(accumulate(map(F.col, ahead)))
+    path = list(accumulate(map(F.col, ahead), initial=change))
     extremes = {}
     for horizon in horizons:
-        is_known = path[horizon - 1].isNotNull() & F.col(f"_beyond_{horizon}").isNotNull()
-        points = F.array(*path[:horizon])
-        extremes[f"_high_{horizon}"] = F.when(is_known, F.array_max(points))
-        extremes[f"_low_{horizon}"] = F.when(is_known, F.array_min(points))
-    rows = with_simple_return(bars, series).withColumns(ahead | beyond).withColumns(extremes).drop(*ahead, *beyond)
+        is_known = F.col("_path")[horizon - 1].isNotNull() & F.col(f"_beyond_{horizon}").isNotNull()
+        points = F.when(is_known, F.slice(F.col("_path"), 1, horizon))
+        extremes.update({f"_high_{horizon}": F.array_max(points), f"_low_{horizon}": F.array_min(points)})
+    rows = (
+        with_simple_return(bars, series)
+        .withColumns(ahead | beyond)
+        .withColumn("_path", F.array(path))
+        .withColumns(extremes)
+        .drop("_path", *ahead, *beyond)
+    )
     spans = {f"_volatility_{rule.span}": rule.span for rule in rules if rule.needs_volatility}
     return with_ewm_volatility(rows, spans, series) if spans else rows
 
@@ -106,7 +111,7 @@ def with_barrier_label(bars: DataFrame, rule: Barriers = STANDARD_BARRIERS, seri
 
 def attach_labels(bars: DataFrame, labels: DataFrame, how: str = "inner", series: Series = BY_SYMBOL) -> DataFrame:
     """Join separately stored labels to bars. A ``left`` join keeps the bars that have none."""
-    return bars.join(labels, [*series.keys, series.order], how)
+    return join_on_day(bars, labels, how, series)
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
@@ -116,7 +121,8 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 def labelled_features(bars: DataFrame, rule: Barriers = STANDARD_BARRIERS) -> DataFrame:
     """Landed bars with their label and six indicators, without the rows that end up incomplete."""
-    labelled = with_indicators(with_barrier_label(clean_bars(bars), rule))
+    # The windows in date order come first, because each exponential statistic sorts the rows its own way.
+    labelled = with_ema(with_barrier_label(with_moving_indicators(clean_bars(bars)), rule))
     return drop_incomplete(labelled.select(LABELLED_BARS.names))
 
 

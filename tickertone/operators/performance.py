@@ -12,7 +12,7 @@ from tickertone.functions.numeric import TOLERANCE, is_finite, ratio_or_zero
 from tickertone.functions.trading import BUY, HOLD, SELL, growth, override_signal, position_side, sharpe_ratio
 from tickertone.operators.backtest import with_drawdown
 from tickertone.operators.sentiment import by_trade_date
-from tickertone.operators.series import BY_MODEL, Series
+from tickertone.operators.series import BY_MODEL, Series, join_on_day
 from tickertone.operators.signals import TRADING_THRESHOLD
 from tickertone.sources.schemas import BAR_KEY
 
@@ -139,7 +139,7 @@ def trade_chain(touches: DataFrame, news_days: DataFrame, threshold: float = TRA
 
     trade = F.col("trade")
     return (
-        touches.join(strong_days.where(signal != HOLD), BAR_KEY)
+        join_on_day(touches, strong_days.where(signal != HOLD))
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_list(F.struct("trade_date", "exit_date", signal, "exit_return"))).alias("candidates"))
         .select(

@@ -22,16 +22,15 @@ WORDING_COLUMNS = ("voted_label", "label_distribution", "majority_label", "senti
 
 def with_probabilities(articles: DataFrame) -> DataFrame:
     """Add the class probabilities and ``sentiment_label`` of ``logits``. Unusable logits give nulls."""
-    checked = F.col("_usable_logits")
-    logits = {name: F.get(checked, index) for index, name in enumerate(CLASSES)}
-    added = dict(zip(CLASSES, expressions.softmax(list(logits.values())), strict=True))
-    added["sentiment_label"] = expressions.top_label(logits)
-    raw = F.col("logits")
-    return (
-        articles.withColumn("_usable_logits", F.when(expressions.usable_logits(raw), raw))
-        .withColumns(added)
-        .drop("_usable_logits")
-    )
+    raw, names = F.col("logits"), [f"_{name}_logit" for name in CLASSES]
+    unpacked = F.struct([F.get(raw, index).alias(name) for index, name in enumerate(names)])
+    logits = [F.col(name) for name in names]
+    added = dict(zip(CLASSES, expressions.softmax(logits), strict=True))
+    added["sentiment_label"] = expressions.top_label(dict(zip(CLASSES, logits, strict=True)))
+    # A generator's output is never inlined. Without it, a later filter on the label would repeat the
+    # checks a dozen times and make the generated code too long for the JVM to compile.
+    checked = F.inline_outer(F.when(expressions.usable_logits(raw), F.array(unpacked)))
+    return articles.select("*", checked).withColumns(added).drop(*names)
 
 
 def with_publish_date(articles: DataFrame) -> DataFrame:

@@ -65,17 +65,38 @@ BY_SYMBOL = Series(("symbol",))
 BY_MODEL = BY_SYMBOL.by("model_name")
 
 
+def join_on_day(rows: DataFrame, days: DataFrame, how: str = "inner", series: Series = BY_SYMBOL) -> DataFrame:
+    """Join a table with one row per series and date.
+
+    Such a table grows with the data, but its files compress so well that Spark would broadcast
+    millions of its rows. It comes partitioned by this key already, so a merge join is cheap.
+    """
+    return rows.join(days.hint("merge"), [*series.keys, series.order], how)
+
+
 def with_filled_close(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Add ``filled_close``, the last close carried over gaps. Leading gaps stay null."""
     return bars.withColumn("filled_close", series.filled(F.col("close_price")))
 
 
+def with_row_number(rows: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """Add ``row_number``, from 1 in each series, unless an earlier step has."""
+    return rows if "row_number" in rows.columns else rows.withColumn("row_number", F.row_number().over(series.ordered))
+
+
 def with_simple_return(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
-    """Add ``filled_close`` and its change from the previous row, ``simple_return``, unless both are there."""
-    if {"filled_close", "simple_return"} <= set(bars.columns):
+    """Add ``filled_close``, its change from the previous row as ``simple_return``, and ``row_number``.
+
+    Indicators and labels all start from these, so they are computed only if an earlier step has not.
+    """
+    if {"filled_close", "simple_return", "row_number"} <= set(bars.columns):
         return bars
-    close = F.col("filled_close")
-    return with_filled_close(bars, series).withColumn("simple_return", simple_return(series.shifted(close, -1), close))
+    return (
+        with_row_number(with_filled_close(bars, series), series)
+        .withColumn("_previous_close", F.last(F.col("close_price"), ignorenulls=True).over(series.earlier))
+        .withColumn("simple_return", simple_return(F.col("_previous_close"), F.col("filled_close")))
+        .drop("_previous_close")
+    )
 
 
 def with_forward_return(rows: DataFrame, name: str = "forward_log_return", series: Series = BY_SYMBOL) -> DataFrame:

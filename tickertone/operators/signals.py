@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.numeric import sum_or_zero
 from tickertone.functions.trading import BUY, SELL, SIGNALS, order_side, override_signal
 from tickertone.operators.sentiment import by_trade_date
+from tickertone.operators.series import join_on_day
 from tickertone.sources.schemas import BAR_KEY, SIGNAL_KEY
 
 # Sentiment thresholds: the one that reports judge, the one that trades, and those that sweeps compare.
@@ -37,7 +38,7 @@ def clean_signals(signals: DataFrame) -> DataFrame:
 def with_sentiment_score(rows: DataFrame, news_days: DataFrame) -> DataFrame:
     """Add the ``sentiment_score`` of each row's symbol and ``trade_date``; 0 on a day without news."""
     scores = by_trade_date(news_days).select(*BAR_KEY, "sentiment_score")
-    return rows.join(scores, BAR_KEY, "left").fillna({"sentiment_score": 0.0})
+    return join_on_day(rows, scores, "left").fillna({"sentiment_score": 0.0})
 
 
 def adjusted_signal(lower: Column | float, upper: Column | float) -> Column:
@@ -91,8 +92,5 @@ def signal_markers(signals: DataFrame, bars: DataFrame) -> DataFrame:
     price = F.when(signal == BUY, F.col("low_price") * BUY_MARKER_FACTOR).otherwise(
         F.col("high_price") * SELL_MARKER_FACTOR
     )
-    return (
-        signals.where(signal.isin(BUY, SELL))
-        .join(bars, BAR_KEY)
-        .select(*SIGNAL_KEY, order_side(signal).alias("side"), price.alias("marker_price"))
-    )
+    marked = join_on_day(signals.where(signal.isin(BUY, SELL)), bars)
+    return marked.select(*SIGNAL_KEY, order_side(signal).alias("side"), price.alias("marker_price"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.numeric import correlation, is_finite
 from tickertone.operators.ranking import with_rank
 from tickertone.operators.sentiment import by_trade_date
-from tickertone.operators.series import BY_SYMBOL, Series, with_forward_return, with_simple_return
+from tickertone.operators.series import BY_SYMBOL, Series, join_on_day, with_forward_return, with_simple_return
 from tickertone.sources.schemas import BAR_KEY
 from tickertone.sources.workspace import materialize
 
@@ -24,7 +24,7 @@ def _returns_around_news(bars: DataFrame, news_days: DataFrame, offsets: range)
     )
     # Scores are joined before the windows, so the shuffles carry narrow rows.
     return (
-        with_simple_return(bars.join(scores, BAR_KEY, "left"))
+        with_simple_return(join_on_day(bars, scores, "left"))
         .withColumn("nearby", nearby)
         .where(F.col("sentiment_score").isNotNull())
         .select("symbol", "sentiment_score", F.inline("nearby").alias("row_offset", "trade_date", "simple_return"))
@@ -72,9 +72,8 @@ def ranked_returns(bars: DataFrame, news_days: DataFrame, groups: int = 3) -> Da
     """Each day, buy the symbols in the top of ``groups`` by sentiment and sell those in the bottom."""
     forward, rank, size = F.col("forward_log_return"), F.col("rank"), F.col("group_size")
     candidates = (
-        with_forward_return(bars)
+        join_on_day(with_forward_return(bars), by_trade_date(news_days))
         .where(is_finite(forward))
-        .join(by_trade_date(news_days), BAR_KEY)
         .select(*BAR_KEY, "sentiment_score", F.expm1(forward).alias("next_return"))
     )
     bands = {"_score": F.col("sentiment_score"), "_initials": F.substring("symbol", 1, 2)}

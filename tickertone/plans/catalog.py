@@ -10,11 +10,12 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.plans import learning, maintenance, news, prices, research, stages, strategies, streams
+from tickertone.plans import learning, maintenance, news, prices, research, stages, steps, strategies, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (stages, maintenance, prices, news, strategies, research, learning, streams)
+_MODULES = (stages, maintenance, prices, news, strategies, research, learning, streams, steps)
+_TABLE_USE = re.compile(r"(?<=FROM |JOIN )(\w+)(?:\((\w+)\))?")
 
 
 def named_queries() -> dict[str, Query]:
@@ -41,15 +42,18 @@ def has_sql(name: str) -> bool:
 def equivalent_sql(name: str) -> str:
     """One DuckDB statement over the landed tables that returns the same rows as the query.
 
-    A file may select from other files by their names; those become common table expressions.
+    A file may select from another by its name, or as ``name(table)`` if that one reads ``$source``.
+    The files it builds on become common table expressions.
     """
-    statements, needed = _sql_files(), {}
-
-    def require(part: str) -> None:
-        for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements[part]):
-            if source in statements and source not in needed:
-                require(source)
-        needed[part] = f"{part} AS (\n{statements[part]})"
-
-    require(name)
-    return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM {name}"
+    statements, expressions = _sql_files(), {}
+
+    def include(part: str, source: str | None = None) -> str:
+        alias = f"{part}_{source}" if source else part
+        if alias not in expressions:
+            text = statements[part].replace("$source", source or "")
+            body = _TABLE_USE.sub(lambda use: include(*use.groups()) if use[1] in statements else use[0], text)
+            expressions[alias] = f"{alias} AS (\n{body})"
+        return alias
+
+    include(name)
+    return "WITH " + ",\n".join(expressions.values()) + f"\nSELECT * FROM {name}"

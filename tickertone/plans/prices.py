@@ -23,7 +23,7 @@ def bar_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's filled close, backward simple return and forward log return."""
-    return series.with_forward_return(series.with_simple_return(inputs.closes(spark, data_dir)))
+    return series.with_forward_return(series.with_simple_return(inputs.closes(spark, data_dir))).drop("row_number")
 
 
 def ewm_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

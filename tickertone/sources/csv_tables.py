@@ -6,10 +6,11 @@ no text has to be reserved as a null marker.
 
 from __future__ import annotations
 
+import csv
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
@@ -36,6 +37,9 @@ HEADER_ALIASES = {
 }
 
 _DIALECT = {"header": "true", "escape": '"'}
+# The parser reads a bare empty field as the null marker. With a marker that no file contains,
+# bare empty fields are the only nulls, and quoted empty text stays text.
+_BARE_EMPTY = uuid.uuid4().hex
 _NESTED = (ArrayType, MapType, StructType)
 
 
@@ -59,23 +63,32 @@ def write_csv(rows: DataFrame, location: str) -> None:
     ).csv(location, mode="overwrite")
 
 
-def read_header(spark: SparkSession, location: str) -> list[str]:
-    """The column names of a CSV table, in our spelling."""
-    return [column_name(header) for header in spark.read.options(**_DIALECT).csv(location).columns]
-
-
 def read_csv(spark: SparkSession, location: str, schema: StructType, line_end: str = "\n") -> DataFrame:
-    """Read a CSV table whose columns are those of ``schema``, in order. A malformed row fails the read."""
+    """Read CSV files whose header is exactly ``schema``. Another header or a malformed row fails the read."""
     nested = {field.name: field.dataType for field in schema if isinstance(field.dataType, _NESTED)}
     flat = StructType([StructField(field.name, TEXT) if field.name in nested else field for field in schema])
-    # The parser reads a bare empty field as the null marker. With a marker that no file contains,
-    # bare empty fields are the only nulls, and quoted empty text stays text.
     reader = spark.read.schema(flat).options(
-        **_DIALECT, multiLine=True, lineSep=line_end, nullValue=uuid.uuid4().hex, mode="FAILFAST"
+        **_DIALECT, multiLine=True, lineSep=line_end, nullValue=_BARE_EMPTY, enforceSchema=False, mode="FAILFAST"
     )
-    decoded: dict[str, Column] = {name: F.from_json(name, kind) for name, kind in nested.items()}
     rows = reader.csv(location)
-    return rows.withColumns(decoded) if decoded else rows
+    return rows.withColumns({name: F.from_json(name, kind) for name, kind in nested.items()}) if nested else rows
+
+
+def open_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Read any CSV table under our column names. Columns that ``schema`` does not declare stay text."""
+    first_line = spark.read.text(location, lineSep="\n").first()
+    if first_line is None:
+        raise ValueError(f"{location} has no header")
+    headers = next(csv.reader([first_line.value]))
+    names = [column_name(header) for header in headers]
+    fields = [
+        StructField(header or _BARE_EMPTY, schema[name].dataType if name in schema.names else TEXT)
+        for header, name in zip(headers, names, strict=True)
+    ]
+    line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
+    rows = read_csv(spark, location, StructType(fields), line_end)
+    folder_columns = rows.columns[len(names) :]
+    return rows.toDF(*names, *folder_columns)
 
 
 def store_csv(rows: DataFrame, location: str) -> DataFrame:

@@ -53,16 +53,21 @@ def require_replaceable(spark: SparkSession, location: str, extension: str) -> N
             raise FileExistsError(f"{location} holds {name}, which is not part of a {extension} table")
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small text file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file."""
+    write_bytes(spark, location, text.encode())
+
+
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The content of a small text file, or None if it is absent."""
     file_system, path = _resolve(spark, location)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickertone.functions.dates import iso_instant
-from tickertone.sources.schemas import REJECTED_NEWS
+from tickertone.sources import files
+from tickertone.sources.schemas import NEWS_PAGES, REJECTED_NEWS
+from tickertone.sources.tables import read_table
 
 # The default collection range in epoch seconds, both inclusive, and the most pages a fetch asks for.
 SINCE = 1415862000
@@ -24,6 +30,21 @@ ARTICLE_SCHEMA = """
         secondaryTickers: struct<data: array<struct<id: string>>>
     >
 """
+# Every field that the service documents. Read as text, a list stays whole, as JSON.
+FULL_ARTICLE_SCHEMA = """
+    id string,
+    type string,
+    attributes struct<
+        publishOn: string, title: string, commentCount: string, isLockedPro: string,
+        gettyImageUrl: string, videoPreviewUrl: string, videoDuration: string
+    >,
+    relationships struct<
+        author: struct<data: struct<id: string, type: string>>,
+        primaryTickers: struct<data: string>,
+        secondaryTickers: struct<data: string>,
+        otherTags: struct<data: string>
+    >
+"""
 _ENVELOPE_SCHEMA = "pages array<struct<data: array<string>>>, closed boolean"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PAGE_FILE = r"/([^/]+)/([0-9]+)/([0-9]+)\.json\z"
@@ -44,6 +65,13 @@ def read_page_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def read_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Read landed pages from a table or from a folder of saved responses."""
+    if (files.first_data_file(spark, location) or "").endswith(".json"):
+        return read_page_files(spark, location)
+    return read_table(spark, location, NEWS_PAGES)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``items``, the JSON text of each article on a good page. It is null on any other page.
 
@@ -130,6 +158,27 @@ def published_between(unpacked: DataFrame, since: int = SINCE, until: int = UNTI
     return accepted(unpacked).where(F.unix_seconds("published_utc").between(since, until))
 
 
+def _leaves(struct: Column, kind: StructType, prefix: str = "") -> Iterator[Column]:
+    """The fields of nested structs, each named by its path in snake case."""
+    for field in kind:
+        name = prefix + re.sub(r"(?=[A-Z])", "_", field.name).lower()
+        if isinstance(field.dataType, StructType):
+            yield from _leaves(struct[field.name], field.dataType, f"{name}_")
+        else:
+            yield struct[field.name].alias(name)
+
+
+def all_article_fields(pages: DataFrame) -> DataFrame:
+    """One row per article on a good page with all its fields as flat text columns, unfiltered and unconverted."""
+    parsed = (
+        parse_pages(pages)
+        .select("page_id", F.posexplode_outer("items").alias("item_index", "item"))
+        .where(F.col("item_index").isNotNull())
+        .withColumn("article", F.from_json("item", FULL_ARTICLE_SCHEMA, _STRICT_JSON))
+    )
+    return parsed.select("page_id", "item_index", *_leaves(F.col("article"), parsed.schema["article"].dataType))
+
+
 def pages_to_refetch(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The page numbers that each fetch still lacks, up to the highest one it asked for."""
     fetch = ["fetch_id", "request_symbol"]

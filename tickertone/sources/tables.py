@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickertone.sources import csv_tables, files
-from tickertone.sources.schemas import LANDED_TABLES, TEXT
+from tickertone.sources.schemas import LANDED_TABLES
 
 
 class MissingColumnsError(ValueError):
@@ -33,11 +33,9 @@ def conform(rows: DataFrame, schema: StructType, source: str = "the table") -> D
 
 def open_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """All columns of a Parquet or CSV table. ``schema`` types the CSV columns it names; others stay text."""
-    if ".csv" not in (files.first_data_file(spark, location) or location.rsplit("/", 1)[-1]):
-        return spark.read.parquet(location)
-    header = csv_tables.read_header(spark, location)
-    fields = [schema[name] if name in schema.names else StructField(name, TEXT) for name in header]
-    return csv_tables.read_csv(spark, location, StructType(fields))
+    if ".csv" in (files.first_data_file(spark, location) or location.rsplit("/", 1)[-1]):
+        return csv_tables.open_csv(spark, location, schema)
+    return spark.read.parquet(location)
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
