@@ -57,8 +57,8 @@ def test_scaling_uses_the_population_deviation_and_leaves_constants_unscaled(spa
     columns = schema(rsi=DOUBLE, volume=DOUBLE)
     train = small_table(spark, [(4.0, 0.1), (-math.inf, 0.1), (None, 0.1), (4.0, 0.1)], columns)
     test = small_table(spark, [(8.0, 1.1)], columns)
-    assert_same_rows(test.select(Scaler.fit(train, columns.names).z_scores()), [(3.0, 1.0)])
-    assert_same_rows(test.select(Scaler.fit(train.limit(0), columns.names).z_scores()), [(None, None)])
+    assert_same_rows(Scaler.fit(train, columns.names).transform(test), [(3.0, 1.0)])
+    assert_same_rows(Scaler.fit(train.limit(0), columns.names).transform(test), [(None, None)])
 
 
 def test_the_pooled_forest_beats_chance_on_the_final_period(days, calendar):

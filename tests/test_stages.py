@@ -13,6 +13,7 @@ from tickertone.models.forest import ForestSettings
 from tickertone.operators import alignment
 from tickertone.operators.audit import AuditError
 from tickertone.plans.catalog import equivalent_sql
+from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.schemas import JOINED_DAYS
 from tickertone.sources.tables import read_table
 
@@ -144,4 +145,5 @@ def test_table_stream_and_query_commands_write_their_output(spark, awkward_dir,
     assert command(spark, "query", "date_bounds", "--data", awkward_dir, "--output", tmp_path / "bounds") == 0
     for location, name in {"imported_days": "import_team_exports", "bounds": "date_bounds"}.items():
         assert_same_rows(spark.read.parquet(str(tmp_path / location)), expected_rows(awkward_dir, name))
-    assert list(tmp_path.glob("live_session_bars/*/part-*"))
+    session_bars = KeyedTable.open(spark, str(tmp_path / "live_session_bars")).read()
+    assert_same_rows(session_bars, expected_rows(awkward_dir, "stream_session_bars"))

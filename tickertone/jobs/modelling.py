@@ -32,7 +32,7 @@ def scale_features(days: DataFrame, output: str) -> DataFrame:
     split = materialize(splits.chronological_split(days), "split")
     scaler = Scaler.fit(split.where(splits.is_train()))
     write_csv(scaler.to_table(days.sparkSession).coalesce(1), child(output, "reports/feature_scaling"))
-    return split.select(*BAR_KEY, "split_name", "barrier_label", *scaler.z_scores())
+    return scaler.transform(split, *BAR_KEY, "split_name", "barrier_label")
 
 
 def train_symbol_forests(days: DataFrame, output: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:

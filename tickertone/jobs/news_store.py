@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickertone.operators import sentiment
 from tickertone.operators.versions import union_batches, with_previous
-from tickertone.session import run_concurrently
 from tickertone.sources import news_pages
 from tickertone.sources.files import child
 from tickertone.sources.keyed_table import INITIAL_BATCH, KeyedTable
@@ -22,6 +21,7 @@ from tickertone.sources.schemas import (
     schema,
 )
 from tickertone.sources.tables import append_parquet
+from tickertone.sources.workspace import cached
 
 # A stored article has no page, and nulls sort first, so a page wins against one fetched at the same time.
 PAGE_VERSION = ["fetched_at", "page_id", "item_index"]
@@ -48,16 +48,11 @@ def merge_pages(
     spark = articles.sparkSession
     store = KeyedTable(spark, child(output, "current_articles"), CURRENT_ARTICLES, ARTICLE_KEY)
     pageless = articles.withColumns({"page_id": F.lit(None).cast(LONG), "item_index": F.lit(None).cast(INT)})
-    unpacked = news_pages.rejecting_missing_ids(news_pages.unpack_pages(pages))
-    run_concurrently(
-        spark,
-        [
-            lambda: store.upsert_newer(pageless, PAGE_VERSION, INITIAL_BATCH),
-            lambda: page_quarantine(spark, output).insert_absent(news_pages.rejected(unpacked)),
-        ],
-    )
+    store.upsert_newer(pageless, PAGE_VERSION, INITIAL_BATCH)
     before = store.read()
-    store.upsert_newer(news_pages.published_between(unpacked, since, until), PAGE_VERSION)
+    with cached(news_pages.rejecting_missing_ids(news_pages.unpack_pages(pages))) as unpacked:
+        page_quarantine(spark, output).insert_absent(news_pages.rejected(unpacked))
+        store.upsert_newer(news_pages.published_between(unpacked, since, until), PAGE_VERSION)
     previous = F.col("previous")
     change = F.when(previous.isNull(), "inserted").when(previous != F.struct(*PAGE_VERSION), "updated")
     return with_previous(store.read(), before, ARTICLE_KEY, PAGE_VERSION).select(

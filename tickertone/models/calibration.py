@@ -104,3 +104,24 @@ def fit_temperature(articles: DataFrame, labels: DataFrame, coldest: float = 0.1
         best = _minimise(examples, softest, unscaled, sharpest) if lowest_logit < 0 else unscaled
     result = (count, 1 / best.sharpness, unscaled.loss, min(best.loss, unscaled.loss), accuracy)
     return small_table(spark, [result], CALIBRATION)
+
+
+def reliability(scored: DataFrame, labels: DataFrame, bands: int = 10) -> DataFrame:
+    """Compare a text model's confidence with how often humans agree, per label and band of confidence.
+
+    A calibrated model has a ``mean_confidence`` close to its ``accuracy`` in every band.
+    """
+    label, confidence, human = F.col("sentiment_label"), F.col("confidence"), F.col("human_label")
+    band = F.least(F.floor(confidence * bands), F.lit(bands - 1)) / bands
+    return (
+        scored.where(label.isNotNull())
+        .groupBy("article_id", label, F.greatest(*CLASSES).alias("confidence"))
+        .count()
+        .join(labels.where(human.isin(*CLASSES)).select("article_id", human), "article_id")
+        .groupBy(label, band.alias("confidence_from"))
+        .agg(
+            F.sum("count").alias("examples"),
+            _mean(confidence).alias("mean_confidence"),
+            _mean((label == human).cast("int")).alias("accuracy"),
+        )
+    )

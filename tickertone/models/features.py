@@ -19,9 +19,18 @@ FEATURES = (*PRICE_FEATURES, *NEWS_FEATURES)
 SCALING = schema(position=INT, feature_name=TEXT, mean=DOUBLE, deviation=DOUBLE, train_rows=LONG)
 
 
+def _finite_or_zero(value: Column) -> Column:
+    return F.coalesce(finite(value), F.lit(0.0))
+
+
 def feature_value(name: str) -> Column:
     """A feature as a number: a flag is 1 or 0, and a missing or infinite value is 0."""
-    return F.coalesce(finite(F.col(name).cast("double")), F.lit(0.0))
+    return _finite_or_zero(F.col(name).cast("double"))
+
+
+def feature_array(names: Sequence[str]) -> Column:
+    """The ``feature_value`` of several features, in order."""
+    return F.transform(F.array([F.col(name).cast("double") for name in names]), _finite_or_zero)
 
 
 @dataclass(frozen=True)
@@ -37,7 +46,7 @@ class Scaler:
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
         """Measure all features in one pass. A constant feature has a deviation of exactly 0."""
         value = F.col("value")
-        cells = train.select(F.posexplode(F.array([feature_value(name) for name in features])).alias("position", "value"))
+        cells = train.select(F.posexplode(feature_array(features)).alias("position", "value"))
         measured = cells.groupBy("position").agg(
             F.avg(value), F.when(varies(value), F.stddev_pop(value)).otherwise(0.0), F.count("*")
         )
@@ -56,9 +65,12 @@ class Scaler:
         figures = zip(self.features, self.means, self.deviations, strict=True)
         return small_table(spark, [(position, *row, self.train_rows) for position, row in enumerate(figures)], SCALING)
 
-    def z_scores(self) -> list[Column]:
-        """The standardised features, named ``z_<feature>``. A constant feature is only centred."""
-        return [
-            ((feature_value(name) - F.lit(mean)) / (deviation or 1.0)).alias(f"z_{name}")
-            for name, mean, deviation in zip(self.features, self.means, self.deviations, strict=True)
-        ]
+    def z_array(self) -> Column:
+        """The standardised features, in order. A constant feature is only centred."""
+        means, divisors = F.lit(list(self.means)), F.lit([deviation or 1.0 for deviation in self.deviations])
+        return F.transform(feature_array(self.features), lambda value, index: (value - means[index]) / divisors[index])
+
+    def transform(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns and the standardised features, named ``z_<feature>``."""
+        scores = [F.col("_scores")[index].alias(f"z_{name}") for index, name in enumerate(self.features)]
+        return rows.withColumn("_scores", self.z_array()).select(*kept, *scores)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.trading import SELL, SIGNALS
 from tickertone.models import trees
-from tickertone.models.features import feature_value
+from tickertone.models.features import feature_array
 from tickertone.models.forest import DEFAULT_FOREST, ForestSettings
 from tickertone.models.splits import is_train
 from tickertone.operators.series import BY_SYMBOL
@@ -50,7 +50,7 @@ def per_symbol_signals(split: DataFrame, settings: ForestSettings = DEFAULT_FORE
     work = (
         split.select(
             *kept,
-            F.array([feature_value(name) for name in settings.features]).alias("features"),
+            feature_array(settings.features).alias("features"),
             F.count_if(is_train()).over(BY_SYMBOL.whole).alias("train_rows"),
             F.ceil(_TREE_ROWS_PER_GROUP / F.count("*").over(BY_SYMBOL.whole)).alias("trees_per_group"),
         )

@@ -9,10 +9,9 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Sequence
-from pathlib import Path
 
 import numpy as np
-from pyspark import SparkFiles, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from tickertone.functions.sentiment import CLASSES
@@ -23,8 +22,10 @@ from tickertone.sources import files
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MODEL_FILES = ("config.json", "model.onnx", "tokenizer.json")
+# About twice the size of a BERT base model.
+MAX_MODEL_BYTES = 900 * 2**20
 
-_DEFAULT_MAX_TOKENS = 512
+_MAX_TOKENS = 512
 _PIECES_PER_RUN = 64
 
 
@@ -60,29 +61,35 @@ def whole_text_logits(texts: Sequence[str], tokenizer, session) -> np.ndarray:
     return totals / np.maximum(lengths, 1)
 
 
-def transformer_model(spark: SparkSession, location: str) -> BatchFunctionModel:
-    """A text model from a model folder. Each executor fetches the folder once and each worker loads it once."""
+def _read_model_files(spark: SparkSession, location: str) -> dict[str, bytes]:
     missing = sorted(set(MODEL_FILES) - set(files.list_names(spark, location)))
     if missing:
         raise FileNotFoundError(f"{location} lacks {', '.join(missing)}")
-    config = json.loads(files.read_text(spark, files.child(location, "config.json")))
+    stored = spark.read.format("binaryFile").load([files.child(location, name) for name in MODEL_FILES])
+    if sum(file.length for file in stored.select("length").collect()) > MAX_MODEL_BYTES:
+        raise ValueError(f"{location} is too large to broadcast; load it on the executors with a BatchFunctionModel")
+    return {name: bytes(content) for name, content in stored.select("_metadata.file_name", "content").collect()}
+
+
+def transformer_model(spark: SparkSession, location: str) -> BatchFunctionModel:
+    """A text model from a model folder. Each executor receives the files once and each worker loads them once."""
+    contents = _read_model_files(spark, location)
+    config = json.loads(contents["config.json"])
     positions = class_positions(config["id2label"])
-    max_tokens = min(config.get("max_position_embeddings", _DEFAULT_MAX_TOKENS), _DEFAULT_MAX_TOKENS)
-    spark.sparkContext.addFile(location, recursive=True)
-    folder_name = location.rstrip("/").rsplit("/", 1)[-1]
+    max_tokens = min(config.get("max_position_embeddings", _MAX_TOKENS), _MAX_TOKENS)
+    shared = spark.sparkContext.broadcast(contents)
 
     def load():
         import onnxruntime
         from tokenizers import Tokenizer
 
-        folder = Path(SparkFiles.get(folder_name))
-        tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
+        tokenizer = Tokenizer.from_buffer(shared.value["tokenizer.json"])
         tokenizer.no_padding()
         tokenizer.enable_truncation(max_tokens)
         # Spark already runs one task per core.
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(str(folder / "model.onnx"), options, ["CPUExecutionProvider"])
+        session = onnxruntime.InferenceSession(shared.value["model.onnx"], options, ["CPUExecutionProvider"])
         return lambda titles: whole_text_logits(titles, tokenizer, session)[:, positions]
 
     return BatchFunctionModel(load)

@@ -6,13 +6,16 @@ logarithmic, so equity is the exponential of a running sum. All steps share one
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions import trading
 from tickertone.functions.numeric import nan_to_null, ratio_or_zero, varies
 from tickertone.functions.trading import HOLD, RISK_FREE_RATE, TRADING_COST, growth
-from tickertone.operators.series import BY_MODEL, Series, join_on_day, with_forward_return
+from tickertone.operators.joins import join_on_day
+from tickertone.operators.series import BY_MODEL, Series, with_forward_return
 from tickertone.sources.schemas import BAR_KEY
 
 LEDGER_COLUMNS = (
@@ -42,6 +45,8 @@ METRIC_COLUMNS = (
     "win_loss_ratio",
 )
 
+_VARIANT = "struct<signal: int, previous: int, total: double, peak: double>"
+
 
 def with_close(signals: DataFrame, bars: DataFrame) -> DataFrame:
     """The signals that have a cleaned bar on their day, with its ``close_price``."""
@@ -65,18 +70,24 @@ def with_market_returns(rows: DataFrame, series: Series = BY_MODEL, strict: bool
     )
 
 
+def _strategy_return(signal: Column) -> Column:
+    """Staying out earns 0 even on an infinite move. Adding zero clears a negative zero."""
+    return F.when(signal != HOLD, signal * F.col("returns") + 0.0).otherwise(0.0)
+
+
+def _with_daily_results(rows: DataFrame, previous_signal: Column, cost: float) -> DataFrame:
+    signal = F.col("predicted_signal")
+    results = {"strategy_returns": _strategy_return(signal), "trades": F.when(signal == previous_signal, 0).otherwise(1)}
+    net = F.col("strategy_returns") - F.col("trades") * cost
+    return rows.withColumns(results).withColumn("strategy_returns_tc", net)
+
+
 def with_strategy_returns(rows: DataFrame, series: Series = BY_MODEL, cost: float = TRADING_COST) -> DataFrame:
     """Add what ``predicted_signal`` earns before and after costs, and ``trades``.
 
     The first row and every change of signal are one trade, a reversal included.
     """
-    signal, gross = F.col("predicted_signal"), F.col("strategy_returns")
-    return rows.withColumns(
-        {
-            "strategy_returns": F.when(signal != HOLD, signal * F.col("returns") + 0.0).otherwise(0.0),
-            "trades": F.when(signal == series.shifted(signal, -1), 0).otherwise(1),
-        }
-    ).withColumn("strategy_returns_tc", gross - F.col("trades") * cost)
+    return _with_daily_results(rows, series.shifted(F.col("predicted_signal"), -1), cost)
 
 
 def with_equity(rows: DataFrame, series: Series = BY_MODEL) -> DataFrame:
@@ -111,6 +122,36 @@ def ledger(rows: DataFrame, series: Series = BY_MODEL, cost: float = TRADING_COS
     return trade(with_market_returns(rows, series, strict), series, cost)
 
 
+def trade_variants(
+    rows: DataFrame, signals: Sequence[Column], series: Series = BY_MODEL, cost: float = TRADING_COST
+) -> DataFrame:
+    """Trade several signals on rows that have their market ``returns``.
+
+    Each row comes out once per ``variant``, the signal's position in ``signals``, with its daily
+    results and drawdown. The variants pass through the windows side by side and are unpivoted last,
+    so their number adds nothing to any shuffle or sort.
+    """
+    daily, peaks, variants = {}, {}, []
+    for index, signal in enumerate(signals):
+        previous, total, peak = (f"_{part}_{index}" for part in ("previous", "total", "peak"))
+        daily[previous] = series.shifted(signal, -1)
+        daily[total] = nan_to_null(F.sum(_strategy_return(signal)).over(series.so_far))
+        peaks[peak] = F.max(total).over(series.so_far)
+        variants.append(F.struct(signal, previous, total, peak).cast(_VARIANT))
+    unpivoted = (
+        rows.withColumns(daily)
+        .withColumns(peaks)
+        .select(*rows.columns, F.posexplode(F.array(variants)).alias("variant", "_state"))
+        .withColumns(
+            {
+                "predicted_signal": F.col("_state.signal"),
+                "drawdown": trading.drawdown(F.exp("_state.total"), F.exp("_state.peak")),
+            }
+        )
+    )
+    return _with_daily_results(unpivoted, F.col("_state.previous"), cost).drop("_state")
+
+
 def series_sharpe(risk_free_rate: float = RISK_FREE_RATE) -> Column:
     """Aggregate over ledger rows: the Sharpe ratio before costs, flat days included."""
     gross = F.col("strategy_returns")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.numeric import finite, nan_to_null
+from tickertone.functions.numeric import finite
 from tickertone.operators.series import BY_SYMBOL
 from tickertone.sources.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
 
@@ -22,13 +22,6 @@ def clean_bars(bars: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
     return with_finite_prices(bars.dropDuplicates(list(key)))
 
 
-def bar_directions(bars: DataFrame) -> DataFrame:
-    """Tag each landed bar's volume ``red`` if the price fell during the day, else ``green``."""
-    fell = nan_to_null(F.col("close_price")) < nan_to_null(F.col("open_price"))
-    direction = F.when(fell, "red").otherwise("green")
-    return bars.dropDuplicates(BAR_KEY).select(*BAR_KEY, "volume", direction.alias("direction"))
-
-
 def bar_quality(bars: DataFrame) -> DataFrame:
     """Count the defects of each symbol's landed history.
 
@@ -66,7 +59,8 @@ def bar_quality(bars: DataFrame) -> DataFrame:
             F.max("flat_run").cast("bigint").alias("longest_flat_run"),
         )
     )
-    calendar = bars.select(day).distinct().withColumn("session", F.row_number().over(Window.orderBy(day)))
+    # One row per date is small whatever the table's size, and most symbols share their last date.
+    calendar = F.broadcast(bars.select(day).distinct().withColumn("session", F.row_number().over(Window.orderBy(day))))
     return (
         per_symbol.join(calendar.toDF("first_date", "first_session"), "first_date")
         .join(calendar.toDF("last_date", "last_session"), "last_date")

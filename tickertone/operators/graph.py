@@ -13,6 +13,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.operators.joins import join_skewed
 from tickertone.sources.workspace import materialize
 
 _STEPS_PER_CHECKPOINT = 8
@@ -29,7 +30,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     node, peer = F.col("node"), F.col("peer")
     around = both_ways(edges, "node", "root")
     smallest = around.groupBy(node).agg(F.least(node, F.min(peer)).alias("root"))
-    return around.where(peer > node).join(smallest, "node").select(peer.alias("node"), "root")
+    return join_skewed(around.where(peer > node), smallest, ["node"]).select(peer.alias("node"), "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     root, smallest = F.col("root"), F.col("smallest")
     moved = F.when(root == smallest, F.col("node")).otherwise(root)
     return (
-        edges.join(edges.groupBy("node").agg(F.min(root).alias("smallest")), "node")
+        join_skewed(edges, edges.groupBy("node").agg(F.min(root).alias("smallest")), ["node"])
         .select(moved.alias("node"), smallest.alias("root"))
         .distinct()
     )

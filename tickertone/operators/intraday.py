@@ -11,6 +11,7 @@ from tickertone.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, slot_
 from tickertone.functions.numeric import finite
 from tickertone.functions.trading import HOLD, TRADING_COST, log_return, override_signal
 from tickertone.operators import sentiment
+from tickertone.operators.joins import join_skewed
 from tickertone.operators.series import Series
 from tickertone.operators.signals import TRADING_THRESHOLD
 from tickertone.operators.versions import earliest_per_key
@@ -57,9 +58,6 @@ def news_reactions(
         .withColumn("hour", _hours_between(end - max(delays) * MICROS_PER_MINUTE, end + stale))
         .groupBy("symbol", "hour")
         .agg(F.collect_list(F.struct(end, "close_price")).alias("closes"))
-        # Joining on a derived key gives this side a plain shuffle, which adaptive execution needs
-        # on both sides before it will split an hour that holds very many articles.
-        .select("symbol", (F.col("hour") * MICROS_PER_HOUR).alias("hour_start"), "closes")
     )
 
     def price_at(time: Column) -> Column:
@@ -68,18 +66,16 @@ def news_reactions(
 
     kept = [*ARTICLE_KEY, "published_utc", "sentiment_label"]
     deliveries = sentiment.with_publish_instant(scored).select(*kept, "fetched_at")
+    articles = earliest_per_key(deliveries, ARTICLE_KEY, ["fetched_at"]).where(published.isNotNull())
     base = F.col("base_price")
+    changes = {f"return_{delay}m": price_at(published + delay * MICROS_PER_MINUTE) / base - 1.0 for delay in delays}
+    by_hour = articles.withColumn("hour", slot_number(published, MICROS_PER_HOUR))
     return (
-        earliest_per_key(deliveries, ARTICLE_KEY, ["fetched_at"])
-        .withColumn("hour_start", slot_number(published, MICROS_PER_HOUR) * MICROS_PER_HOUR)
-        .join(closes_by_hour, ["symbol", "hour_start"])
+        join_skewed(by_hour, closes_by_hour, ["symbol", "hour"])
         .withColumn("base_price", price_at(published))
         .where(base.isNotNull())
-        .select(
-            *kept,
-            base,
-            *[(price_at(published + delay * MICROS_PER_MINUTE) / base - 1.0).alias(f"return_{delay}m") for delay in delays],
-        )
+        .withColumns(changes)
+        .select(*kept, base, *changes)
     )
 
 
@@ -93,12 +89,16 @@ def sentiment_backtest(
     """Trade each bar on the news of the preceding ``memory_minutes``, and end every session flat.
 
     Articles are summed per second of publication first, which bounds each hour's side of the join.
+    News from before the first bar, usually most of it, is never shuffled.
     """
     memory = memory_minutes * MICROS_PER_MINUTE
     end, close, published, signal = F.col("bar_end"), F.col("close_price"), F.col("published"), F.col("signal")
+    first_start = bars.agg(F.unix_micros(F.min("bar_start"))).scalar()
     news = (
         sentiment.timed_articles(scored)
-        .groupBy(F.col("symbol").alias("news_symbol"), F.unix_micros("published_utc").alias("published"))
+        .withColumn("published", F.unix_micros("published_utc"))
+        .where(published > first_start - memory)
+        .groupBy(F.col("symbol").alias("news_symbol"), published)
         .agg(*sentiment.probability_sums())
     )
     is_recent = (

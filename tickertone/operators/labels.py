@@ -16,7 +16,8 @@ from tickertone.functions.trading import BUY, HOLD, SELL
 from tickertone.operators.bars import clean_bars
 from tickertone.operators.exponential import with_ema, with_ewm_volatility
 from tickertone.operators.indicators import with_moving_indicators
-from tickertone.operators.series import BY_SYMBOL, Series, join_on_day, with_simple_return
+from tickertone.operators.joins import join_on_day
+from tickertone.operators.series import BY_SYMBOL, Series, with_simple_return
 from tickertone.sources.schemas import LABELLED_BARS
 
 

@@ -98,7 +98,7 @@ def distinct_coverage(articles: DataFrame, log_sketch_size: int = 14) -> DataFra
 def frequent_words(scored: DataFrame, min_percent: float = 2) -> DataFrame:
     """The words found in at least ``min_percent`` of each label's headlines, with exact counts.
 
-    Every headline also contributes one null word, so the same pass counts the headlines.
+    Every headline also contributes one null word, so the same pass gives the three labels' totals.
     """
     word, count, total = F.col("word"), F.col("count"), F.col("label_titles")
     entries = F.array_append(F.array_distinct(words(F.col("title"))), F.lit(None).cast("string"))
@@ -110,7 +110,7 @@ def frequent_words(scored: DataFrame, min_percent: float = 2) -> DataFrame:
     )
     totals = counts.groupBy("sentiment_label").agg(F.sum(F.when(word.isNull(), count)).alias("label_titles"))
     return (
-        counts.join(totals, "sentiment_label")
+        counts.join(F.broadcast(totals), "sentiment_label")
         .where(F.when(word.isNotNull(), count * 100) >= total * min_percent)
         .select("sentiment_label", word, total, count.alias("word_titles"))
     )

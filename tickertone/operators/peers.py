@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import correlation
 from tickertone.operators import graph
+from tickertone.operators.joins import join_skewed
 from tickertone.operators.series import with_simple_return
 from tickertone.sources.schemas import ARTICLE_KEY
 from tickertone.sources.workspace import materialize
@@ -22,7 +23,7 @@ def _shared_mentions(articles: DataFrame) -> DataFrame:
     """The distinct mentions of a symbol by an article with several, whose number is its ``width``."""
     mentions = articles.select(ARTICLE_KEY).distinct()
     widths = mentions.groupBy("article_id").agg(F.count("*").alias("width")).where(F.col("width") > 1)
-    return mentions.join(widths, "article_id")
+    return join_skewed(mentions, widths, ["article_id"])
 
 
 def _pair_counts(mentions: DataFrame) -> DataFrame:
@@ -37,6 +38,14 @@ def _pair_counts(mentions: DataFrame) -> DataFrame:
     return matches.groupBy(PAIR).agg(F.count("*").alias("shared_articles"))
 
 
+def _with_both_sides(pairs: DataFrame, by_symbol: DataFrame, column: str) -> DataFrame:
+    """Add a symbol's ``column`` for both symbols of each pair, as ``<column>_a`` and ``<column>_b``."""
+    for side in "ab":
+        lookup = by_symbol.select(F.col("symbol").alias(f"symbol_{side}"), F.col(column).alias(f"{column}_{side}"))
+        pairs = join_skewed(pairs, lookup, [f"symbol_{side}"], "left")
+    return pairs
+
+
 def shared_articles(articles: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """The pairs of symbols with at least ``min_shared`` articles in common, and their exact number.
 
@@ -49,18 +58,15 @@ def shared_articles(articles: DataFrame, min_shared: int = MIN_SHARED) -> DataFr
     widest_first = Window.partitionBy("symbol").orderBy(F.desc("width"), "article_id")
     widest = mentions.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") < min_shared)
     set_aside = widest.groupBy("symbol").agg(F.collect_list("article_id").alias("set_aside"))
-    kept = mentions.join(set_aside, "symbol", "left").where(
-        ~F.array_contains("set_aside", F.col("article_id")).eqNullSafe(True)
+    article = F.col("article_id")
+    kept = join_skewed(mentions, set_aside, ["symbol"], "left").where(
+        ~F.array_contains("set_aside", article).eqNullSafe(True)
     )
+    other_symbol = F.when(F.array_contains("set_aside_a", article), F.col("symbol_b")).otherwise(F.col("symbol_a"))
     lookups = (
-        _pair_counts(kept)
-        .join(set_aside.toDF("symbol_a", "set_aside_a"), "symbol_a", "left")
-        .join(set_aside.toDF("symbol_b", "set_aside_b"), "symbol_b", "left")
+        _with_both_sides(_pair_counts(kept), set_aside, "set_aside")
         .withColumn("article_id", F.explode_outer(F.array_union("set_aside_a", "set_aside_b")))
-        .withColumn(
-            "symbol",
-            F.when(F.array_contains("set_aside_a", F.col("article_id")), F.col("symbol_b")).otherwise(F.col("symbol_a")),
-        )
+        .withColumn("symbol", other_symbol)
     )
     return (
         lookups.join(mentions, ARTICLE_KEY, "left")
@@ -76,11 +82,8 @@ def _article_counts(articles: DataFrame) -> DataFrame:
 
 def _with_sizes(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     """Add both symbols' numbers of articles and the number that either has."""
-    return (
-        pairs.join(counts.toDF("symbol_a", "articles_a"), "symbol_a")
-        .join(counts.toDF("symbol_b", "articles_b"), "symbol_b")
-        .withColumn("articles_of_either", F.col("articles_a") + F.col("articles_b") - F.col("shared_articles"))
-    )
+    either = F.col("articles_a") + F.col("articles_b") - F.col("shared_articles")
+    return _with_both_sides(pairs, counts, "articles").withColumn("articles_of_either", either)
 
 
 def co_mentioned(articles: DataFrame, bars: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
@@ -98,7 +101,7 @@ def co_mentioned(articles: DataFrame, bars: DataFrame, min_shared: int = MIN_SHA
         F.when(first_is_minor, first).otherwise(second).alias("minor"),
         F.when(first_is_minor, second).otherwise(first).alias("major"),
     )
-    returns = with_simple_return(bars).select("symbol", "trade_date", "simple_return").dropna()
+    returns = with_simple_return(bars).select("symbol", "trade_date", "simple_return").dropna().hint("merge")
     major_return = F.col("major_return")
     minor_return = F.when(major_return.isNotNull(), F.col("minor_return"))
     return (
@@ -121,11 +124,13 @@ def peer_groups(articles: DataFrame, min_shared: int = MIN_SHARED, min_percent:
     members = graph.connected_components(links, *PAIR).toDF("symbol", "group_symbol")
     sizes = members.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
     degrees = graph.both_ways(links, *PAIR).groupBy("node").count().toDF("symbol", "direct_peers")
-    return (
+    grouped = (
         counts.join(members, "symbol", "left")
         .join(degrees, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
-        .join(sizes, "group_symbol", "left")
+    )
+    return (
+        join_skewed(grouped, sizes, ["group_symbol"], "left")
         .select("symbol", "group_symbol", "group_size", "direct_peers")
         .fillna({"group_size": 1, "direct_peers": 0})
     )

@@ -11,8 +11,9 @@ from tickertone.functions.dates import month_name, year_name
 from tickertone.functions.numeric import TOLERANCE, is_finite, ratio_or_zero
 from tickertone.functions.trading import BUY, HOLD, SELL, growth, override_signal, position_side, sharpe_ratio
 from tickertone.operators.backtest import with_drawdown
+from tickertone.operators.joins import join_on_day
 from tickertone.operators.sentiment import by_trade_date
-from tickertone.operators.series import BY_MODEL, Series, join_on_day
+from tickertone.operators.series import BY_MODEL, Series
 from tickertone.operators.signals import TRADING_THRESHOLD
 from tickertone.sources.schemas import BAR_KEY
 

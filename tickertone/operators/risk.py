@@ -17,7 +17,7 @@ from tickertone.operators.series import BY_MODEL, Series
 from tickertone.session import spread
 
 # Resamples are drawn in chunks of about this many values, which keeps them in the processor's cache.
-_DRAWS_PER_CHUNK = 1 << 16
+_DRAWS_PER_CHUNK = 15_000
 
 
 def value_at_risk(
@@ -46,13 +46,17 @@ def _interval_function(resamples: int, coverage: float):
 
     def interval(returns: np.ndarray, seed: int) -> np.ndarray:
         random, days = np.random.default_rng(seed % 2**64), len(returns)
-        chunk = max(1, _DRAWS_PER_CHUNK // days)
-        ratios = []
+        chunk, centre = max(1, _DRAWS_PER_CHUNK // days), returns.mean()
+        centred, sums, squares = returns - centre, np.empty(resamples), np.empty(resamples)
         for start in range(0, resamples, chunk):
-            draws = returns[random.integers(days, size=(min(chunk, resamples - start), days))]
-            draws = draws[(draws != draws[:, :1]).any(axis=1)]
-            ratios.append((draws.mean(axis=1) - risk_free) / draws.std(axis=1, ddof=1))
-        return np.quantile(np.concatenate(ratios), tails) * yearly
+            draws = centred.take(random.integers(days, size=(min(chunk, resamples - start), days)))
+            sums[start : start + chunk] = draws.sum(axis=1)
+            squares[start : start + chunk] = np.einsum("ij,ij->i", draws, draws)
+        scatter = squares - sums * sums / days
+        # In a resample of equal values only rounding noise is left, and it has no ratio.
+        varies = scatter > squares * 1e-12
+        ratios = (centre + sums[varies] / days - risk_free) / np.sqrt(scatter[varies] / (days - 1))
+        return np.quantile(ratios, tails) * yearly
 
     def intervals(returns: pd.Series, seeds: pd.Series) -> pd.Series:
         return pd.Series([interval(values, int(seed)) for values, seed in zip(returns, seeds, strict=True)], dtype=object)

@@ -65,15 +65,6 @@ BY_SYMBOL = Series(("symbol",))
 BY_MODEL = BY_SYMBOL.by("model_name")
 
 
-def join_on_day(rows: DataFrame, days: DataFrame, how: str = "inner", series: Series = BY_SYMBOL) -> DataFrame:
-    """Join a table with one row per series and date.
-
-    Such a table grows with the data, but its files compress so well that Spark would broadcast
-    millions of its rows. It comes partitioned by this key already, so a merge join is cheap.
-    """
-    return rows.join(days.hint("merge"), [*series.keys, series.order], how)
-
-
 def with_filled_close(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Add ``filled_close``, the last close carried over gaps. Leading gaps stay null."""
     return bars.withColumn("filled_close", series.filled(F.col("close_price")))

@@ -1,4 +1,4 @@
-"""Trading signals: cleaning them, overriding them by news sentiment and marking them on a chart."""
+"""Trading signals: cleaning them and overriding them by news sentiment."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import sum_or_zero
-from tickertone.functions.trading import BUY, SELL, SIGNALS, order_side, override_signal
+from tickertone.functions.trading import BUY, SELL, SIGNALS, override_signal
+from tickertone.operators.joins import join_on_day
 from tickertone.operators.sentiment import by_trade_date
-from tickertone.operators.series import join_on_day
 from tickertone.sources.schemas import BAR_KEY, SIGNAL_KEY
 
 # Sentiment thresholds: the one that reports judge, the one that trades, and those that sweeps compare.
@@ -20,10 +20,6 @@ SWEEP_THRESHOLDS = (5, 10, 20, 40, 80, 90)
 # No score passes this one, so it stands for the model without an override.
 NO_OVERRIDE = 100
 
-# Markers are drawn just below the day's low for a buy and just above its high for a sell.
-BUY_MARKER_FACTOR = 0.99
-SELL_MARKER_FACTOR = 1.01
-
 
 def valid_signals(signals: DataFrame) -> DataFrame:
     """The delivered signals that are a sell, hold or buy, rather than null or an error code."""
@@ -84,13 +80,3 @@ def override_counts(
         )
         .withColumn("changed_signals", F.col("changed_to_sell") + F.col("changed_to_buy"))
     )
-
-
-def signal_markers(signals: DataFrame, bars: DataFrame) -> DataFrame:
-    """The price at which a chart draws each buy and sell signal, from cleaned signals and bars."""
-    signal = F.col("predicted_signal")
-    price = F.when(signal == BUY, F.col("low_price") * BUY_MARKER_FACTOR).otherwise(
-        F.col("high_price") * SELL_MARKER_FACTOR
-    )
-    marked = join_on_day(signals.where(signal.isin(BUY, SELL)), bars)
-    return marked.select(*SIGNAL_KEY, order_side(signal).alias("side"), price.alias("marker_price"))

@@ -6,36 +6,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import correlation, is_finite
+from tickertone.operators.joins import join_on_day
 from tickertone.operators.ranking import with_rank
 from tickertone.operators.sentiment import by_trade_date
-from tickertone.operators.series import BY_SYMBOL, Series, join_on_day, with_forward_return, with_simple_return
+from tickertone.operators.series import BY_SYMBOL, Series, with_forward_return, with_simple_return
 from tickertone.sources.schemas import BAR_KEY
 from tickertone.sources.workspace import materialize
 
 
-def _returns_around_news(bars: DataFrame, news_days: DataFrame, offsets: range) -> DataFrame:
-    """For each news day with a bar and each ``row_offset``, the known return so many bars later."""
+def _returns_around_news(bars: DataFrame, news_days: DataFrame, before: int, after: int) -> DataFrame:
+    """Each known return with the score of every news day nearby; it lies ``row_offset`` bars after that day."""
     scores = by_trade_date(news_days).select(*BAR_KEY, "sentiment_score")
-    change, day = F.col("simple_return"), F.col("trade_date")
-    nearby = F.arrays_zip(
-        F.lit(list(offsets)),
-        F.array(*[BY_SYMBOL.shifted(day, offset) for offset in offsets]),
-        F.array(*[BY_SYMBOL.shifted(change, offset) for offset in offsets]),
-    )
-    # Scores are joined before the windows, so the shuffles carry narrow rows.
+    score, number = F.col("sentiment_score"), F.col("row_number")
+    news_day = F.when(score.isNotNull(), F.struct(number.alias("news_row"), score))
     return (
         with_simple_return(join_on_day(bars, scores, "left"))
-        .withColumn("nearby", nearby)
-        .where(F.col("sentiment_score").isNotNull())
-        .select("symbol", "sentiment_score", F.inline("nearby").alias("row_offset", "trade_date", "simple_return"))
-        .where(change.isNotNull())
+        .withColumn("nearby", F.collect_list(news_day).over(BY_SYMBOL.ordered.rowsBetween(-after, before)))
+        .where(F.col("simple_return").isNotNull())
+        .select(*BAR_KEY, "simple_return", number, F.inline("nearby"))
+        .withColumn("row_offset", number - F.col("news_row"))
     )
 
 
 def lead_lag(bars: DataFrame, news_days: DataFrame, reach: int = 5) -> DataFrame:
     """Correlate each symbol's news-day scores with its returns up to ``reach`` bars earlier and later."""
     return (
-        _returns_around_news(bars, news_days, range(-reach, reach + 1))
+        _returns_around_news(bars, news_days, reach, reach)
         .groupBy("symbol", "row_offset")
         .agg(
             F.count("*").alias("pairs"),
@@ -58,7 +54,7 @@ def event_study(
     abnormal = F.col("total_return") - events * F.col("market_return")
     by_offset = Series(("side",), "row_offset")
     return (
-        _returns_around_news(bars, news_days.where(F.abs(score) > threshold), range(-before, after + 1))
+        _returns_around_news(bars, news_days.where(F.abs(score) > threshold), before, after)
         .groupBy(side.alias("side"), "row_offset", "trade_date")
         .agg(F.count("*").alias("event_count"), F.sum(change).alias("total_return"))
         .join(market, "trade_date")

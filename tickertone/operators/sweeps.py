@@ -12,36 +12,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import TOLERANCE, finite, is_finite
-from tickertone.functions.trading import HOLD
+from tickertone.functions.trading import HOLD, override_signal
 from tickertone.operators import backtest
 from tickertone.operators.ranking import exact_median
 from tickertone.operators.series import BY_MODEL, BY_SYMBOL, Series
-from tickertone.operators.signals import NO_OVERRIDE, SWEEP_THRESHOLDS, adjusted_signal
+from tickertone.operators.signals import NO_OVERRIDE, SWEEP_THRESHOLDS
 from tickertone.sources.workspace import materialize
 
 BASIS_POINTS = 10_000
+THRESHOLDS = (*SWEEP_THRESHOLDS, NO_OVERRIDE)
+
+
+def override_ledgers(rows: DataFrame, pairs: Sequence[tuple[int, int]], series: Series = BY_MODEL) -> DataFrame:
+    """The daily results of each series under every pair of ``lower_threshold`` and ``upper_threshold``."""
+    base, variant = F.col("base_signal"), F.col("variant")
+    signals = [override_signal(base, F.col("sentiment_score"), lower, upper) for lower, upper in pairs]
+    lowers, uppers = (F.lit(list(side)) for side in zip(*pairs, strict=True))
+    priced = backtest.with_market_returns(rows, series).withColumnRenamed("predicted_signal", "base_signal")
+    return backtest.trade_variants(priced, signals, series).withColumns(
+        {
+            "lower_threshold": lowers[variant],
+            "upper_threshold": uppers[variant],
+            "was_changed": F.col("predicted_signal") != base,
+        }
+    )
 
 
-def threshold_ledgers(
-    rows: DataFrame, thresholds: Sequence[int] = (*SWEEP_THRESHOLDS, NO_OVERRIDE), series: Series = BY_MODEL
-) -> DataFrame:
-    """A ledger per series and ``threshold``, with signals overridden where the score passes plus or minus it."""
-    threshold = F.col("threshold")
-    adjusted = adjusted_signal(-threshold, threshold)
-    overridden = (
-        backtest.with_market_returns(rows, series)
-        .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
-        .withColumns({"predicted_signal": adjusted, "was_changed": adjusted != F.col("predicted_signal")})
-    )
-    return backtest.trade(overridden, series.by("threshold"))
+def threshold_ledgers(rows: DataFrame, thresholds: Sequence[int] = THRESHOLDS, series: Series = BY_MODEL) -> DataFrame:
+    """The daily results of each series with signals overridden where the score passes plus or minus ``threshold``."""
+    pairs = [(-threshold, threshold) for threshold in sorted(set(thresholds))]
+    return override_ledgers(rows, pairs, series).withColumnRenamed("upper_threshold", "threshold")
 
 
-def threshold_sweep(
-    rows: DataFrame, thresholds: Sequence[int] = (*SWEEP_THRESHOLDS, NO_OVERRIDE), series: Series = BY_MODEL
-) -> DataFrame:
+def _summarize_overrides(ledgers: DataFrame, series: Series) -> DataFrame:
+    return backtest.summarize(ledgers, series, F.count_if("was_changed").alias("changed_signals"))
+
+
+def threshold_sweep(rows: DataFrame, thresholds: Sequence[int] = THRESHOLDS, series: Series = BY_MODEL) -> DataFrame:
     """The backtest metrics of every series at every threshold, and how many signals it changed."""
-    changed = F.count_if("was_changed").alias("changed_signals")
-    return backtest.summarize(threshold_ledgers(rows, thresholds, series), series.by("threshold"), changed)
+    return _summarize_overrides(threshold_ledgers(rows, thresholds, series), series.by("threshold"))
+
+
+def threshold_pair_sweep(rows: DataFrame, pairs: Sequence[tuple[int, int]], series: Series = BY_MODEL) -> DataFrame:
+    """``threshold_sweep`` for pairs of a lower and an upper threshold that need not mirror each other."""
+    ledgers = override_ledgers(rows, sorted(set(pairs)), series)
+    return _summarize_overrides(ledgers, series.by("lower_threshold", "upper_threshold"))
 
 
 def sentiment_only_sweep(days: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:

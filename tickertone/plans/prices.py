@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.operators import bars, exponential, indicators, labels, series
+from tickertone.operators import bars, charts, exponential, indicators, labels, series
 from tickertone.operators.labels import Barriers
 from tickertone.plans import inputs
 from tickertone.sources.schemas import BAR_KEY, INDICATOR_COLUMNS
@@ -18,7 +18,7 @@ def price_bar_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's volume, tagged red or green for a volume chart."""
-    return bars.bar_directions(load(spark, data_dir, "price_bars"))
+    return charts.bar_directions(load(spark, data_dir, "price_bars"))
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

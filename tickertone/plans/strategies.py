@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators import backtest, evaluation, labels, performance, risk, signals, sweeps
+from tickertone.operators import backtest, charts, evaluation, labels, performance, risk, signals, sweeps
 from tickertone.operators.backtest import METRIC_COLUMNS
 from tickertone.operators.series import BY_MODEL
-from tickertone.operators.signals import REPORT_THRESHOLD, SWEEP_THRESHOLDS
+from tickertone.operators.signals import NO_OVERRIDE, REPORT_THRESHOLD, SWEEP_THRESHOLDS, TRADING_THRESHOLD
 from tickertone.plans import inputs
 from tickertone.sources.schemas import BAR_KEY, SIGNAL_KEY
 
@@ -36,7 +36,12 @@ def override_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's buy and sell markers, at the price where a chart draws them."""
-    return signals.signal_markers(inputs.model_signals(spark, data_dir), inputs.bars(spark, data_dir))
+    return charts.signal_markers(inputs.model_signals(spark, data_dir), inputs.bars(spark, data_dir))
+
+
+def price_action_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything a candlestick chart of a model's signals draws: prices, averages, volume and markers."""
+    return charts.price_action(inputs.model_signals(spark, data_dir), inputs.bars(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +75,15 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def uneven_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest of every symbol and model with separate sell and buy thresholds, one-sided overrides included."""
+    levels = (REPORT_THRESHOLD, TRADING_THRESHOLD, NO_OVERRIDE)
+    pairs = [(-lower, upper) for lower in levels for upper in levels]
+    return sweeps.threshold_pair_sweep(inputs.priced_signals_with_news(spark, data_dir), pairs).select(
+        *BY_MODEL.keys, "lower_threshold", "upper_threshold", "trading_days", "signal_changes", *METRIC_COLUMNS
+    )
+
+
 def strategy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of model and threshold, ranked over all symbols."""
     return sweeps.leaderboard(threshold_sweep(spark, data_dir))

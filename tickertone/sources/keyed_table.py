@@ -7,6 +7,7 @@ stored file is ever modified or removed. A table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from tickertone.sources.tables import small_table
 
 INITIAL_BATCH = "initial"
 
+_DESCRIPTION = "_table.json"
 _MARKERS = "_commits"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -62,9 +64,14 @@ class KeyedTable:
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def exists(self) -> bool:
-        """Whether anything has been stored."""
-        return bool(self._commits())
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> KeyedTable:
+        """Open a table that has been written to, with the columns and keys it was created with."""
+        description = files.read_text(spark, files.child(location, _DESCRIPTION))
+        if not description:
+            raise FileNotFoundError(f"{location} holds no keyed table")
+        stored = json.loads(description)
+        return cls(spark, location, StructType.fromJson(stored["columns"]), stored["keys"])
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write with this batch name has finished."""
@@ -73,7 +80,8 @@ class KeyedTable:
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame.
 
-        ``within`` holds some of the key columns and narrows the read to the rows that match it.
+        ``within`` holds some of the key columns and narrows the read to the rows that match it. While it
+        and the recent changes are below Spark's broadcast threshold, the stored rows are not shuffled.
         """
         live = self._live_commits()
         if not live:
@@ -95,18 +103,15 @@ class KeyedTable:
 
     def insert_absent(self, rows: DataFrame, batch: str = "") -> None:
         """Insert the rows whose key is not stored yet."""
-        self.upsert(rows.join(self.read(), self.keys, "left_anti"), batch)
+        self.upsert(rows.join(self.read(within=rows.select(self.keys)), self.keys, "left_anti"), batch)
 
     def newer_than_stored(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's latest row by ``version``, unless the stored row is as new. Nulls are oldest."""
-        stored = self.read().select(*self.keys, F.struct(*version).alias("_stored_version"))
-        stored_version = F.col("_stored_version")
-        return (
-            latest_per_key(rows.select([name for name in self.schema.names if name in rows.columns]), self.keys, version)
-            .join(stored, self.keys, "left")
-            .where(stored_version.isNull() | (F.struct(*version) > stored_version))
-            .drop("_stored_version")
-        )
+        columns = [name for name in self.schema.names if name in rows.columns]
+        latest, stored_version = latest_per_key(rows.select(columns), self.keys, version), F.col("_stored_version")
+        stored = self.read(within=latest.select(self.keys)).select(*self.keys, F.struct(*version).alias("_stored_version"))
+        is_newer = stored_version.isNull() | (F.struct(*version) > stored_version)
+        return latest.join(stored, self.keys, "left").where(is_newer).select(columns)
 
     def upsert_newer(self, rows: DataFrame, version: Sequence[str], batch: str = "") -> None:
         """Keep each key's latest version, so the order in which rows arrive does not matter."""
@@ -148,4 +153,7 @@ class KeyedTable:
             *self.schema.names, F.lit(commit.number).cast(LONG).alias("_commit"), deleted.alias("_deleted")
         )
         stamped.write.parquet(files.child(self.location, commit.folder))
+        if commit.number == 1:
+            description = json.dumps({"columns": self.schema.jsonValue(), "keys": self.keys})
+            files.write_text(self.spark, files.child(self.location, _DESCRIPTION), description)
         files.write_text(self.spark, files.child(self.location, _MARKERS, commit.folder), "")
