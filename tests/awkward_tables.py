@@ -32,7 +32,15 @@ TITLES = [
     "steady \N{KELVIN SIGN}elvin İ 決算 steady",
     "loss " * 3000,
 ]
-ODD_TIMES = [None, "", "2024-03-04", "2024-03-04T10:00:00", "2024-02-30T10:00:00Z", " 2024-03-04T10:00:00Z", "03/04/2024"]
+ODD_TIMES = [
+    None,
+    "",
+    "2024-03-04",
+    "2024-03-04T10:00:00",
+    "2024-02-30T10:00:00Z",
+    " 2024-03-04T10:00:00Z",
+    "03/04/2024",
+]
 ODD_LOGITS = [None, [], [1.0, 2.0], [1.0, None, 0.0], [nan, 0.0, 0.0], [inf, 0.0, 0.0], [1.0] * 4, [2.0, 2.0, 2.0]]
 
 
@@ -91,7 +99,9 @@ def _bar_revisions(rng: random.Random, bars: list[tuple]) -> list[tuple]:
     untouched = {"HALTED", "ONE"}
     targets = rng.sample([bar for bar in bars if bar[0] not in untouched], 12)
     new_days = [
-        (symbol, WEEKDAYS[-1] + dt.timedelta(n), *[50.0 + n] * 5, 10) for symbol in ("PLAIN", "NO_NEWS") for n in (1, 2, 3)
+        (symbol, WEEKDAYS[-1] + dt.timedelta(n), *[50.0 + n] * 5, 10)
+        for symbol in ("PLAIN", "NO_NEWS")
+        for n in (1, 2, 3)
     ]
     changed = [(*bar[:3], rng.choice([None, nan, 51.0, 49.0]), *bar[4:]) for bar in targets[:8] * 2]
     rows = [*targets, *changed, *new_days, ("NEW", FIRST_DAY, *[None] * 6), ("PLAIN", None, *[1.0] * 5, 1)]
@@ -143,7 +153,7 @@ def _publish_time(rng: random.Random) -> str | None:
         moment = dt.datetime(2024, 3, 11, 20, tzinfo=dt.UTC) + dt.timedelta(minutes=5 * rng.randrange(120))
     else:
         day = FIRST_DAY + dt.timedelta(rng.randrange(55, 345))
-        clock = rng.choice([dt.time(0), dt.time(15), dt.time(15, 59, 59), dt.time(16), dt.time(17, 0, 1), dt.time(23, 30)])
+        clock = dt.time.fromisoformat(rng.choice(["00:00", "15:00", "15:59:59", "16:00", "17:00:01", "23:30"]))
         moment = dt.datetime.combine(day, clock, NEW_YORK)
     zone = rng.choice([NEW_YORK, NEW_YORK, dt.UTC, ZoneInfo("Asia/Kolkata")])
     return moment.astimezone(zone).isoformat().replace("+00:00", "Z")
@@ -182,7 +192,8 @@ def _news_pages(rng: random.Random) -> list[tuple]:
             "isLockedPro": rng.choice([True, False, None, []]),
         }
         tickers = rng.choice([[], [{"id": "a"}, {"id": "b.c"}], None, "none"])
-        related = {"author": {"data": rng.choice([None, {"id": "7"}, {"id": "x"}])}, "secondaryTickers": {"data": tickers}}
+        author = rng.choice([None, {"id": "7"}, {"id": "x"}])
+        related = {"author": {"data": author}, "secondaryTickers": {"data": tickers}}
         article_id = rng.choice([str(2**40 + rng.randrange(400))] * 15 + [None, "abc"])
         return {"relationships": rng.choice([related] * 5 + [None, 5]), "id": article_id, "attributes": attributes}
 
@@ -209,7 +220,12 @@ def _model_signals(rng: random.Random) -> list[tuple]:
     choices = {"mixed": [-1, -1, 0, 1, 1, 1, None, 9], "long": [1], "short": [-1], "out": [0]}
     symbols = ["PLAIN", "plain", "GAPS", "ZEROS", "HALTED", "FLAT", "ONE", "NO_BARS"]
     days = [*WEEKDAYS[:1], *WEEKDAYS[70:], FIRST_DAY + dt.timedelta(4)]
-    rows = [(symbol, model, day, rng.choice(values)) for symbol in symbols for model, values in choices.items() for day in days]
+    rows = [
+        (symbol, model, day, rng.choice(values))
+        for symbol in symbols
+        for model, values in choices.items()
+        for day in days
+    ]
     # This series is short into one zero close and long into the next, so its equity becomes undefined.
     rows += [("ZEROS", "both", day, -1 if index < 100 else 1) for index, day in enumerate(WEEKDAYS)]
     return rows + [("ZEROS", "ruined", day, 1) for day in WEEKDAYS[89:95]]
@@ -217,7 +233,8 @@ def _model_signals(rng: random.Random) -> list[tuple]:
 
 def _team_exports() -> list[tuple]:
     names = LANDED_TABLES["team_exports"].names
-    good = ("TEAM", FIRST_DAY, "True", 0.5, 0.25, 0.25, 4.0, "neutral", 3.0, "{'neutral': 3}", "neutral", 1.5, "News Day")
+    counts = "{'neutral': 3}"
+    good = ("TEAM", FIRST_DAY, "True", 0.5, 0.25, 0.25, 4.0, "neutral", 3.0, counts, "neutral", 1.5, "News Day")
     quiet = {"existing_news": "False", "day_type": "No News Day"}
     distributions = [
         None,
@@ -263,6 +280,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "bar_lines": _bar_lines(),
         "news_pages": _news_pages(rng),
         "headline_labels": [(article_id, title, rng.choice(judgements)) for article_id, title in titles.items()],
-        "word_weights": [("beats", 1.5, -0.5, 0.0), ("loss", -1.0, 2.0, 0.25), ("steady", 0.0, 0.5, 0.5), ("kelvin", 9.0, 0.0, 0.0)],
+        "word_weights": [
+            ("beats", 1.5, -0.5, 0.0),
+            ("kelvin", 9.0, 0.0, 0.0),
+            ("loss", -1.0, 2.0, 0.25),
+            ("steady", 0.0, 0.5, 0.5),
+        ],
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -33,7 +33,8 @@ def test_a_total_loss_is_not_hidden(spark):
 
 def test_staying_out_has_no_sharpe_ratio_and_no_losses(spark):
     summary = backtest.summarize(backtest.ledger(signal_series(spark, [0] * 3, close_price=[5, 0, 7]))).first()
-    assert (summary.final_return, summary.sharpe_ratio, summary.win_rate, summary.win_loss_ratio) == (0, None, 0, math.inf)
+    assert (summary.final_return, summary.sharpe_ratio) == (0, None)
+    assert (summary.win_rate, summary.win_loss_ratio) == (0, math.inf)
 
 
 def test_a_single_row_is_left_out_or_fails_a_strict_run(spark):

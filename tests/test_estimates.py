@@ -6,7 +6,6 @@ import statistics
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward_tables import FETCHED
 from tests.support import assert_same_rows, expected_rows, landed
@@ -73,11 +72,12 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark):
 
 def test_sharpe_intervals_match_a_much_larger_bootstrap(spark, awkward_dir):
     intervals = strategies.bootstrap_sharpe_interval(spark, str(awkward_dir)).toArrow()
-    summary = expected_rows(awkward_dir, "backtest_summary").to_pandas().query("sharpe_ratio.notna() and total_trades >= 20")
-    assert_same_rows(intervals.select(range(4)), summary[intervals.column_names[:4]].itertuples(index=False))
-    series = expected_rows(awkward_dir, "backtest_ledger").to_pandas().groupby(["symbol", "model_name"]).strategy_returns
+    summary = expected_rows(awkward_dir, "backtest_summary").to_pandas()
+    eligible = summary[summary.sharpe_ratio.notna() & (summary.total_trades >= 20)]
+    assert_same_rows(intervals.select(range(4)), eligible[intervals.column_names[:4]].itertuples(index=False))
+    series = expected_rows(awkward_dir, "backtest_ledger").to_pandas().groupby(["symbol", "model_name"])
     for row in intervals.to_pylist():
-        returns = series.get_group((row["symbol"], row["model_name"])).to_numpy()
+        returns = series.get_group((row["symbol"], row["model_name"])).strategy_returns.to_numpy()
         draws = np.random.default_rng(0).choice(returns, (20_000, len(returns))) - (1.02 ** (1 / 252) - 1)
         ratios = math.sqrt(252) * draws.mean(axis=1) / draws.std(axis=1, ddof=1)
         assert 0.005 <= np.mean(ratios < row["sharpe_low"]) <= 0.06
@@ -88,9 +88,11 @@ def test_sharpe_intervals_match_a_much_larger_bootstrap(spark, awkward_dir):
 @pytest.mark.parametrize("accuracy", [10, 10_000])
 def test_the_median_is_exact_however_coarse_its_bracket(spark, accuracy):
     rng = random.Random(2)
-    groups = {size: [rng.choice([0.25, rng.random(), rng.random()]) for _ in range(size)] for size in (1, 2, 3, 4, 999, 5000)}
+    sizes = (1, 2, 3, 4, 999, 5000)
+    groups = {size: [rng.choice([0.25, rng.random(), rng.random()]) for _ in range(size)] for size in sizes}
     rows = [(size, value) for size, values in groups.items() for value in values]
-    medians = exact_median(small_table(spark, rows, schema(size=LONG, value=DOUBLE)), ["size"], "value", "median", accuracy)
+    table = small_table(spark, rows, schema(size=LONG, value=DOUBLE))
+    medians = exact_median(table, ["size"], "value", "median", accuracy)
     assert_same_rows(medians, [(size, statistics.median(values)) for size, values in groups.items()], tolerance=1e-15)
 
 

@@ -115,12 +115,14 @@ def test_a_saved_model_predicts_the_same_and_scores_only_complete_latest_bars(sp
     latest = modelling.score_latest_bars(bars, news_days, location, str(tmp_path))
     assert_same_rows(latest.select(latest.columns[:4]), run_sql(folder, LATEST_COMPLETE_BARS))
     for row in latest.collect():
-        assert row.adjusted_signal == (np.sign(row.sentiment_score) if abs(row.sentiment_score) > 20 else row.predicted_signal)
+        score = row.sentiment_score
+        assert row.adjusted_signal == (np.sign(score) if abs(score) > 20 else row.predicted_signal)
 
 
 def test_one_training_row_gives_its_own_class(days):
     model = SignalModel.fit(materialize(days.where("barrier_label = -1").limit(1), "row"), FEW_TREES)
-    assert_same_rows(model.predict(days).select("predicted_signal", *PROBABILITY_COLUMNS).distinct(), [(-1, 1.0, 0.0, 0.0)])
+    outcomes = model.predict(days).select("predicted_signal", *PROBABILITY_COLUMNS).distinct()
+    assert_same_rows(outcomes, [(-1, 1.0, 0.0, 0.0)])
 
 
 @pytest.mark.parametrize("rows", [0, 3])

@@ -65,7 +65,8 @@ def test_volatility_survives_a_long_run_without_returns(spark):
     assert volatility[4:-1] == pytest.approx([volatility[3]] * 500)
     # When the earlier weights vanish, the variance tends to half the new return's mean squared distance from them.
     distances = (np.array([0.1, 10 / 11 - 1, -1]) - 0.2) ** 2
-    assert volatility[-1] == pytest.approx(math.sqrt(np.average(distances, weights=(19 / 21) ** np.array([2, 1, 0])) / 2))
+    weights = (19 / 21) ** np.array([2, 1, 0])
+    assert volatility[-1] == pytest.approx(math.sqrt(np.average(distances, weights=weights) / 2))
 
 
 def test_windows_are_null_unless_full(spark):

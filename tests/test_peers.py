@@ -16,7 +16,8 @@ from tickertone.sources.tables import small_table
 def test_shared_articles_equal_a_count_of_all_pairs(spark, min_shared):
     rng = random.Random(min_shared)
     symbols = [f"S{number}" for number in range(200)]
-    listings = [rng.sample(symbols, rng.choice([1, 2, 3, 8, 20])) for _ in range(150)] + [symbols[n:] for n in (0, 30, 60)]
+    listings = [rng.sample(symbols, rng.choice([1, 2, 3, 8, 20])) for _ in range(150)]
+    listings += [symbols[n:] for n in (0, 30, 60)]
     counts = Counter(pair for listing in listings for pair in combinations(sorted(listing), 2))
     rows = [(symbol, article) for article, listing in enumerate(listings) for symbol in listing]
     pairs = peers.shared_articles(small_table(spark, rows * 2, schema(symbol=TEXT, article_id=LONG)), min_shared)
@@ -48,5 +49,5 @@ def test_spillover_solves_each_months_equations(spark, awkward_dir):
         peer_counts = np.count_nonzero(weights, axis=1)
         weights += np.diag(peer_counts == 0)
         blended = np.linalg.solve(np.eye(len(own)) - 0.5 * weights / weights.sum(axis=1, keepdims=True), 0.5 * own)
-        expected += [(symbol, month, *values) for symbol, *values in zip(own.index, own, peer_counts, blended, strict=True)]
+        expected += zip(own.index, [month] * len(own), own, peer_counts, blended, strict=True)
     assert_same_rows(research.sentiment_spillover(spark, str(awkward_dir)), expected, tolerance=1e-6)

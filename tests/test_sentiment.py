@@ -34,10 +34,9 @@ def evaluate(spark, function, values):
 
 
 def test_days_in_numbers_and_words(news_days):
+    wording = ["voted_label", "majority_label", "sentiment_interpretation"]
     assert_same_rows(
-        news_days.select(
-            "publish_date", "prob_negative", "sentiment_score", "voted_label", "majority_label", "sentiment_interpretation"
-        ),
+        news_days.select("publish_date", "prob_negative", "sentiment_score", *wording),
         [
             (day(2), 0.312, 15.3, "tie:negative,positive", "positive", "15.3% Positive, 84.7% Neutral"),
             (day(4), 0.25, 0.0, "neutral", "neutral", "100% Neutral"),

@@ -45,7 +45,8 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
 
 def test_a_download_is_read_by_header_name_with_its_symbol_from_the_folder(spark, tmp_path):
     (tmp_path / "symbol=A").mkdir()
-    (tmp_path / "symbol=A" / "prices.csv").write_bytes(b",Date,Open,High,Low,Close,Adj Close,Volume\r\n0,2024-01-02,5,3,4,2,1,6\r\n")
+    download = b",Date,Open,High,Low,Close,Adj Close,Volume\r\n0,2024-01-02,5,3,4,2,1,6\r\n"
+    (tmp_path / "symbol=A" / "prices.csv").write_bytes(download)
     assert_same_rows(read_table(spark, str(tmp_path), PRICE_BARS), [("A", day(2), 1.0, 2.0, 3.0, 4.0, 5.0, 6)])
 
 
@@ -82,7 +83,8 @@ def session_stub(master, **settings):
 
 
 def test_scratch_space_is_the_folder_that_the_cluster_names():
-    assert workspace.shared_folder(session_stub("yarn", **{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    session = session_stub("yarn", **{"spark.checkpoint.dir": "hdfs:///shared"})
+    assert workspace.shared_folder(session) == "hdfs:///shared"
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

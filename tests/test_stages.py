@@ -2,7 +2,6 @@
 
 from unittest import mock
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,8 +80,8 @@ def test_the_ledger_and_final_returns_follow_from_the_signals(spark, awkward_dir
     assert_same_rows(ledger.select(expected.column_names), expected)
     summary = expected_rows(awkward_dir, "backtest_summary", model_signals=signals).to_pandas()
     base, adjusted = (summary[summary.model_name == name].set_index("symbol") for name in ("base", "adjusted"))
-    returns = [(name, base.buy_and_hold_return[name], base.final_return_tc[name], adjusted.final_return_tc[name]) for name in base.index]
-    assert_same_rows(metrics.select([0, 8, 9, 10]), returns)
+    returns = base[["buy_and_hold_return", "final_return_tc"]].assign(adjusted=adjusted.final_return_tc)
+    assert_same_rows(metrics.select([0, 8, 9, 10]), returns.itertuples())
     by_day = ledger.groupBy("symbol", "trade_date", "sentiment_score").pivot("model_name").max("predicted_signal")
     for row in by_day.collect():
         assert row.adjusted == (-1 if row.sentiment_score < -20 else 1 if row.sentiment_score > 20 else row.base)
@@ -90,7 +89,7 @@ def test_the_ledger_and_final_returns_follow_from_the_signals(spark, awkward_dir
 
 def test_stages_write_their_reports_and_quarantine(spark, finished):
     output, metrics = finished
-    test_days = pa.compute.sum(metrics["test_days"]).as_py()
+    test_days = sum(metrics["test_days"].to_pylist())
     assert report(spark, output, "audit").where("passed").count() == 9
     assert report(spark, output, "feature_importances").count() == 16
     assert report(spark, output, "confusion_matrix").groupBy().sum("signals").first()[0] == 2 * test_days
@@ -105,13 +104,18 @@ def test_stages_write_their_reports_and_quarantine(spark, finished):
 def test_a_finished_run_is_not_repeated(spark, awkward_dir, finished):
     output, _ = finished
     before, (bars, pages, model) = stored_files(output), locations(awkward_dir)
-    assert command(spark, "run-all", "--bars", bars, "--pages", pages, "--model", model, "--output", output, "--trees", 5) == 0
+    options = ["--bars", bars, "--pages", pages, "--model", model, "--output", output, "--trees", 5]
+    assert command(spark, "run-all", *options) == 0
     assert rewritten(before, output) == []
 
 
 def test_a_failed_audit_stops_the_run_and_a_restart_resumes_there(spark, awkward_dir, finished, tmp_path):
     join = alignment.joined_days
-    with mock.patch.object(alignment, "joined_days", lambda days: join(days).withColumn("sentiment_score", F.lit(500.0))):
+
+    def join_with_impossible_scores(aligned):
+        return join(aligned).withColumn("sentiment_score", F.lit(500.0))
+
+    with mock.patch.object(alignment, "joined_days", join_with_impossible_scores):
         with pytest.raises(AuditError, match="score_range"):
             run_all(spark, awkward_dir, tmp_path)
     before = stored_files(tmp_path)
@@ -142,7 +146,7 @@ def test_table_stream_and_query_commands_write_their_output(spark, awkward_dir,
     exports, intraday = awkward_dir / "team_exports.parquet", awkward_dir / "intraday_bars.parquet"
     assert command(spark, "import-exports", "--exports", exports, "--output", tmp_path) == 0
     assert command(spark, "stream-session-bars", "--intraday", intraday, "--output", tmp_path) == 0
-    assert command(spark, "query", "date_bounds", "--data", awkward_dir, "--output", tmp_path / "bounds") == 0
+    assert command(spark, "query", "--name=date_bounds", "--data", awkward_dir, "--save-to", tmp_path / "bounds") == 0
     for location, name in {"imported_days": "import_team_exports", "bounds": "date_bounds"}.items():
         assert_same_rows(spark.read.parquet(str(tmp_path / location)), expected_rows(awkward_dir, name))
     session_bars = KeyedTable.open(spark, str(tmp_path / "live_session_bars")).read()

@@ -28,8 +28,8 @@ def test_lines_load_in_any_order_and_only_once(spark, table, awkward_dir, tmp_pa
     assert_same_rows(statuses, expected_rows(awkward_dir, "ingest_bar_files"))
     assert written_rows(spark, tmp_path / "downloaded_bars").count() == written
     bad = statuses.where(F.col("line_status").startswith("bad")).join(lines, "line_id")
-    quarantined = written_rows(spark, tmp_path / "quarantine/bar_lines")
-    assert_same_rows(quarantined.select("line_id", "csv_line", "reason"), bad.select("line_id", "csv_line", "line_status"))
+    quarantined = written_rows(spark, tmp_path / "quarantine/bar_lines").select("line_id", "csv_line", "reason")
+    assert_same_rows(quarantined, bad.select("line_id", "csv_line", "line_status"))
 
 
 def test_revisions_merge_in_any_order_and_only_once(spark, table, awkward_dir, tmp_path):

@@ -71,7 +71,8 @@ def test_a_crash_and_a_restart_leave_no_trace(spark, awkward_dir, awkward_rows,
         start(0).final_rows()
     result = start(1).final_rows()
     if name == "stream_latest_indicators":
-        expected = run_sql(awkward_dir, LATEST_INDICATORS, price_bars=expected_rows(awkward_dir, "upsert_bar_revisions"))
+        merged_bars = expected_rows(awkward_dir, "upsert_bar_revisions")
+        expected = run_sql(awkward_dir, LATEST_INDICATORS, price_bars=merged_bars)
     else:
         expected = expected_rows(awkward_dir, name)
     assert_same_rows(result.select(expected.column_names), expected)

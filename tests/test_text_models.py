@@ -16,7 +16,8 @@ from tickertone.sources.tables import load, small_table
 
 SPLIT_HEADLINES = """
     SELECT DISTINCT article_id, article.title,
-        CASE WHEN human_label IS NULL THEN 'unlabelled' WHEN article_id % 5 = 0 THEN 'holdout' ELSE 'train' END, human_label
+        CASE WHEN human_label IS NULL THEN 'unlabelled' WHEN article_id % 5 = 0 THEN 'holdout' ELSE 'train' END,
+        human_label
     FROM news_articles article LEFT JOIN (
         SELECT * FROM headline_labels WHERE title IS NOT NULL AND human_label IN ('positive', 'negative', 'neutral')
     ) USING (article_id)
@@ -71,7 +72,8 @@ def test_the_classifier_is_accurate_on_held_out_headlines_and_survives_saving(sp
     holdout = result[result.split_name == "holdout"]
     assert len(holdout) >= 200 and np.mean(holdout.sentiment_label == holdout.human_label) >= 0.8
     np.testing.assert_allclose(result[list(CLASSES)].sum(axis=1), 1)
-    assert float(spark.read.csv(str(tmp_path / "reports/holdout_accuracy"), header=True).first().holdout_accuracy) >= 0.8
+    report = spark.read.csv(str(tmp_path / "reports/holdout_accuracy"), header=True)
+    assert float(report.first().holdout_accuracy) >= 0.8
 
     saved = score_news.load_text_model(spark, str(tmp_path / "headline_model"))
     plain = classified.where(F.col("title").rlike(r"\A\p{ASCII}*\z"))

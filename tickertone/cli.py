@@ -1,13 +1,18 @@
-"""The command line: ``python -m tickertone <command> --help``."""
+"""The command line: ``python -m tickertone <command> --help``.
+
+A command is a function whose parameters after the session are its options.
+"""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from tickertone.jobs import (
     all_stages,
@@ -28,239 +33,257 @@ from tickertone.operators.signals import TRADING_THRESHOLD
 from tickertone.plans.catalog import named_queries
 from tickertone.session import build_session
 from tickertone.sources import news_pages, schemas
-from tickertone.sources.tables import MissingColumnsError, read_stream, read_table
-from tickertone.streaming import news, prices, strategies
-
-Arguments = argparse.Namespace
-Action = Callable[[SparkSession, Arguments], object]
-
-_INPUT_SCHEMAS = {
-    "articles": schemas.NEWS_ARTICLES,
-    "bars": schemas.PRICE_BARS,
-    "exports": schemas.TEAM_EXPORTS,
-    "intraday": schemas.INTRADAY_BARS,
-    "joined": schemas.JOINED_DAYS,
-    "labels": schemas.HEADLINE_LABELS,
-    "lines": schemas.BAR_LINES,
-    "pages": schemas.NEWS_PAGES,
-    "revisions": schemas.BAR_REVISIONS,
-    "signals": schemas.MODEL_SIGNALS,
+from tickertone.sources.tables import read_stream, read_table
+from tickertone.streaming import news as news_streams
+from tickertone.streaming import prices, strategies
+
+# An option without a default is required.
+_OPTIONS = {
+    "articles": {"help": "table of news articles"},
+    "bars": {"help": "table of daily bars"},
+    "batch": {"help": "name of this delivery; a name that was applied before is skipped"},
+    "data": {"help": "folder with one <table>.parquet per landed table"},
+    "deviations": {"type": float, "default": STANDARD_BARRIERS.deviations, "help": "barrier width in volatilities"},
+    "every": {"default": None, "help": 'keep running at an interval like "1 minute" instead of catching up once'},
+    "exports": {"help": "other teams' joined table"},
+    "files_per_batch": {"type": int, "default": None, "help": "most landed files to take at once"},
+    "horizon": {"type": int, "default": STANDARD_BARRIERS.horizon, "help": "a label's time limit in rows"},
+    "intraday": {"help": "table of five-minute bars"},
+    "joined": {"help": "the joined table of stage 4"},
+    "labels": {"help": "table of human headline labels"},
+    "lines": {"help": "table of downloaded CSV lines"},
+    "lower": {"type": float, "default": -TRADING_THRESHOLD, "help": "sell below this sentiment score"},
+    "lower_barrier": {"type": float, "default": None, "help": "a constant, negative return as the lower barrier"},
+    "max_depth": {"type": int, "default": DEFAULT_FOREST.max_depth, "help": "depth limit of the trees"},
+    "model": {"help": "location of the model"},
+    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the command 'queries'"},
+    "news": {"help": "table of articles with probabilities or logits"},
+    "output": {"help": "folder that the job keeps its tables in"},
+    "pages": {"help": "landed news pages"},
+    "revisions": {"help": "table of corrected and new bars"},
+    "save_to": {"default": None, "help": "a new folder for the result as Parquet; without it some rows are shown"},
+    "seed": {"type": int, "default": DEFAULT_FOREST.seed, "help": "seed of the forest"},
+    "signals": {"help": "table of model signals"},
+    "since": {"type": int, "default": news_pages.SINCE, "help": "first epoch second of news to keep"},
+    "span": {"type": int, "default": STANDARD_BARRIERS.span, "help": "span of the volatility in rows"},
+    "table": {"help": "the joined table to check"},
+    "trees": {"type": int, "default": DEFAULT_FOREST.trees, "help": "trees in the forest"},
+    "until": {"type": int, "default": news_pages.UNTIL, "help": "last epoch second of news to keep"},
+    "upper": {"type": float, "default": TRADING_THRESHOLD, "help": "buy above this sentiment score"},
+    "upper_barrier": {"type": float, "default": None, "help": "a constant return as the upper barrier"},
 }
+_COMMANDS: dict[str, Callable[..., None]] = {}
 
 
-def _read(spark: SparkSession, args: Arguments, *options: str) -> list[DataFrame]:
-    return [read_table(spark, getattr(args, option), _INPUT_SCHEMAS[option]) for option in options]
+def _command(function: Callable[..., None]) -> Callable[..., None]:
+    _COMMANDS[function.__name__.strip("_").replace("_", "-")] = function
+    return function
 
 
-def _stream(spark: SparkSession, args: Arguments, *options: str) -> list[DataFrame]:
-    return [read_stream(spark, getattr(args, option), _INPUT_SCHEMAS[option], args.files_per_batch) for option in options]
+@_command
+def _label_bars(spark, bars, output, horizon, deviations, span, upper_barrier, lower_barrier):
+    """Stage 1: label daily bars and add their indicators."""
+    label_bars.run(spark, bars, output, Barriers(horizon, deviations, span, upper_barrier, lower_barrier))
 
 
-def _command(commands, name: str, purpose: str, required: str, action: Action) -> argparse.ArgumentParser:
-    parser = commands.add_parser(name, help=purpose, description=purpose)
-    for option in required.split():
-        parser.add_argument(f"--{option}", required=True)
-    parser.set_defaults(action=action)
-    return parser
+@_command
+def _collect_news(spark, pages, output, since, until):
+    """Stage 2: flatten landed news pages."""
+    collect_news.run(spark, pages, output, since, until)
 
 
-def _add_time_range(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--since", type=int, default=news_pages.SINCE, help="first epoch second of news to keep")
-    parser.add_argument("--until", type=int, default=news_pages.UNTIL, help="last epoch second of news to keep")
+@_command
+def _score_news(spark, articles, model, output):
+    """Stage 3: score headlines with word weights, a saved classifier or an ONNX model."""
+    score_news.run(spark, articles, model, output)
 
 
-def _add_thresholds(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--lower", type=float, default=-TRADING_THRESHOLD, help="sell below this sentiment score")
-    parser.add_argument("--upper", type=float, default=TRADING_THRESHOLD, help="buy above this sentiment score")
+@_command
+def _join_sentiment(spark, bars, news, output):
+    """Stage 4: attach daily sentiment to labelled bars."""
+    join_sentiment.run(spark, bars, news, output)
 
 
-def _add_forest(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)
-    parser.add_argument("--max-depth", type=int, default=DEFAULT_FOREST.max_depth)
-    parser.add_argument("--seed", type=int, default=DEFAULT_FOREST.seed)
+@_command
+def _backtest_model(spark, joined, output, lower, upper, trees, seed, max_depth):
+    """Stage 5: train the signal forest and backtest it."""
+    backtest_model.run(spark, joined, output, lower, upper, ForestSettings(trees, seed, max_depth))
 
 
-def _forest(args: Arguments) -> ForestSettings:
-    return ForestSettings(trees=args.trees, seed=args.seed, max_depth=args.max_depth)
+@_command
+def _run_all(spark, bars, pages, model, output, since, until, lower, upper, trees, seed, max_depth):
+    """Run all five stages, resuming after a stop."""
+    settings = ForestSettings(trees, seed, max_depth)
+    all_stages.run(spark, bars, pages, model, output, since, until, lower, upper, settings).show()
 
 
-def _label_bars(spark: SparkSession, args: Arguments) -> None:
-    rule = Barriers(args.horizon, args.deviations, args.span, args.upper_barrier, args.lower_barrier)
-    label_bars.run(spark, args.bars, args.output, rule)
+@_command
+def _audit(spark, table):
+    """Check a joined table. The exit status is 1 if a rule is broken."""
+    report = team_exports.audit_table(spark, table).cache()
+    report.show(truncate=False)
+    audit.require_passed(report)
 
 
-def _run_all(spark: SparkSession, args: Arguments) -> None:
-    limits = (args.since, args.until, args.lower, args.upper)
-    all_stages.run(spark, args.bars, args.pages, args.model, args.output, *limits, _forest(args)).show()
+@_command
+def _ingest_bars(spark, lines, output):
+    """Load downloaded CSV lines of daily bars."""
+    price_store.ingest_lines(read_table(spark, lines, schemas.BAR_LINES), output)
 
 
-def _audit(spark: SparkSession, args: Arguments) -> None:
-    report = team_exports.audit_table(spark, args.table).cache()
-    report.show(truncate=False)
-    audit.require_passed(report)
+@_command
+def _merge_revisions(spark, bars, revisions, output):
+    """Merge corrected and new bars into the stored history."""
+    landed = read_table(spark, bars, schemas.PRICE_BARS)
+    price_store.merge_revisions(landed, read_table(spark, revisions, schemas.BAR_REVISIONS), output)
 
 
-def _score_latest(spark: SparkSession, args: Arguments) -> None:
-    news_days = sentiment.daily_sentiment(join_sentiment.read_scored_articles(spark, args.news))
-    modelling.score_latest_bars(*_read(spark, args, "bars"), news_days, args.model, args.output, args.lower, args.upper)
+@_command
+def _refresh_labels(spark, bars, revisions, output):
+    """Update the stored labels and indicators after revisions."""
+    landed = read_table(spark, bars, schemas.PRICE_BARS)
+    price_store.refresh_labels(landed, read_table(spark, revisions, schemas.BAR_REVISIONS), output)
 
 
-def _refresh_sentiment(spark: SparkSession, args: Arguments) -> None:
-    news_store.add_to_daily_sentiment(join_sentiment.read_scored_articles(spark, args.news), args.batch, args.output)
+@_command
+def _append_news(spark, articles, pages, output, since, until):
+    """Append stored and collected articles to one table."""
+    stored = read_table(spark, articles, schemas.NEWS_ARTICLES)
+    news_store.append_batches(stored, news_pages.read_pages(spark, pages), output, since, until)
 
 
-def _query(spark: SparkSession, args: Arguments) -> None:
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+@_command
+def _merge_pages(spark, articles, pages, output, since, until):
+    """Merge news pages into the store of current articles."""
+    stored = read_table(spark, articles, schemas.NEWS_ARTICLES)
+    news_store.merge_pages(stored, news_pages.read_pages(spark, pages), output, since, until)
+
+
+@_command
+def _refresh_sentiment(spark, news, batch, output):
+    """Add a batch of articles to the stored daily sentiment."""
+    news_store.add_to_daily_sentiment(join_sentiment.read_scored_articles(spark, news), batch, output)
+
+
+@_command
+def _import_exports(spark, exports, output):
+    """Load other teams' joined tables, quarantining the rows that fail the audit."""
+    team_exports.import_exports(read_table(spark, exports, schemas.TEAM_EXPORTS), output)
+
+
+@_command
+def _train_signals(spark, joined, model, trees, seed, max_depth):
+    """Fit the signal forest on a joined table and save it."""
+    days = read_table(spark, joined, schemas.JOINED_DAYS)
+    modelling.train_signal_model(days, model, ForestSettings(trees, seed, max_depth))
+
+
+@_command
+def _score_latest(spark, bars, news, model, output, lower, upper):
+    """Give each symbol's newest bar a signal from a saved forest."""
+    news_days = sentiment.daily_sentiment(join_sentiment.read_scored_articles(spark, news))
+    modelling.score_latest_bars(read_table(spark, bars, schemas.PRICE_BARS), news_days, model, output, lower, upper)
+
+
+@_command
+def _train_headlines(spark, labels, output):
+    """Learn a headline model from human labels and save it."""
+    if modelling.train_headline_model(read_table(spark, labels, schemas.HEADLINE_LABELS), output) is None:
+        raise ValueError(f"{labels} has no usable training rows")
+
 
+@_command
+def _stream_scored_articles(spark, pages, model, output, every, files_per_batch):
+    """Score the articles of news pages as they land."""
+    arriving = read_stream(spark, pages, schemas.NEWS_PAGES, files_per_batch)
+    news_streams.scored_articles(arriving, score_news.load_text_model(spark, model), output, every).wait()
 
-def _add_stage_commands(commands) -> None:
-    parser = _command(commands, "label-bars", "stage 1: label daily bars and add indicators", "bars output", _label_bars)
-    parser.add_argument("--horizon", type=int, default=STANDARD_BARRIERS.horizon)
-    parser.add_argument("--deviations", type=float, default=STANDARD_BARRIERS.deviations)
-    parser.add_argument("--span", type=int, default=STANDARD_BARRIERS.span)
-    parser.add_argument("--upper-barrier", type=float, help="a constant return instead of the volatility barrier")
-    parser.add_argument("--lower-barrier", type=float, help="a constant, negative return")
-
-    parser = _command(
-        commands,
-        "collect-news",
-        "stage 2: flatten landed news pages",
-        "pages output",
-        lambda spark, args: collect_news.run(spark, args.pages, args.output, args.since, args.until),
-    )
-    _add_time_range(parser)
-
-    _command(
-        commands,
-        "score-news",
-        "stage 3: score headlines with word weights, a saved classifier or an ONNX model",
-        "articles model output",
-        lambda spark, args: score_news.run(spark, args.articles, args.model, args.output),
-    )
-    _command(
-        commands,
-        "join-sentiment",
-        "stage 4: attach daily sentiment to labelled bars",
-        "bars news output",
-        lambda spark, args: join_sentiment.run(spark, args.bars, args.news, args.output),
-    )
-
-    parser = _command(
-        commands,
-        "backtest-model",
-        "stage 5: train the signal forest and backtest it",
-        "joined output",
-        lambda spark, args: backtest_model.run(spark, args.joined, args.output, args.lower, args.upper, _forest(args)),
-    )
-    _add_thresholds(parser)
-    _add_forest(parser)
-
-    parser = _command(commands, "run-all", "all five stages, resuming after a stop", "bars pages model output", _run_all)
-    _add_time_range(parser)
-    _add_thresholds(parser)
-    _add_forest(parser)
-
-    _command(commands, "audit", "check a joined table; the exit status is 1 if a rule is broken", "table", _audit)
-
-
-def _add_table_commands(commands) -> None:
-    jobs = [
-        ("ingest-bars", "load downloaded CSV lines", "lines", price_store.ingest_lines),
-        ("merge-revisions", "merge bar revisions into the history", "bars revisions", price_store.merge_revisions),
-        ("refresh-labels", "update stored labels after revisions", "bars revisions", price_store.refresh_labels),
-        ("append-news", "append stored and collected articles to one table", "articles pages", news_store.append_batches),
-        ("merge-pages", "merge news pages into the article store", "articles pages", news_store.merge_pages),
-        ("import-exports", "load other teams' joined tables", "exports", team_exports.import_exports),
-    ]
-    for name, purpose, inputs, job in jobs:
-
-        def action(spark: SparkSession, args: Arguments, inputs: str = inputs, job: Callable = job) -> None:
-            job(*_read(spark, args, *inputs.split()), args.output)
-
-        _command(commands, name, purpose, f"{inputs} output", action)
-    _command(commands, "refresh-sentiment", "add a batch of news to daily sentiment", "news batch output", _refresh_sentiment)
-
-
-def _add_model_commands(commands) -> None:
-    parser = _command(
-        commands,
-        "train-signals",
-        "fit the signal forest on a joined table and save it",
-        "joined model",
-        lambda spark, args: modelling.train_signal_model(*_read(spark, args, "joined"), args.model, _forest(args)),
-    )
-    _add_forest(parser)
-
-    parser = _command(commands, "score-latest", "signal each symbol's newest bar", "bars news model output", _score_latest)
-    _add_thresholds(parser)
-
-    _command(
-        commands,
-        "train-headlines",
-        "learn a headline model from human labels and save it",
-        "labels output",
-        lambda spark, args: modelling.train_headline_model(*_read(spark, args, "labels"), args.output),
-    )
-
-
-def _add_stream_commands(commands) -> None:
-    def streams(*options: str):
-        return lambda spark, args: _stream(spark, args, *options)
-
-    def pages_and_model(spark: SparkSession, args: Arguments) -> list:
-        return [*_stream(spark, args, "pages"), score_news.load_text_model(spark, args.model)]
-
-    def bars_and_revisions(spark: SparkSession, args: Arguments) -> list[DataFrame]:
-        return _read(spark, args, "bars") + _stream(spark, args, "revisions")
-
-    def signals_and_bars(spark: SparkSession, args: Arguments) -> list[DataFrame]:
-        return _stream(spark, args, "signals") + _read(spark, args, "bars")
-
-    jobs = [
-        ("pages model", pages_and_model, news.scored_articles),
-        ("articles", streams("articles"), news.daily_sentiment),
-        ("articles", streams("articles"), news.article_versions),
-        ("articles", streams("articles"), news.sentiment_alerts),
-        ("articles", streams("articles"), news.news_bursts),
-        ("bars revisions", bars_and_revisions, prices.latest_indicators),
-        ("intraday", streams("intraday"), prices.session_bars),
-        ("signals articles", streams("signals", "articles"), strategies.adjusted_signals),
-        ("signals bars", signals_and_bars, strategies.strategy_equity),
-    ]
-    for options, open_inputs, start in jobs:
-
-        def action(spark: SparkSession, args: Arguments, open_inputs: Callable = open_inputs, start: Callable = start):
-            start(*open_inputs(spark, args), args.output, args.every).query.awaitTermination()
-
-        subject = start.__name__.split("_")
-        parser = _command(commands, "-".join(["stream", *subject]), f"keep {' '.join(subject)} current", f"{options} output", action)
-        parser.add_argument("--every", help='keep running at this interval, like "1 minute", instead of catching up once')
-        parser.add_argument("--files-per-batch", type=int)
+
+@_command
+def _stream_daily_sentiment(spark, articles, output, every, files_per_batch):
+    """Keep the daily sentiment current."""
+    arriving = read_stream(spark, articles, schemas.NEWS_ARTICLES, files_per_batch)
+    news_streams.daily_sentiment(arriving, output, every).wait()
+
+
+@_command
+def _stream_article_versions(spark, articles, output, every, files_per_batch):
+    """Keep one record per article, with its edits and comment growth."""
+    arriving = read_stream(spark, articles, schemas.NEWS_ARTICLES, files_per_batch)
+    news_streams.article_versions(arriving, output, every).wait()
+
+
+@_command
+def _stream_alerts(spark, articles, output, every, files_per_batch):
+    """Keep buy and sell alerts on the last six hours of news current."""
+    arriving = read_stream(spark, articles, schemas.NEWS_ARTICLES, files_per_batch)
+    news_streams.sentiment_alerts(arriving, output, every).wait()
+
+
+@_command
+def _stream_bursts(spark, articles, output, every, files_per_batch):
+    """Keep each symbol's bursts of coverage current."""
+    arriving = read_stream(spark, articles, schemas.NEWS_ARTICLES, files_per_batch)
+    news_streams.news_bursts(arriving, output, every).wait()
+
+
+@_command
+def _stream_indicators(spark, bars, revisions, output, every, files_per_batch):
+    """Apply arriving bar revisions and keep each symbol's newest indicators."""
+    arriving = read_stream(spark, revisions, schemas.BAR_REVISIONS, files_per_batch)
+    prices.latest_indicators(read_table(spark, bars, schemas.PRICE_BARS), arriving, output, every).wait()
+
+
+@_command
+def _stream_session_bars(spark, intraday, output, every, files_per_batch):
+    """Build daily bars from arriving five-minute bars."""
+    prices.session_bars(read_stream(spark, intraday, schemas.INTRADAY_BARS, files_per_batch), output, every).wait()
+
+
+@_command
+def _stream_adjusted_signals(spark, signals, articles, output, every, files_per_batch):
+    """Override arriving signals by arriving news."""
+    arriving_signals = read_stream(spark, signals, schemas.MODEL_SIGNALS, files_per_batch)
+    arriving_news = read_stream(spark, articles, schemas.NEWS_ARTICLES, files_per_batch)
+    strategies.adjusted_signals(arriving_signals, arriving_news, output, every).wait()
+
+
+@_command
+def _stream_equity(spark, signals, bars, output, every, files_per_batch):
+    """Keep each strategy's position, equity and drawdown current."""
+    arriving = read_stream(spark, signals, schemas.MODEL_SIGNALS, files_per_batch)
+    strategies.strategy_equity(arriving, read_table(spark, bars, schemas.PRICE_BARS), output, every).wait()
+
+
+@_command
+def _query(spark, name, data, save_to):
+    """Run a named query over a data folder."""
+    result = named_queries()[name](spark, data)
+    if save_to:
+        result.write.parquet(save_to)
+    else:
+        result.show()
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tickertone", description="Price and news-sentiment jobs on Spark.")
-    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    _add_stage_commands(commands)
-    _add_table_commands(commands)
-    _add_model_commands(commands)
-    _add_stream_commands(commands)
-    query = _command(commands, "query", "run a named query over a data folder", "data", _query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
+    commands = parser.add_subparsers(title="commands", dest="command", metavar="COMMAND", required=True)
+    for name, function in _COMMANDS.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        for option in list(inspect.signature(function).parameters)[1:]:
+            settings = _OPTIONS[option]
+            command.add_argument(f"--{option.replace('_', '-')}", required="default" not in settings, **settings)
+    commands.add_parser("queries", help="List the named queries.")
     return parser
 
 
-def run(spark: SparkSession, args: Arguments) -> int:
-    """Run a parsed command and return its exit status: 1 for a failed audit, 2 for unusable input or output."""
+def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Run a parsed command and return its exit status: 1 for a failed audit, 2 for unusable arguments."""
+    options = dict(vars(arguments))
     try:
-        args.action(spark, args)
-    except (audit.AuditError, MissingColumnsError, FileExistsError) as error:
+        _COMMANDS[options.pop("command")](spark, **options)
+    except (audit.AuditError, AnalysisException, OSError, ValueError) as error:
         print(f"tickertone: {error}", file=sys.stderr)
         return 1 if isinstance(error, audit.AuditError) else 2
     return 0
@@ -268,8 +291,12 @@ def run(spark: SparkSession, args: Arguments) -> int:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in a session of its own."""
-    args = build_parser().parse_args(argv)
+    arguments = build_parser().parse_args(argv)
+    if arguments.command == "queries":
+        for name, query in named_queries().items():
+            print(f"{name:32} {query.__doc__}")
+        return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickertone").setLevel(logging.INFO)
     with build_session() as spark:
-        return run(spark, args)
+        return run(spark, arguments)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from functools import partial
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import sum_or_zero
@@ -24,23 +25,20 @@ TABLE = "final_metrics"
 _log = logging.getLogger(__name__)
 
 
-def _run_stage(
-    spark: SparkSession, output: str, name: str, job: Callable[..., object], *arguments: object, after: Sequence[str] = ()
-) -> str:
-    """Run a stage unless its marker shows that it finished with these arguments, after these runs of earlier stages.
+def _run_stage(spark: SparkSession, output: str, stage: ModuleType, arguments: tuple, inputs: tuple) -> str:
+    """Run a stage unless its marker shows that it finished with these arguments and this state of its inputs.
 
     The marker is blanked before the stage starts and filled in after its last write, so a stage
-    that was stopped is never taken as finished. Returns the id of the stage's finished run.
+    that was stopped is never taken as finished. Returns an id that changes whenever the stage runs.
     """
-    marker = child(output, "_stages", name)
-    request = repr((arguments, tuple(after)))
+    marker, request = child(output, "_stages", stage.TABLE), repr((arguments, inputs))
     run_id, _, finished_request = (files.read_text(spark, marker) or "").partition("\n")
     if finished_request == request:
-        _log.info("Skipping %s, which has finished", name)
+        _log.info("Keeping the finished %s", stage.TABLE)
         return run_id
-    _log.info("Running %s", name)
+    _log.info("Writing %s", stage.TABLE)
     files.write_text(spark, marker, "")
-    job(spark, *arguments)
+    stage.run(spark, *arguments)
     run_id = uuid.uuid4().hex
     files.write_text(spark, marker, f"{run_id}\n{request}")
     return run_id
@@ -50,7 +48,7 @@ def final_metrics(days: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per symbol: what the joined table holds, and what each strategy earned in the test period."""
     day = F.col("trade_date")
 
-    def final_return(strategy: str, equity: str):
+    def final_return(strategy: str, equity: str) -> Column:
         return F.max_by(equity, F.when(F.col("strategy") == strategy, day)) - 1.0
 
     returns = ledger.groupBy("symbol").agg(
@@ -84,21 +82,18 @@ def run(
 ) -> DataFrame:
     """Run the stages that have not finished in ``output``, then write and return the final metrics.
 
-    A changed argument reruns the stage it belongs to and those that depend on it, so trying other
-    thresholds repeats only the last stage. New data at an unchanged location is not detected: give
-    each delivery its own output folder. A failed audit stops the run before training.
+    A changed argument or input reruns the stage it belongs to and those that depend on it, so
+    trying other thresholds repeats only the last stage. A failed audit stops the run before training.
     """
     labelled, articles, scored, joined, ledger = (
         child(output, stage.TABLE) for stage in (label_bars, collect_news, score_news, join_sentiment, backtest_model)
     )
-
-    def stage(module, *arguments: object, after: Sequence[str] = ()) -> str:
-        return _run_stage(spark, output, module.TABLE, module.run, *arguments, after=after)
-
-    labelling = stage(label_bars, bars_location, output)
-    collection = stage(collect_news, pages_location, output, since, until)
-    scoring = stage(score_news, articles, model_location, output, after=[collection])
-    joining = stage(join_sentiment, labelled, scored, output, after=[labelling, scoring])
-    stage(backtest_model, joined, output, float(lower), float(upper), settings, after=[joining])
+    bars, pages, model = (files.fingerprint(spark, place) for place in (bars_location, pages_location, model_location))
+    run_stage = partial(_run_stage, spark, output)
+    labelling = run_stage(label_bars, (bars_location, output), inputs=(bars,))
+    collection = run_stage(collect_news, (pages_location, output, since, until), inputs=(pages,))
+    scoring = run_stage(score_news, (articles, model_location, output), inputs=(collection, model))
+    joining = run_stage(join_sentiment, (labelled, scored, output), inputs=(labelling, scoring))
+    run_stage(backtest_model, (joined, output, float(lower), float(upper), settings), inputs=(joining,))
     metrics = final_metrics(read_csv(spark, joined, JOINED_DAYS), spark.read.parquet(ledger))
     return store_csv(metrics, child(output, TABLE))

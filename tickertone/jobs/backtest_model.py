@@ -52,7 +52,7 @@ def train_and_backtest(
     predictions = store_parquet(model.predict(test).select(kept), child(output, PREDICTIONS))
     strategies = signals.base_and_adjusted(backtest.with_market_returns(predictions, BY_SYMBOL), lower, upper)
     ledger = backtest.trade(strategies, BY_STRATEGY)
-    reports = {**_reports(model, predictions, lower, upper), "backtest_metrics": backtest.summarize(ledger, BY_STRATEGY)}
+    reports = _reports(model, predictions, lower, upper) | {"backtest_metrics": backtest.summarize(ledger, BY_STRATEGY)}
     writes = [partial(write_csv, report, child(output, "reports", name)) for name, report in reports.items()]
     return run_concurrently(days.sparkSession, [partial(store_parquet, ledger, child(output, TABLE)), *writes])[0]
 

@@ -23,7 +23,12 @@ from tickertone.sources.tables import small_table, store_parquet
 from tickertone.sources.workspace import materialize
 
 CLASSIFIED_HEADLINES = schema(
-    article_id=LONG, title=TEXT, split_name=TEXT, human_label=TEXT, **dict.fromkeys(CLASSES, DOUBLE), sentiment_label=TEXT
+    article_id=LONG,
+    title=TEXT,
+    split_name=TEXT,
+    human_label=TEXT,
+    **dict.fromkeys(CLASSES, DOUBLE),
+    sentiment_label=TEXT,
 )
 
 

@@ -33,11 +33,16 @@ def page_quarantine(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, child(output, "quarantine/pages"), REJECTED_NEWS, ["page_id", "item_index"])
 
 
-def append_batches(articles: DataFrame, pages: DataFrame, output: str) -> DataFrame:
+def append_batches(
+    articles: DataFrame, pages: DataFrame, output: str, since: int = news_pages.SINCE, until: int = news_pages.UNTIL
+) -> DataFrame:
     """Append stored and newly collected articles to ``article_batches`` and return that table."""
     shared = [*HEADLINES.names, "author_id"]
-    collected = news_pages.published_between(news_pages.unpack_pages(pages))
-    batches = {"store": articles.select(*shared, "fetched_at"), "pages": collected.select(*shared, "page_id", "is_locked")}
+    collected = news_pages.published_between(news_pages.unpack_pages(pages), since, until)
+    batches = {
+        "store": articles.select(*shared, "fetched_at"),
+        "pages": collected.select(*shared, "page_id", "is_locked"),
+    }
     return append_parquet(union_batches(batches), child(output, "article_batches"))
 
 
@@ -76,13 +81,12 @@ def add_to_daily_sentiment(scored: DataFrame, batch: str, output: str) -> DataFr
         raise ValueError("a batch needs a name, or a retry would count its articles twice")
     totals = sentiment.daily_totals(scored)
     table = KeyedTable(scored.sparkSession, child(output, "daily_totals"), totals.schema, NEWS_DAY_KEY)
-    before = table.read()
-    table.upsert(sentiment.add_earlier_totals(totals, before), batch)
-    after = sentiment.with_daily_score(table.read())
+    earlier = table.read()
+    table.upsert(sentiment.add_earlier_totals(totals, earlier), batch)
+    before, after = sentiment.with_daily_score(earlier), sentiment.with_daily_score(table.read())
     count, previous_count = F.col("article_count"), F.col("previous.article_count")
     change = F.when(previous_count.isNull(), "inserted").when(count > previous_count, "updated")
-    compared = with_previous(after, sentiment.with_daily_score(before), NEWS_DAY_KEY, ["article_count", "sentiment_score"])
-    return compared.select(
+    return with_previous(after, before, NEWS_DAY_KEY, ["article_count", "sentiment_score"]).select(
         *NEWS_DAY_KEY,
         count,
         "total_comments",

@@ -7,6 +7,7 @@ Rows to be predicted travel down with the training rows, and no tree is ever sto
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,18 +18,33 @@ _CLASS_BITS = 2
 _WEIGHT_BITS = 8
 
 
-def _best_cuts(packed: np.ndarray, totals: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Each node that can be cut, the Gini purity of its best cut, and the ranks on either side of that cut."""
-    packed = np.sort(packed)
+class _Bag(NamedTuple):
+    """The drawn training rows that are still travelling down, and each node's weight per class."""
+
+    node: np.ndarray
+    row: np.ndarray
+    weight: np.ndarray
+    label: np.ndarray
+    totals: np.ndarray
+
+
+def _best_cuts(bag: _Bag, ranks: np.ndarray, feature: np.ndarray, searching: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The searching nodes that their ``feature`` can cut, each one's best Gini purity and the ranks around that cut."""
+    size, rows = ranks.shape[1], np.flatnonzero(searching[bag.node])
+    node = bag.node[rows]
+    place = node * size + ranks[feature[node], bag.row[rows]]
+    packed = np.sort((place << _WEIGHT_BITS | bag.weight[rows]) << _CLASS_BITS | bag.label[rows])
     node, rank = np.divmod(packed >> (_CLASS_BITS + _WEIGHT_BITS), size)
     weight, label = (packed >> _CLASS_BITS) & ((1 << _WEIGHT_BITS) - 1), packed & ((1 << _CLASS_BITS) - 1)
+
     cuts = np.flatnonzero((node[1:] == node[:-1]) & (rank[1:] != rank[:-1]))
-    owner = node[cuts]
-    before = np.cumsum(totals, axis=1) - totals
-    left = np.stack([np.cumsum(weight * (label == c))[cuts] - before[c][owner] for c in range(CLASS_COUNT)])
+    owner, totals = node[cuts], bag.totals * searching
+    in_earlier_nodes = np.cumsum(totals, axis=1) - totals
+    left = np.stack([np.cumsum(weight * (label == c))[cuts] - in_earlier_nodes[c][owner] for c in range(CLASS_COUNT)])
     right = totals.take(owner, axis=1) - left
     purity = sum((side * side).sum(axis=0) / side.sum(axis=0) for side in (left, right))
-    highest = np.zeros(totals.shape[1])
+
+    highest = np.zeros(len(searching))
     np.maximum.at(highest, owner, purity)
     winners = np.flatnonzero(purity == highest[owner])
     nodes, first = np.unique(owner[winners], return_index=True)
@@ -36,47 +52,54 @@ def _best_cuts(packed: np.ndarray, totals: np.ndarray, size: int) -> tuple[np.nd
     return nodes, highest[nodes], rank[cut], rank[cut + 1]
 
 
+def _choose_splits(
+    bag: _Bag, ordered: np.ndarray, ranks: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node of a level: whether it is split, on which feature and at which threshold.
+
+    A node tries the square root of the number of features, and further ones only while none can cut it.
+    """
+    feature_count, node_count = len(ordered), bag.totals.shape[1]
+    purity, feature, threshold = np.zeros(node_count), np.zeros(node_count, dtype=np.int64), np.zeros(node_count)
+    searching = np.count_nonzero(bag.totals, axis=0) > 1
+    candidates = random.permuted(np.tile(np.arange(feature_count), (node_count, 1)), axis=1)
+    for attempt, candidate in enumerate(candidates.T):
+        if attempt >= math.isqrt(feature_count):
+            searching &= purity == 0
+        if not searching.any():
+            break
+        nodes, found, below, above = _best_cuts(bag, ranks, candidate, searching)
+        better = found > purity[nodes]
+        nodes = nodes[better]
+        purity[nodes], feature[nodes] = found[better], candidate[nodes]
+        low, high = ordered[feature[nodes], below[better]], ordered[feature[nodes], above[better]]
+        middle = low / 2 + high / 2
+        threshold[nodes] = np.where(middle < high, middle, low)
+    return purity > 0, feature, threshold
+
+
 def forest_votes(features: np.ndarray, labels: np.ndarray, trees: int, random: np.random.Generator) -> np.ndarray:
     """Count, per row of ``features`` and class, the votes of bootstrapped trees grown until their leaves are pure.
 
-    The first ``len(labels)`` rows are the training set. A node tries the square root of the number
-    of features, and further ones only while none of them can cut it.
+    The first ``len(labels)`` rows are the training set.
     """
-    size, (row_count, feature_count) = len(labels), features.shape
+    size, row_count = len(labels), len(features)
     ordered = np.sort(features[:size].T, axis=1)
-    ranks = np.stack([np.searchsorted(ordered[f], features[:size, f]) for f in range(feature_count)])
+    ranks = np.stack([np.searchsorted(known, values) for known, values in zip(ordered, features[:size].T, strict=True)])
     drawn = np.zeros((trees, row_count), dtype=np.int64)
     drawn[:, :size] = random.multinomial(size, np.full(size, 1 / size), trees)
     node, row = np.divmod(np.arange(trees * row_count), row_count)
     weight, node_count = drawn.ravel(), trees
     votes = np.zeros(row_count * CLASS_COUNT, dtype=np.int64)
     while node_count:
-        bag = np.flatnonzero(weight)
-        bag_node, bag_row = node[bag], row[bag]
-        tail = weight[bag] << _CLASS_BITS | labels[bag_row]
-        totals = np.bincount(labels[bag_row] * node_count + bag_node, weight[bag], CLASS_COUNT * node_count)
-        totals = totals.astype(np.int64).reshape(CLASS_COUNT, node_count)
-        candidates = random.permuted(np.tile(np.arange(feature_count), (node_count, 1)), axis=1).T
-        purity, feature, threshold = np.zeros(node_count), np.zeros(node_count, dtype=np.int64), np.zeros(node_count)
-        searching = np.count_nonzero(totals, axis=0) > 1
-        for attempt, candidate in enumerate(candidates):
-            if attempt >= math.isqrt(feature_count):
-                searching &= purity == 0
-            if not searching.any():
-                break
-            open_rows = np.flatnonzero(searching[bag_node])
-            owner = bag_node[open_rows]
-            place = owner * size + ranks[candidate[owner], bag_row[open_rows]]
-            packed = place << (_CLASS_BITS + _WEIGHT_BITS) | tail[open_rows]
-            nodes, found, below, above = _best_cuts(packed, totals * searching, size)
-            better = found > purity[nodes]
-            nodes, chosen = nodes[better], candidate[nodes[better]]
-            low, high = ordered[chosen, below[better]], ordered[chosen, above[better]]
-            middle = low / 2 + high / 2
-            purity[nodes], feature[nodes], threshold[nodes] = found[better], chosen, np.where(middle < high, middle, low)
-        is_split = purity > 0
+        in_bag = np.flatnonzero(weight)
+        label = labels[row[in_bag]]
+        totals = np.bincount(label * node_count + node[in_bag], weight[in_bag], CLASS_COUNT * node_count)
+        bag = _Bag(node[in_bag], row[in_bag], weight[in_bag], label, totals.astype(np.int64).reshape(CLASS_COUNT, -1))
+        is_split, feature, threshold = _choose_splits(bag, ordered, ranks, random)
+
         moving = is_split[node]
-        verdict = totals.argmax(axis=0)[node[~moving]]
+        verdict = bag.totals.argmax(axis=0)[node[~moving]]
         votes += np.bincount(row[~moving] * CLASS_COUNT + verdict, minlength=len(votes))
         node, row, weight = node[moving], row[moving], weight[moving]
         node = 2 * (np.cumsum(is_split) - 1)[node] + (features[row, feature[node]] > threshold[node])

@@ -77,9 +77,9 @@ def _strategy_return(signal: Column) -> Column:
 
 def _with_daily_results(rows: DataFrame, previous_signal: Column, cost: float) -> DataFrame:
     signal = F.col("predicted_signal")
-    results = {"strategy_returns": _strategy_return(signal), "trades": F.when(signal == previous_signal, 0).otherwise(1)}
-    net = F.col("strategy_returns") - F.col("trades") * cost
-    return rows.withColumns(results).withColumn("strategy_returns_tc", net)
+    trades = F.when(signal == previous_signal, 0).otherwise(1)
+    gross = rows.withColumns({"strategy_returns": _strategy_return(signal), "trades": trades})
+    return gross.withColumn("strategy_returns_tc", F.col("strategy_returns") - F.col("trades") * cost)
 
 
 def with_strategy_returns(rows: DataFrame, series: Series = BY_MODEL, cost: float = TRADING_COST) -> DataFrame:

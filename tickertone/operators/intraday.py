@@ -108,6 +108,7 @@ def sentiment_backtest(
         & (published > end - memory)
     )
     next_close = F.col("next_close")
+    gain = F.when(signal != HOLD, signal * log_return(close, next_close)).otherwise(0.0)
     stance = override_signal(F.lit(HOLD), sentiment.mean_tone(), -threshold, threshold)
     return (
         _quotes(bars)
@@ -123,7 +124,7 @@ def sentiment_backtest(
             F.count("*").alias("bars"),
             F.count_if(signal != HOLD).alias("invested_bars"),
             F.count_if("is_trade").alias("trades"),
-            F.sum(F.when(signal != HOLD, signal * log_return(close, next_close)).otherwise(0.0)).alias("gross_log_return"),
+            F.sum(gain).alias("gross_log_return"),
         )
         .withColumn("net_log_return", F.col("gross_log_return") - F.col("trades") * cost)
     )

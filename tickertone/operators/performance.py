@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.dates import month_name, year_name
@@ -87,7 +87,11 @@ def drawdown_episodes(ledger: DataFrame, series: Series = BY_MODEL) -> DataFrame
 def period_returns(ledger: DataFrame, series: Series = BY_MODEL) -> DataFrame:
     """Each series' returns per calendar month and year. Years are added up from the months."""
     month = F.col("month")
-    compounded = {"gross_return": "strategy_returns", "net_return": "strategy_returns_tc", "buy_and_hold_return": "returns"}
+    compounded = {
+        "gross_return": "strategy_returns",
+        "net_return": "strategy_returns_tc",
+        "buy_and_hold_return": "returns",
+    }
     return (
         ledger.groupBy(*series.keys, F.trunc(series.order, "month").alias("month"))
         .agg(F.count("*").alias("days"), *[F.sum(name).alias(name) for name in ("trades", *compounded.values())])
@@ -132,9 +136,9 @@ def trade_chain(touches: DataFrame, news_days: DataFrame, threshold: float = TRA
     strong_days = by_trade_date(news_days).select(
         *BAR_KEY, override_signal(F.lit(HOLD), F.col("sentiment_score"), -threshold, threshold).alias("signal")
     )
-    candidates = F.col("candidates")
+    entry, candidates = F.struct("trade_date", "exit_date", signal, "exit_return"), F.col("candidates")
 
-    def take_if_free(taken, candidate):
+    def take_if_free(taken: Column, candidate: Column) -> Column:
         is_busy = candidate["trade_date"] < F.try_element_at(taken, F.lit(-1))["exit_date"]
         return F.when(is_busy, taken).otherwise(F.concat(taken, F.array(candidate)))
 
@@ -142,7 +146,7 @@ def trade_chain(touches: DataFrame, news_days: DataFrame, threshold: float = TRA
     return (
         join_on_day(touches, strong_days.where(signal != HOLD))
         .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "exit_date", signal, "exit_return"))).alias("candidates"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("candidates"))
         .select(
             "symbol",
             F.posexplode(F.aggregate(candidates, F.slice(candidates, 1, 0), take_if_free)).alias("position", "trade"),

@@ -59,7 +59,7 @@ def _interval_function(resamples: int, coverage: float):
         return np.quantile(ratios, tails) * yearly
 
     def intervals(returns: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series([interval(values, int(seed)) for values, seed in zip(returns, seeds, strict=True)], dtype=object)
+        return pd.Series(list(map(interval, returns, seeds.tolist())), dtype=object)
 
     return F.pandas_udf(intervals, "array<double>")
 

@@ -111,7 +111,8 @@ def leaderboard(sweep: DataFrame) -> DataFrame:
     """Rank each model and threshold of a sweep by its median net return over all symbols."""
     keys, net = ["model_name", "threshold"], F.col("final_return_tc")
     judged = _with_best_threshold(sweep.where(is_finite(net)), BY_MODEL.keys, net)
-    results = materialize(judged.select(*keys, net, "sharpe_ratio", "max_drawdown", "outperformance", "is_best"), "sweep")
+    needed = [*keys, net, "sharpe_ratio", "max_drawdown", "outperformance", "is_best"]
+    results = materialize(judged.select(needed), "sweep")
     board = results.groupBy(keys).agg(
         F.count("*").alias("symbols"),
         F.avg(net).alias("mean_return_tc"),

@@ -14,7 +14,9 @@ from tickertone.sources.tables import load
 def article_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's publish date and instant, class probabilities and label."""
     timed = sentiment.with_publish_instant(sentiment.with_publish_date(inputs.scored_articles(spark, data_dir)))
-    return timed.select("article_id", "symbol", "fetched_at", "publish_date", "published_utc", *CLASSES, "sentiment_label")
+    return timed.select(
+        "article_id", "symbol", "fetched_at", "publish_date", "published_utc", *CLASSES, "sentiment_label"
+    )
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,7 +143,8 @@ def softmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_half_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's probabilities, rounded to three places the way the daily ones are."""
-    return softmax_scores(spark, data_dir).withColumns({name: numeric.round_half_even(F.col(name), 3) for name in CLASSES})
+    rounded = {name: numeric.round_half_even(F.col(name), 3) for name in CLASSES}
+    return softmax_scores(spark, data_dir).withColumns(rounded)
 
 
 def article_label(spark: SparkSession, data_dir: str) -> DataFrame:

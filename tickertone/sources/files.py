@@ -45,6 +45,15 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def fingerprint(spark: SparkSession, location: str) -> tuple[int, int, int] | None:
+    """The number of files, their bytes and the modification time, which change when data lands. None if absent."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    content = file_system.getContentSummary(path)
+    return content.getFileCount(), content.getLength(), file_system.getFileStatus(path).getModificationTime()
+
+
 def require_replaceable(spark: SparkSession, location: str, extension: str) -> None:
     """Refuse a location that holds anything but a table's part files, so a mistyped path costs no data."""
     for name in list_names(spark, location):

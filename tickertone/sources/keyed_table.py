@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.operators.versions import changed_rows, latest_per_key
+from tickertone.operators.versions import changed_rows, latest_per_key, with_previous
 from tickertone.sources import files
 from tickertone.sources.schemas import BOOLEAN, LONG, schema
 from tickertone.sources.tables import small_table
@@ -108,10 +108,10 @@ class KeyedTable:
     def newer_than_stored(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's latest row by ``version``, unless the stored row is as new. Nulls are oldest."""
         columns = [name for name in self.schema.names if name in rows.columns]
-        latest, stored_version = latest_per_key(rows.select(columns), self.keys, version), F.col("_stored_version")
-        stored = self.read(within=latest.select(self.keys)).select(*self.keys, F.struct(*version).alias("_stored_version"))
-        is_newer = stored_version.isNull() | (F.struct(*version) > stored_version)
-        return latest.join(stored, self.keys, "left").where(is_newer).select(columns)
+        latest = latest_per_key(rows.select(columns), self.keys, version)
+        compared = with_previous(latest, self.read(within=latest.select(self.keys)), self.keys, version)
+        stored = F.col("previous")
+        return compared.where(stored.isNull() | (F.struct(*version) > stored)).select(columns)
 
     def upsert_newer(self, rows: DataFrame, version: Sequence[str], batch: str = "") -> None:
         """Keep each key's latest version, so the order in which rows arrive does not matter."""

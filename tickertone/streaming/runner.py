@@ -19,9 +19,13 @@ class LiveTable:
     table: KeyedTable
     query: StreamingQuery
 
-    def final_rows(self) -> DataFrame:
-        """Wait until the query ends, then read the table."""
+    def wait(self) -> None:
+        """Wait until the query ends. If it failed, its error is raised."""
         self.query.awaitTermination()
+
+    def final_rows(self) -> DataFrame:
+        """The table once the query has ended."""
+        self.wait()
         return self.table.read()
 
 

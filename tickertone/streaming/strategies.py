@@ -14,6 +14,8 @@ from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.schemas import BAR_KEY, DOUBLE, MODEL_SIGNALS, SIGNAL_KEY, schema
 from tickertone.streaming.runner import LiveTable, keep_current
 
+_PRICED_SIGNALS = schema(MODEL_SIGNALS, close_price=DOUBLE)
+
 
 def adjusted_signals(
     model_signals: DataFrame,
@@ -52,7 +54,7 @@ def strategy_equity(model_signals: DataFrame, bars: DataFrame, output: str, inte
     stored with their close, and the strategies in a batch are worked out again from those.
     """
     spark = bars.sparkSession
-    positions = KeyedTable(spark, child(output, "live_positions"), schema(MODEL_SIGNALS, close_price=DOUBLE), SIGNAL_KEY)
+    positions = KeyedTable(spark, child(output, "live_positions"), _PRICED_SIGNALS, SIGNAL_KEY)
 
     def standings(rows: DataFrame) -> DataFrame:
         return backtest.current_standing(backtest.ledger(rows))
