@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone import cli
 from tickertone.plans.catalog import equivalent_sql
 from tickertone.sources import schemas
 from tickertone.sources.tables import small_table
@@ -103,3 +104,8 @@ def series_table(spark: SparkSession, **closes: Sequence[float | None]) -> DataF
 def column(rows: DataFrame, name: str) -> list:
     """One column's values in date order."""
     return rows.select("trade_date", name).toArrow().sort_by("trade_date")[name].to_pylist()
+
+
+def command(spark: SparkSession, *words: object) -> int:
+    """Run a command line on the test session and return its exit status."""
+    return cli.run(spark, cli.build_parser().parse_args([str(word) for word in words]))

@@ -10,7 +10,7 @@ from tickertone.jobs import modelling
 from tickertone.models import splits, symbol_forests, trees, validation
 from tickertone.models.features import FEATURES, Scaler
 from tickertone.models.forest import PROBABILITY_COLUMNS, ForestSettings, SignalModel
-from tickertone.plans import inputs
+from tickertone.plans import inputs, learning, steps
 from tickertone.plans.catalog import equivalent_sql
 from tickertone.sources.schemas import BAR_KEY, DOUBLE, schema
 from tickertone.sources.tables import load, small_table
@@ -80,6 +80,15 @@ def test_the_chronological_forest_beats_chance_and_ranks_its_features(spark, day
     assert model.tree_sizes(spark).count() == 100
 
 
+def test_the_forests_threshold_sweep_backtests_its_test_signals(spark, data_root):
+    folder = data_root / "sf0.001"
+    signals = steps.predict_signals(spark, str(folder)).withColumn("model_name", F.lit("forest")).toArrow()
+    bars = expected_rows(folder, "labelled_features_job")
+    expected = expected_rows(folder, "threshold_sweep", model_signals=signals, price_bars=bars)
+    assert expected.num_rows
+    assert_same_rows(learning.forest_threshold_sweep(spark, str(folder)), expected.drop_columns("model_name"))
+
+
 def test_each_feature_set_beats_chance(days, calendar):
     counts = validation.feature_ablation(days).toPandas().set_index("barrier_label")
     assert set(counts.feature_set) == {"prices", "news", "all"}

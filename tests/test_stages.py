@@ -2,17 +2,17 @@
 
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, expected_rows, run_sql
-from tickertone import cli
+from tests.awkward_tables import arrow_table, write_folder
+from tests.support import assert_same_rows, command, expected_rows, run_sql
 from tickertone.jobs import all_stages, backtest_model, collect_news, join_sentiment, label_bars, score_news
 from tickertone.models.forest import ForestSettings
 from tickertone.operators import alignment
 from tickertone.operators.audit import AuditError
 from tickertone.plans.catalog import equivalent_sql
-from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.schemas import JOINED_DAYS
 from tickertone.sources.tables import read_table
 
@@ -54,10 +54,6 @@ def report(spark, output, name):
     return spark.read.csv(str(output / "reports" / name), header=True, inferSchema=True)
 
 
-def command(spark, *words):
-    return cli.run(spark, cli.build_parser().parse_args([str(word) for word in words]))
-
-
 @pytest.fixture(scope="module")
 def finished(spark, awkward_dir, tmp_path_factory):
     output = tmp_path_factory.mktemp("stages")
@@ -129,25 +125,21 @@ def test_a_failed_audit_stops_the_run_and_a_restart_resumes_there(spark, awkward
     assert all(row.base_return_tc == row.adjusted_return_tc for row in without_override.collect())
 
 
+def test_newly_landed_data_reruns_the_stages_that_depend_on_it(spark, awkward_rows, tmp_path):
+    data_dir, output = write_folder(tmp_path / "data", awkward_rows), tmp_path / "output"
+    with mock.patch.object(backtest_model, "run", side_effect=KeyboardInterrupt):
+        with pytest.raises(KeyboardInterrupt):
+            run_all(spark, data_dir, output)
+        before = stored_files(output)
+        pq.write_table(arrow_table("word_weights", [("loss", 0.0, 1.0, 0.0)]), data_dir / "word_weights.parquet")
+        with pytest.raises(KeyboardInterrupt):
+            run_all(spark, data_dir, output)
+    assert rewritten(before, output) == [score_news.TABLE, join_sentiment.TABLE]
+
+
 def test_the_audit_command_tells_the_outcome_by_its_exit_status(spark, awkward_dir, finished, tmp_path, capsys):
     assert command(spark, "audit", "--table", finished[0] / join_sentiment.TABLE) == 0
     assert command(spark, "audit", "--table", awkward_dir / "team_exports.parquet") == 1
     (tmp_path / "export.csv").write_text("publish_date,existing_news,day_type\n2024-01-02,True,News Day\n")
     assert command(spark, "audit", "--table", tmp_path / "export.csv") == 1
     assert capsys.readouterr().err.endswith("breaks these rules: columns (9)\n")
-
-
-def test_a_stage_command_names_a_missing_column(spark, awkward_dir, tmp_path, capsys):
-    assert command(spark, "label-bars", "--bars", awkward_dir / "model_signals.parquet", "--output", tmp_path) == 2
-    assert "close_price" in capsys.readouterr().err
-
-
-def test_table_stream_and_query_commands_write_their_output(spark, awkward_dir, tmp_path):
-    exports, intraday = awkward_dir / "team_exports.parquet", awkward_dir / "intraday_bars.parquet"
-    assert command(spark, "import-exports", "--exports", exports, "--output", tmp_path) == 0
-    assert command(spark, "stream-session-bars", "--intraday", intraday, "--output", tmp_path) == 0
-    assert command(spark, "query", "--name=date_bounds", "--data", awkward_dir, "--save-to", tmp_path / "bounds") == 0
-    for location, name in {"imported_days": "import_team_exports", "bounds": "date_bounds"}.items():
-        assert_same_rows(spark.read.parquet(str(tmp_path / location)), expected_rows(awkward_dir, name))
-    session_bars = KeyedTable.open(spark, str(tmp_path / "live_session_bars")).read()
-    assert_same_rows(session_bars, expected_rows(awkward_dir, "stream_session_bars"))

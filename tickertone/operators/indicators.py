@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tickertone.operators.exponential import with_ema
 from tickertone.operators.series import BY_SYMBOL, Series, with_simple_return
 
 
-def _over_full_window(aggregate, value: Column, rows: int, series: Series) -> Column:
+def _over_full_window(aggregate: Callable[[Column], Column], value: Column, rows: int, series: Series) -> Column:
     """A missing value enters as NaN and so spoils its windows, which saves counting each window's values."""
     result = aggregate(F.coalesce(value, F.lit(math.nan))).over(series.last_rows(rows))
     return F.when(F.row_number().over(series.ordered) >= rows, F.nanvl(result, F.lit(None)))

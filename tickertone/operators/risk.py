@@ -74,7 +74,8 @@ def sharpe_intervals(
 ) -> DataFrame:
     """A percentile bootstrap interval around the Sharpe ratio of each series with enough non-zero days.
 
-    A series' draws are seeded by its keys, so they depend neither on partitioning nor on other series.
+    A series is resampled as one array, which has at most one value per calendar day. Its draws are
+    seeded by its keys, so they depend neither on partitioning nor on other series.
     """
     gross, bounds = F.col("strategy_returns"), F.col("bounds")
     eligible = (

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str], pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], version: Sequence[str], pick: Callable[[Column, Column], Column]
+) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*version)).alias("_chosen"))
     return chosen.select([name if name in keys else f"_chosen.{name}" for name in rows.columns])

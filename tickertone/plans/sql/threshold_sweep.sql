@@ -1,8 +1 @@
-WITH changes AS (
-    SELECT symbol, variant, count(*) FILTER (predicted_signal <> base_signal) AS changed_signals
-    FROM threshold_positions GROUP BY ALL
-)
-SELECT symbol, variant.model_name, variant.threshold, trading_days, changed_signals, signal_changes, final_return,
-    final_return_tc, buy_and_hold_return, outperformance, sharpe_ratio, max_drawdown, winning_trades, losing_trades,
-    total_trades, win_rate, win_loss_ratio
-FROM summary_of(threshold_positions) JOIN changes USING (symbol, variant)
+SELECT * FROM sweep_of(daily_override_positions)

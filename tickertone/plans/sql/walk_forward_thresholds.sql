@@ -1,7 +1,7 @@
 WITH quarters AS (
     SELECT symbol, variant.model_name, variant.threshold, date_trunc('quarter', trade_date)::DATE AS quarter_start,
         count(*) AS trading_days, sum(if(isfinite(strategy_returns_tc), strategy_returns_tc, 0)) AS earned
-    FROM ledger_of(threshold_positions) GROUP BY ALL
+    FROM ledger_of(daily_override_positions) GROUP BY ALL
 ), records AS (
     SELECT now.*, sum(past.earned) AS record
     FROM quarters now JOIN quarters past USING (symbol, model_name, threshold)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators import backtest, charts, evaluation, labels, performance, risk, signals, sweeps
+from tickertone.operators import alignment, backtest, charts, evaluation, labels, performance, risk, signals, sweeps
 from tickertone.operators.backtest import METRIC_COLUMNS
 from tickertone.operators.series import BY_MODEL
 from tickertone.operators.signals import NO_OVERRIDE, REPORT_THRESHOLD, SWEEP_THRESHOLDS, TRADING_THRESHOLD
 from tickertone.plans import inputs
 from tickertone.sources.schemas import BAR_KEY, SIGNAL_KEY
+from tickertone.sources.tables import load
+
+_SWEEP_COLUMNS = (*BY_MODEL.keys, "threshold", "trading_days", "changed_signals", "signal_changes", *METRIC_COLUMNS)
 
 
 def _signals_with_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +73,7 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest of every symbol and model at each sentiment threshold and without an override."""
-    return sweeps.threshold_sweep(inputs.priced_signals_with_news(spark, data_dir)).select(
-        *BY_MODEL.keys, "threshold", "trading_days", "changed_signals", "signal_changes", *METRIC_COLUMNS
-    )
+    return sweeps.threshold_sweep(inputs.priced_signals_with_news(spark, data_dir)).select(*_SWEEP_COLUMNS)
 
 
 def uneven_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,14 @@ def uneven_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tradable_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold sweep on the news that was out before each close, so that no override can see the future."""
+    sessions = alignment.news_by_session(inputs.scored_articles(spark, data_dir), load(spark, data_dir, "price_bars"))
+    known_news = sessions.withColumnRenamed("session_score", "sentiment_score")
+    rows = signals.with_sentiment_score(inputs.priced_signals(spark, data_dir), known_news)
+    return sweeps.threshold_sweep(rows).select(*_SWEEP_COLUMNS)
+
+
 def strategy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of model and threshold, ranked over all symbols."""
     return sweeps.leaderboard(threshold_sweep(spark, data_dir))
