@@ -18,6 +18,7 @@ def test_shared_articles_equal_a_count_of_all_pairs(spark, min_shared):
     symbols = [f"S{number}" for number in range(200)]
     listings = [rng.sample(symbols, rng.choice([1, 2, 3, 8, 20])) for _ in range(150)]
     listings += [symbols[n:] for n in (0, 30, 60)]
+    listings += [symbols[:170]] * 2 + listings[:40] + listings[:20]
     counts = Counter(pair for listing in listings for pair in combinations(sorted(listing), 2))
     rows = [(symbol, article) for article, listing in enumerate(listings) for symbol in listing]
     pairs = peers.shared_articles(small_table(spark, rows * 2, schema(symbol=TEXT, article_id=LONG)), min_shared)
@@ -30,6 +31,11 @@ def test_market_wide_articles_are_counted_without_pairing_all_symbols(spark):
     assert_same_rows(peers.shared_articles(market_wide.union(narrow)), [("17", "42", 3)])
 
 
+def test_a_recurring_list_of_symbols_is_paired_once(spark):
+    daily_reports = spark.range(300 * 2_000).selectExpr("string(id % 300) AS symbol", "id DIV 300 AS article_id")
+    assert_same_rows(peers.shared_articles(daily_reports).groupBy("shared_articles").count(), [(2_000, 300 * 299 // 2)])
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(4).sample(range(600), 600)
     chains = [nodes[:500], nodes[500:598], nodes[598:]]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.numeric import correlation
+from tickertone.functions.numeric import correlation, sum_or_zero
 from tickertone.operators import graph
 from tickertone.operators.joins import join_skewed
 from tickertone.operators.series import with_simple_return
@@ -20,10 +20,22 @@ _SLICE_SYMBOLS = 128
 
 
 def _shared_mentions(articles: DataFrame) -> DataFrame:
-    """The distinct mentions of a symbol by an article with several, whose number is its ``width``."""
-    mentions = articles.select(ARTICLE_KEY).distinct()
-    widths = mentions.groupBy("article_id").agg(F.count("*").alias("width")).where(F.col("width") > 1)
-    return join_skewed(mentions, widths, ["article_id"])
+    """The distinct mentions of a symbol by an article with several, whose number is its ``width``.
+
+    Articles that list the same symbols, like a daily market report, are recognised by a 128-bit
+    digest of that list. One of them stands for all, with their number as ``copies``.
+    """
+    # The join would add this filter to only one use of the mentions, and the two could then not share a scan.
+    mentions = articles.where(F.col("article_id").isNotNull()).select(ARTICLE_KEY).distinct()
+    digest = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "symbol")) for seed in range(2)}
+    representatives = (
+        mentions.groupBy("article_id")
+        .agg(F.count("*").alias("width"), *[half.alias(name) for name, half in digest.items()])
+        .where(F.col("width") > 1)
+        .groupBy("width", *digest)
+        .agg(F.min("article_id").alias("article_id"), F.count("*").alias("copies"))
+    )
+    return mentions.join(representatives.drop(*digest), "article_id")
 
 
 def _pair_counts(mentions: DataFrame) -> DataFrame:
@@ -32,10 +44,10 @@ def _pair_counts(mentions: DataFrame) -> DataFrame:
     symbol = F.col("symbol")
     left = mentions.select("article_id", symbol.alias("symbol_a"), F.pmod(F.xxhash64(symbol), slices).alias("slice"))
     right = mentions.select(
-        "article_id", symbol.alias("symbol_b"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+        "article_id", "copies", symbol.alias("symbol_b"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
     )
     matches = left.join(right, ["article_id", "slice"]).where(F.col("symbol_a") < F.col("symbol_b"))
-    return matches.groupBy(PAIR).agg(F.count("*").alias("shared_articles"))
+    return matches.groupBy(PAIR).agg(F.sum("copies").alias("shared_articles"))
 
 
 def _with_both_sides(pairs: DataFrame, by_symbol: DataFrame, column: str) -> DataFrame:
@@ -49,29 +61,36 @@ def _with_both_sides(pairs: DataFrame, by_symbol: DataFrame, column: str) -> Dat
 def shared_articles(articles: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """The pairs of symbols with at least ``min_shared`` articles in common, and their exact number.
 
-    A market-wide article would pair every symbol with every other. So each symbol sets aside its
-    ``min_shared - 1`` most widely listed articles: a pair that qualifies must also share one that
-    neither set aside (prefix filtering; Chaudhuri et al., 2006). The articles set aside are then
-    looked up for the surviving candidates only.
+    A market-wide article would pair every symbol with every other. So each symbol sets aside up to
+    ``min_shared - 1`` of its most widely listed articles: a pair that qualifies must also share one
+    that neither set aside (prefix filtering; Chaudhuri et al., 2006). The articles set aside are
+    then looked up for the surviving candidates only.
     """
     mentions = materialize(_shared_mentions(articles), "mentions")
     widest_first = Window.partitionBy("symbol").orderBy(F.desc("width"), "article_id")
-    widest = mentions.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") < min_shared)
-    set_aside = widest.groupBy("symbol").agg(F.collect_list("article_id").alias("set_aside"))
+    set_aside = (
+        mentions.withColumn("place", F.row_number().over(widest_first))
+        .where(F.col("place") < min_shared)
+        .withColumn("articles_so_far", F.sum("copies").over(widest_first))
+        .where(F.col("articles_so_far") < min_shared)
+        .groupBy("symbol")
+        .agg(F.collect_list("article_id").alias("set_aside"))
+    )
     article = F.col("article_id")
     kept = join_skewed(mentions, set_aside, ["symbol"], "left").where(
         ~F.array_contains("set_aside", article).eqNullSafe(True)
     )
+    set_aside_by_either = F.array_distinct(F.flatten(F.array_compact(F.array("set_aside_a", "set_aside_b"))))
     other_symbol = F.when(F.array_contains("set_aside_a", article), F.col("symbol_b")).otherwise(F.col("symbol_a"))
     lookups = (
         _with_both_sides(_pair_counts(kept), set_aside, "set_aside")
-        .withColumn("article_id", F.explode_outer(F.array_union("set_aside_a", "set_aside_b")))
+        .withColumn("article_id", F.explode_outer(set_aside_by_either))
         .withColumn("symbol", other_symbol)
     )
     return (
         lookups.join(mentions, ARTICLE_KEY, "left")
         .groupBy(PAIR)
-        .agg((F.max("shared_articles") + F.count("width")).alias("shared_articles"))
+        .agg((F.max("shared_articles") + sum_or_zero(F.col("copies"))).alias("shared_articles"))
         .where(F.col("shared_articles") >= min_shared)
     )
 

@@ -13,7 +13,7 @@ from tickertone.operators.joins import join_on_day
 from tickertone.operators.sentiment import by_trade_date
 from tickertone.sources.schemas import BAR_KEY, SIGNAL_KEY
 
-# Sentiment thresholds: the one that reports judge, the one that trades, and those that sweeps compare.
+# Sentiment thresholds: the one that reports use, the one that trades, and those that sweeps compare.
 REPORT_THRESHOLD = 10
 TRADING_THRESHOLD = 20
 SWEEP_THRESHOLDS = (5, 10, 20, 40, 80, 90)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -11,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Results never depend on these settings; they only affect speed and robustness.
-RECOMMENDED_SETTINGS = {
+# The library works without any of these settings; they affect only speed and robustness.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The indicator windows alone generate more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording the Python call site of every column expression slows plan building several times over.
+    # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Split a hot join key even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams accept arbitrarily late rows, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,16 +37,22 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "tickertone", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. The SQL defaults give way to ``settings`` and to the cluster's configuration."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if key not in chosen and not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 4) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
+    in_same_job_group = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return list(pool.map(operator.call, in_same_job_group))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -50,9 +50,9 @@ class _Commit:
 class KeyedTable:
     """A stored table with one row per non-null key.
 
-    A write may name its ``batch``. A batch that is already stored is skipped, which makes
-    retries and replayed stream batches harmless. After ``compact_after`` writes the current rows
-    are written as a snapshot, so reads never have many changes to fold in.
+    A write may name its ``batch``. A batch that is already stored is skipped, which makes a
+    retry harmless. After ``compact_after`` writes the current rows are written as a snapshot, so
+    reads never have many changes to fold in.
     """
 
     def __init__(
@@ -117,17 +117,17 @@ class KeyedTable:
         """Keep each key's latest version, so the order in which rows arrive does not matter."""
         self.upsert(self.newer_than_stored(rows, version), batch)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, batch: str = "") -> None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``groups``, such as some symbols, writing only differences."""
         changes = changed_rows(self.read(within=groups), rows.select(self.schema.names), self.keys)
-        self.upsert(changes, batch, delete_when=F.col("is_removed"))
+        self.upsert(changes, delete_when=F.col("is_removed"))
 
     def compact(self) -> None:
         """Write the current rows as one snapshot that later reads start from."""
         self._write(self.read(), _SNAPSHOT, "", None)
 
     def unused_folders(self) -> list[str]:
-        """Folders that new reads no longer touch, for a retention policy to dispose of."""
+        """Folders that new reads no longer touch, for a retention policy to dispose of while nothing writes."""
         needed = {commit.folder for commit in self._live_commits()}
         names = files.list_names(self.spark, self.location)
         return [files.child(self.location, name) for name in names if name not in needed and not files.is_hidden(name)]
