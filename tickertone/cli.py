@@ -55,6 +55,7 @@ _OPTIONS = {
     "lower": {"type": float, "default": -TRADING_THRESHOLD, "help": "sell below this sentiment score"},
     "lower_barrier": {"type": float, "default": None, "help": "a constant, negative return as the lower barrier"},
     "max_depth": {"type": int, "default": DEFAULT_FOREST.max_depth, "help": "depth limit of the trees"},
+    "min_leaf_rows": {"type": int, "default": DEFAULT_FOREST.min_leaf_rows, "help": "fewest training rows in a leaf"},
     "model": {"help": "location of the model"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the command 'queries'"},
     "news": {"help": "table of articles with probabilities or logits"},
@@ -105,15 +106,15 @@ def _join_sentiment(spark, bars, news, output):
 
 
 @_command
-def _backtest_model(spark, joined, output, lower, upper, trees, seed, max_depth):
+def _backtest_model(spark, joined, output, lower, upper, trees, seed, max_depth, min_leaf_rows):
     """Stage 5: train the signal forest and backtest it."""
-    backtest_model.run(spark, joined, output, lower, upper, ForestSettings(trees, seed, max_depth))
+    backtest_model.run(spark, joined, output, lower, upper, ForestSettings(trees, seed, max_depth, min_leaf_rows))
 
 
 @_command
-def _run_all(spark, bars, pages, model, output, since, until, lower, upper, trees, seed, max_depth):
+def _run_all(spark, bars, pages, model, output, since, until, lower, upper, trees, seed, max_depth, min_leaf_rows):
     """Run all five stages, resuming after a stop."""
-    settings = ForestSettings(trees, seed, max_depth)
+    settings = ForestSettings(trees, seed, max_depth, min_leaf_rows)
     all_stages.run(spark, bars, pages, model, output, since, until, lower, upper, settings).show()
 
 
@@ -172,10 +173,10 @@ def _import_exports(spark, exports, output):
 
 
 @_command
-def _train_signals(spark, joined, model, trees, seed, max_depth):
+def _train_signals(spark, joined, model, trees, seed, max_depth, min_leaf_rows):
     """Fit the signal forest on a joined table and save it."""
     days = read_table(spark, joined, schemas.JOINED_DAYS)
-    modelling.train_signal_model(days, model, ForestSettings(trees, seed, max_depth))
+    modelling.train_signal_model(days, model, ForestSettings(trees, seed, max_depth, min_leaf_rows))
 
 
 @_command
