@@ -67,13 +67,13 @@ def test_a_missing_column_is_named(spark, tmp_path, write):
 def test_pages_can_be_saved_responses(spark, tmp_path):
     # A made-up page of the news service, and one that was cut off.
     article = {"id": "7", "attributes": {"publishOn": "2024-01-02T09:00:00Z", "title": "Made-up headline"}}
-    fetch = tmp_path / "abc.b" / "12"
+    fetch = tmp_path / "^abc.b+" / "12"
     fetch.mkdir(parents=True)
     (fetch / "1.json").write_text(json.dumps({"data": [article]}, indent=2))
     (fetch / "3.json").write_text('{"data": [')
     pages = news_pages.read_pages(spark, str(tmp_path))
     articles = news_pages.accepted(news_pages.unpack_pages(pages))
-    assert_same_rows(articles.select("symbol", "article_id", "title"), [("ABC.B", 7, "Made-up headline")])
+    assert_same_rows(articles.select("symbol", "article_id", "title"), [("^ABC.B+", 7, "Made-up headline")])
     lacking = news_pages.pages_to_refetch(pages).select("fetch_id", "page_number", "reason")
     assert_same_rows(lacking, [(12, 2, "never_fetched"), (12, 3, "bad_payload")])
 

@@ -13,8 +13,9 @@ from tickertone.models.forest import ForestSettings
 from tickertone.operators import alignment
 from tickertone.operators.audit import AuditError
 from tickertone.plans.catalog import equivalent_sql
+from tickertone.sources.csv_tables import write_csv
 from tickertone.sources.schemas import JOINED_DAYS
-from tickertone.sources.tables import read_table
+from tickertone.sources.tables import load, read_table
 
 STAGES = (label_bars, collect_news, score_news, join_sentiment, backtest_model)
 
@@ -137,6 +138,12 @@ def test_newly_landed_data_reruns_the_stages_that_depend_on_it(spark, awkward_ro
     assert rewritten(before, output) == [score_news.TABLE, join_sentiment.TABLE]
 
 
+def test_an_article_store_with_logits_can_be_csv(spark, awkward_dir, tmp_path):
+    write_csv(load(spark, str(awkward_dir), "news_articles"), str(tmp_path))
+    scored = join_sentiment.read_scored_articles(spark, str(tmp_path))
+    assert_same_rows(scored, expected_rows(awkward_dir, "scored_articles").select(scored.columns))
+
+
 def test_the_audit_command_tells_the_outcome_by_its_exit_status(spark, awkward_dir, finished, tmp_path, capsys):
     assert command(spark, "audit", "--table", finished[0] / join_sentiment.TABLE) == 0
     assert command(spark, "audit", "--table", awkward_dir / "team_exports.parquet") == 1

@@ -28,9 +28,10 @@ def read_labelled_bars(spark: SparkSession, location: str) -> DataFrame:
 
 def read_scored_articles(spark: SparkSession, location: str) -> DataFrame:
     """Read the table of stage 3, or an article store whose rows already carry a model's logits."""
-    table = open_table(spark, location, schemas.SCORED_ARTICLES)
+    table = open_table(spark, location, schemas.schema(schemas.SCORED_ARTICLES, logits=schemas.LOGITS))
     if "logits" in table.columns:
-        table = sentiment.with_probabilities(conform(table, schemas.NEWS_ARTICLES, location))
+        needed = schemas.schema(schemas.HEADLINES, logits=schemas.LOGITS)
+        table = sentiment.with_probabilities(conform(table, needed, location))
     return conform(table, schemas.SCORED_ARTICLES, location)
 
 

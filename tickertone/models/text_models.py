@@ -11,14 +11,13 @@ import numpy as np
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tickertone.functions.numeric import sum_or_zero
 from tickertone.functions.sentiment import CLASSES
 from tickertone.functions.text import words
 from tickertone.operators.sentiment import with_probabilities
 from tickertone.session import spread
-from tickertone.sources.schemas import DOUBLE, WORD_WEIGHTS
+from tickertone.sources.schemas import LOGITS, WORD_WEIGHTS
 
 _WEIGHT_COLUMNS = [f"{name}_weight" for name in CLASSES]
 _WORDS_PER_BUCKET = 2
@@ -104,7 +103,7 @@ class BatchFunctionModel:
     """
 
     def __init__(self, load: Callable[[], Callable[[np.ndarray], np.ndarray]], batch_size: int = 1024):
-        self._predict = predict_batch_udf(load, return_type=ArrayType(DOUBLE), batch_size=batch_size)
+        self._predict = predict_batch_udf(load, return_type=LOGITS, batch_size=batch_size)
 
     def with_logits(self, articles: DataFrame) -> DataFrame:
         """Add the model's ``logits``. Inference is the costly part, so each title is scored once."""

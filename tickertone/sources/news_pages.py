@@ -53,7 +53,8 @@ _PAGE_FILE = r"/([^/]+)/([0-9]+)/([0-9]+)\.json\z"
 def read_page_files(spark: SparkSession, location: str) -> DataFrame:
     """Read responses saved one per file as ``<symbol>/<fetch id>/<page number>.json`` as a table of pages."""
     saved = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json").text(location, wholetext=True)
-    path = F.col("_metadata.file_path")
+    # The path comes as a URI. Form decoding would also turn a plus sign into a space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return saved.select(
         F.xxhash64(F.regexp_extract(path, _PAGE_FILE, 0)).alias("page_id"),
         F.regexp_extract(path, _PAGE_FILE, 2).try_cast("bigint").alias("fetch_id"),

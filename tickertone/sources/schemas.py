@@ -20,6 +20,7 @@ BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
+LOGITS = ArrayType(DOUBLE)
 LONG = LongType()
 TEXT = StringType()
 TIMESTAMP = TimestampType()
@@ -53,7 +54,7 @@ INTRADAY_BARS = schema(
     volume=LONG,
 )
 HEADLINES = schema(article_id=LONG, symbol=TEXT, published_at=TEXT, title=TEXT, comment_count=LONG)
-NEWS_ARTICLES = schema(HEADLINES, author_id=LONG, logits=ArrayType(DOUBLE), fetched_at=TIMESTAMP)
+NEWS_ARTICLES = schema(HEADLINES, author_id=LONG, logits=LOGITS, fetched_at=TIMESTAMP)
 NEWS_PAGES = schema(
     page_id=LONG,
     fetch_id=LONG,
