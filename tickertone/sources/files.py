@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -89,10 +91,19 @@ def read_text(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a new folder that is removed when the application ends. An existing one is refused."""
+def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
+    """Create a new folder that is removed when the application ends. An existing one is refused.
+
+    The function returned removes the folder sooner.
+    """
     file_system, path = _resolve(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+    def remove() -> None:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+    return remove

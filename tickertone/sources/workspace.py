@@ -25,13 +25,28 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _unused_location(spark: SparkSession, purpose: str) -> str:
+    return files.child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder that lasts until the application ends."""
-    location = files.child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    location = _unused_location(spark, purpose)
     files.make_temporary_folder(spark, location)
     return location
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, empty folder in the shared folder that lasts until the block ends."""
+    location = _unused_location(spark, purpose)
+    remove = files.make_temporary_folder(spark, location)
+    try:
+        yield location
+    finally:
+        remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a scratch table and read them back.
 
