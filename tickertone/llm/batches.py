@@ -7,7 +7,7 @@ import typing
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -81,14 +81,34 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: (record_batch(columns, types) for columns in function(batches)), schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut into pieces with about ``size`` bytes of ``text`` each."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], size))
+def blocks(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, of: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches, cut into blocks that hold about ``size`` bytes or list elements of one column."""
+    return (batch[rows] for batch in batches for rows in slices(batch[of], size))
 
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Turn each slice of rows with a ``text`` into columns of any length."""
-    return map_partitions(rows, lambda batches: map(function, text_slices(batches)), schema)
+    return map_partitions(rows, lambda batches: map(function, blocks(batches)), schema)
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time, for tables in which every row holds a whole block of work."""
+    for batch in batches:
+        for values in zip(*batch.columns, strict=True):
+            yield {name: value.as_py() for name, value in zip(batch.column_names, values, strict=True)}
+
+
+def map_to_rows(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Turn each partition's stream of batches into rows that each hold a whole block of work."""
+
+    def in_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        results = iter(function(batches))
+        while some := list(islice(results, 16)):
+            yield [list(column) for column in zip(*some, strict=True)]
+
+    return map_partitions(rows, in_columns, schema)
 
 
 def with_computed_columns(

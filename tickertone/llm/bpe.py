@@ -156,7 +156,8 @@ class Codec:
         self._split_at_added = re.compile(f"({any_added})").split
         # Unicode versions agree on the Latin blocks. Other text is prepared by the tables of the file's own library.
         self._needs_library = re.compile(rf"[^\x21-\x7E\xA1-\u024F]|{any_added}").search
-        self._library = Tokenizer.from_str(json.dumps(parsed | {"model": parsed["model"] | {"vocab": {}, "merges": []}}))
+        without_merges = parsed | {"model": parsed["model"] | {"vocab": {}, "merges": []}}
+        self._library = Tokenizer.from_str(json.dumps(without_merges))
         self._latin_words = regex.compile(_WORD_PATTERN).findall
         self._encode_word = lru_cache(_CACHED_WORDS)(_WordEncoder(parsed["model"]).encode)
 

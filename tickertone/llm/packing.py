@@ -96,7 +96,7 @@ def pack_documents(
     longest = max(costs)
     length, copies, piece = F.col("length"), F.col("count"), F.col("piece")
     counted = docs.groupBy("doc_id", F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length")).count()
-    start = piece.cast("long") * longest
+    start, bundled = piece.cast("long") * longest, F.col("bundle").cast("long") * _COPIES_PER_BUNDLE
     # Equal rows travel in small bundles, which hash to different shards however often a row repeats.
     pieces = (
         keep(counted, "lengths")
@@ -107,7 +107,7 @@ def pack_documents(
             piece,
             start.alias("token_start"),
             F.least(length - start, F.lit(longest)).cast("int").alias("n_tokens"),
-            F.least(copies - F.col("bundle").cast("long") * _COPIES_PER_BUNDLE, F.lit(_COPIES_PER_BUNDLE)).alias("count"),
+            F.least(copies - bundled, F.lit(_COPIES_PER_BUNDLE)).alias("count"),
             F.xxhash64("doc_id", length, piece, "bundle").alias("shard"),
         )
     )

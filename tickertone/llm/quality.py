@@ -96,7 +96,9 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
         return 100 * F.col(part) > percent * F.col(whole)
 
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    counted = docs.withColumn(counts, let(words(text), lambda tokens: let(filled_lines, lambda rows: count(tokens, rows))))
+    counted = docs.withColumn(
+        counts, let(words(text), lambda tokens: let(filled_lines, lambda lines: count(tokens, lines)))
+    )
     names = counted.schema[counts].dataType.names
     base_failed = (F.col("n_words") < rules.min_words) | exceeds("n_repeat_words", rules.max_repeat_percent, "n_words")
     rule_failed = (

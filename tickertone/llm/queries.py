@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import bpe, language_id, packing, pii, quality
+from tickertone.llm import (
+    bpe,
+    jaccard,
+    language_id,
+    lm_scoring,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+)
+from tickertone.llm.texts import text_or_empty, total_length, words
 from tickertone.sources.tables import landed_location
 
 
@@ -19,6 +31,12 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where texts link that share nine tenths of their three-word shingles."""
+    grouped = jaccard.group_near_duplicates(read_documents(spark, data_dir), jaccard.Similarity(3, 0.9))
+    return grouped.select("doc_id", "n_shingles", "component_id", "representative_id")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, counting words and an end marker as tokens."""
     return packing.pack_documents(packing.with_word_tokens(read_documents(spark, data_dir)))
@@ -38,6 +56,40 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read_documents(spark, data_dir)).select("doc_id", *counts, *verdicts)
 
 
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier documents, and a digest of the rest."""
+    spans, kept = F.col("copied_spans"), F.col("kept")
+    found = substring_dedup.find_copied_passages(read_documents(spark, data_dir))
+    return found.withColumn("kept", words(substring_dedup.remaining_text(text_or_empty(), spans))).select(
+        "doc_id",
+        (F.size(kept) + total_length(spans)).alias("n_words"),
+        total_length(spans).alias("n_removed"),
+        F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to 400-byte strings that occur twice, and a digest of the rest."""
+    spans = F.col("repeated_spans")
+    return suffix_dedup.find_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        total_length(spans).alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(suffix_dedup.remaining_bytes(text_or_empty(), spans), 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model that has not seen the held-out tenth."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, 10)
+    model = lm_scoring.train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return lm_scoring.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of their ids and of the decoded text."""
     return bpe.round_trip(read_documents(spark, data_dir)).select(
@@ -60,5 +112,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     return pii.find_personal_data(read_documents(spark, data_dir)).select(
-        "doc_id", *map(count, pii.KINDS), F.sha2(as_text(plain), 256).alias("base_sha256"), as_text(spans).alias("spans")
+        "doc_id",
+        *map(count, pii.KINDS),
+        F.sha2(as_text(plain), 256).alias("base_sha256"),
+        as_text(spans).alias("spans"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of each one whose id is divisible by 50."""
+    vectors = spark.read.parquet(landed_location(data_dir, "embeddings"))
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))

@@ -20,15 +20,17 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _HASH_ENTRY_BYTES = 48
+# Spark reads thousands of rows at a time, but never past the end of a row group.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
 
-def _write_and_read(rows: DataFrame, location: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, location: str, large_rows: bool = False) -> DataFrame:
     """Write a table and release the shuffle files behind it, which would otherwise await garbage collection."""
     spark = rows.sparkSession
     previous = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        rows.write.parquet(location, compression="zstd")
+        rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(location, compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, previous)
     return spark.read.schema(rows.schema).parquet(location)
@@ -53,9 +55,9 @@ def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
         yield Scratch(folder)
 
 
-def keep(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows into a table that lasts until the application ends."""
-    return _write_and_read(rows, files.child(scratch_folder(rows.sparkSession, purpose), "rows"))
+def keep(rows: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame:
+    """Compute rows into a table that lasts until the application ends. ``large_rows`` may hold megabytes each."""
+    return _write_and_read(rows, files.child(scratch_folder(rows.sparkSession, purpose), "rows"), large_rows)
 
 
 def _memory_bytes(value: Column, kind: DataType) -> Column:

@@ -66,7 +66,7 @@ def text_digest() -> Column:
 
 
 def distinct_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``text`` once, with a ``text_id``, its ``digest``, its number of ``copies`` and their ``first_id``.
+    """Each ``text`` once, with ``text_id``, ``digest``, ``n_bytes``, its number of ``copies`` and their ``first_id``.
 
     Copies collapse before the shuffle, so a text that fills a third of the rows costs later steps
     no more than any other, and they need not trust ``doc_id`` to be unique.
@@ -75,8 +75,8 @@ def distinct_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
     # These numbers depend on the order of arrival; writing the table fixes them before anything reads them.
-    numbered = grouped.withColumns({"text_id": F.monotonically_increasing_id(), "digest": text_digest()})
-    return scratch.table(numbered, "texts")
+    numbered = grouped.withColumn("text_id", F.monotonically_increasing_id())
+    return scratch.table(numbered.withColumns({"digest": text_digest(), "n_bytes": F.octet_length("text")}), "texts")
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
