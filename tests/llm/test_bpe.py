@@ -35,7 +35,10 @@ def assert_same_ids(codec, library, texts):
     assert codec.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|", "'s", "'LL", "İ", "ΑΣ", "é", "\x1c", "\x85", "\xa0", " ", "</w>"]
+FRAGMENTS = [
+    *("<|endoftext|>", "<|startoftext|>", "<|", "</w>", "'s", "'LL"),
+    *("İ", "ΑΣ", "e\u0301", "\x1c", "\x85", "\xa0", " "),
+]
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -9,7 +9,11 @@ from tests.llm import corpora
 from tickertone.llm import language_id
 
 # Syllables of three made-up languages.
-SYLLABLES = {"ka": ["ka", "ri", "to", "mu", "an"], "sz": ["szę", "ri", "wó", "an", "prz"], "ру": ["ру", "ск", "ий", "на"]}
+SYLLABLES = {
+    "ka": ["ka", "ri", "to", "mu", "an"],
+    "sz": ["szę", "ri", "wó", "an", "prz"],
+    "ру": ["ру", "ск", "ий", "на"],
+}
 
 
 def labelled_texts(generator, count, words=12):
@@ -31,7 +35,7 @@ def test_held_out_texts_and_odd_rows(spark):
     generator = random.Random(1)
     model = train(spark, [*labelled_texts(generator, 90), (None, "ka"), ("karito", None)])
     cases = [*labelled_texts(generator, 50), *labelled_texts(generator, 1, words=80_000), ("РУСКИЙ", "ру")]
-    cases += [(None, "und"), ("", "und"), ("12 + 3 = 🙂 ́", "und")]
+    cases += [(None, "und"), ("", "und"), ("12 + 3 = 🙂 \u0301", "und")]
     documents = [(number, text) for number, (text, _) in enumerate(cases)]
     docs = corpora.with_clashing_columns(corpora.frame(spark, [*documents, documents[0], (None, cases[0][0])]))
     rows = language_id.identify_language(docs.withColumn("score", F.lit("old")), model).collect()
@@ -49,7 +53,8 @@ def test_the_score_is_the_naive_bayes_posterior(spark):
         counts = Counter(ngram for text, label in training if label == language for ngram in ngrams(text))
         total = counts.total() + 0.1 * (2**20 - 1)
         likelihood[language] = prior * math.prod((counts[ngram] + 0.1) / total for ngram in ngrams("ri"))
-    row = language_id.identify_language(corpora.frame(spark, [(1, "RI!")]), train(spark, training, features=features)).first()
+    model = train(spark, training, features=features)
+    row = language_id.identify_language(corpora.frame(spark, [(1, "RI!")]), model).first()
     assert row.lang_pred == max(likelihood, key=likelihood.get)
     assert row.score == pytest.approx(max(likelihood.values()) / sum(likelihood.values()), rel=1e-4)
 

@@ -63,7 +63,8 @@ def test_scores_follow_the_exact_model_over_several_shards(spark, monkeypatch, o
     odd = [text for _, text in corpora.odd_documents(generator)]
     training = [*(markov_text(generator, 100) for _ in range(100)), markov_text(generator, 40_000), *odd]
     texts = [*training, "unseen words only", "x" * 100_000]
-    model = lm_scoring.train_language_model(corpora.with_clashing_columns(corpora.frame(spark, [(None, t) for t in training])))
+    unnamed = corpora.frame(spark, [(None, text) for text in training])
+    model = lm_scoring.train_language_model(corpora.with_clashing_columns(unnamed))
     exact = ExactModel(training)
     assert model.counts.shards > 3
     assert (model.tokens, model.distinct_tokens) == (sum(exact.words.values()), len(exact.words))
@@ -81,7 +82,8 @@ def test_held_out_text_scores_better_than_its_words_in_random_order(spark):
     model = lm_scoring.train_language_model(corpora.frame(spark, [(0, markov_text(generator, 20_000))]))
     fluent = markov_text(generator, 200)
     shuffled = " ".join(generator.sample(fluent.split(), 200))
-    first, second = lm_scoring.score_texts(corpora.frame(spark, [(1, fluent), (2, shuffled)]), model).sort("doc_id").collect()
+    docs = corpora.frame(spark, [(1, fluent), (2, shuffled)])
+    first, second = lm_scoring.score_texts(docs, model).sort("doc_id").collect()
     assert first.base_score == pytest.approx(second.base_score)
     assert first.score > 0.5 * first.base_score and second.score < second.base_score
 

@@ -58,7 +58,7 @@ def test_copies_tie_by_id_and_a_crowded_bucket_loses_no_one(spark, monkeypatch):
 
 
 def test_few_candidates_are_all_returned_and_unusable_rows_take_no_part(spark):
-    usable = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (1, [1e300, 1e300]), (2, [-1e-300]), (3, [0.0, 2.0]), (3, [-1.0, 1.0])]
+    usable = [(0, [1.0, 0.0]), *[(1, [1e300, 1e300])] * 2, (2, [-1e-300]), (3, [0.0, 2.0]), (3, [-1.0, 1.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     vectors = corpora.with_clashing_columns(frame(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])]))
     found = search(vectors, vectors)

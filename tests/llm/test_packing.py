@@ -26,7 +26,9 @@ def test_every_token_is_placed_once_in_the_smallest_sequence_that_holds_its_neig
     docs = corpora.with_clashing_columns(lengths_frame(spark, lengths))
     rows = packing.pack_documents(docs, pieces_per_shard=1000).collect()
     expected = Counter(
-        (doc_id, start, min(8192, (length or 0) - start)) for doc_id, length in lengths for start in range(0, length or 1, 8192)
+        (doc_id, start, min(8192, (length or 0) - start))
+        for doc_id, length in lengths
+        for start in range(0, length or 1, 8192)
     )
     assert Counter((row.doc_id, row.token_start, row.n_tokens) for row in rows) == expected
     assert all((row.sequence_id is None) == (row.n_tokens == 0) for row in rows)
@@ -34,7 +36,8 @@ def test_every_token_is_placed_once_in_the_smallest_sequence_that_holds_its_neig
     for pieces in sequences:
         ends = [piece.sequence_offset + piece.n_tokens for piece in pieces]
         assert [piece.sequence_offset for piece in pieces] == [0, *ends[:-1]]
-        assert {piece.capacity for piece in pieces} == {min(size for size in packing.SEQUENCE_LENGTHS if size >= ends[-1])}
+        smallest = min(size for size in packing.SEQUENCE_LENGTHS if size >= ends[-1])
+        assert {piece.capacity for piece in pieces} == {smallest}
     assert sum(row.n_tokens for row in rows) > 0.99 * sum(pieces[0].capacity for pieces in sequences)
     reordered = lengths_frame(spark, lengths[::-1]).repartition(5)
     assert Counter(packing.pack_documents(reordered, pieces_per_shard=1000).collect()) == Counter(rows)

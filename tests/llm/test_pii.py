@@ -37,7 +37,7 @@ def found_in(text):
 
 def test_plain_spans_equal_the_backtracking_patterns_on_dense_noise():
     generator = random.Random(1)
-    pieces = ["1", "25", "256", "0007", ".", ".", "@", "a", "b.c", "+", "-", " ", "(", "\n", "🙂", "4111111111111111"]
+    pieces = ["1", "25", "256", "0007", "1.2", ".3.4", "4111111111111111", "b.c", *".@a+- (\n🙂"]
     kinds = set()
     for _ in range(5000):
         text = "".join(generator.choices(pieces, k=40))
@@ -57,7 +57,7 @@ def test_plain_spans_equal_the_backtracking_patterns_on_dense_noise():
         ("email", "jo&#64;example&#46;com"),
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "jо@еxаmple.com"),
-        ("email", "jo​@exam­ple.com"),
+        ("email", "jo\u200b@exam\u00adple.com"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "192.0.2.seven"),
@@ -70,8 +70,9 @@ def test_plain_spans_equal_the_backtracking_patterns_on_dense_noise():
     ],
 )
 def test_a_disguise_is_mapped_back_to_exactly_its_source_characters(kind, disguised):
-    text = f"🙂 Not​ this (dot) one; but: {disguised}; the end"
-    assert [(span.kind, text[span.start : span.end]) for span in found_in(text) if span.disguised] == [(kind, disguised)]
+    text = f"🙂 Not\u200b this (dot) one; but: {disguised}; the end"
+    revealed = [(span.kind, text[span.start : span.end]) for span in found_in(text) if span.disguised]
+    assert revealed == [(kind, disguised)]
     assert pii.Span(kind, 0, len(disguised), True) in found_in(disguised)
 
 
@@ -104,7 +105,8 @@ def test_spans_and_masks_on_spark(spark):
     }
     documents = [*enumerate(texts), *corpora.odd_documents(random.Random(2))]
     docs = corpora.with_clashing_columns(corpora.frame(spark, documents))
-    assert [len(row.pii_spans) for row in pii.find_personal_data(docs).collect()] == [2, 3, 1] + [0] * (len(documents) - 3)
+    counts = [len(row.pii_spans) for row in pii.find_personal_data(docs).collect()]
+    assert counts == [2, 3, 1] + [0] * (len(documents) - 3)
     rows = pii.mask_personal_data(docs).collect()
     assert [row.text for row in rows] == [texts.get(text, text) for _, text in documents]
     assert corpora.kept_clashing_columns(rows)

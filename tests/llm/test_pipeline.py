@@ -14,7 +14,7 @@ def documents(spark, rows, lang="xx"):
 
 def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path):
     generator = random.Random(1)
-    clean, original, passage, first, second = (corpora.prose(generator, length) for length in (20_000, 200, 100, 90, 90))
+    clean, original, passage, first, second = (corpora.prose(generator, n) for n in (20_000, 200, 100, 90, 90))
     # The address is made up.
     texts = {
         1: clean,

@@ -40,7 +40,8 @@ def test_counts_equal_brute_force(spark):
 def test_a_bad_host_loses_its_good_pages_but_a_barely_known_one_does_not(spark):
     good, bad = corpora.prose(random.Random(2), 30), "too short"
     sources = {f"site{number}.example": (18, 2) for number in range(30)}
-    sources |= {"https://www.Junk.example/page": (2, 30), "junk.example:80": (2, 30), "new.example": (1, 2), None: (1, 9)}
+    sources |= {"https://www.Junk.example/page": (2, 30), "junk.example:80": (2, 30)}
+    sources |= {"new.example": (1, 2), None: (1, 9)}
     rows = [(1, text, source) for source, (clean, short) in sources.items() for text in [good] * clean + [bad] * short]
     docs = corpora.with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     judged = quality.judge_quality(docs).collect()

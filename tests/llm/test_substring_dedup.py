@@ -15,7 +15,7 @@ def expected_words(documents, length):
     for order, words in sorted(texts, reverse=True):
         earliest.update((tuple(words[start : start + length]), order) for start in range(len(words) - length + 1))
     for (doc_id, _), (order, words) in zip(documents, texts, strict=True):
-        starts = [start for start in range(len(words) - length + 1) if earliest[tuple(words[start : start + length])] < order]
+        starts = [at for at in range(len(words) - length + 1) if earliest[tuple(words[at : at + length])] < order]
         removed = {start + offset for start in starts for offset in range(length)}
         yield doc_id, len(removed), tuple(word for number, word in enumerate(words) if number not in removed)
 

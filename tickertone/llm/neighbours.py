@@ -221,7 +221,7 @@ def nearest_neighbours(
     sample_queries: int = 256,
     seed: int = 0,
 ) -> DataFrame:
-    """Each query's ``k`` nearest vectors found, as ``query_id``, ``rank`` from 1, ``vec_id`` and exact cosine ``score``.
+    """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id``, exact cosine ``score``.
 
     Both inputs have a ``vec_id`` and an ``embedding``, and a query never finds its own id. Every vector is
     indexed; at most ``sample_queries`` queries serve to tune the probes to ``recall``. Ties go to the smaller

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,11 @@ from tickertone.llm.texts import text_or_empty, total_length, words
 from tickertone.sources.tables import landed_location
 
 
+def equivalent_sql(query: Callable[[SparkSession, str], DataFrame]) -> str:
+    """DuckDB SQL that returns a query's rows by brute force, for the queries that have a file in ``sql``."""
+    return resources.files(__package__).joinpath("sql", f"{query.__name__}.sql").read_text()
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's ``documents``."""
     return spark.read.parquet(landed_location(data_dir, "documents"))
