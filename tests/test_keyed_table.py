@@ -1,18 +1,23 @@
+import re
+from unittest import mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, day, session_settings
+from tickertone.sources import files
 from tickertone.sources.keyed_table import KeyedTable
-from tickertone.sources.schemas import LONG, TEXT, schema
+from tickertone.sources.schemas import BAR_KEY, DATE, DOUBLE, LONG, TEXT, schema
 from tickertone.sources.tables import small_table
 
 COLUMNS = schema(symbol=TEXT, number=LONG, version=LONG)
+CLOSES = schema(symbol=TEXT, trade_date=DATE, close_price=DOUBLE)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), COLUMNS, ["symbol", "number"], compact_after=3)
+    return KeyedTable(spark, str(tmp_path), COLUMNS, ["symbol", "number"], compact_after=3, buckets=1)
 
 
 @pytest.fixture
@@ -41,7 +46,7 @@ def test_replacing_a_group_writes_only_its_differences(spark, table, rows, tmp_p
     replacement = rows(("A", 1, None), ("A", 2, 2), ("A", 4, None))
     table.replace_groups(replacement.select("symbol"), replacement)
     assert_same_rows(table.read(), [("A", 1, None), ("A", 2, 2), ("A", 4, None), ("B", 1, 1)])
-    (second_write,) = tmp_path.glob("0000000002-*")
+    (second_write,) = tmp_path.glob("write=0000000002-*")
     assert_same_rows(spark.read.parquet(str(second_write)).select("number"), [(2,), (3,), (4,)])
 
 
@@ -64,3 +69,51 @@ def test_a_batch_applies_once_even_after_compaction(table, rows):
     assert len(table.unused_folders()) == 4
     assert not any(folder in path for folder in table.unused_folders() for path in table.read().inputFiles())
     assert_same_rows(table.read(), [("A", 1, 4), ("B", 2, 0), ("B", 3, 0), ("B", 4, 0)])
+
+
+@pytest.fixture
+def history(spark, tmp_path):
+    """Two years of closes for twenty symbols, in eight partitions."""
+    closes = [(f"S{number}", date, 1.0) for number in range(20) for date in (day(1), day(400))]
+    table = KeyedTable(spark, str(tmp_path), CLOSES, BAR_KEY, compact_after=2, buckets=4)
+    table.upsert(small_table(spark, closes, CLOSES))
+    return table
+
+
+def test_a_one_key_merge_opens_one_partition(spark, history):
+    correction = small_table(spark, [("S7", day(400), 2.0)], CLOSES)
+    newer = history.newer_than_stored(correction, ["close_price"])
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = newer._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*partition#\d+ = ", plan) and "LessThanOrEqual(symbol,S7)" in plan
+    assert (len(newer.inputFiles()), len(history.read().inputFiles())) == (1, 8)
+    assert len(history.read(within=correction.select("symbol")).inputFiles()) == 2
+    assert_same_rows(newer, correction)
+
+
+def test_empty_batches_leave_no_trace(spark, history, tmp_path):
+    before = set(tmp_path.rglob("*"))
+    for _ in range(3):
+        history.upsert(small_table(spark, [], CLOSES))
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_compaction_leaves_untouched_partitions_alone(spark, history, tmp_path):
+    before = set(history.read().inputFiles())
+    for close in (2.0, 3.0):
+        history.upsert(small_table(spark, [("S7", day(400), close)], CLOSES))
+    reopened = KeyedTable.open(spark, str(tmp_path))
+    after = set(reopened.read().inputFiles())
+    assert len(before - after) == len(after - before) == 1
+    one_symbol = reopened.read(within=small_table(spark, [("S7",)], schema(symbol=TEXT)))
+    assert_same_rows(one_symbol, [("S7", day(1), 1.0), ("S7", day(400), 3.0)])
+
+
+def test_a_write_counts_exactly_if_its_state_was_published(table, rows, tmp_path):
+    table.upsert(rows(("A", 1, 1)))
+    with mock.patch.object(files, "publish_text", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        table.upsert(rows(("A", 1, 2)), "stopped")
+    table.upsert(rows(("A", 2, 1)), "finished")
+    files.write_text(table.spark, str(tmp_path / "_states" / "latest"), "")
+    assert table.has_batch("finished") and not table.has_batch("stopped")
+    assert_same_rows(table.read(), [("A", 1, 1), ("A", 2, 1)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -47,20 +48,22 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
-def fingerprint(spark: SparkSession, location: str) -> tuple[int, int, int] | None:
-    """The number of files, their bytes and the modification time, which change when data lands. None if absent."""
+def fingerprint(spark: SparkSession, location: str) -> tuple[int, int] | None:
+    """The number of files and a digest of each one's path, length and time, which change when data does."""
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
         return None
-    content = file_system.getContentSummary(path)
-    return content.getFileCount(), content.getLength(), file_system.getFileStatus(path).getModificationTime()
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    return tuple(listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
-def require_replaceable(spark: SparkSession, location: str, extension: str) -> None:
+def require_replaceable(spark: SparkSession, location: str, extension: str, partitioned_by: str = "") -> None:
     """Refuse a location that holds anything but a table's part files, so a mistyped path costs no data."""
     for name in list_names(spark, location):
         is_part = name.startswith("part-") and name.endswith(extension)
-        if not is_part and name not in ("_SUCCESS", "_temporary") and not name.endswith(".crc"):
+        if partitioned_by and name.startswith(f"{partitioned_by}="):
+            require_replaceable(spark, child(location, name), extension)
+        elif not is_part and name not in ("_SUCCESS", "_temporary") and not name.endswith(".crc"):
             raise FileExistsError(f"{location} holds {name}, which is not part of a {extension} table")
 
 
@@ -79,6 +82,15 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     write_bytes(spark, location, text.encode())
 
 
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new, small text file that appears whole or not at all."""
+    draft = f"{location}.draft"
+    write_text(spark, draft, text)
+    file_system, path = _resolve(spark, location)
+    if not file_system.rename(_resolve(spark, draft)[1], path):
+        raise FileExistsError(location)
+
+
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The content of a small text file, or None if it is absent."""
     file_system, path = _resolve(spark, location)
@@ -91,16 +103,17 @@ def read_text(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
-    """Create a new folder that is removed when the application ends. An existing one is refused.
+def make_folder(spark: SparkSession, location: str, temporary: bool = False) -> Callable[[], None]:
+    """Create a new folder and return a function that removes it again. An existing one is refused.
 
-    The function returned removes the folder sooner.
+    A ``temporary`` folder is removed at the latest when the application ends.
     """
     file_system, path = _resolve(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if temporary:
+        file_system.deleteOnExit(path)
 
     def remove() -> None:
         file_system.delete(path, True)

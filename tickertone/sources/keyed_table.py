@@ -1,109 +1,117 @@
-"""Upserts into plain Parquet.
+"""Upserts into plain Parquet, at a cost that follows the partitions they touch.
 
-Each write adds one folder of changed rows and then a marker that makes it visible; a read takes
-each key's newest row. So a merge writes only what changed, a stopped write is never seen, and no
-stored file is ever modified or removed. A table has one writer at a time.
+Rows are partitioned by a hash bucket of the first key and, if a key is a date, by period. Each write
+adds one folder of changed rows, and then a small state file that lists the live folders of every
+partition. A read takes each key's newest row. So a merge writes only what changed, a stopped write is
+never seen, and no stored file is ever modified or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.operators.versions import changed_rows, latest_per_key, with_previous
+from tickertone.session import spread
 from tickertone.sources import files
-from tickertone.sources.schemas import BOOLEAN, LONG, schema
+from tickertone.sources.schemas import BOOLEAN, DATE, LONG, TEXT, schema
 from tickertone.sources.tables import small_table
 
 INITIAL_BATCH = "initial"
 
-_DESCRIPTION = "_table.json"
-_MARKERS = "_commits"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_STATES, _BATCHES = "_states", "_batches"
 
 
-@dataclass(frozen=True)
-class _Commit:
-    number: int
-    kind: str
-    batch: str
-    folder: str
+def _state(spark: SparkSession, location: str, number: int) -> dict | None:
+    return json.loads(files.read_text(spark, files.child(location, _STATES, f"{number}.json")) or "null")
 
-    @classmethod
-    def parse(cls, folder: str) -> _Commit:
-        number, kind, _, batch = folder.split("-", 3)
-        return cls(int(number), kind, unquote(batch.replace("+", "%")), folder)
 
-    @classmethod
-    def new(cls, number: int, kind: str, batch: str) -> _Commit:
-        safe_batch = quote(batch, safe="").replace("%", "+")
-        return cls(number, kind, batch, f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}-{safe_batch}")
+def _latest_state(spark: SparkSession, location: str) -> dict | None:
+    """The newest state, found without listing the earlier ones. The pointer to it may lag after a stop."""
+    number = int(files.read_text(spark, files.child(location, _STATES, "latest")) or 1)
+    state = None
+    while newer := _state(spark, location, number):
+        state, number = newer, number + 1
+    return state
 
 
 class KeyedTable:
-    """A stored table with one row per non-null key.
+    """A stored table with one row per non-null key. The first key should spread the rows evenly.
 
-    A write may name its ``batch``. A batch that is already stored is skipped, which makes a
-    retry harmless. After ``compact_after`` writes the current rows are written as a snapshot, so
-    reads never have many changes to fold in.
+    A write may name its ``batch``. A batch that is already stored is skipped, which makes a retry
+    harmless. A partition that has gathered more than ``compact_after`` folders is rewritten as one.
+    ``buckets``, by default one for every four cores of the cluster, and ``period_months`` are fixed by
+    the first write. They decide the size of the partitions and never a result.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, columns: StructType, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: StructType,
+        keys: Sequence[str],
+        compact_after: int = 32,
+        buckets: int | None = None,
+        period_months: int = 12,
     ):
         self.spark = spark
         self.location = location
         self.schema = schema(**{field.name: field.dataType for field in columns})
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._date_key = next((key for key in keys if self.schema[key].dataType == DATE), None)
+        self._unwritten_state = {
+            "columns": self.schema.jsonValue(),
+            "keys": self.keys,
+            "buckets": buckets or max(2, spark.sparkContext.defaultParallelism // 4),
+            "period_months": period_months,
+            "number": 0,
+            "partitions": {},
+        }
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> KeyedTable:
         """Open a table that has been written to, with the columns and keys it was created with."""
-        description = files.read_text(spark, files.child(location, _DESCRIPTION))
-        if not description:
+        state = _latest_state(spark, location)
+        if not state:
             raise FileNotFoundError(f"{location} holds no keyed table")
-        stored = json.loads(description)
-        return cls(spark, location, StructType.fromJson(stored["columns"]), stored["keys"])
+        return cls(spark, location, StructType.fromJson(state["columns"]), state["keys"])
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write with this batch name has finished."""
-        return any(commit.batch == batch for commit in self._commits())
+        write = files.read_text(self.spark, self._batch_file(batch))
+        state = write and _state(self.spark, self.location, int(write.partition("-")[0]))
+        return bool(state) and state["write"] == write
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame.
 
-        ``within`` holds some of the key columns and narrows the read to the rows that match it. While it
-        and the recent changes are below Spark's broadcast threshold, the stored rows are not shuffled.
+        ``within`` holds some of the key columns, the first among them, and narrows the read to the rows that
+        match it. Only partitions that can hold such rows are opened. While ``within`` and the recent
+        changes are below Spark's broadcast threshold, the stored rows are not shuffled.
         """
-        live = self._live_commits()
-        if not live:
-            return small_table(self.spark, [], self.schema)
-        rows = self._scan(live[:1], within)
-        if len(live) > 1:
-            changes = self._scan(live[1:], within)
-            newest = latest_per_key(changes, self.keys, ["_commit"]) if len(live) > 2 else changes
-            rows = rows.join(changes.select(self.keys), self.keys, "left_anti").unionByName(newest)
-        return rows.where(~F.col("_deleted")).select(self.schema.names)
+        state = self._current_state()
+        if within is None or not state["partitions"]:
+            return self._current_rows(state, state["partitions"])
+        return self._current_rows(state, *self._touched_by(within, state), within)
 
     def upsert(self, rows: DataFrame, batch: str = "", delete_when: Column | None = None) -> None:
         """Insert or replace rows, at most one per key. Rows that meet ``delete_when`` remove their key."""
         if batch and self.has_batch(batch):
             return
-        self._write(rows, _CHANGES, batch, delete_when)
-        if len(self._live_commits()) > self.compact_after:
-            self.compact()
+        partitions = self._write(rows, batch, delete_when)["partitions"]
+        self.compact([partition for partition, writes in partitions.items() if len(writes) > self.compact_after])
 
     def insert_absent(self, rows: DataFrame, batch: str = "") -> None:
         """Insert the rows whose key is not stored yet."""
-        self.upsert(rows.join(self.read(within=rows.select(self.keys)), self.keys, "left_anti"), batch)
+        if not (batch and self.has_batch(batch)):
+            self.upsert(rows.join(self.read(within=rows.select(self.keys)), self.keys, "left_anti"), batch)
 
     def newer_than_stored(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's latest row by ``version``, unless the stored row is as new. Nulls are oldest."""
@@ -115,45 +123,107 @@ class KeyedTable:
 
     def upsert_newer(self, rows: DataFrame, version: Sequence[str], batch: str = "") -> None:
         """Keep each key's latest version, so the order in which rows arrive does not matter."""
-        self.upsert(self.newer_than_stored(rows, version), batch)
+        if not (batch and self.has_batch(batch)):
+            self.upsert(self.newer_than_stored(rows, version), batch)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``groups``, such as some symbols, writing only differences."""
         changes = changed_rows(self.read(within=groups), rows.select(self.schema.names), self.keys)
         self.upsert(changes, delete_when=F.col("is_removed"))
 
-    def compact(self) -> None:
-        """Write the current rows as one snapshot that later reads start from."""
-        self._write(self.read(), _SNAPSHOT, "", None)
+    def compact(self, partitions: Sequence[str] | None = None) -> None:
+        """Rewrite the current rows of some partitions, or of all, as the folder that later reads start from."""
+        if partitions is None:
+            partitions = list(self._current_state()["partitions"])
+        if partitions:
+            self._write(self._current_rows(self._current_state(), partitions), replaced=partitions)
 
     def unused_folders(self) -> list[str]:
         """Folders that new reads no longer touch, for a retention policy to dispose of while nothing writes."""
-        needed = {commit.folder for commit in self._live_commits()}
-        names = files.list_names(self.spark, self.location)
-        return [files.child(self.location, name) for name in names if name not in needed and not files.is_hidden(name)]
-
-    def _commits(self) -> list[_Commit]:
-        names = files.list_names(self.spark, files.child(self.location, _MARKERS))
-        return [_Commit.parse(name) for name in names if not files.is_hidden(name)]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
-        return commits[start:]
-
-    def _scan(self, commits: Sequence[_Commit], within: DataFrame | None) -> DataFrame:
-        folders = [files.child(self.location, commit.folder) for commit in commits]
-        rows = self.spark.read.schema(schema(self.schema, _commit=LONG, _deleted=BOOLEAN)).parquet(*folders)
-        return rows if within is None else rows.join(within, within.columns, "left_semi")
-
-    def _write(self, rows: DataFrame, kind: str, batch: str, delete_when: Column | None) -> None:
-        commit = _Commit.new(max((earlier.number for earlier in self._commits()), default=0) + 1, kind, batch)
+        partitions = self._current_state()["partitions"]
+        written = [name.removeprefix("write=") for name in files.list_names(self.spark, self.location) if "=" in name]
+        return [
+            self._folder(write, partition)
+            for write in written
+            for partition in self._partitions_of(write)
+            if write not in partitions.get(partition, ())
+        ]
+
+    def _current_state(self) -> dict:
+        return _latest_state(self.spark, self.location) or self._unwritten_state
+
+    def _batch_file(self, batch: str) -> str:
+        return files.child(self.location, _BATCHES, hashlib.sha256(batch.encode()).hexdigest())
+
+    def _folder(self, write: str, *partition: str) -> str:
+        return files.child(self.location, f"write={write}", *[f"partition={name}" for name in partition])
+
+    def _partitions_of(self, write: str) -> list[str]:
+        names = files.list_names(self.spark, self._folder(write))
+        return [name.removeprefix("partition=") for name in names if not files.is_hidden(name)]
+
+    def _partition_name(self, state: dict, columns: Sequence[str]) -> Column:
+        """A row's bucket, followed by the number of its period if it has the date key."""
+        bucket = F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(state["buckets"]))
+        if self._date_key not in columns:
+            return bucket.cast("string")
+        month = F.year(self._date_key) * 12 + F.month(self._date_key) - 1
+        return F.concat_ws("_", bucket, F.floor(month / state["period_months"]))
+
+    def _touched_by(self, keys: DataFrame, state: dict) -> tuple[list[str], Column]:
+        """The stored partitions that can hold these keys, and a range of the first key that lets scans skip rows."""
+        first = F.col(self.keys[0])
+        name = self._partition_name(state, keys.columns)
+        names, lowest, highest = keys.agg(F.collect_set(name), F.min(first), F.max(first)).first()
+        wanted = set(names)
+        touched = [name for name in state["partitions"] if name in wanted or name.partition("_")[0] in wanted]
+        has_range = self.schema[self.keys[0]].dataType in (TEXT, LONG)
+        return touched, first.between(F.lit(lowest), F.lit(highest)) if has_range else F.lit(True)
+
+    def _current_rows(
+        self, state: dict, partitions: Iterable[str], in_range: Column | None = None, within: DataFrame | None = None
+    ) -> DataFrame:
+        live = {name: [self._folder(write, name) for write in state["partitions"][name]] for name in partitions}
+        if not live:
+            return small_table(self.spark, [], self.schema)
+        stored = schema(self.schema, _deleted=BOOLEAN, write=TEXT, partition=TEXT)
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(stored).option("basePath", self.location).parquet(*folders)
+            if within is None:
+                return rows
+            return rows.where(F.col("partition").isin(*live) & in_range).join(within, within.columns, "left_semi")
+
+        rows = scan([folders[0] for folders in live.values()])
+        if later := [folder for folders in live.values() for folder in folders[1:]]:
+            changes = scan(later)
+            overlap = any(len(folders) > 2 for folders in live.values())
+            newest = latest_per_key(changes, self.keys, ["write"]) if overlap else changes
+            rows = rows.join(changes.select(self.keys), self.keys, "left_anti").unionByName(newest)
+        return rows.where(~F.col("_deleted")).select(self.schema.names)
+
+    def _write(
+        self, rows: DataFrame, batch: str = "", delete_when: Column | None = None, replaced: Sequence[str] = ()
+    ) -> dict:
+        """Add a folder of rows, in place of all earlier ones in the ``replaced`` partitions. Returns the new state."""
+        state = self._current_state()
+        number = state["number"] + 1
+        write = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        stamped = rows.select(
-            *self.schema.names, F.lit(commit.number).cast(LONG).alias("_commit"), deleted.alias("_deleted")
-        )
-        stamped.write.parquet(files.child(self.location, commit.folder))
-        if commit.number == 1:
-            description = json.dumps({"columns": self.schema.jsonValue(), "keys": self.keys})
-            files.write_text(self.spark, files.child(self.location, _DESCRIPTION), description)
-        files.write_text(self.spark, files.child(self.location, _MARKERS, commit.folder), "")
+        partition = self._partition_name(state, self.keys).alias("partition")
+        placed = spread(rows.select(*self.schema.names, deleted.alias("_deleted"), partition), "partition")
+        remove_folder = files.make_folder(self.spark, self._folder(write))
+        placed.sortWithinPartitions("partition", *self.keys).write.parquet(self._folder(write), "append", "partition")
+        written = self._partitions_of(write)
+        if not written:
+            remove_folder()
+            if number > 1 and not batch and not replaced:
+                return state
+        partitions = {name: state["partitions"][name] for name in state["partitions"].keys() - replaced}
+        partitions |= {name: [*partitions.get(name, ()), write] for name in written}
+        state = state | {"number": number, "write": write, "partitions": partitions}
+        if batch:
+            files.write_text(self.spark, self._batch_file(batch), write)
+        files.publish_text(self.spark, files.child(self.location, _STATES, f"{number}.json"), json.dumps(state))
+        files.write_text(self.spark, files.child(self.location, _STATES, "latest"), str(number))
+        return state

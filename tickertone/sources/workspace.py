@@ -32,7 +32,7 @@ def _unused_location(spark: SparkSession, purpose: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder that lasts until the application ends."""
     location = _unused_location(spark, purpose)
-    files.make_temporary_folder(spark, location)
+    files.make_folder(spark, location, temporary=True)
     return location
 
 
@@ -40,7 +40,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new, empty folder in the shared folder that lasts until the block ends."""
     location = _unused_location(spark, purpose)
-    remove = files.make_temporary_folder(spark, location)
+    remove = files.make_folder(spark, location, temporary=True)
     try:
         yield location
     finally:
