@@ -7,7 +7,8 @@ WITH listed AS (
         try_cast(item ->> '$.id' AS BIGINT) AS article_id,
         try_cast(item ->> '$.relationships.author.data.id' AS BIGINT) AS author_id,
         item ->> '$.attributes.publishOn' AS published_at,
-        item ->> '$.attributes.title' AS title,
+        CASE WHEN json_type(item, '$.attributes.title') NOT IN ('OBJECT', 'ARRAY')
+            THEN item ->> '$.attributes.title' END AS title,
         try_cast(item ->> '$.attributes.commentCount' AS BIGINT) AS comment_count,
         try_cast(item ->> '$.attributes.isLockedPro' AS BOOLEAN) AS is_locked,
         CASE WHEN json_type(item, '$.relationships.secondaryTickers.data') = 'ARRAY'

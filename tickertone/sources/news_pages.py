@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +46,11 @@ FULL_ARTICLE_SCHEMA = """
         otherTags: struct<data: string>
     >
 """
-_ENVELOPE_SCHEMA = "pages array<struct<data: array<string>>>, closed boolean"
+# No payload can know this name, so none can end its own envelope.
+_END_MARKER = f"end_{uuid.uuid4().hex}"
+_ENVELOPE_SCHEMA = f"array<struct<data: array<string>, {_END_MARKER}: boolean>>"
+# JSON inside a JSON string has an escaped quote at the end of each key.
+_ESCAPED_KEY = r'\\(?:" *[:\\]|u0022)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PAGE_FILE = r"/([^/]+)/([0-9]+)/([0-9]+)\.json\z"
 
@@ -73,6 +78,24 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, NEWS_PAGES)
 
 
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
+def _with_strings_quoted(items: Column, payload: Column) -> Column:
+    """Give elements that are JSON strings their quotes back, or one that holds an article would pass for one."""
+    typed = F.try_variant_get(F.try_parse_json(payload), "$.data", "array<variant>")
+    quoted = F.zip_with(items, typed, lambda item, value: F.when(_is_string(value), F.to_json(value)).otherwise(item))
+    return F.coalesce(F.when(payload.rlike(_ESCAPED_KEY), quoted), items)
+
+
+def _text(leaf: Column, path: Column) -> Column:
+    """A leaf of the article ``item`` that was read as text; null if it really is an object or a list."""
+    may_be_nested = leaf.startswith("{") | leaf.startswith("[")
+    typed = F.try_variant_get(F.try_parse_json("item"), path, "variant")
+    return F.when(F.when(may_be_nested, ~_is_string(typed)), None).otherwise(leaf)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``items``, the JSON text of each article on a good page. It is null on any other page.
 
@@ -80,11 +103,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     array. Spark stops reading after a first complete value, so the payload is parsed inside an
     envelope whose end is only reached if nothing trails it.
     """
-    wrapped = F.concat(F.lit('{"pages":['), F.col("payload"), F.lit('],"closed":true}'))
+    payload, envelope = F.col("payload"), F.col("_envelope")
+    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARKER}":true}}]'))
     parsed = F.from_json(F.when(F.col("http_status") == HTTP_OK, wrapped), _ENVELOPE_SCHEMA, _STRICT_JSON)
-    envelope = F.col("_envelope")
-    is_whole = envelope["closed"] & (F.size(envelope["pages"]) == 1)
-    items = F.when(is_whole, F.get(envelope["pages"], 0)["data"])
+    is_whole = (F.size(envelope) == 2) & F.get(envelope, 1)[_END_MARKER]
+    items = F.when(is_whole, _with_strings_quoted(F.get(envelope, 0)["data"], payload))
     return pages.withColumn("_envelope", parsed).withColumn("items", items).drop("_envelope")
 
 
@@ -120,6 +143,10 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     )
     published_at, locked = F.col("article.attributes.publishOn"), F.col("article.attributes.isLockedPro")
     article_id, instant = _integer(F.col("article.id")), iso_instant(published_at)
+    tickers = F.transform(
+        "article.relationships.secondaryTickers.data.id",
+        lambda ticker, i: _text(ticker, F.format_string("$.relationships.secondaryTickers.data[%d].id", i)),
+    )
     return parsed.select(
         "page_id",
         F.coalesce(index, F.lit(-1)).alias("item_index"),
@@ -127,10 +154,10 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
         article_id.alias("article_id"),
         _integer(F.col("article.relationships.author.data.id")).alias("author_id"),
         published_at.alias("published_at"),
-        "article.attributes.title",
+        _text(F.col("article.attributes.title"), F.lit("$.attributes.title")).alias("title"),
         _integer(F.col("article.attributes.commentCount")).alias("comment_count"),
         F.when(locked.isin("true", "false"), locked == "true").alias("is_locked"),
-        F.array_join("article.relationships.secondaryTickers.data.id", ",").alias("secondary_tickers"),
+        F.array_join(tickers, ",").alias("secondary_tickers"),
         instant.alias("published_utc"),
         "fetched_at",
         "http_status",
