@@ -1,13 +1,15 @@
 import datetime as dt
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, expected_rows, run_sql
+from tests.support import assert_same_rows, expected_rows, run_sql, session_settings
 from tickertone.jobs import modelling
-from tickertone.models import splits, symbol_forests, trees, validation
+from tickertone.models import forest, splits, symbol_forests, trees, validation
 from tickertone.models.features import FEATURES, Scaler
 from tickertone.models.forest import PROBABILITY_COLUMNS, ForestSettings, SignalModel
 from tickertone.plans import inputs, learning, steps
@@ -72,7 +74,8 @@ def test_the_pooled_forest_beats_chance_on_the_final_period(days, calendar):
 
 def test_the_chronological_forest_beats_chance_and_ranks_its_features(spark, days):
     model, test = validation.fit_on_earlier_days(days)
-    assert mean_recall(model.predict(test).toPandas()) >= 0.38
+    signals = model.predict(test).toPandas()
+    assert mean_recall(signals) >= 0.38 and set(signals.predicted_signal) == {-1, 0, 1}
     ranking = model.importances(spark).toPandas().set_index("feature_name")
     assert set(ranking.index) == set(FEATURES) and ranking.importance.sum() == pytest.approx(1)
     assert ranking.sort_values("place").importance.is_monotonic_decreasing
@@ -128,10 +131,11 @@ def test_a_saved_model_predicts_the_same_and_scores_only_complete_latest_bars(sp
         assert row.adjusted_signal == (np.sign(score) if abs(score) > 20 else row.predicted_signal)
 
 
-def test_one_training_row_gives_its_own_class(days):
-    model = SignalModel.fit(materialize(days.where("barrier_label = -1").limit(1), "row"), FEW_TREES)
+@pytest.mark.parametrize("label", [-1, 1])
+def test_one_training_row_gives_its_own_class(days, label):
+    model = SignalModel.fit(materialize(days.where(f"barrier_label = {label}").limit(1), "row"), FEW_TREES)
     outcomes = model.predict(days).select("predicted_signal", *PROBABILITY_COLUMNS).distinct()
-    assert_same_rows(outcomes, [(-1, 1.0, 0.0, 0.0)])
+    assert_same_rows(outcomes, [(label, float(label == -1), 0.0, float(label == 1))])
 
 
 @pytest.mark.parametrize("rows", [0, 3])
@@ -161,7 +165,7 @@ def test_trees_learn_a_planted_rule():
     random = np.random.default_rng(0)
     features = np.column_stack([random.normal(size=(1500, 4)), np.ones((1500, 5))])
     labels = (features[:, 0] > 0).astype(np.int64) + (features[:, 1] > 0.5)
-    votes = trees.forest_votes(features, labels[:1000], 30, random)
+    votes = trees.forest_votes(features, labels[:1000], 0, range(30))
     assert (votes.sum(axis=1) == 30).all()
     assert np.mean(votes[1000:].argmax(axis=1) == labels[1000:]) > 0.97
 
@@ -169,7 +173,39 @@ def test_trees_learn_a_planted_rule():
 def test_a_tree_on_one_feature_votes_like_the_nearest_drawn_row():
     random = np.random.default_rng(1)
     values, labels = random.normal(size=(300, 1)), random.integers(3, size=100)
-    drawn = np.flatnonzero(np.random.default_rng(2).multinomial(100, np.full(100, 0.01)))
+    drawn = np.flatnonzero(np.random.default_rng([2, 0]).multinomial(100, np.full(100, 0.01)))
     nearest = drawn[np.abs(values - values[drawn, 0]).argmin(axis=1)]
-    votes = trees.forest_votes(values, labels, 1, np.random.default_rng(2))
+    votes = trees.forest_votes(values, labels, 2, [0])
     np.testing.assert_array_equal(votes.argmax(axis=1), labels[nearest])
+
+
+def test_a_tree_is_the_same_in_any_group():
+    random = np.random.default_rng(3)
+    features, labels = random.normal(size=(300, 9)), random.integers(3, size=200)
+    apart = sum(trees.forest_votes(features, labels, 42, group) for group in (range(3), [3], range(4, 10)))
+    np.testing.assert_array_equal(trees.forest_votes(features, labels, 42, range(10)), apart)
+
+
+def test_the_forest_is_the_same_on_a_cluster_of_any_size(spark, days):
+    def signals(cores):
+        settings = {"spark.sql.shuffle.partitions": str(cores)}
+        with mock.patch.object(SparkContext, "defaultParallelism", cores), session_settings(spark, settings):
+            model = SignalModel.fit(days.repartition(cores), ForestSettings(trees=10))
+        return model.predict(days).select(*BAR_KEY, "predicted_signal", *PROBABILITY_COLUMNS)
+
+    assert forest._examples(days, Scaler.fit(days), FEW_TREES).rdd.getNumPartitions() > 2
+    assert_same_rows(signals(1), signals(7), tolerance=0)
+
+
+def test_the_chosen_depth_of_full_sized_forests_is_accurate(days):
+    trials = validation.tune_depth(days).toPandas()
+    assert list(zip(trials.max_depth, trials.fold)) == [(depth, fold) for depth in (4, 8, 12) for fold in (1, 2, 3)]
+    assert trials.accuracy[trials.is_chosen].mean() >= 0.45
+
+
+def test_choosing_settings_never_sees_a_test_label(days):
+    relabelled = F.when(splits.is_train(), F.col("barrier_label")).otherwise(0)
+    hidden = splits.chronological_split(days).withColumn("barrier_label", relabelled)
+    recalls = validation.recall_within_training_rows(days, [FEW_TREES], folds=1)
+    assert set(recalls[FEW_TREES]) == {-1, 0, 1}
+    assert validation.recall_within_training_rows(hidden, [FEW_TREES], folds=1) == recalls

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,11 @@ class Scaler:
         _, features, means, deviations, counts = zip(*sorted(scaling.select(SCALING.names).collect()), strict=True)
         return cls(features, means, deviations, counts[0])
 
+    def rounded(self) -> Scaler:
+        """The scaler to eight digits, which the order of summation does not reach."""
+        means, deviations = (tuple(float(f"{x:.8g}") for x in figures) for figures in (self.means, self.deviations))
+        return replace(self, means=means, deviations=deviations)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, numbered in the order in which the model expects them."""
         figures = zip(self.features, self.means, self.deviations, strict=True)

@@ -28,8 +28,8 @@ def per_symbol_signals(split: DataFrame, settings: ForestSettings = DEFAULT_FORE
     """Predict every row of a chronological split with fully grown trees that saw only its symbol's training rows.
 
     The unit of work is some trees of one symbol. A long history is copied to several groups, each
-    growing part of the forest, and Spark adds up their votes. A group's random draws depend only on
-    the seed and its first tree, so results are independent of other symbols and of input order.
+    growing part of the forest, and Spark adds up their votes. A tree's random draws depend only on
+    the seed and its number, so results are independent of the grouping, other symbols and input order.
     """
     seed, width = settings.seed, len(settings.features)
     kept = [*BAR_KEY, "split_name", "barrier_label"]
@@ -42,7 +42,7 @@ def per_symbol_signals(split: DataFrame, settings: ForestSettings = DEFAULT_FORE
         deviations = values[:train_rows].std(axis=0)
         scaled = (values - values[:train_rows].mean(axis=0)) / np.where(deviations > 0, deviations, 1.0)
         labels = group["barrier_label"][:train_rows].to_numpy().astype(np.int64) - SELL
-        votes = trees.forest_votes(scaled, labels, tree_count, np.random.default_rng([seed, first_tree]))
+        votes = trees.forest_votes(scaled, labels, seed, range(first_tree, first_tree + tree_count))
         return pa.table([*group.select(kept).columns, *votes.T.copy()], names=kept + vote_columns)
 
     per_group, first_tree = F.col("trees_per_group"), F.col("first_tree")

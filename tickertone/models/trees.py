@@ -7,6 +7,7 @@ Rows to be predicted travel down with the training rows, and no tree is ever sto
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -53,16 +54,16 @@ def _best_cuts(bag: _Bag, ranks: np.ndarray, feature: np.ndarray, searching: np.
 
 
 def _choose_splits(
-    bag: _Bag, ordered: np.ndarray, ranks: np.ndarray, random: np.random.Generator
+    bag: _Bag, ordered: np.ndarray, ranks: np.ndarray, candidates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each node of a level: whether it is split, on which feature and at which threshold.
 
-    A node tries the square root of the number of features, and further ones only while none can cut it.
+    A node tries the first few of its ``candidates``, as many as the square root of their number, and
+    further ones only while none can cut it.
     """
     feature_count, node_count = len(ordered), bag.totals.shape[1]
     purity, feature, threshold = np.zeros(node_count), np.zeros(node_count, dtype=np.int64), np.zeros(node_count)
     searching = np.count_nonzero(bag.totals, axis=0) > 1
-    candidates = random.permuted(np.tile(np.arange(feature_count), (node_count, 1)), axis=1)
     for attempt, candidate in enumerate(candidates.T):
         if attempt >= math.isqrt(feature_count):
             searching &= purity == 0
@@ -78,30 +79,34 @@ def _choose_splits(
     return purity > 0, feature, threshold
 
 
-def forest_votes(features: np.ndarray, labels: np.ndarray, trees: int, random: np.random.Generator) -> np.ndarray:
+def forest_votes(features: np.ndarray, labels: np.ndarray, seed: int, tree_numbers: Sequence[int]) -> np.ndarray:
     """Count, per row of ``features`` and class, the votes of bootstrapped trees grown until their leaves are pure.
 
-    The first ``len(labels)`` rows are the training set.
+    The first ``len(labels)`` rows are the training set. A tree's draws depend only on the seed and its
+    number, so it is the same tree whichever others grow beside it.
     """
-    size, row_count = len(labels), len(features)
+    generators = [np.random.default_rng([seed, number]) for number in tree_numbers]
+    size, trees, (row_count, feature_count) = len(labels), len(generators), features.shape
     ordered = np.sort(features[:size].T, axis=1)
     ranks = np.stack([np.searchsorted(known, values) for known, values in zip(ordered, features[:size].T, strict=True)])
     drawn = np.zeros((trees, row_count), dtype=np.int64)
-    drawn[:, :size] = random.multinomial(size, np.full(size, 1 / size), trees)
+    drawn[:, :size] = [random.multinomial(size, np.full(size, 1 / size)) for random in generators]
     node, row = np.divmod(np.arange(trees * row_count), row_count)
-    weight, node_count = drawn.ravel(), trees
+    weight, tree_of_node = drawn.ravel(), np.arange(trees)
     votes = np.zeros(row_count * CLASS_COUNT, dtype=np.int64)
-    while node_count:
+    while node_count := len(tree_of_node):
         in_bag = np.flatnonzero(weight)
         label = labels[row[in_bag]]
         totals = np.bincount(label * node_count + node[in_bag], weight[in_bag], CLASS_COUNT * node_count)
         bag = _Bag(node[in_bag], row[in_bag], weight[in_bag], label, totals.astype(np.int64).reshape(CLASS_COUNT, -1))
-        is_split, feature, threshold = _choose_splits(bag, ordered, ranks, random)
+        growing = zip(*np.unique(tree_of_node, return_counts=True), strict=True)
+        draws = np.concatenate([generators[tree].random((nodes, feature_count)) for tree, nodes in growing])
+        is_split, feature, threshold = _choose_splits(bag, ordered, ranks, draws.argsort(axis=1))
 
         moving = is_split[node]
         verdict = bag.totals.argmax(axis=0)[node[~moving]]
         votes += np.bincount(row[~moving] * CLASS_COUNT + verdict, minlength=len(votes))
         node, row, weight = node[moving], row[moving], weight[moving]
         node = 2 * (np.cumsum(is_split) - 1)[node] + (features[row, feature[node]] > threshold[node])
-        node_count = 2 * np.count_nonzero(is_split)
+        tree_of_node = tree_of_node[is_split].repeat(2)
     return votes.reshape(row_count, CLASS_COUNT)
