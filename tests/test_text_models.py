@@ -12,7 +12,7 @@ from tickertone.models import transformer
 from tickertone.models.headline_classifier import HeadlineClassifier
 from tickertone.models.text_models import BatchFunctionModel, WordWeightModel, score_headlines
 from tickertone.sources.schemas import SCORED_ARTICLES, TEXT, schema
-from tickertone.sources.tables import load, small_table
+from tickertone.sources.tables import load, load_stream, small_table
 
 SPLIT_HEADLINES = """
     SELECT DISTINCT article_id, article.title,
@@ -87,3 +87,39 @@ def test_a_class_that_was_never_seen_is_never_predicted(spark):
     scored = score_headlines(titles(spark, "LOSS", "", "unheard of"), HeadlineClassifier.fit(train)).collect()
     assert scored[0].sentiment_label == "negative"
     assert all(row.positive == 0 and row.negative + row.neutral == pytest.approx(1) for row in scored)
+
+
+def test_no_model_scores_a_stream_directly(spark, awkward_dir):
+    model = WordWeightModel(load(spark, str(awkward_dir), "word_weights"))
+    with pytest.raises(ValueError, match="batch by batch"):
+        score_headlines(load_stream(spark, str(awkward_dir), "news_articles"), model)
+
+
+def onnx_that_returns_its_input() -> bytes:
+    """A network that casts the token ids to logits, in protocol-buffer fields shorter than 128 bytes."""
+
+    def field(number, *parts):
+        if isinstance(parts[0], int):
+            return bytes([number << 3, *parts])
+        return bytes([number << 3 | 2, sum(map(len, parts))]) + b"".join(parts)
+
+    def port(name, element_type):
+        return field(1, name), field(2, field(1, field(1, element_type)))
+
+    node = field(1, field(1, b"input_ids"), field(1, b"x"), field(2, b"logits"), field(4, b"CastLike"))
+    any_float = field(5, field(2, 1), field(8, b"x"), field(9, bytes(4)))
+    graph = field(7, node, field(2, b"g"), any_float, field(11, *port(b"input_ids", 7)), field(12, *port(b"logits", 1)))
+    return field(1, 8) + graph + field(8, field(2, 15))
+
+
+def test_a_model_folder_is_loaded_and_run_on_the_executors(spark, tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"low": 0, "high": 5}, unk_token="low"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    (tmp_path / "model.onnx").write_bytes(onnx_that_returns_its_input())
+    with pytest.raises(FileNotFoundError, match="config.json"):
+        score_news.load_text_model(spark, str(tmp_path))
+    (tmp_path / "config.json").write_text('{"id2label": {"0": "neutral", "1": "positive", "2": "negative"}}')
+    expected = [("high low low", "neutral"), ("low high low", "positive"), ("low low high", "negative"), (None, None)]
+    scored = score_headlines(titles(spark, *dict(expected)), score_news.load_text_model(spark, str(tmp_path)))
+    assert_same_rows(scored.select("title", "sentiment_label"), expected)

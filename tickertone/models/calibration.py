@@ -83,10 +83,10 @@ def _minimise(examples: DataFrame, softest: _Fit, start: _Fit, sharpest: _Fit) -
         low, high = (fit.sharpness, high) if fit.slope < 0 else (low, fit.sharpness)
         step = -fit.slope / fit.curvature if fit.curvature > 0 else high - low
         if min(abs(step), high - low) <= _PRECISION * fit.sharpness:
-            break
+            return fit
         proposal = fit.sharpness + step
         (fit,) = _evaluate(examples, [proposal if low < proposal < high else (low + high) / 2])
-    return fit
+    raise ArithmeticError(f"the temperature did not converge in {_MAX_PASSES} passes")
 
 
 def fit_temperature(articles: DataFrame, labels: DataFrame, coldest: float = 0.1, hottest: float = 10.0) -> DataFrame:

@@ -31,7 +31,12 @@ class TextModel(Protocol):
 
 
 def score_headlines(articles: DataFrame, model: TextModel) -> DataFrame:
-    """Add the class probabilities and label that ``model`` gives each title. Stored logits are ignored."""
+    """Add the class probabilities and label that ``model`` gives each title. Stored logits are ignored.
+
+    A model may join or aggregate, so a stream has to be scored batch by batch, whichever model it is.
+    """
+    if articles.isStreaming:
+        raise ValueError("score a stream batch by batch, as streaming.news.scored_articles does")
     return with_probabilities(model.with_logits(articles.drop("logits"))).drop("logits")
 
 
@@ -54,7 +59,7 @@ class WordWeightModel:
     """A linear model: a class's logit is the sum of its weights over a title's words.
 
     A vocabulary of at most ``inline_limit`` words travels with the plan, so scoring needs no
-    shuffle and works on streams. A larger one is joined to the words of the distinct titles.
+    shuffle. A larger one is joined to the words of the distinct titles, with the same result.
     """
 
     def __init__(self, weights: DataFrame, inline_limit: int = 20_000):
