@@ -1,6 +1,7 @@
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -57,3 +58,35 @@ def test_spillover_solves_each_months_equations(spark, awkward_dir):
         blended = np.linalg.solve(np.eye(len(own)) - 0.5 * weights / weights.sum(axis=1, keepdims=True), 0.5 * own)
         expected += zip(own.index, [month] * len(own), own, peer_counts, blended, strict=True)
     assert_same_rows(research.sentiment_spillover(spark, str(awkward_dir)), expected, tolerance=1e-6)
+
+
+def test_peer_links_equal_brute_force_when_many_articles_are_set_aside(spark):
+    rng = random.Random(7)
+    symbols = [f"S{number:02}" for number in range(40)]
+    listings = [rng.choices(symbols, range(1, 41), k=rng.choice([1, 2, 3, 5, 9])) for _ in range(500)]
+    listings += [rng.sample(symbols, width) for width in range(20, 32)]
+    own = {symbol: {number for number, listing in enumerate(listings) if symbol in listing} for symbol in symbols}
+    pairs = combinations(symbols, 2)
+    links = [(a, b) for a, b in pairs if len(own[a] & own[b]) * 100 >= max(300, 12 * len(own[a] | own[b]))]
+    rows = [(symbol, article) for symbol in symbols for article in own[symbol]]
+    groups = peers.peer_groups(small_table(spark, rows, schema(symbol=TEXT, article_id=LONG)), min_percent=12)
+    assert 100 < len(links) < 700
+    expected = [(symbol, sum(symbol in link for link in links)) for symbol in symbols]
+    assert_same_rows(groups.select("symbol", "direct_peers"), expected)
+
+
+def test_three_market_wide_articles_do_not_pair_well_covered_symbols(spark):
+    symbols = 20_000
+    private = spark.range(symbols * 150).selectExpr(f"string(id % {symbols}) AS symbol", "id + 100 AS article_id")
+    market_wide = spark.range(symbols * 3).selectExpr("string(id DIV 3) AS symbol", "id % 3 AS article_id")
+    narrow = small_table(spark, product(("17", "42"), range(3, 8)), private.schema)
+    pair_counts, formed = peers._pair_counts, []
+
+    def counting(mentions):
+        formed.append(pair_counts(mentions).count())
+        return pair_counts(mentions)
+
+    with mock.patch.object(peers, "_pair_counts", counting):
+        groups = peers.peer_groups(private.union(market_wide).union(narrow))
+    assert formed == [1]
+    assert_same_rows(groups.where("group_size > 1"), [("17", "17", 2, 1), ("42", "17", 2, 1)])

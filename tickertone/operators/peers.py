@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.numeric import correlation, sum_or_zero
+from tickertone.functions.numeric import correlation
 from tickertone.operators import graph
 from tickertone.operators.joins import join_skewed
 from tickertone.operators.series import with_simple_return
@@ -58,45 +58,59 @@ def _with_both_sides(pairs: DataFrame, by_symbol: DataFrame, column: str) -> Dat
     return pairs
 
 
-def shared_articles(articles: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
-    """The pairs of symbols with at least ``min_shared`` articles in common, and their exact number.
+def _qualifying_pairs(articles: DataFrame, needs: DataFrame) -> DataFrame:
+    """The pairs that share as many articles as both symbols' ``needed`` number, with their exact ``shared_articles``.
 
-    A market-wide article would pair every symbol with every other. So each symbol sets aside up to
-    ``min_shared - 1`` of its most widely listed articles: a pair that qualifies must also share one
-    that neither set aside (prefix filtering; Chaudhuri et al., 2006). The articles set aside are
-    then looked up for the surviving candidates only.
+    A market-wide article would pair every symbol with every other. So each symbol sets aside its most
+    widely listed articles, fewer than it needs: a pair that qualifies must also share one that neither
+    set aside (prefix filtering; Chaudhuri et al., 2006). The articles set aside are then looked up only
+    for the candidates in which each symbol has as many ``articles`` as the other needs.
     """
     mentions = materialize(_shared_mentions(articles), "mentions")
-    widest_first = Window.partitionBy("symbol").orderBy(F.desc("width"), "article_id")
-    set_aside = (
-        mentions.withColumn("place", F.row_number().over(widest_first))
-        .where(F.col("place") < min_shared)
-        .withColumn("articles_so_far", F.sum("copies").over(widest_first))
-        .where(F.col("articles_so_far") < min_shared)
+    widest_first = Window.partitionBy("symbol").orderBy(F.desc("width"))
+    narrowest_aside = (
+        mentions.groupBy("symbol", "width")
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("so_far", F.sum("copies").over(widest_first))
+        .join(needs, "symbol")
+        .where(F.col("so_far") < F.col("needed"))
         .groupBy("symbol")
-        .agg(F.collect_list("article_id").alias("set_aside"))
-    )
-    article = F.col("article_id")
-    kept = join_skewed(mentions, set_aside, ["symbol"], "left").where(
-        ~F.array_contains("set_aside", article).eqNullSafe(True)
+        .agg(F.min("width").alias("aside_from"))
     )
-    set_aside_by_either = F.array_distinct(F.flatten(F.array_compact(F.array("set_aside_a", "set_aside_b"))))
-    other_symbol = F.when(F.array_contains("set_aside_a", article), F.col("symbol_b")).otherwise(F.col("symbol_a"))
-    lookups = (
-        _with_both_sides(_pair_counts(kept), set_aside, "set_aside")
-        .withColumn("article_id", F.explode_outer(set_aside_by_either))
-        .withColumn("symbol", other_symbol)
+    is_aside = (F.col("width") >= F.col("aside_from")).eqNullSafe(True)
+    marked = join_skewed(mentions, materialize(narrowest_aside, "set-aside"), ["symbol"], "left")
+    kept, aside = marked.where(~is_aside), marked.where(is_aside)
+    sizes = needs.select("symbol", F.struct("articles", "needed").alias("size"))
+    candidates = (
+        _with_both_sides(_pair_counts(kept), sizes, "size")
+        .withColumn("needed", F.greatest("size_a.needed", "size_b.needed"))
+        .where(F.least("size_a.articles", "size_b.articles") >= F.col("needed"))
     )
+    candidates = materialize(candidates.select(*PAIR, "needed", "shared_articles"), "candidates")
+
+    def found(own: str, other: str, among: DataFrame) -> DataFrame:
+        wanted = candidates.join(aside.select(F.col("symbol").alias(own), "article_id", "copies"), own)
+        listed = among.select(F.col("symbol").alias(other), "article_id")
+        return wanted.join(listed, [other, "article_id"], "left_semi").select(*PAIR, "needed", "copies")
+
     return (
-        lookups.join(mentions, ARTICLE_KEY, "left")
-        .groupBy(PAIR)
-        .agg((F.max("shared_articles") + sum_or_zero(F.col("copies"))).alias("shared_articles"))
-        .where(F.col("shared_articles") >= min_shared)
+        candidates.union(found("symbol_a", "symbol_b", mentions))
+        .union(found("symbol_b", "symbol_a", kept))
+        .groupBy(*PAIR, "needed")
+        .agg(F.sum("shared_articles").alias("shared_articles"))
+        .where(F.col("shared_articles") >= F.col("needed"))
+        .drop("needed")
     )
 
 
+def shared_articles(articles: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
+    """The pairs of symbols with at least ``min_shared`` articles in common, and their exact number."""
+    return _qualifying_pairs(articles, _article_counts(articles).withColumn("needed", F.lit(min_shared)))
+
+
 def _article_counts(articles: DataFrame) -> DataFrame:
-    return articles.groupBy("symbol").agg(F.count_distinct("article_id").alias("articles"))
+    counts = articles.groupBy("symbol").agg(F.count_distinct("article_id").alias("articles"))
+    return materialize(counts, "article-counts")
 
 
 def _with_sizes(pairs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -113,7 +127,8 @@ def co_mentioned(articles: DataFrame, bars: DataFrame, min_shared: int = MIN_SHA
     """
     first, second = F.col("symbol_a"), F.col("symbol_b")
     first_is_minor = F.col("articles_a") <= F.col("articles_b")
-    pairs = _with_sizes(shared_articles(articles, min_shared), _article_counts(articles)).select(
+    counts = _article_counts(articles)
+    pairs = _with_sizes(_qualifying_pairs(articles, counts.withColumn("needed", F.lit(min_shared))), counts).select(
         *PAIR,
         "shared_articles",
         (F.col("shared_articles") / F.col("articles_of_either")).alias("jaccard"),
@@ -135,9 +150,14 @@ def co_mentioned(articles: DataFrame, bars: DataFrame, min_shared: int = MIN_SHA
 
 
 def peer_groups(articles: DataFrame, min_shared: int = MIN_SHARED, min_percent: float = 2) -> DataFrame:
-    """Group symbols that are linked, directly or through others, by sharing enough of their articles."""
-    counts = materialize(_article_counts(articles), "article-counts")
-    pairs = _with_sizes(shared_articles(articles, min_shared), counts)
+    """Group symbols that are linked, directly or through others, by sharing enough of their articles.
+
+    A link takes at least ``min_percent`` of each symbol's own articles, so a well-covered symbol can
+    set aside that many before any pair is formed.
+    """
+    counts = _article_counts(articles)
+    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("articles") * min_percent / 100))
+    pairs = _with_sizes(_qualifying_pairs(articles, counts.withColumn("needed", needed)), counts)
     is_link = F.col("shared_articles") * 100 >= F.col("articles_of_either") * min_percent
     links = materialize(pairs.where(is_link).select(PAIR), "links")
     members = graph.connected_components(links, *PAIR).toDF("symbol", "group_symbol")
