@@ -17,11 +17,12 @@ SHUFFLES = {
     "daily_sentiment": 1,
     "technical_indicators": 2,
     "barrier_parameter_sweep": 2,
-    "backtest_summary": 4,
-    "position_spells": 4,
-    "threshold_sweep": 5,
-    "walk_forward_thresholds": 5,
-    "chronological_split": 5,
+    "backtest_summary": 3,
+    "position_spells": 3,
+    "threshold_sweep": 4,
+    "walk_forward_thresholds": 4,
+    "chronological_split": 4,
+    "classification_report": 6,
 }
 
 

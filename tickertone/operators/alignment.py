@@ -22,31 +22,44 @@ def date_bounds(rows: DataFrame, date_column: str) -> DataFrame:
     return rows.groupBy("symbol").agg(F.min(date_column).alias("first_date"), F.max(date_column).alias("last_date"))
 
 
-def align_days(bars: DataFrame, news_days: DataFrame) -> DataFrame:
+def align_days(bars: DataFrame, news_days: DataFrame, bounding: Column | None = None) -> DataFrame:
     """One row per symbol and date found on either side, each of which has at most one row per day.
 
-    Rows carry both sides' columns, the flags ``has_bar`` and ``existing_news``, and the symbol's
-    date bounds. Clipping, joining and reporting are then filters and aggregations of this one
-    table, so neither input is computed twice.
+    Rows carry both sides' columns, the flags ``has_bar`` and ``existing_news``, and the symbol's date
+    bounds, for which only bars that meet ``bounding`` count if it is given. Clipping, joining and reporting
+    are then filters and aggregations of this one table, so neither input is computed twice.
+
+    A join by day would shuffle the wide bars away from their symbol and back. Instead the news is sorted
+    into each symbol's calendar, where a bar finds its day's news in the row before it.
     """
-    day, has_bar, has_news = F.col("trade_date"), F.col("has_bar"), F.col("existing_news")
-    symbol = Window.partitionBy("symbol")
-    bar_day, news_day = F.when(has_bar, day), F.when(has_news, day)
+    day, has_bar = F.col("trade_date"), F.col("has_bar")
+    calendar = Window.partitionBy("symbol").orderBy(day, has_bar)
+    symbol = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bar_day, news_day = F.when(has_bar if bounding is None else has_bar & bounding, day), F.when(~has_bar, day)
     first_bar, last_bar, first_news, last_news = map(F.col, BOUND_COLUMNS[:4])
     overlaps = (first_bar <= last_news) & (first_news <= last_bar)
+    news = sentiment.by_trade_date(news_days)
+    follows_news = (F.lag(day).over(calendar) == day).eqNullSafe(True)
+    own_news = {
+        name: F.when(follows_news, F.lag(name).over(calendar)).otherwise(F.col(name))
+        for name in news.drop(*BAR_KEY).columns
+    }
     return (
         bars.withColumn("has_bar", F.lit(True))
-        .join(sentiment.by_trade_date(news_days).withColumn("existing_news", F.lit(True)), BAR_KEY, "full")
+        .unionByName(news.withColumn("has_bar", F.lit(False)), allowMissingColumns=True)
         .withColumns(
             {
-                "has_bar": has_bar.isNotNull(),
-                "existing_news": has_news.isNotNull(),
+                **own_news,
+                "existing_news": ~has_bar | follows_news,
+                "_precedes_bar": (F.lead(day).over(calendar) == day).eqNullSafe(True),
                 "first_bar": F.min(bar_day).over(symbol),
                 "last_bar": F.max(bar_day).over(symbol),
                 "first_news": F.min(news_day).over(symbol),
                 "last_news": F.max(news_day).over(symbol),
             }
         )
+        .where(~F.col("_precedes_bar"))
+        .drop("_precedes_bar")
         .withColumns(
             {
                 "overlap_start": F.when(overlaps, F.greatest(first_bar, first_news)),
@@ -56,13 +69,14 @@ def align_days(bars: DataFrame, news_days: DataFrame) -> DataFrame:
     )
 
 
-def _in_overlap() -> Column:
+def in_overlap() -> Column:
+    """Whether an aligned day lies in the range that both sides cover."""
     return F.col("trade_date").between(F.col("overlap_start"), F.col("overlap_end"))
 
 
 def clip_to_overlap(aligned: DataFrame) -> DataFrame:
     """The aligned days in the range that both sides cover, both ends inclusive."""
-    return aligned.where(_in_overlap())
+    return aligned.where(in_overlap())
 
 
 def joined_days(aligned: DataFrame) -> DataFrame:
@@ -79,7 +93,7 @@ def joined_days(aligned: DataFrame) -> DataFrame:
 def overlap_report(aligned: DataFrame) -> DataFrame:
     """Each symbol's date bounds before and after clipping, and how many bars and articles the clip keeps."""
     day = F.col("trade_date")
-    kept_bar, kept_news = _in_overlap() & F.col("has_bar"), _in_overlap() & F.col("existing_news")
+    kept_bar, kept_news = in_overlap() & F.col("has_bar"), in_overlap() & F.col("existing_news")
     return aligned.groupBy("symbol", *BOUND_COLUMNS).agg(
         F.count_if(kept_bar).alias("bars_kept"),
         sum_or_zero(F.when(kept_news, F.col("article_count"))).alias("articles_kept"),

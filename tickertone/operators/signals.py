@@ -27,8 +27,10 @@ def valid_signals(signals: DataFrame) -> DataFrame:
 
 
 def clean_signals(signals: DataFrame) -> DataFrame:
-    """One row per valid signal."""
-    return valid_signals(signals).dropDuplicates(SIGNAL_KEY)
+    """One row per valid signal. Copies collapse by symbol and day, so a join with bars or news needs no shuffle."""
+    of_the_day = F.collect_set(F.struct("model_name", "predicted_signal")).alias("signals")
+    days = valid_signals(signals).groupBy(BAR_KEY).agg(of_the_day)
+    return days.select(*BAR_KEY, F.inline("signals")).select(*SIGNAL_KEY, "predicted_signal")
 
 
 def with_sentiment_score(rows: DataFrame, news_days: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def ranked_returns(bars: DataFrame, news_days: DataFrame, groups: int = 3) -> Da
         .where(is_finite(forward))
         .select(*BAR_KEY, "sentiment_score", F.expm1(forward).alias("next_return"))
     )
-    bands = {"_score": F.col("sentiment_score"), "_initials": F.substring("symbol", 1, 2)}
+    bands = {"_band": F.floor(F.col("sentiment_score") / 10)}
     ranked = with_rank(materialize(candidates, "candidates"), ["trade_date"], bands, ["sentiment_score", "symbol"])
     leg, gain = F.floor(size / groups), F.col("next_return")
     return (
