@@ -16,7 +16,7 @@ def table(spark, awkward_dir):
 
 
 def written_rows(spark, location):
-    return spark.read.parquet(str(location / "0*"))
+    return spark.read.parquet(str(location))
 
 
 def test_lines_load_in_any_order_and_only_once(spark, table, awkward_dir, tmp_path):
@@ -81,3 +81,13 @@ def test_exports_are_imported_or_quarantined_with_their_rules(spark, table, tmp_
     assert imported.count() + quarantined.count() == table("team_exports").count()
     assert quarantined.where("publish_date IS NULL").first().broken_rules == "day_type,publish_date"
     assert quarantined.where("label_distribution = 'exit()'").first().broken_rules == "label_distribution"
+
+
+def test_appending_a_batch_again_adds_nothing_and_a_new_one_only_its_rows(table, awkward_dir, tmp_path):
+    articles, pages = table("news_articles"), table("news_pages")
+    once = expected_rows(awkward_dir, "union_news_batches")
+    for _ in range(2):
+        assert_same_rows(news_store.append_batches(articles, pages, "monday 9:00", str(tmp_path)), once)
+    grown = news_store.append_batches(None, pages, "tuesday", str(tmp_path))
+    collected = expected_rows(awkward_dir, "news_collection_job").num_rows
+    assert_same_rows(grown.groupBy("batch_name").count(), [("store", articles.count()), ("pages", 2 * collected)])

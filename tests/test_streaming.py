@@ -10,7 +10,7 @@ from tests.awkward_tables import FETCHED, arrow_table
 from tests.support import assert_same_rows, expected_rows, run_sql
 from tickertone.models.text_models import WordWeightModel
 from tickertone.plans.catalog import equivalent_sql
-from tickertone.sources.keyed_table import KeyedTable
+from tickertone.sources.keyed_table import INITIAL_BATCH, KeyedTable
 from tickertone.sources.schemas import LANDED_TABLES
 from tickertone.sources.tables import load, read_stream
 from tickertone.streaming import news, prices, strategies
@@ -64,7 +64,7 @@ def test_a_crash_and_a_restart_leave_no_trace(spark, awkward_dir, awkward_rows,
 
     def crash_after_writing(table, rows, batch="", **options):
         upsert(table, rows, batch, **options)
-        if not batch:
+        if batch != INITIAL_BATCH:
             raise RuntimeError("stopped between the write and the checkpoint")
 
     with mock.patch.object(KeyedTable, "upsert", crash_after_writing), pytest.raises(StreamingQueryException):

@@ -17,15 +17,19 @@ from tickertone.sources.schemas import (
     LONG,
     NEWS_DAY_KEY,
     REJECTED_NEWS,
+    SCORED_ARTICLES,
     TIMESTAMP,
     schema,
 )
-from tickertone.sources.tables import append_parquet
+from tickertone.sources.tables import append_once, read_deliveries, small_table
 from tickertone.sources.workspace import cached
 
 # A stored article has no page, and nulls sort first, so a page wins against one fetched at the same time.
 PAGE_VERSION = ["fetched_at", "page_id", "item_index"]
 CURRENT_ARTICLES = schema(HEADLINES, author_id=LONG, fetched_at=TIMESTAMP, page_id=LONG, item_index=INT)
+SCORED_VERSIONS = schema(SCORED_ARTICLES, fetched_at=TIMESTAMP, page_id=LONG, item_index=INT)
+# Tables of articles are bucketed by id, because one symbol can hold much of the news.
+BY_ARTICLE = ["article_id", "symbol"]
 
 
 def page_quarantine(spark: SparkSession, output: str) -> KeyedTable:
@@ -33,17 +37,36 @@ def page_quarantine(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, child(output, "quarantine/pages"), REJECTED_NEWS, ["page_id", "item_index"])
 
 
+def without_page(articles: DataFrame) -> DataFrame:
+    """Give stored articles the null ``page_id`` and ``item_index`` that order them among page versions."""
+    return articles.withColumns({"page_id": F.lit(None).cast(LONG), "item_index": F.lit(None).cast(INT)})
+
+
 def append_batches(
-    articles: DataFrame, pages: DataFrame, output: str, since: int = news_pages.SINCE, until: int = news_pages.UNTIL
+    articles: DataFrame | None,
+    pages: DataFrame,
+    batch: str,
+    output: str,
+    since: int = news_pages.SINCE,
+    until: int = news_pages.UNTIL,
 ) -> DataFrame:
-    """Append stored and newly collected articles to ``article_batches`` and return that table."""
-    shared = [*HEADLINES.names, "author_id"]
+    """Append a named batch of pages to ``article_batches``, which starts from ``articles``; return that table.
+
+    The stored articles go in once and so does each batch name, so a repeated call adds nothing.
+    Repeats within or across batches stay.
+    """
+    if not batch:
+        raise ValueError("a batch needs a name, or a retry would append its articles twice")
+    location, shared = child(output, "article_batches"), [*HEADLINES.names, "author_id"]
+    stored = small_table(pages.sparkSession, [], CURRENT_ARTICLES) if articles is None else articles
     collected = news_pages.published_between(news_pages.unpack_pages(pages), since, until)
-    batches = {
-        "store": articles.select(*shared, "fetched_at"),
-        "pages": collected.select(*shared, "page_id", "is_locked"),
-    }
-    return append_parquet(union_batches(batches), child(output, "article_batches"))
+    both = union_batches(
+        {"store": stored.select(*shared, "fetched_at"), "pages": collected.select(*shared, "page_id", "is_locked")}
+    )
+    if articles is not None:
+        append_once(both.where(F.col("batch_name") == "store"), location, "store")
+    append_once(both.where(F.col("batch_name") == "pages"), location, f"pages-{batch}")
+    return read_deliveries(pages.sparkSession, location)
 
 
 def merge_pages(
@@ -51,9 +74,8 @@ def merge_pages(
 ) -> DataFrame:
     """Merge pages into ``current_articles``, which starts from ``articles``; return it with each row's change."""
     spark = articles.sparkSession
-    store = KeyedTable(spark, child(output, "current_articles"), CURRENT_ARTICLES, ARTICLE_KEY)
-    pageless = articles.withColumns({"page_id": F.lit(None).cast(LONG), "item_index": F.lit(None).cast(INT)})
-    store.upsert_newer(pageless, PAGE_VERSION, INITIAL_BATCH)
+    store = KeyedTable(spark, child(output, "current_articles"), CURRENT_ARTICLES, BY_ARTICLE)
+    store.upsert_newer(without_page(articles), PAGE_VERSION, INITIAL_BATCH)
     before = store.read()
     with cached(news_pages.rejecting_missing_ids(news_pages.unpack_pages(pages))) as unpacked:
         page_quarantine(spark, output).insert_absent(news_pages.rejected(unpacked))
@@ -82,7 +104,8 @@ def add_to_daily_sentiment(scored: DataFrame, batch: str, output: str) -> DataFr
     totals = sentiment.daily_totals(scored)
     table = KeyedTable(scored.sparkSession, child(output, "daily_totals"), totals.schema, NEWS_DAY_KEY)
     earlier = table.read()
-    table.upsert(sentiment.add_earlier_totals(totals, earlier), batch)
+    with cached(totals):
+        table.upsert(sentiment.add_earlier_totals(totals, table.read(within=totals.select(NEWS_DAY_KEY))), batch)
     before, after = sentiment.with_daily_score(earlier), sentiment.with_daily_score(table.read())
     count, previous_count = F.col("article_count"), F.col("previous.article_count")
     change = F.when(previous_count.isNull(), "inserted").when(count > previous_count, "updated")

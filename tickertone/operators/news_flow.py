@@ -17,13 +17,21 @@ QUIET_MINUTES = 60
 _SLOTS = Series(("symbol",), "slot")
 
 
-def article_versions(articles: DataFrame) -> DataFrame:
-    """One record per symbol and article: its deliveries, latest state and what changed since the first."""
-    fetch = F.struct("fetched_at", "title", "comment_count")
-    first, last = F.col("first"), F.col("last")
+def article_versions(articles: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One record per symbol and article: its deliveries, first and latest state, and what changed between them.
+
+    ``earlier`` holds such records of the deliveries before these, which then count too.
+    """
+    fields = ["fetched_at", "title", "comment_count"]
+    fetch, first, last = F.struct(fields), F.col("first"), F.col("last")
+    seen = articles.select(*ARTICLE_KEY, F.lit(1).alias("deliveries"), fetch.alias("first"), fetch.alias("last"))
+    if earlier is not None:
+        first_fetch = F.struct([F.col(f"first_{name}").alias(name) for name in fields])
+        last_fetch = F.struct(F.col("last_fetched_at").alias("fetched_at"), "title", "comment_count")
+        seen = seen.union(earlier.select(*ARTICLE_KEY, "deliveries", first_fetch, last_fetch))
     return (
-        articles.groupBy(ARTICLE_KEY)
-        .agg(F.count("*").alias("deliveries"), F.min(fetch).alias("first"), F.max(fetch).alias("last"))
+        seen.groupBy(ARTICLE_KEY)
+        .agg(F.sum("deliveries").alias("deliveries"), F.min(first).alias("first"), F.max(last).alias("last"))
         .select(
             *ARTICLE_KEY,
             "deliveries",
@@ -33,6 +41,8 @@ def article_versions(articles: DataFrame) -> DataFrame:
             "last.comment_count",
             (~first["title"].eqNullSafe(last["title"])).alias("title_edited"),
             F.try_subtract(last["comment_count"], first["comment_count"]).alias("comments_gained"),
+            first["title"].alias("first_title"),
+            first["comment_count"].alias("first_comment_count"),
         )
     )
 

@@ -30,7 +30,8 @@ def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per arriving article, with its edits and comment growth."""
     articles = load_stream(spark, data_dir, "news_articles")
-    return news.article_versions(articles, scratch_folder(spark, "stream")).final_rows()
+    records = news.article_versions(articles, scratch_folder(spark, "stream")).final_rows()
+    return records.drop("first_title", "first_comment_count")
 
 
 def stream_sentiment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

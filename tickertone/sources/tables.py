@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,19 +32,29 @@ def conform(rows: DataFrame, schema: StructType, source: str = "the table") -> D
     return rows.select([F.col(name).cast(casts[name]) if name in casts else name for name in schema.names])
 
 
-def open_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """All columns of a Parquet or CSV table. ``schema`` types the CSV columns it names; others stay text."""
-    if ".csv" in (files.first_data_file(spark, location) or location.rsplit("/", 1)[-1]):
-        return csv_tables.open_csv(spark, location, schema)
-    return spark.read.parquet(location)
+def open_table(spark: SparkSession, location: str, schema: StructType, symbol: str | None = None) -> DataFrame:
+    """All columns of a Parquet or CSV table. ``schema`` types the CSV columns it names; others stay text.
 
-
-def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    ``symbol`` names the stock of a table that has no such column, and picks its rows from one that has.
+    """
+    name = files.first_data_file(spark, location)
+    if name is None and "_SUCCESS" in files.list_names(spark, location):
+        return small_table(spark, [], schema)
+    if ".csv" in (name or location.rsplit("/", 1)[-1]):
+        table = csv_tables.open_csv(spark, location, schema)
+    else:
+        table = spark.read.parquet(location)
+    if symbol and "symbol" not in table.columns:
+        return table.withColumn("symbol", F.lit(symbol))
+    return table.where(F.col("symbol") == symbol) if symbol else table
+
+
+def read_table(spark: SparkSession, location: str, schema: StructType, symbol: str | None = None) -> DataFrame:
     """Read the declared columns of a Parquet or CSV table.
 
     Handing Spark the schema alone would fill an absent column with nulls; here it is an error.
     """
-    return conform(open_table(spark, location, schema), schema, location)
+    return conform(open_table(spark, location, schema, symbol), schema, location)
 
 
 def store_parquet(rows: DataFrame, location: str) -> DataFrame:
@@ -54,10 +65,16 @@ def store_parquet(rows: DataFrame, location: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def append_parquet(rows: DataFrame, location: str) -> DataFrame:
-    """Append rows to a Parquet table and return all of it, with every column that any append had."""
-    rows.write.parquet(location, mode="append")
-    return rows.sparkSession.read.option("mergeSchema", True).parquet(location)
+def append_once(rows: DataFrame, location: str, delivery: str) -> None:
+    """Add a named delivery to a Parquet table, as a folder of its own. One that is there already is left alone."""
+    folder = files.child(location, f"delivery={quote(delivery, safe='')}")
+    if "_SUCCESS" not in files.list_names(rows.sparkSession, folder):
+        store_parquet(rows, folder)
+
+
+def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """All deliveries of a table, with every column that any of them had."""
+    return spark.read.option("mergeSchema", True).parquet(location).drop("delivery")
 
 
 def read_stream(

@@ -5,27 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.jobs.news_store import PAGE_VERSION, page_quarantine
+from tickertone.jobs.news_store import BY_ARTICLE, PAGE_VERSION, SCORED_VERSIONS, page_quarantine
 from tickertone.models.text_models import TextModel, score_headlines
 from tickertone.operators import news_flow, sentiment
 from tickertone.operators.signals import TRADING_THRESHOLD
 from tickertone.sources import news_pages
 from tickertone.sources.files import child
 from tickertone.sources.keyed_table import KeyedTable
-from tickertone.sources.schemas import ARTICLE_KEY, INT, LONG, NEWS_DAY_KEY, SCORED_ARTICLES, TIMESTAMP, schema
+from tickertone.sources.schemas import NEWS_DAY_KEY
 from tickertone.sources.workspace import cached
 from tickertone.streaming.runner import LiveTable, keep_current
 
-_SCORED_VERSIONS = schema(SCORED_ARTICLES, fetched_at=TIMESTAMP, page_id=LONG, item_index=INT)
-
 
 def scored_articles(pages: DataFrame, model: TextModel, output: str, interval: str | None = None) -> LiveTable:
     """Keep the newest version of each article on the arriving pages, scored. Outdated versions are never scored."""
     spark = pages.sparkSession
-    table = KeyedTable(spark, child(output, "live_scored_articles"), _SCORED_VERSIONS, ARTICLE_KEY)
+    table = KeyedTable(spark, child(output, "live_scored_articles"), SCORED_VERSIONS, BY_ARTICLE)
     quarantine = page_quarantine(spark, output)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: str) -> None:
         with cached(news_pages.rejecting_missing_ids(news_pages.unpack_pages(batch))) as unpacked:
             quarantine.insert_absent(news_pages.rejected(unpacked))
             table.upsert(score_headlines(table.newer_than_stored(news_pages.accepted(unpacked), PAGE_VERSION), model))
@@ -41,10 +39,17 @@ def daily_sentiment(articles: DataFrame, output: str, interval: str | None = Non
 
 
 def article_versions(articles: DataFrame, output: str, interval: str | None = None) -> LiveTable:
-    """Keep one record per article, however often it is delivered and refetched."""
-    records = news_flow.article_versions(articles)
-    table = KeyedTable(articles.sparkSession, child(output, "live_article_versions"), records.schema, ARTICLE_KEY)
-    return keep_current(table, records, interval)
+    """Keep one record per article, however often it is delivered and refetched.
+
+    The stream has no state. Each batch is added to the stored records of its articles, once by its name.
+    """
+    columns = news_flow.article_versions(articles).schema
+    table = KeyedTable(articles.sparkSession, child(output, "live_article_versions"), columns, BY_ARTICLE)
+
+    def apply(batch: DataFrame, name: str) -> None:
+        table.upsert(news_flow.article_versions(batch, table.read(within=batch.select(BY_ARTICLE))), name)
+
+    return keep_current(table, articles, interval, apply)
 
 
 def sentiment_alerts(
@@ -53,7 +58,12 @@ def sentiment_alerts(
     """Keep the six-hour windows whose news passes the threshold, withdrawing those that later articles undo."""
     windows = news_flow.sentiment_windows(sentiment.with_probabilities(articles), threshold=threshold)
     table = KeyedTable(articles.sparkSession, child(output, "live_alerts"), windows.schema, ["symbol", "window_start"])
-    return keep_current(table, windows, interval, lambda batch: table.upsert(batch, delete_when=F.col("side").isNull()))
+
+    def apply(batch: DataFrame, _: str) -> None:
+        with cached(batch):
+            table.replace_groups(batch.select(table.keys), batch.where(F.col("side").isNotNull()))
+
+    return keep_current(table, windows, interval, apply)
 
 
 def news_bursts(articles: DataFrame, output: str, interval: str | None = None) -> LiveTable:
@@ -68,7 +78,7 @@ def news_bursts(articles: DataFrame, output: str, interval: str | None = None) -
     columns = news_flow.bursts(slots.read()).schema
     table = KeyedTable(spark, child(output, "live_bursts"), columns, ["symbol", "burst_start"])
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: str) -> None:
         with cached(batch):
             slots.upsert(batch)
             symbols = batch.select("symbol").distinct()

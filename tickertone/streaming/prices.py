@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickertone.functions.dates import utc_date
 from tickertone.jobs.price_store import PriceHistory
 from tickertone.operators import indicators, intraday
 from tickertone.operators.bars import clean_bars
@@ -25,7 +27,7 @@ def latest_indicators(bars: DataFrame, revisions: DataFrame, output: str, interv
     history.start_from(bars)
     table.upsert(indicators.latest_indicators(history.bars.read()), INITIAL_BATCH)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: str) -> None:
         revised_symbols = history.merge(batch)
         table.upsert(indicators.latest_indicators(history.bars.read(within=revised_symbols)))
 
@@ -33,7 +35,17 @@ def latest_indicators(bars: DataFrame, revisions: DataFrame, output: str, interv
 
 
 def session_bars(intraday_bars: DataFrame, output: str, interval: str | None = None) -> LiveTable:
-    """Keep the daily bars that the arriving five-minute bars add up to. A repeated bar counts once."""
-    days = intraday.session_bars(clean_bars(intraday_bars, intraday.INTRADAY_KEY))
-    table = KeyedTable(intraday_bars.sparkSession, child(output, "live_session_bars"), days.schema, BAR_KEY)
-    return keep_current(table, days, interval)
+    """Keep the daily bars that the arriving five-minute bars add up to. A repeated bar counts once.
+
+    The stream has no state. The five-minute bars are stored, and the days in a batch are added up again from those.
+    """
+    spark, dated = intraday_bars.sparkSession, intraday_bars.withColumn("trade_date", utc_date(F.col("bar_start")))
+    key = [*BAR_KEY, "bar_start"]
+    stored = KeyedTable(spark, child(output, "live_intraday_bars"), dated.schema, key, period_months=1)
+    table = KeyedTable(spark, child(output, "live_session_bars"), intraday.session_bars(dated).schema, BAR_KEY)
+
+    def apply(batch: DataFrame, _: str) -> None:
+        stored.upsert(clean_bars(batch, intraday.INTRADAY_KEY))
+        table.upsert(intraday.session_bars(stored.read(within=batch.select(BAR_KEY).distinct())))
+
+    return keep_current(table, dated, interval, apply)

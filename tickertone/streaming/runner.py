@@ -30,19 +30,19 @@ class LiveTable:
 
 
 def keep_current(
-    table: KeyedTable, changes: DataFrame, interval: str | None, apply: Callable[[DataFrame], None] | None = None
+    table: KeyedTable, changes: DataFrame, interval: str | None, apply: Callable[[DataFrame, str], None] | None = None
 ) -> LiveTable:
-    """Upsert each batch of ``changes`` into ``table``, or hand it to ``apply``.
+    """Upsert each batch of ``changes`` into ``table``, or hand it to ``apply`` with a name that a replay keeps.
 
     With an ``interval`` like ``"1 minute"`` the query runs until it is stopped. Without one it
     ends once it has caught up. The checkpoint lies inside the table's folder, so starting again
     on the same table resumes.
     """
-    handle = apply or table.upsert
+    handle = apply or (lambda batch, _: table.upsert(batch))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(lambda batch, number: handle(batch, f"stream-{number}"))
         .option("checkpointLocation", child(table.location, "_checkpoint"))
         .trigger(**trigger)
         .start()

@@ -61,7 +61,7 @@ def strategy_equity(model_signals: DataFrame, bars: DataFrame, output: str, inte
 
     table = KeyedTable(spark, child(output, "live_equity"), standings(positions.read()).schema, BY_MODEL.keys)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: str) -> None:
         first_day, last_day = batch.agg(F.min("trade_date"), F.max("trade_date")).first()
         closes = clean_bars(bars.where(F.col("trade_date").between(F.lit(first_day), F.lit(last_day))))
         positions.upsert(backtest.with_close(signals.clean_signals(batch), closes))
