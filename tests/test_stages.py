@@ -150,3 +150,30 @@ def test_the_audit_command_tells_the_outcome_by_its_exit_status(spark, awkward_d
     (tmp_path / "export.csv").write_text("publish_date,existing_news,day_type\n2024-01-02,True,News Day\n")
     assert command(spark, "audit", "--table", tmp_path / "export.csv") == 1
     assert capsys.readouterr().err.endswith("breaks these rules: columns (9)\n")
+
+
+def test_the_audit_counts_unreadable_cells_as_violations(spark, tmp_path, capsys):
+    # A made-up export whose first row is garbage. Blanks and NaN in the second are merely missing.
+    (tmp_path / "export.csv").write_text(
+        "publish_date,existing_news,prob_neutral,prob_positive,prob_negative,total_comments,voted_label,"
+        "article_count,label_distribution,majority_label,sentiment_score,day_type\n"
+        "2024-01-02,True,x,y,z,,,minus,,,abc,News Day\n"
+        '2024-01-03,True,NaN,"",,,,nan,,, ,News Day\n'
+    )
+    assert command(spark, "audit", "--table", tmp_path / "export.csv") == 1
+    assert capsys.readouterr().err.endswith("rules: score_range (1), article_count (1), probabilities (1)\n")
+
+
+def test_a_correction_of_the_same_size_in_a_nested_file_reruns_its_stage(spark, awkward_dir, tmp_path):
+    download = tmp_path / "bars" / "symbol=A" / "prices.csv"
+    download.parent.mkdir(parents=True)
+    others = [str(awkward_dir / f"{name}.parquet") for name in ("news_pages", "word_weights")]
+    labelled = []
+    with mock.patch.object(label_bars, "run") as stage, mock.patch.object(collect_news, "run", side_effect=OSError):
+        for close in ("10.5", None, "99.5"):
+            if close:
+                download.write_text(f"Date,Close\n2024-01-02,{close}\n")
+            with pytest.raises(OSError):
+                all_stages.run(spark, str(tmp_path / "bars"), *others, str(tmp_path / "output"))
+            labelled.append(stage.call_count)
+    assert labelled == [1, 1, 2]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import nan_to_null, whole_number
 from tickertone.functions.sentiment import CLASSES, NEWS_DAY, NO_NEWS_DAY
 from tickertone.functions.text import is_label_counts, label_count
-from tickertone.sources.schemas import BOOLEAN, DOUBLE, TEAM_EXPORTS
+from tickertone.sources.schemas import BOOLEAN, DOUBLE, TEAM_EXPORTS, TEXT
 
 REQUIRED_COLUMNS = tuple(name for name in TEAM_EXPORTS.names if name != "symbol")
 PROBABILITY_TOLERANCE = 0.01
@@ -30,19 +33,29 @@ def _cell(table: DataFrame, name: str) -> Column:
     return nan_to_null(typed) if declared == DOUBLE else typed
 
 
+def _is_unreadable(table: DataFrame, *names: str) -> Column:
+    """Whether one of these numeric columns holds text that is neither blank nor a number."""
+    texts = [F.col(name) for name in names if name in table.columns and table.schema[name].dataType == TEXT]
+    return reduce(or_, [(F.trim(text) != "") & text.try_cast(DOUBLE).isNull() for text in texts], F.lit(False))
+
+
 def row_rules(table: DataFrame) -> dict[str, Column]:
-    """For each rule about single rows, a condition that is true where the row breaks it."""
+    """For each rule about single rows, a condition that is true where the row breaks it.
+
+    A cell that cannot be read breaks the rule that needs it.
+    """
     score, flag, kind = (_cell(table, name) for name in ("sentiment_score", "existing_news", "day_type"))
-    probabilities = [_cell(table, name) for name in ("prob_neutral", "prob_positive", "prob_negative")]
+    probability_names = ("prob_neutral", "prob_positive", "prob_negative")
+    probabilities = [_cell(table, name) for name in probability_names]
     neutral, positive, negative = (F.coalesce(value, F.lit(0.0)) for value in probabilities)
     is_off = F.abs(neutral + positive + negative - 1.0) >= PROBABILITY_TOLERANCE
     return {
-        "score_range": F.abs(score) > 100,
+        "score_range": (F.abs(score) > 100) | _is_unreadable(table, "sentiment_score"),
         "news_flag": flag.isNull() | ~flag.isin("True", "False"),
         "day_type": kind.isNull() | ~kind.isin(NEWS_DAY, NO_NEWS_DAY),
         "publish_date": _cell(table, "publish_date").isNull(),
-        "article_count": _cell(table, "article_count") < 0,
-        "probabilities": F.coalesce(*probabilities).isNotNull() & is_off,
+        "article_count": (_cell(table, "article_count") < 0) | _is_unreadable(table, "article_count"),
+        "probabilities": (F.coalesce(*probabilities).isNotNull() & is_off) | _is_unreadable(table, *probability_names),
         "label_distribution": ~is_label_counts(_cell(table, "label_distribution")),
         "no_news_score": (flag == "False") & ~score.eqNullSafe(0.0),
     }
