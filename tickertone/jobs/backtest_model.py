@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.models import validation
-from tickertone.models.forest import DEFAULT_FOREST, ForestSettings, SignalModel
+from tickertone.models.forest import DEFAULT_FOREST, ForestSettings
 from tickertone.operators import backtest, evaluation, signals
 from tickertone.operators.series import BY_SYMBOL
 from tickertone.operators.signals import REPORT_THRESHOLD, TRADING_THRESHOLD
 from tickertone.session import run_concurrently
-from tickertone.sources.csv_tables import write_csv
+from tickertone.sources.csv_tables import store_csv
 from tickertone.sources.files import child
-from tickertone.sources.schemas import BAR_KEY, JOINED_DAYS
-from tickertone.sources.tables import read_table, store_parquet
+from tickertone.sources.schemas import BAR_KEY
+from tickertone.sources.stock_files import read_joined_days
+from tickertone.sources.tables import store_parquet
 
 TABLE = "ledger"
 PREDICTIONS = "predictions"
@@ -23,19 +22,6 @@ PREDICTIONS = "predictions"
 BY_STRATEGY = BY_SYMBOL.by("strategy")
 
 
-def _reports(model: SignalModel, predictions: DataFrame, lower: float, upper: float) -> dict[str, DataFrame]:
-    """How good the predictions are, before and after the override at the reporting threshold."""
-    judged = signals.base_and_adjusted(predictions, -REPORT_THRESHOLD, REPORT_THRESHOLD)
-    matrix = evaluation.confusion_matrix(judged, ["strategy"])
-    overrides = sorted({(-float(REPORT_THRESHOLD), float(REPORT_THRESHOLD)), (float(lower), float(upper))})
-    return {
-        "confusion_matrix": matrix,
-        "classification_report": evaluation.classification_report(matrix, ["strategy"]),
-        "override_changes": signals.override_counts(predictions, overrides, keys=()),
-        "feature_importances": model.importances(predictions.sparkSession).coalesce(1),
-    }
-
-
 def train_and_backtest(
     days: DataFrame,
     output: str,
@@ -50,11 +36,29 @@ def train_and_backtest(
     model, test = validation.fit_on_earlier_days(days, settings)
     kept = [*BAR_KEY, "barrier_label", "close_price", "sentiment_score", "predicted_signal"]
     predictions = store_parquet(model.predict(test).select(kept), child(output, PREDICTIONS))
-    strategies = signals.base_and_adjusted(backtest.with_market_returns(predictions, BY_SYMBOL), lower, upper)
-    ledger = backtest.trade(strategies, BY_STRATEGY)
-    reports = _reports(model, predictions, lower, upper) | {"backtest_metrics": backtest.summarize(ledger, BY_STRATEGY)}
-    writes = [partial(write_csv, report, child(output, "reports", name)) for name, report in reports.items()]
-    return run_concurrently(days.sparkSession, [partial(store_parquet, ledger, child(output, TABLE)), *writes])[0]
+    overrides = sorted({(-float(REPORT_THRESHOLD), float(REPORT_THRESHOLD)), (float(lower), float(upper))})
+
+    def report(name: str, rows: DataFrame) -> DataFrame:
+        return store_csv(rows, child(output, "reports", name))
+
+    def store_ledger() -> DataFrame:
+        strategies = signals.base_and_adjusted(backtest.with_market_returns(predictions, BY_SYMBOL), lower, upper)
+        ledger = store_parquet(backtest.trade(strategies, BY_STRATEGY), child(output, TABLE))
+        report("backtest_metrics", backtest.summarize(ledger, BY_STRATEGY))
+        return ledger
+
+    def report_accuracy() -> None:
+        judged = signals.base_and_adjusted(predictions, -REPORT_THRESHOLD, REPORT_THRESHOLD)
+        matrix = report("confusion_matrix", evaluation.confusion_matrix(judged, ["strategy"]))
+        report("classification_report", evaluation.classification_report(matrix, ["strategy"]))
+
+    writes = [
+        store_ledger,
+        report_accuracy,
+        lambda: report("override_changes", signals.override_counts(predictions, overrides, keys=())),
+        lambda: report("feature_importances", model.importances(days.sparkSession).coalesce(1)),
+    ]
+    return run_concurrently(days.sparkSession, writes)[0]
 
 
 def run(
@@ -64,6 +68,7 @@ def run(
     lower: float = -TRADING_THRESHOLD,
     upper: float = TRADING_THRESHOLD,
     settings: ForestSettings = DEFAULT_FOREST,
+    symbol: str | None = None,
 ) -> DataFrame:
-    """``train_and_backtest`` on the stored table of stage 4."""
-    return train_and_backtest(read_table(spark, joined_location, JOINED_DAYS), output, lower, upper, settings)
+    """``train_and_backtest`` on the stored table of stage 4, or on the joined file of one ``symbol``."""
+    return train_and_backtest(read_joined_days(spark, joined_location, symbol), output, lower, upper, settings)

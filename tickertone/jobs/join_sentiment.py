@@ -7,41 +7,48 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.operators import alignment, audit, sentiment
 from tickertone.operators.labels import labelled_features
 from tickertone.session import run_concurrently
-from tickertone.sources import schemas
+from tickertone.sources import schemas, stock_files
 from tickertone.sources.csv_tables import store_csv, write_csv
 from tickertone.sources.files import child
 from tickertone.sources.tables import conform, open_table
 from tickertone.sources.workspace import cached
 
 TABLE = "joined_days"
+STOCK_FILES = "joined_files"
 BOUNDS_REPORT = "reports/date_bounds"
 AUDIT_REPORT = "reports/audit"
 
 
-def read_labelled_bars(spark: SparkSession, location: str) -> DataFrame:
+def read_labelled_bars(spark: SparkSession, location: str, symbol: str | None = None) -> DataFrame:
     """Read the table of stage 1, or label landed bars on the way if the location holds those."""
-    table = open_table(spark, location, schemas.LABELLED_BARS)
-    if "barrier_label" in table.columns:
+    table = open_table(spark, location, schemas.LABELLED_BARS, symbol)
+    if {"barrier_label", *schemas.INDICATOR_COLUMNS} & set(table.columns):
         return conform(table, schemas.LABELLED_BARS, location)
     return labelled_features(conform(table, schemas.PRICE_BARS, location))
 
 
-def read_scored_articles(spark: SparkSession, location: str) -> DataFrame:
+def read_scored_articles(spark: SparkSession, location: str, symbol: str | None = None) -> DataFrame:
     """Read the table of stage 3, or an article store whose rows already carry a model's logits."""
-    table = open_table(spark, location, schemas.schema(schemas.SCORED_ARTICLES, logits=schemas.LOGITS))
+    table = open_table(spark, location, schemas.schema(schemas.SCORED_ARTICLES, logits=schemas.LOGITS), symbol)
     if "logits" in table.columns:
         needed = schemas.schema(schemas.HEADLINES, logits=schemas.LOGITS)
         table = sentiment.with_probabilities(conform(table, needed, location))
     return conform(table, schemas.SCORED_ARTICLES, location)
 
 
-def run(spark: SparkSession, bars_location: str, news_location: str, output: str) -> DataFrame:
+def _aligned(spark: SparkSession, bars_location: str, news_location: str, symbol: str | None) -> DataFrame:
+    news_days = sentiment.described_daily_sentiment(read_scored_articles(spark, news_location, symbol))
+    return alignment.align_days(read_labelled_bars(spark, bars_location, symbol), news_days)
+
+
+def run(
+    spark: SparkSession, bars_location: str, news_location: str, output: str, symbol: str | None = None
+) -> DataFrame:
     """Write the joined table with reports of its date bounds and audit, and return it as written.
 
-    Raises ``AuditError`` if the written table breaks a quality rule.
+    ``symbol`` names the stock of files that do not. Raises ``AuditError`` if the written table breaks a quality rule.
     """
-    news_days = sentiment.described_daily_sentiment(read_scored_articles(spark, news_location))
-    with cached(alignment.align_days(read_labelled_bars(spark, bars_location), news_days)) as aligned:
+    with cached(_aligned(spark, bars_location, news_location, symbol)) as aligned:
         days = store_csv(alignment.joined_days(aligned).select(schemas.JOINED_DAYS.names), child(output, TABLE))
         findings, _ = run_concurrently(
             spark,
@@ -52,3 +59,12 @@ def run(spark: SparkSession, bars_location: str, news_location: str, output: str
         )
     audit.require_passed(findings)
     return days
+
+
+def join_stock_files(
+    spark: SparkSession, bars_location: str, news_location: str, output: str, symbol: str | None = None
+) -> DataFrame:
+    """Write the joined days as one file per symbol, in the single-stock layout, and return them as written."""
+    days = alignment.joined_days(_aligned(spark, bars_location, news_location, symbol))
+    stock_files.write_joined_files(days, child(output, STOCK_FILES))
+    return stock_files.read_joined_days(spark, child(output, STOCK_FILES))

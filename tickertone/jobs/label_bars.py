@@ -13,7 +13,9 @@ from tickertone.sources.tables import read_table
 TABLE = "labelled_bars"
 
 
-def run(spark: SparkSession, bars_location: str, output: str, rule: Barriers = STANDARD_BARRIERS) -> DataFrame:
+def run(
+    spark: SparkSession, bars_location: str, output: str, rule: Barriers = STANDARD_BARRIERS, symbol: str | None = None
+) -> DataFrame:
     """Write every complete bar with its label and indicators, and return the table as written."""
-    bars = read_table(spark, bars_location, PRICE_BARS)
+    bars = read_table(spark, bars_location, PRICE_BARS, symbol)
     return store_csv(labelled_features(bars, rule), child(output, TABLE))

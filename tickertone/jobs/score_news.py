@@ -25,8 +25,10 @@ def load_text_model(spark: SparkSession, location: str) -> TextModel:
     return WordWeightModel(read_table(spark, location, WORD_WEIGHTS))
 
 
-def run(spark: SparkSession, articles_location: str, model: TextModel | str, output: str) -> DataFrame:
+def run(
+    spark: SparkSession, articles_location: str, model: TextModel | str, output: str, symbol: str | None = None
+) -> DataFrame:
     """Score each article's title with a model, or the model at a location, and return the table as written."""
     text_model = load_text_model(spark, model) if isinstance(model, str) else model
-    scored = score_headlines(read_table(spark, articles_location, HEADLINES), text_model)
+    scored = score_headlines(read_table(spark, articles_location, HEADLINES, symbol), text_model)
     return store_csv(scored.select(SCORED_ARTICLES.names), files.child(output, TABLE))

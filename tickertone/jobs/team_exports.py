@@ -12,15 +12,15 @@ from tickertone.sources.schemas import BOOLEAN, schema
 from tickertone.sources.tables import open_table, store_parquet
 
 
-def audit_table(spark: SparkSession, location: str) -> DataFrame:
+def audit_table(spark: SparkSession, location: str, symbol: str | None = None) -> DataFrame:
     """Count the violations of each quality rule in a stored table, whichever columns it has.
 
     CSV cells are read as text, so that no cell can stop the audit. Only our own joined table,
     which is keyed by ``trade_date`` alone, spells its news flag as a Spark boolean.
     """
-    table = open_table(spark, location, schema())
+    table = open_table(spark, location, schema(), symbol)
     if "trade_date" in table.columns and "publish_date" not in table.columns:
-        table = open_table(spark, location, schema(existing_news=BOOLEAN))
+        table = open_table(spark, location, schema(existing_news=BOOLEAN), symbol)
     return audit.audit(table)
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 import csv
 import re
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, NumericType, StructField, StructType
 
 from tickertone.sources import files
 from tickertone.sources.schemas import TEXT
@@ -37,6 +38,13 @@ HEADER_ALIASES = {
 }
 
 _DIALECT = {"header": "true", "escape": '"'}
+_WRITING = {
+    **_DIALECT,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+}
 # The parser reads a bare empty field as the null marker. With a marker that no file contains,
 # bare empty fields are the only nulls, and quoted empty text stays text.
 _BARE_EMPTY = uuid.uuid4().hex
@@ -53,14 +61,15 @@ def write_csv(rows: DataFrame, location: str) -> None:
     files.require_replaceable(rows.sparkSession, location, ".csv")
     nested = {field.name: F.to_json(field.name) for field in rows.schema if isinstance(field.dataType, _NESTED)}
     flat = rows.withColumns(nested) if nested else rows
-    flat.write.options(
-        **_DIALECT,
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-        maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(location, mode="overwrite")
+    flat.write.options(**_WRITING, maxRecordsPerFile=ROWS_PER_FILE).csv(location, mode="overwrite")
+
+
+def write_csv_per_symbol(rows: DataFrame, location: str, cells: Sequence[Column], order: str) -> None:
+    """Write each symbol's ``cells`` as one sorted file in a folder ``symbol=ABC``, in place of earlier such files."""
+    files.require_replaceable(rows.sparkSession, location, ".csv", partitioned_by="symbol")
+    ordered = rows.repartition("symbol").sortWithinPartitions("symbol", order).select(*cells, "symbol")
+    writer = ordered.write.options(**_WRITING, emptyValue="", partitionOverwriteMode="static")
+    writer.partitionBy("symbol").csv(location, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType, line_end: str = "\n") -> DataFrame:
@@ -74,21 +83,40 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, line_end: s
     return rows.withColumns({name: F.from_json(name, kind) for name, kind in nested.items()}) if nested else rows
 
 
+def or_unreadable(value: Column, cell: Column, name: str) -> Column:
+    """The value that a cell was read as. A filled cell without one fails the job, naming its column."""
+    complaint = F.concat(F.lit(f"Column {name} has the unreadable cell "), cell)
+    return F.coalesce(value, F.when(F.trim(cell) != "", F.raise_error(complaint)))
+
+
+def _number(name: str, kind: DataType) -> Column:
+    """A cell as a number. This also takes ``17.0`` for an integer and ``inf``, as pandas writes them."""
+    cell = F.col(name)
+    plain = F.regexp_replace(cell, r"\.0*\z", "") if isinstance(kind, IntegralType) else cell
+    return or_unreadable(plain.try_cast(kind), cell, name)
+
+
 def open_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read any CSV table under our column names. Columns that ``schema`` does not declare stay text."""
-    first_line = spark.read.text(location, lineSep="\n").first()
+    """Read any CSV table under our column names. Columns that ``schema`` does not declare stay text.
+
+    Unnamed columns, which hold row numbers, are left out. Of two headers with one meaning, the first counts.
+    """
+    lines = spark.read.text(location, lineSep="\n")
+    first_line = lines.first()
     if first_line is None:
         raise ValueError(f"{location} has no header")
-    headers = next(csv.reader([first_line.value]))
+    # Columns that folder names supply are declared too, or a symbol like 007 would be read as a number.
+    headers = [*next(csv.reader([first_line.value])), *lines.columns[1:]]
     names = [column_name(header) for header in headers]
+    kinds = {name: schema[name].dataType if name in schema.names else TEXT for name in names}
+    numbers = {name: _number(name, kind) for name, kind in kinds.items() if isinstance(kind, NumericType)}
     fields = [
-        StructField(header or _BARE_EMPTY, schema[name].dataType if name in schema.names else TEXT)
+        StructField(header or _BARE_EMPTY, TEXT if name in numbers else kinds[name])
         for header, name in zip(headers, names, strict=True)
     ]
-    line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
-    rows = read_csv(spark, location, StructType(fields), line_end)
-    folder_columns = rows.columns[len(names) :]
-    return rows.toDF(*names, *folder_columns)
+    rows = read_csv(spark, location, StructType(fields), "\r\n" if first_line.value.endswith("\r") else "\n")
+    kept = [name if name and name not in names[:index] else _BARE_EMPTY for index, name in enumerate(names)]
+    return rows.toDF(*kept).drop(_BARE_EMPTY).withColumns(numbers)
 
 
 def store_csv(rows: DataFrame, location: str) -> DataFrame:
