@@ -43,7 +43,7 @@ def test_a_keyed_table_is_written_and_can_be_opened(spark, run, tmp_path, table)
         ("import-exports --exports {team_exports} --output {out}", "imported_days", "import_team_exports"),
         ("query --name date_bounds --data {data} --save-to {out}/bounds", "bounds", "date_bounds"),
         (
-            "append-news --articles {news_articles} --pages {news_pages} --output {out}",
+            "append-news --articles {news_articles} --pages {news_pages} --batch monday --output {out}",
             "article_batches",
             "union_news_batches",
         ),
@@ -51,7 +51,7 @@ def test_a_keyed_table_is_written_and_can_be_opened(spark, run, tmp_path, table)
 )
 def test_a_plain_table_is_written(spark, run, awkward_dir, tmp_path, line, table, query):
     assert run(line) == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path / table)), expected_rows(awkward_dir, query))
+    assert_same_rows(spark.read.parquet(str(tmp_path / table)).drop("delivery"), expected_rows(awkward_dir, query))
 
 
 def test_stages_and_models_chain_by_hand(spark, run, tmp_path):

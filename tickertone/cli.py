@@ -1,6 +1,7 @@
 """The command line: ``python -m tickertone <command> --help``.
 
-A command is a function whose parameters after the session are its options.
+A command is a function whose parameters after the session are its options. The parameter
+``forest`` stands for all the options of the signal forest.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tickertone.jobs import (
     score_news,
     team_exports,
 )
+from tickertone.jobs.daily_update import DailyCycle
 from tickertone.models.forest import DEFAULT_FOREST, ForestSettings
 from tickertone.operators import audit, sentiment
 from tickertone.operators.labels import STANDARD_BARRIERS, Barriers
@@ -33,6 +35,7 @@ from tickertone.operators.signals import TRADING_THRESHOLD
 from tickertone.plans.catalog import named_queries
 from tickertone.session import build_session
 from tickertone.sources import news_pages, schemas
+from tickertone.sources.stock_files import read_joined_days
 from tickertone.sources.tables import read_stream, read_table
 from tickertone.streaming import news as news_streams
 from tickertone.streaming import prices, strategies
@@ -42,6 +45,7 @@ _OPTIONS = {
     "articles": {"help": "table of news articles"},
     "bars": {"help": "table of daily bars"},
     "batch": {"help": "name of this delivery; a name that was applied before is skipped"},
+    "class_balance": {"type": float, "default": DEFAULT_FOREST.class_balance, "help": "0 to 1: weight of rare classes"},
     "data": {"help": "folder with one <table>.parquet per landed table"},
     "deviations": {"type": float, "default": STANDARD_BARRIERS.deviations, "help": "barrier width in volatilities"},
     "every": {"default": None, "help": 'keep running at an interval like "1 minute" instead of catching up once'},
@@ -67,12 +71,14 @@ _OPTIONS = {
     "signals": {"help": "table of model signals"},
     "since": {"type": int, "default": news_pages.SINCE, "help": "first epoch second of news to keep"},
     "span": {"type": int, "default": STANDARD_BARRIERS.span, "help": "span of the volatility in rows"},
+    "symbol": {"default": None, "help": "the stock of a file without a symbol column, or the only one to read"},
     "table": {"help": "the joined table to check"},
     "trees": {"type": int, "default": DEFAULT_FOREST.trees, "help": "trees in the forest"},
     "until": {"type": int, "default": news_pages.UNTIL, "help": "last epoch second of news to keep"},
     "upper": {"type": float, "default": TRADING_THRESHOLD, "help": "buy above this sentiment score"},
     "upper_barrier": {"type": float, "default": None, "help": "a constant return as the upper barrier"},
 }
+_FOREST_OPTIONS = ("trees", "seed", "max_depth", "min_leaf_rows", "class_balance")
 _COMMANDS: dict[str, Callable[..., None]] = {}
 
 
@@ -82,9 +88,9 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @_command
-def _label_bars(spark, bars, output, horizon, deviations, span, upper_barrier, lower_barrier):
+def _label_bars(spark, bars, output, horizon, deviations, span, upper_barrier, lower_barrier, symbol):
     """Stage 1: label daily bars and add their indicators."""
-    label_bars.run(spark, bars, output, Barriers(horizon, deviations, span, upper_barrier, lower_barrier))
+    label_bars.run(spark, bars, output, Barriers(horizon, deviations, span, upper_barrier, lower_barrier), symbol)
 
 
 @_command
@@ -94,34 +100,39 @@ def _collect_news(spark, pages, output, since, until):
 
 
 @_command
-def _score_news(spark, articles, model, output):
+def _score_news(spark, articles, model, output, symbol):
     """Stage 3: score headlines with word weights, a saved classifier or an ONNX model."""
-    score_news.run(spark, articles, model, output)
+    score_news.run(spark, articles, model, output, symbol)
 
 
 @_command
-def _join_sentiment(spark, bars, news, output):
+def _join_sentiment(spark, bars, news, output, symbol):
     """Stage 4: attach daily sentiment to labelled bars."""
-    join_sentiment.run(spark, bars, news, output)
+    join_sentiment.run(spark, bars, news, output, symbol)
 
 
 @_command
-def _backtest_model(spark, joined, output, lower, upper, trees, seed, max_depth, min_leaf_rows):
+def _join_stock_files(spark, bars, news, output, symbol):
+    """Stage 4, writing one joined file per symbol in the single-stock layout."""
+    join_sentiment.join_stock_files(spark, bars, news, output, symbol)
+
+
+@_command
+def _backtest_model(spark, joined, output, lower, upper, symbol, forest):
     """Stage 5: train the signal forest and backtest it."""
-    backtest_model.run(spark, joined, output, lower, upper, ForestSettings(trees, seed, max_depth, min_leaf_rows))
+    backtest_model.run(spark, joined, output, lower, upper, forest, symbol)
 
 
 @_command
-def _run_all(spark, bars, pages, model, output, since, until, lower, upper, trees, seed, max_depth, min_leaf_rows):
+def _run_all(spark, bars, pages, model, output, since, until, lower, upper, forest):
     """Run all five stages, resuming after a stop."""
-    settings = ForestSettings(trees, seed, max_depth, min_leaf_rows)
-    all_stages.run(spark, bars, pages, model, output, since, until, lower, upper, settings).show()
+    all_stages.run(spark, bars, pages, model, output, since, until, lower, upper, forest).show()
 
 
 @_command
-def _audit(spark, table):
+def _audit(spark, table, symbol):
     """Check a joined table. The exit status is 1 if a rule is broken."""
-    report = team_exports.audit_table(spark, table).cache()
+    report = team_exports.audit_table(spark, table, symbol).cache()
     report.show(truncate=False)
     audit.require_passed(report)
 
@@ -147,10 +158,10 @@ def _refresh_labels(spark, bars, revisions, output):
 
 
 @_command
-def _append_news(spark, articles, pages, output, since, until):
-    """Append stored and collected articles to one table."""
-    stored = read_table(spark, articles, schemas.NEWS_ARTICLES)
-    news_store.append_batches(stored, news_pages.read_pages(spark, pages), output, since, until)
+def _append_news(spark, pages, batch, output, since, until, articles=None):
+    """Append a named batch of collected articles to one table, which may start from stored ones."""
+    stored = read_table(spark, articles, schemas.NEWS_ARTICLES) if articles else None
+    news_store.append_batches(stored, news_pages.read_pages(spark, pages), batch, output, since, until)
 
 
 @_command
@@ -166,6 +177,20 @@ def _refresh_sentiment(spark, news, batch, output):
     news_store.add_to_daily_sentiment(join_sentiment.read_scored_articles(spark, news), batch, output)
 
 
+@_command
+def _start_daily(spark, bars, articles, model, output, lower, upper, forest):
+    """Store the bars and scored articles so far, and fit the forest that daily updates use."""
+    history = read_table(spark, bars, schemas.PRICE_BARS), read_table(spark, articles, schemas.NEWS_ARTICLES)
+    DailyCycle(spark, output, lower, upper).start_from(*history, score_news.load_text_model(spark, model), forest)
+
+
+@_command
+def _daily_update(spark, revisions, pages, model, output, since, until, lower, upper):
+    """Merge arrived bars and news pages, and refresh features, sentiment and signals."""
+    arrivals = read_table(spark, revisions, schemas.BAR_REVISIONS), news_pages.read_pages(spark, pages)
+    DailyCycle(spark, output, lower, upper).apply(*arrivals, score_news.load_text_model(spark, model), since, until)
+
+
 @_command
 def _import_exports(spark, exports, output):
     """Load other teams' joined tables, quarantining the rows that fail the audit."""
@@ -173,10 +198,9 @@ def _import_exports(spark, exports, output):
 
 
 @_command
-def _train_signals(spark, joined, model, trees, seed, max_depth, min_leaf_rows):
+def _train_signals(spark, joined, model, symbol, forest):
     """Fit the signal forest on a joined table and save it."""
-    days = read_table(spark, joined, schemas.JOINED_DAYS)
-    modelling.train_signal_model(days, model, ForestSettings(trees, seed, max_depth, min_leaf_rows))
+    modelling.train_signal_model(read_joined_days(spark, joined, symbol), model, forest)
 
 
 @_command
@@ -272,9 +296,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="commands", dest="command", metavar="COMMAND", required=True)
     for name, function in _COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for option in list(inspect.signature(function).parameters)[1:]:
-            settings = _OPTIONS[option]
-            command.add_argument(f"--{option.replace('_', '-')}", required="default" not in settings, **settings)
+        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+            for option in _FOREST_OPTIONS if parameter.name == "forest" else [parameter.name]:
+                required = "default" not in _OPTIONS[option] and parameter.default is parameter.empty
+                command.add_argument(f"--{option.replace('_', '-')}", required=required, **_OPTIONS[option])
     commands.add_parser("queries", help="List the named queries.")
     return parser
 
@@ -282,6 +307,8 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a parsed command and return its exit status: 1 for a failed audit, 2 for unusable arguments."""
     options = dict(vars(arguments))
+    if options.keys() >= set(_FOREST_OPTIONS):
+        options["forest"] = ForestSettings(**{name: options.pop(name) for name in _FOREST_OPTIONS})
     try:
         _COMMANDS[options.pop("command")](spark, **options)
     except (audit.AuditError, AnalysisException, OSError, ValueError) as error:

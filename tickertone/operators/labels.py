@@ -120,11 +120,15 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
     return rows.dropna()
 
 
+def with_label_and_indicators(bars: DataFrame, rule: Barriers = STANDARD_BARRIERS) -> DataFrame:
+    """Cleaned bars with their label and six indicators, any of which may be null."""
+    # The windows in date order come first, because each exponential statistic sorts the rows its own way.
+    return with_ema(with_barrier_label(with_moving_indicators(bars), rule)).select(LABELLED_BARS.names)
+
+
 def labelled_features(bars: DataFrame, rule: Barriers = STANDARD_BARRIERS) -> DataFrame:
     """Landed bars with their label and six indicators, without the rows that end up incomplete."""
-    # The windows in date order come first, because each exponential statistic sorts the rows its own way.
-    labelled = with_ema(with_barrier_label(with_moving_indicators(clean_bars(bars)), rule))
-    return drop_incomplete(labelled.select(LABELLED_BARS.names))
+    return drop_incomplete(with_label_and_indicators(clean_bars(bars), rule))
 
 
 def label_balance(

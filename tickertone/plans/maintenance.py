@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.jobs import news_store, price_store, team_exports
+from tickertone.jobs.daily_update import DailyCycle
+from tickertone.models.text_models import WordWeightModel
 from tickertone.plans import inputs
 from tickertone.sources import news_pages
 from tickertone.sources.csv_tables import store_csv
@@ -40,7 +42,7 @@ def refresh_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_news_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and newly collected articles in one table, matched by column name."""
     articles, pages = (load(spark, data_dir, name) for name in ("news_articles", "news_pages"))
-    return news_store.append_batches(articles, pages, scratch_folder(spark, "append-batches"))
+    return news_store.append_batches(articles, pages, "landed", scratch_folder(spark, "append-batches"))
 
 
 def upsert_news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,16 @@ def refresh_daily_sentiment(spark: SparkSession, data_dir: str, since: datetime
     return news_store.add_to_daily_sentiment(scored.where(is_new), since.isoformat(), output)
 
 
+def daily_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete bar's features and signals after one update cycle on the stored bars, articles and forest."""
+    cycle = DailyCycle(spark, scratch_folder(spark, "daily-update"))
+    model = WordWeightModel(load(spark, data_dir, "word_weights"))
+    cycle.start_from(load(spark, data_dir, "price_bars"), load(spark, data_dir, "news_articles"), model)
+    days = cycle.apply(load(spark, data_dir, "bar_revisions"), load(spark, data_dir, "news_pages"), model)
+    features = ["close_price", "ema_20", "barrier_label", "article_count", "sentiment_score"]
+    return days.select(*BAR_KEY, *features, "predicted_signal", "adjusted_signal")
+
+
 def stage_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles as they come back from CSV files, which is exactly as they went in."""
     articles = load(spark, data_dir, "news_articles").drop("logits")
