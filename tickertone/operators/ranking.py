@@ -1,4 +1,4 @@
-"""Exact ranks and medians of groups that are too large for one task."""
+"""Exact ranks, quantiles and medians of groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -36,6 +36,40 @@ def with_rank(rows: DataFrame, keys: Sequence[str], bands: Mapping[str, Column],
     )
 
 
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, parts: int) -> DataFrame:
+    """Each group's ``quantiles`` of a finite column: its ``ceil(k * n / parts)``-th smallest values, for k from 1.
+
+    Equal values are counted first, and then added up in bands a thousandth of their size wide, each by
+    a task of its own. Only the bands' totals meet in one place. ``rows`` is read twice.
+    """
+    keys, value, count = list(keys), F.col(column), F.col("count")
+    # The smallest double is 2 ** -1074, so the magnitude is positive and the sign keeps the order.
+    magnitude = F.floor((F.log2(F.abs(value)) + 1075) * 1024)
+    banded = rows.withColumn("_band", F.coalesce(F.signum(value) * magnitude, F.lit(0.0)))
+    offsets = (
+        banded.groupBy(*keys, "_band")
+        .count()
+        .select(
+            *keys,
+            "_band",
+            (F.sum(count).over(Window.partitionBy(keys).orderBy("_band")) - count).alias("_before"),
+            F.sum(count).over(Window.partitionBy(keys)).alias("_total"),
+        )
+    )
+    through = F.col("_before") + F.col("_in_band")
+    cuts = F.transform(F.lit(list(range(1, parts))), lambda k: k * F.col("_total"))
+    own_cuts = F.filter(cuts, lambda cut: ((through - count) * parts < cut) & (cut <= through * parts))
+    return (
+        banded.groupBy(*keys, "_band", value)
+        .count()
+        .withColumn("_in_band", F.sum(count).over(Window.partitionBy(*keys, "_band").orderBy(value)))
+        .join(offsets, [*keys, "_band"])
+        .select(*keys, value, F.explode(own_cuts))
+        .groupBy(keys)
+        .agg(F.sort_array(F.collect_list(value)).alias("quantiles"))
+    )
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str, accuracy: int = 10_000) -> DataFrame:
     """Each group's median of a non-null column; an even count averages the middle two.
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.numeric import is_finite
+from tickertone.functions.numeric import TOLERANCE, is_finite
 from tickertone.functions.trading import HOLD, RISK_FREE_RATE, TRADING_DAYS_PER_YEAR, daily_rate
 from tickertone.operators.backtest import series_sharpe
 from tickertone.operators.series import BY_MODEL, Series
@@ -96,3 +96,34 @@ def sharpe_intervals(
             *series.keys, "trading_days", "sharpe_ratio", bounds[0].alias("sharpe_low"), bounds[1].alias("sharpe_high")
         )
     )
+
+
+def return_attribution(
+    ledger: DataFrame, series: Series = BY_MODEL, risk_free_rate: float = RISK_FREE_RATE
+) -> DataFrame:
+    """Split each series' net log return into standing exposure, timing and costs, over its days with a finite return.
+
+    Being short a falling stock all along shows as exposure, not as timing. ``beta`` and the yearly ``alpha``,
+    with its standard error, come from the least-squares line of the strategy's excess return on the
+    stock's. They are null with under three days or a stock that never moves.
+    """
+    x, y = (F.col(name) - daily_rate(risk_free_rate) for name in ("returns", "strategy_returns_tc"))
+    days, slope, intercept = F.count("*"), F.col("slope"), F.col("intercept")
+    # A second pass over the residuals keeps the error of a nearly perfect fit from drowning in rounding noise.
+    fitted = ledger.where(is_finite(F.col("returns"))).withColumns(
+        {"slope": F.regr_slope(y, x).over(series.whole), "intercept": F.regr_intercept(y, x).over(series.whole)}
+    )
+    residual_variance = F.try_divide(F.sum((y - intercept - slope * x) ** 2), days - 2)
+    leverage = (1 + F.try_divide(F.avg(x) ** 2, F.var_pop(x))) / days
+    has_line = (days >= 3) & (F.max("returns") - F.min("returns") > TOLERANCE)
+    exposure = F.avg("predicted_signal") * F.sum("returns") + 0.0
+    return fitted.groupBy(*series.keys).agg(
+        days.alias("trading_days"),
+        F.avg("predicted_signal").alias("net_exposure"),
+        exposure.alias("exposure_log_return"),
+        (F.sum("strategy_returns") - exposure).alias("timing_log_return"),
+        F.sum(F.col("strategy_returns_tc") - F.col("strategy_returns")).alias("cost_log_return"),
+        F.when(has_line, F.first(slope)).alias("beta"),
+        F.when(has_line, F.first(intercept) * TRADING_DAYS_PER_YEAR).alias("alpha"),
+        F.when(has_line, F.sqrt(residual_variance * leverage) * TRADING_DAYS_PER_YEAR).alias("alpha_error"),
+    )

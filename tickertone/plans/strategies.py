@@ -165,6 +165,11 @@ def rolling_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.rolling_performance(inputs.ledger(spark, data_dir))
 
 
+def strategy_return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each strategy's return split into standing exposure, timing and costs, with its alpha and beta."""
+    return risk.return_attribution(inputs.ledger(spark, data_dir))
+
+
 def approx_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's estimated one-day value at risk."""
     return risk.value_at_risk(inputs.ledger(spark, data_dir))
