@@ -58,7 +58,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 def run_sql(data_dir: Path, sql: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a folder's landed tables, with ``tables`` standing in for those of the same name."""
     with duckdb.connect() as connection:
-        for name in schemas.LANDED_TABLES:
+        for name in {*schemas.LANDED_TABLES, *tables}:
             if name in tables:
                 connection.register(name, tables[name])
             else:

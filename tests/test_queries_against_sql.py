@@ -9,26 +9,41 @@ from tickertone.plans import steps
 from tickertone.plans.catalog import has_sql, named_queries
 
 QUERIES = {name: query for name, query in named_queries().items() if has_sql(name)}
-CASES = [("awkward", name) for name in QUERIES]
-CASES += [("sample", name) for name, query in QUERIES.items() if query.__module__ != steps.__name__]
+SAMPLED = [name for name, query in QUERIES.items() if query.__module__ != steps.__name__]
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, awkward_dir, data_root):
-    """Both results of every selected case. Small queries mostly wait on planning, so several run at once."""
-    folders = {"awkward": awkward_dir, "sample": data_root / "sf0.001"}
+def outcomes(request, spark, folder):
+    """Both results of each selected case that uses the fixture. Small queries mostly wait, so several run at once."""
 
-    def compute(folder, name):
-        return QUERIES[name](spark, str(folders[folder])).toArrow(), expected_rows(folders[folder], name)
+    def compute(name):
+        return QUERIES[name](spark, str(folder)).toArrow(), expected_rows(folder, name)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {(case["folder"], case["name"]): pool.submit(compute, **case) for case in selected}
+    yield {name: pool.submit(compute, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("folder", "name"), CASES)
-def test_query_returns_the_rows_of_its_sql(outcomes, folder, name):
-    actual, expected = outcomes[folder, name].result()
+@pytest.fixture(scope="module")
+def awkward_outcomes(request, spark, awkward_dir):
+    yield from outcomes(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def sample_outcomes(request, spark, data_root):
+    yield from outcomes(request, spark, data_root / "sf0.001")
+
+
+def assert_same_table(actual, expected):
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_returns_the_rows_of_its_sql_on_awkward_tables(awkward_outcomes, name):
+    assert_same_table(*awkward_outcomes[name].result())
+
+
+@pytest.mark.parametrize("name", SAMPLED)
+def test_query_returns_the_rows_of_its_sql_on_sample_data(sample_outcomes, name):
+    assert_same_table(*sample_outcomes[name].result())
