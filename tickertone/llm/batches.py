@@ -43,7 +43,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    location = files.child(scratch_folder(spark, "package"), f"{_PACKAGE.name}-source.zip")
+    location = files.child(scratch_folder(spark, "package"), f"{unique_name(_PACKAGE.name)}.zip")
     files.write_bytes(spark, location, content.getvalue())
     context.addPyFile(location)
     _supplied_contexts.add(context)
