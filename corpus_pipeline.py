@@ -6,6 +6,9 @@ All but the last return documents with the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,13 @@ from tickertone.llm import jaccard, language_id, packing, pii, suffix_dedup
 from tickertone.llm.queries import read_documents
 from tickertone.llm.staging import keep, scratch_space
 from tickertone.llm.texts import WHITE_SPACE
+from tickertone.session import build_session
+from tickertone.sources.files import child
+from tickertone.sources.tables import store_parquet
 
 MIN_LANGUAGE_SCORE = 0.5
+# About fifty words of prose.
+MIN_REPEAT_BYTES = 300
 
 
 def _with_current_length(docs: DataFrame) -> DataFrame:
@@ -41,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long string that occurs more than once, and drop the documents that are left without a word."""
-    shortened = suffix_dedup.remove_repeated_bytes(docs)
+    shortened = suffix_dedup.remove_repeated_bytes(docs, MIN_REPEAT_BYTES)
     return _with_current_length(shortened.where(F.col("text").rlike(f"[^{WHITE_SPACE}]")))
 
 
@@ -64,11 +72,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents, each to the Parquet table that the one before it wrote."""
+def _run_stages(spark: SparkSession, sf_dir: str, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     docs = read_documents(spark, sf_dir)
-    *cleaning, (last_name, last_stage) = STAGES
+    for name, stage in STAGES:
+        docs = store(stage(spark, docs, sf_dir), name)
+    return docs
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to a data folder's documents, each to the Parquet table that the one before it wrote.
+
+    Below ``output``, every stage's table stays under the stage's name. Without it, only the packing is kept.
+    """
+    if output:
+        return _run_stages(spark, sf_dir, lambda rows, name: store_parquet(rows, child(output, name)))
     with scratch_space(spark, "pipeline") as scratch:
-        for name, stage in cleaning:
-            docs = scratch.table(stage(spark, docs, sf_dir), name)
-        return keep(last_stage(spark, docs, sf_dir), last_name)
+        return keep(_run_stages(spark, sf_dir, scratch.table), "packing")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for each stage's table")
+    arguments = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        run(spark, arguments.data, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
