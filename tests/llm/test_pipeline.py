@@ -37,8 +37,9 @@ def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path
         "pii": {10: "Write to [EMAIL]"},
     }
     columns = docs.dtypes
-    for name, stage in corpus_pipeline.STAGES:
-        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
+    for name, _ in corpus_pipeline.STAGES:
         docs = spark.read.parquet(str(tmp_path / name))
         if name in changes:
             texts = {doc_id: text for doc_id, text in (texts | changes[name]).items() if text is not None}
