@@ -13,6 +13,7 @@ side are compared last, which makes the result exact to the byte.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,7 +21,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.llm import batches, hashing, ragged
@@ -36,8 +37,11 @@ from tickertone.llm.texts import (
     with_findings,
 )
 
+# A rank is a place in the sorted order: the round, then the partition, then the row.
 _RANKS_PER_PARTITION = 1 << 36
+_RANKS_PER_ROUND = 1 << 58
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_VARIANT = ["variant", "rank"]
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ class _Sampling:
     @property
     def choices(self) -> int:
         """A window's anchor is one of this many first positions."""
-        return self.min_bytes // 5
+        return self.min_bytes // 4
 
     @property
     def phrase_bytes(self) -> int:
@@ -110,63 +114,61 @@ def _first_ranks(sampling: _Sampling, batch: pa.RecordBatch) -> batches.Columns:
     return batch["text_id"].to_numpy()[anchors.row], anchors.ordinal, anchors.reach, fingerprints
 
 
-def _rank_sorted(keys: list[str], partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-    """Rank each run of equal keys by the sorted position of its first row, and discard unique suffixes.
+def _rank_sorted(first_rank: int, partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+    """Rank each run of an equal ``key`` by the sorted place of its first row, and discard unique suffixes.
 
-    A run at either end of a batch may go on in the next, so it stays, and its first row carries its keys as ``seam``.
+    A run at either end of a batch may go on in the next, so it stays, and its first row keeps the key as ``seam``.
     """
-    position = TaskContext.get().partitionId() * _RANKS_PER_PARTITION
+    place = first_rank + TaskContext.get().partitionId() * _RANKS_PER_PARTITION
     for batch in partition:
-        columns = [batch[key].to_numpy().astype(np.int64) for key in keys]
-        offsets = ragged.run_offsets(*columns)
+        keys = batch["key"].to_numpy()
+        offsets = ragged.run_offsets(keys)
         lengths = np.diff(offsets)
-        runs, places = ragged.expand(lengths)
+        runs, within_run = ragged.expand(lengths)
         at_end = (runs == 0) | (runs == len(lengths) - 1)
         kept = np.flatnonzero(at_end | (lengths[runs] > 1))
-        is_seam = (at_end & (places == 0))[kept]
-        seam_keys = np.stack([column[kept[is_seam]] for column in columns], axis=1)
-        seams = pa.LargeListArray.from_arrays(ragged.offsets_of(is_seam * len(keys)), seam_keys.ravel())
-        yield *batch.select(["text_id", "ordinal", "reach"]).take(kept).columns, position + offsets[runs[kept]], seams
-        position += len(batch)
+        seams = pa.array(keys[kept], mask=~(at_end & (within_run == 0))[kept])
+        yield *batch.drop_columns("key").take(kept).columns, place + offsets[runs[kept]], seams
+        place += len(batch)
 
 
-def _rerank(suffixes: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
-    """Sort suffixes by ``keys`` and give those that are not unique a common ``rank``.
+def _rerank(suffixes: DataFrame, round_number: int, scratch: Scratch) -> DataFrame:
+    """Sort suffixes by their ``key`` and give those that are not unique a common ``rank`` in its place.
 
     The ranges also divide by position, so that the occurrences of a very common string spread over many tasks.
     """
-    ordered = suffixes.repartitionByRange(*keys, "text_id", "ordinal").sortWithinPartitions(*keys)
-    schema = "text_id long, ordinal int, reach int, rank long, seam array<long>"
-    ranked = scratch.table(batches.map_partitions(ordered, partial(_rank_sorted, keys), schema), "ranks")
-    seams = ranked.where(F.size("seam") > 0).select("seam", "rank")
-    whole_runs = seams.groupBy("seam").agg(F.min("rank").alias("run_rank"))
-    mended = scratch.table(seams.join(whole_runs, "seam").where("rank > run_rank").drop("seam"), "seams")
-    return ranked.join(broadcast_if_small(mended), "rank", "left").select(
-        "text_id", "ordinal", "reach", F.coalesce("run_rank", "rank").alias("rank")
-    )
+    ordered = suffixes.repartitionByRange("key", "position").sortWithinPartitions("key")
+    schema = f"{suffixes.drop('key').schema.toNullable().toDDL()}, rank long, seam long"
+    ranked = batches.map_partitions(ordered, partial(_rank_sorted, round_number * _RANKS_PER_ROUND), schema)
+    ranked = scratch.table(ranked, "ranks")
+    run_rank = F.min("rank").over(Window.partitionBy("seam")).alias("run_rank")
+    mended = scratch.table(ranked.where("seam IS NOT NULL").select("rank", run_rank).where("rank > run_rank"), "seams")
+    rejoined = ranked.join(broadcast_if_small(mended), "rank", "left")
+    return rejoined.withColumn("rank", F.coalesce("run_rank", "rank")).drop("run_rank", "seam")
 
 
 def _rank_cores(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
-    """The anchors whose core may occur twice. Two cores are equal exactly if their ``reach`` and ``rank`` are."""
-    schema = "text_id long, ordinal int, reach int, fingerprint long"
+    """The anchors whose core may occur twice. Equal cores have the same ``rank``."""
+    schema = "text_id long, ordinal int, reach int, key long"
     with scratch_space(texts.sparkSession, "anchors") as short_lived:
-        anchors = short_lived.table(batches.map_texts(texts, partial(_first_ranks, sampling), schema), "anchors")
-        ranked = _rerank(anchors, ["fingerprint"], scratch)
+        # A text's anchors leave one task in order, so their positions are consecutive numbers.
+        anchors = batches.map_texts(texts, partial(_first_ranks, sampling), schema)
+        anchors = short_lived.table(anchors.withColumn("position", F.monotonically_increasing_id()), "anchors")
+        ranked = _rerank(anchors, 0, scratch)
     reach, compared, finished = F.col("reach"), 1, []
     while True:
-        finished.append(ranked.where(reach <= compared))
-        # The last step is shorter, so that the two halves overlap instead of passing the end of the core.
-        growing = ranked.where(reach > compared).withColumn("step", F.least(reach - compared, F.lit(compared)))
+        finished.append(ranked.where(reach <= compared).select("text_id", "ordinal", "rank"))
+        growing = ranked.where(reach > compared)
         if growing.isEmpty():
             return reduce(DataFrame.union, finished)
-        further = ranked.where(reach >= compared).select(
-            "text_id", F.col("ordinal").alias("target"), F.col("rank").alias("next_rank")
-        )
+        # The last step is shorter, so that the two halves overlap instead of passing the end of the core.
+        step = F.least(reach - compared, F.lit(compared))
+        further = ranked.where(reach >= compared).select("position", "rank").toDF("target", "next_rank")
         # A suffix whose second half was discarded as unique finds no partner, and is unique too.
-        pairs = growing.withColumn("target", F.col("ordinal") + F.col("step")).join(
-            further.hint("merge"), ["text_id", "target"]
-        )
-        ranked = _rerank(pairs.drop("target"), ["rank", "next_rank", "step"], scratch)
+        pairs = growing.withColumn("target", F.col("position") + step).join(further.hint("merge"), "target")
+        # Only the equality of pairs matters, and as one 64-bit digest Spark sorts them by radix.
+        keyed = pairs.withColumn("key", F.xxhash64("rank", "next_rank", step)).drop("target", "rank", "next_rank")
+        ranked = _rerank(keyed, len(finished), scratch)
         compared *= 2
 
 
@@ -188,55 +190,77 @@ def _margins(sampling: _Sampling, batch: pa.RecordBatch) -> batches.Columns:
         batch["text_id"].take(rows),
         first - anchors.offsets[rows],
         last - first + 1,
-        ranked.field("reach").filter(serves),
         ranked.field("rank").filter(serves),
         cut(first, anchors.position[chosen]),
         cut(anchors.core_end[chosen], last + sampling.min_bytes),
     )
 
 
-def _repeated_spans(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
-    """The ``spans`` of each text that windows occurring twice among the distinct texts cover."""
-    cores = _rank_cores(texts, sampling, scratch)
-    by_text = cores.groupBy("text_id").agg(F.collect_list(F.struct("ordinal", "reach", "rank")).alias("ranked"))
-    by_text = scratch.table(by_text, "cores")
+def _stretches(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
+    """For each anchor with a shared core: its number of ``windows`` from ``start`` on, and its margins.
+
+    Anchors of the same ``rank`` and ``variant`` serve the very same windows.
+    """
+    cores = _rank_cores(texts, sampling, scratch).groupBy("text_id")
+    by_text = scratch.table(cores.agg(F.collect_list(F.struct("ordinal", "rank")).alias("ranked")), "cores")
     involved = texts.join(broadcast_if_small(by_text.select("text_id")), "text_id")
-    schema = "text_id long, start int, windows int, reach int, rank long, before binary, after binary"
+    schema = "text_id long, start int, windows int, rank long, before binary, after binary"
     stretches = batches.map_texts(involved.join(by_text.hint("merge"), "text_id"), partial(_margins, sampling), schema)
     variant = F.xxhash64("windows", F.length("before"), "before", "after")
-    stretches = scratch.table(stretches.withColumn("variant", variant), "stretches")
+    return scratch.table(stretches.withColumn("variant", variant), "stretches")
+
+
+def _repeated_extents(variants: DataFrame, sampling: _Sampling) -> DataFrame:
+    """For distinct variants with their margins, the ``first`` and ``last`` window that another variant has too.
 
-    # Within a repeat the margins are equal too. Single windows matter only where one core has several variants.
-    core, windows, shift = ["reach", "rank"], F.col("windows"), F.col("shift")
-    variants = scratch.table(stretches.groupBy(*core, "variant", windows).count(), "variants")
-    mixed = scratch.table(variants.groupBy(core).count().where("count > 1").select(core), "mixed")
-    margins = stretches.join(broadcast_if_small(mixed), core).drop("text_id", "start").distinct()
+    Both are null if there is none, and a variant that shares all its windows has no row.
+    """
+    windows, shift = F.col("windows"), F.col("shift")
+    shifts = F.sequence(F.lit(0), windows - 1)
     left = F.substr("before", shift + 1)
     right = F.substr("after", F.lit(1), F.length("after") - (windows - 1 - shift))
-    unique_shifts = (
-        margins.withColumn("shift", F.explode(F.sequence(F.lit(0), windows - 1)))
-        .groupBy(*core, F.xxhash64(F.length(left), left, right))
-        .agg(F.min("variant").alias("variant"), F.min(shift).alias("shift"), F.count("*").alias("holders"))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), shift % 64)
+    words = range(math.ceil(sampling.choices / 64))
+    unique_bits = F.array([F.bit_or(F.when(F.shiftright(shift, 6) == word, own_bit).otherwise(0)) for word in words])
+    repeated = F.filter(shifts, lambda at: F.bit_get(F.col("unique_bits")[F.shiftright(at, 6)], at % 64) == 0)
+    return (
+        variants.withColumn("shift", F.explode(shifts))
+        .groupBy("rank", F.xxhash64(F.length(left), left, right))
+        .agg(*[F.min(name).alias(name) for name in ("variant", "windows", "shift")], F.count("*").alias("holders"))
         .where("holders = 1")
-        .groupBy(*core, "variant")
-        .agg(F.collect_list(shift).alias("unique"))
+        .groupBy(*_VARIANT, windows)
+        .agg(unique_bits.alias("unique_bits"))
+        .withColumn("repeated", repeated)
+        .select(*_VARIANT, F.array_min("repeated").alias("first"), F.array_max("repeated").alias("last"))
     )
-    judged = variants.join(mixed.withColumn("is_mixed", F.lit(True)).hint("merge"), core, "left").join(
-        unique_shifts, [*core, "variant"], "left"
-    )
-    alone = F.when(F.col("count") == 1, F.col("unique"))
-    repeated = F.array_except(F.sequence(F.lit(0), windows - 1), F.coalesce(alone, F.array()))
-    extents = (
-        judged.where("count > 1 OR is_mixed")
-        .withColumn("repeated", F.when(alone.isNull(), F.array(F.lit(0), windows - 1)).otherwise(repeated))
-        .select(*core, "variant", F.array_min("repeated").alias("first"), F.array_max("repeated").alias("last"))
+
+
+def _repeated_spans(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
+    """The ``spans`` of each text that windows occurring twice among the distinct texts cover.
+
+    Within a repeat the margins are equal too, so a variant that occurs twice is repeated throughout.
+    Single windows matter only at a repeat's edges, where one core has several variants.
+    """
+    stretches = _stretches(texts, sampling, scratch)
+    variants = scratch.table(stretches.groupBy(_VARIANT).count(), "variants")
+    cores = variants.groupBy("rank").agg(F.count("*").alias("variants"), F.min("count").alias("fewest"))
+    doubtful = broadcast_if_small(scratch.table(cores.where("fewest = 1").drop("fewest"), "doubtful"))
+    rivals = stretches.join(doubtful, "rank").where("variants > 1").drop("text_id", "start").distinct()
+    extents = _repeated_extents(rivals, sampling).withColumn("is_partial", F.lit(True))
+    exceptions = (
+        variants.where("count = 1")
+        .join(doubtful, "rank")
+        .join(extents, _VARIANT, "left")
+        .where("variants = 1 OR is_partial")
+        .select(*_VARIANT, F.struct("first", "last").alias("extent"))
     )
-    start = F.col("start")
-    span = F.struct((start + F.col("first")).alias("start"), (start + F.col("last") + sampling.min_bytes).alias("end"))
+    extent = F.coalesce("extent", F.struct(F.lit(0).alias("first"), (F.col("windows") - 1).alias("last")))
+    start, end = F.col("start") + extent.first, F.col("start") + extent.last + sampling.min_bytes
     return (
-        stretches.join(scratch.table(extents, "extents").where("first IS NOT NULL").hint("merge"), [*core, "variant"])
+        stretches.join(scratch.table(exceptions, "exceptions").hint("merge"), _VARIANT, "left")
+        .where(extent.first.isNotNull())
         .groupBy("text_id")
-        .agg(merge_spans(F.collect_list(span)).alias("spans"))
+        .agg(merge_spans(F.collect_list(F.struct(start.alias("start"), end.alias("end")))).alias("spans"))
     )
 
 
