@@ -183,12 +183,17 @@ def _shared_entries(sets: DataFrame, similarity: Similarity, scratch: Scratch) -
         .agg(
             F.count_if(indexed & whole).alias("whole_list"),
             F.count_if(indexed & ~whole).alias("deletion_list"),
+            F.bool_or(~whole).alias("has_deletion"),
             (F.bool_or(whole) & (F.count("*") > 1)).alias("is_shared"),
         )
         .where("is_shared")
         .drop("is_shared")
     )
-    return scratch.table(entries.join(broadcast_if_small(scratch.table(lengths, "lengths")), "key"), "entries")
+    lengths = scratch.table(lengths, "lengths")
+    # Most entries are deletions, yet few of those equal a segment, so they meet a far smaller table.
+    segments = entries.where(whole).join(lengths.hint("merge"), "key")
+    deletions = entries.where(~whole).join(broadcast_if_small(lengths.where("has_deletion")), "key")
+    return scratch.table(segments.union(deletions).drop("has_deletion"), "entries")
 
 
 def _allocate_lookups(entries: DataFrame, similarity: Similarity) -> DataFrame:
