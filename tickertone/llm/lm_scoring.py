@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tickertone.llm import batches, hashing, ragged, sharded_tables
 from tickertone.llm.sharded_tables import ShardedTable
+from tickertone.llm.staging import keep
 from tickertone.llm.texts import text_or_empty
 
 # Each entry sets this many bits within one 64-bit word, so a probe reads memory once. It errs 0.4% of the time.
@@ -196,5 +197,6 @@ def score_texts(
         texts,
         partial(_Scorer, model.smoothing, model.counts.shards, total_mass),
         f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double",
+        partial(keep, purpose="scores"),
         max_broadcast_bytes,
     )

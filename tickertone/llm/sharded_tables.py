@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm import batches, ragged
-from tickertone.llm.staging import keep
-from tickertone.session import spread
+from tickertone.llm.staging import Scratch, keep, scratch_space
 
 MAX_BROADCAST_BYTES = 128 << 20
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 3 << 19
 PARTIAL_COUNTS = "shard int, keys binary, counts binary"
 
 Shard = Sequence[np.ndarray]
@@ -46,13 +45,20 @@ def by_shard(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit integers as one plane per byte, so that shuffle compression removes the bytes that hardly vary."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Natural numbers as one plane per byte that they need, so that compression removes bytes that hardly vary."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    return bytes([width]) + values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def unpack(planes: bytes) -> np.ndarray:
+def unpack(packed: bytes) -> np.ndarray:
     """The inverse of :func:`pack`."""
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    return planes.T.copy().view(f"<u{len(planes)}").ravel().astype(np.uint64, copy=False)
+
+
+def _dealt_by_shard(rows: DataFrame) -> DataFrame:
+    """Deal whole shards out in turn. They are few and equally large, so hashing would load tasks unevenly."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
 
 
 def _dump(shard: Shard) -> bytes:
@@ -86,16 +92,23 @@ class ShardedTable:
         texts: DataFrame,
         ask: Callable[[pa.RecordBatch], Questions],
         schema: str,
+        store: Callable[[DataFrame], DataFrame],
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> DataFrame:
-        """Answer the questions of every block of rows with a ``text``, and return what the blocks make of it."""
-        if (self.rows.agg(F.sum(F.octet_length("content"))).first()[0] or 0) <= max_broadcast_bytes:
-            return self._look_up_in_broadcast(texts, ask, schema)
-        return self._look_up_by_shuffle(texts, ask, schema)
-
-    def _look_up_in_broadcast(self, texts: DataFrame, ask: Callable, schema: str) -> DataFrame:
-        context, shards, probe = texts.sparkSession.sparkContext, self.shards, self.probe
-        shared = {row.shard: context.broadcast(_load(row.content)) for row in self.rows.toLocalIterator()}
+        """Answer the questions of every block of rows with a ``text``, and ``store`` what the blocks make of it."""
+        spark = texts.sparkSession
+        if (self.rows.agg(F.sum(F.octet_length("content"))).first()[0] or 0) > max_broadcast_bytes:
+            with scratch_space(spark, "lookups") as scratch:
+                return store(self._look_up_by_shuffle(texts, ask, schema, scratch))
+        shared = {row.shard: spark.sparkContext.broadcast(_load(row.content)) for row in self.rows.toLocalIterator()}
+        try:
+            return store(self._look_up_in_broadcast(texts, ask, schema, shared))
+        finally:
+            for shard in shared.values():
+                shard.destroy()
+
+    def _look_up_in_broadcast(self, texts: DataFrame, ask: Callable, schema: str, shared: dict) -> DataFrame:
+        shards, probe = self.shards, self.probe
 
         def answer(block: pa.RecordBatch) -> batches.Columns:
             questions = ask(block)
@@ -108,7 +121,7 @@ class ShardedTable:
 
         return batches.map_partitions(texts, lambda part: map(answer, batches.blocks(part, BLOCK_BYTES)), schema)
 
-    def _look_up_by_shuffle(self, texts: DataFrame, ask: Callable, schema: str) -> DataFrame:
+    def _look_up_by_shuffle(self, texts: DataFrame, ask: Callable, schema: str, scratch: Scratch) -> DataFrame:
         shards, probe = self.shards, self.probe
 
         def serialize(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
@@ -144,11 +157,11 @@ class ShardedTable:
 
         # Writing the blocks fixes their bounds and numbers, so a retried task asks the same questions again.
         blocks = batches.map_partitions(texts, serialize, "block binary")
-        blocks = keep(blocks.withColumn("block_id", F.monotonically_increasing_id()), "blocks", large_rows=True)
+        blocks = scratch.table(blocks.withColumn("block_id", F.monotonically_increasing_id()), "blocks", large_rows=True)
         message = "shard int, block_id long, content binary"
         # A shard's own row has no block and therefore sorts ahead of the questions to it.
         inbox = batches.map_to_rows(blocks, send, message).unionByName(self.rows.select("shard", "content"), True)
-        replies = batches.map_to_rows(spread(inbox, "shard").sortWithinPartitions("shard", "block_id"), reply, message)
+        replies = batches.map_to_rows(_dealt_by_shard(inbox).sortWithinPartitions("shard", "block_id"), reply, message)
         gathered = replies.groupBy("block_id").agg(
             F.map_from_entries(F.collect_list(F.struct("shard", "content"))).alias("replies")
         )
@@ -170,5 +183,5 @@ def build_shards(
             shard, *values = merge((unpack(row["keys"]), unpack(row["counts"])) for row in rows)
             yield number, _dump(shard), *values
 
-    ordered = spread(partials, "shard").sortWithinPartitions("shard")
+    ordered = _dealt_by_shard(partials).sortWithinPartitions("shard")
     return keep(batches.map_to_rows(ordered, build, schema), "shards", large_rows=True)

@@ -18,21 +18,33 @@ from tickertone.sources.workspace import scratch_folder, temporary_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Nothing reads the shuffles behind a written table again, yet their files would await garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python works on far smaller slices, so a larger batch only occupies its memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _HASH_ENTRY_BYTES = 48
 # Spark reads thousands of rows at a time, but never past the end of a row group.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
 
-def _write_and_read(rows: DataFrame, location: str, large_rows: bool = False) -> DataFrame:
-    """Write a table and release the shuffle files behind it, which would otherwise await garbage collection."""
-    spark = rows.sparkSession
-    previous = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    previous = {key: spark.conf.get(key) for key in settings}
     try:
-        rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(location, compression="zstd")
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
+def _write_and_read(rows: DataFrame, location: str, large_rows: bool) -> DataFrame:
+    spark = rows.sparkSession
+    with _settings(spark, _WHILE_WRITING):
+        rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -43,9 +55,9 @@ class Scratch:
         self._folder = folder
         self._numbers = itertools.count()
 
-    def table(self, rows: DataFrame, name: str) -> DataFrame:
-        """Compute rows once and read them back."""
-        return _write_and_read(rows, files.child(self._folder, f"{next(self._numbers)}-{name}"))
+    def table(self, rows: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+        """Compute rows once and read them back. ``large_rows`` may hold megabytes each."""
+        return _write_and_read(rows, files.child(self._folder, f"{next(self._numbers)}-{name}"), large_rows)
 
 
 @contextmanager
@@ -56,7 +68,7 @@ def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
 
 
 def keep(rows: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame:
-    """Compute rows into a table that lasts until the application ends. ``large_rows`` may hold megabytes each."""
+    """Compute rows into a table that lasts until the application ends."""
     return _write_and_read(rows, files.child(scratch_folder(rows.sparkSession, purpose), "rows"), large_rows)
 
 

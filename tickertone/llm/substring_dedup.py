@@ -122,9 +122,9 @@ def find_copied_passages(
             texts.select("text_id", "first_id", "text"),
             partial(_Windows, window_words),
             f"high long, low long, text_id long, first_id {id_type}, start int",
+            partial(scratch.table, name="windows"),
             max_broadcast_bytes,
         )
-        suspects = scratch.table(suspects, "windows")
         holders = suspects.groupBy(fingerprint).agg(F.min(first_id).alias("earliest"), F.count("*").alias("holders"))
         repeated = scratch.table(holders.where("holders > 1").drop("holders"), "repeated")
         spans = (
