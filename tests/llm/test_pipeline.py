@@ -44,7 +44,9 @@ def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path
         if name in changes:
             texts = {doc_id: text for doc_id, text in (texts | changes[name]).items() if text is not None}
             rows = docs.collect()
-            assert docs.dtypes == columns and corpora.kept_clashing_columns(rows) and len(rows) == len(texts)
+            assert docs.dtypes == columns and corpora.kept_clashing_columns(rows)
+            # The repeated row stays until the stage that drops copies.
+            assert len(rows) == len(texts) + (name == "language_id")
             assert {row.doc_id: (row.text, row.n_chars) for row in rows} == {i: (t, len(t)) for i, t in texts.items()}
     placed = dict(docs.groupBy("doc_id").sum("n_tokens").collect())
     assert placed == {doc_id: len(text.split()) + 1 for doc_id, text in texts.items()}

@@ -264,8 +264,8 @@ def _repeated_spans(texts: DataFrame, sampling: _Sampling, scratch: Scratch) ->
     )
 
 
-def find_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """Add ``repeated_spans``: the maximal runs of UTF-8 bytes covered by a string of ``min_bytes`` that occurs twice.
+def find_repeated_bytes(docs: DataFrame, min_bytes: int = 400, column: str = "repeated_spans") -> DataFrame:
+    """Add as ``column`` the maximal runs of UTF-8 bytes covered by a string of ``min_bytes`` that occurs twice.
 
     Every occurrence counts, the first too, also within one text and overlapping itself. No match crosses
     from one text into another. Copies and repeated rows are covered entirely, unless they are shorter than
@@ -281,7 +281,7 @@ def find_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     name = unique_name("repeats")
     everything = F.array(F.struct(F.lit(0), F.octet_length(text_or_empty()))).cast(SPANS)
     spans = F.when(F.col(name).copies > 1, everything).otherwise(F.coalesce(F.col(name).spans, F.array()))
-    return with_findings(docs, findings, name).withColumn("repeated_spans", spans).drop(name)
+    return with_findings(docs, findings, name).withColumn(column, spans).drop(name)
 
 
 def remaining_bytes(text: Column, spans: Column) -> Column:
@@ -314,8 +314,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     A text of which nothing is left becomes empty. Texts without a span, and nulls, stay as they are.
     """
-    found = find_repeated_bytes(docs.select("doc_id", "text", F.struct("*").alias("document")), min_bytes)
-    text, spans = text_or_empty(), F.col("repeated_spans")
+    name = unique_name("spans")
+    text, spans = F.col("text"), F.col(name)
     shortened = remaining_bytes(text, _whole_characters(text, spans)).cast("string")
-    edited = F.col("document").withField("text", F.when(F.size(spans) > 0, shortened).otherwise(F.col("text")))
-    return found.select(edited.alias("document")).select("document.*")
+    found = find_repeated_bytes(docs, min_bytes, name)
+    return found.withColumn("text", F.when(F.size(spans) > 0, shortened).otherwise(text)).drop(name)
