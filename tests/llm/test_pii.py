@@ -89,6 +89,12 @@ def test_everyday_prose_is_left_alone(text):
     assert found_in(text) == []
 
 
+def test_numbers_that_run_together_are_told_apart():
+    numbers = ["+1 (202) 555-0199", "4111111111111111", "4012-8888-8888-1881", "192.0.2.17", "5555555555554444"]
+    text = " ".join(numbers)
+    assert {text[span.start : span.end] for span in found_in(text)} == set(numbers)
+
+
 def test_long_runs_take_linear_time():
     started = time.process_time()
     for unit in ("a", "1", "1 ", " ", "a.", "one ", " at a dot", "+1"):

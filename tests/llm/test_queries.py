@@ -107,12 +107,16 @@ def test_token_digests_equal_the_library_s(spark, folder, texts):
     assert_same_rows(queries.token_digests(spark, folder), expected)
 
 
-def test_undisguised_documents_get_exactly_their_plain_spans(spark, folder, texts):
+def test_plain_spans_are_exact_and_every_further_one_is_an_identifier_by_itself(spark, folder, texts):
     rows = queries.personal_data_spans(spark, folder).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(texts[row.doc_id]))
-        assert row[1:] == (*map(listed.count, ("email", "ip", "card", "phone")), sha256(listed.encode()), listed)
+        plain = [f"{kind}:{start}:{end}" for kind, start, end in plain_spans(texts[row.doc_id])]
+        listed, found = ",".join(plain), row.spans.split(",") if row.spans else []
+        assert row[1:-1] == (*map(listed.count, ("email", "ip", "card", "phone")), sha256(listed.encode()))
+        assert [span for span in found if span in plain] == plain
+        for kind, start, end in (span.split(":") for span in found):
+            assert (kind, 0, int(end) - int(start)) in plain_spans(texts[row.doc_id][int(start) : int(end)])
 
 
 def test_embedding_neighbours_reach_their_recall(spark, folder):

@@ -31,6 +31,8 @@ _DIGIT_NAMES = (
 _TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|ca|au|de|fr|es|nl|ch|example|test"
 
 _BETWEEN_DIGITS = r"[ ().,0-9-]{0,24}"
+_WHOLE_NUMBER = re.compile(r"\b(?:[0-9]{13,19}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.?[0-9])")
+_SPACE_IN_NUMBER = re.compile(r"(?<=[0-9.]) [0-9]")
 
 
 def _bracketed(names: str) -> str:
@@ -102,12 +104,19 @@ def _read_digits(names: str, text: str) -> Iterator[Edit]:
             yield *found.span(), str(found.lastindex - 1)
 
 
+def _separate_numbers(text: str) -> Iterator[Edit]:
+    """Set an unbroken card number or an IP address apart from a number next to it, or both would read as one."""
+    seams = {seam for found in _WHOLE_NUMBER.finditer(text) for seam in (found.start() - 1, found.end())}
+    return ((seam, seam + 1, ";") for seam in sorted(seams) if seam > 0 and _SPACE_IN_NUMBER.match(text, seam))
+
+
 _TRANSDUCERS: tuple[Transducer, ...] = (
     _drop_invisible,
     partial(_replace, _DISGUISED_AT, "@"),
     partial(_replace, _DISGUISED_DOT, "."),
     partial(_replace, rf"\bplus (?=[0-9]|(?:{'|'.join(_DIGIT_NAMES)})\b)", "+"),
     *(partial(_read_digits, names) for names in _DIGIT_NAMES),
+    _separate_numbers,
 )
 
 
