@@ -172,28 +172,31 @@ def _rank_cores(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> Data
         compared *= 2
 
 
-def _margins(sampling: _Sampling, batch: pa.RecordBatch) -> batches.Columns:
-    """For the ranked anchors that serve a window: where their windows start, and their bytes around the core."""
-    anchors, ranked = _Anchors(batch["text"], sampling), batch["ranked"].flatten()
-    rows = ragged.expand(np.diff(batch["ranked"].offsets))[0]
-    chosen = np.searchsorted(anchors.row, rows) + ranked.field("ordinal").to_numpy()
-    serves = anchors.first[chosen] <= anchors.last[chosen]
-    rows, chosen = rows[serves], chosen[serves]
-    first, last = anchors.first[chosen], anchors.last[chosen]
-
-    def cut(starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-        offsets = ragged.offsets_of(stops - starts)
-        positions = np.repeat(starts - offsets[:-1], stops - starts) + np.arange(offsets[-1])
-        return ragged.binary_rows(anchors.data[positions], offsets)
+def _cut(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    offsets = ragged.offsets_of(stops - starts)
+    positions = np.repeat(starts - offsets[:-1], stops - starts) + np.arange(offsets[-1])
+    return ragged.binary_rows(data[positions], offsets)
 
-    return (
-        batch["text_id"].take(rows),
-        first - anchors.offsets[rows],
-        last - first + 1,
-        ranked.field("rank").filter(serves),
-        cut(first, anchors.position[chosen]),
-        cut(anchors.core_end[chosen], last + sampling.min_bytes),
-    )
+
+def _margins(sampling: _Sampling, partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+    """For the ranked anchors that serve a window: where their windows start, and their bytes around the core."""
+    for block in batches.blocks(partition):
+        anchors, ranked = _Anchors(block["text"], sampling), block["ranked"].flatten()
+        rows = ragged.expand(np.diff(block["ranked"].offsets))[0]
+        numbers = np.searchsorted(anchors.row, rows) + ranked.field("ordinal").to_numpy()
+        serving = np.flatnonzero(anchors.first[numbers] <= anchors.last[numbers])
+        # In a run of one character every byte is an anchor, and the margins add up to a hundred times the text.
+        for some in np.array_split(serving, len(serving) * sampling.choices // batches.SLICE_BYTES + 1):
+            chosen = numbers[some]
+            first, last = anchors.first[chosen], anchors.last[chosen]
+            yield (
+                block["text_id"].take(rows[some]),
+                first - anchors.offsets[rows[some]],
+                last - first + 1,
+                ranked.field("rank").take(some),
+                _cut(anchors.data, first, anchors.position[chosen]),
+                _cut(anchors.data, anchors.core_end[chosen], last + sampling.min_bytes),
+            )
 
 
 def _stretches(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
@@ -204,8 +207,9 @@ def _stretches(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataF
     cores = _rank_cores(texts, sampling, scratch).groupBy("text_id")
     by_text = scratch.table(cores.agg(F.collect_list(F.struct("ordinal", "rank")).alias("ranked")), "cores")
     involved = texts.join(broadcast_if_small(by_text.select("text_id")), "text_id")
+    with_anchors = involved.join(by_text.hint("merge"), "text_id")
     schema = "text_id long, start int, windows int, rank long, before binary, after binary"
-    stretches = batches.map_texts(involved.join(by_text.hint("merge"), "text_id"), partial(_margins, sampling), schema)
+    stretches = batches.map_partitions(with_anchors, partial(_margins, sampling), schema)
     variant = F.xxhash64("windows", F.length("before"), "before", "after")
     return scratch.table(stretches.withColumn("variant", variant), "stretches")
 
