@@ -78,12 +78,11 @@ class _Ngrams:
         self.exists = ragged.expand(np.diff(self.offsets))[1] >= np.arange(order)[:, None] - 1
 
 
-def _count_partition(order: int, shards: int, partition: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _count_partition(order: int, shards: int, partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
     for block in batches.blocks(partition, sharded_tables.BLOCK_BYTES):
         ngrams = _Ngrams(order, shards, block["text"])
         keys, counts = np.unique(ngrams.grid[ngrams.exists], return_counts=True)
-        for number, stretch in sharded_tables.by_shard(keys, shards):
-            yield sharded_tables.partial_counts(number, keys[stretch], counts[stretch])
+        yield sharded_tables.partial_counts(sharded_tables.shard_of(keys, shards), keys, counts)
 
 
 def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +107,7 @@ def _build_shard(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple:
     pending, unmerged = [], 0
     for part in parts:
         pending.append(part)
-        unmerged += len(part[0]) + 32
+        unmerged += len(part[0])
         if unmerged > _KEYS_PER_MERGE:
             pending, unmerged = [_add_up(pending)], 0
     keys, counts = _add_up(pending)
@@ -174,7 +173,7 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
         raise ValueError(f"The order must be positive, got {smoothing.order}")
     texts = docs.select(text_or_empty().alias("text"))
     shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _TEXT_BYTES_PER_SHARD)
-    partials = batches.map_to_rows(
+    partials = batches.map_partitions(
         texts, partial(_count_partition, smoothing.order, shards), sharded_tables.PARTIAL_COUNTS
     )
     rows = sharded_tables.build_shards(partials, _build_shard, "tokens long, distinct_tokens long")

@@ -3,6 +3,9 @@
 Shards have a bounded size and are built by one task each. While all of them together measure no more
 than a limit, they are broadcast. Beyond it, each block of texts sends its distinct keys to the shards and
 gets the answers back. Both ways give the same answers, and a common key is asked only once per block.
+
+What a block has for one shard travels as one row. Those rows get shorter and more numerous as the
+corpus grows, so they are packed and unpacked a whole batch at a time.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 from typing import Protocol
 
@@ -21,11 +24,14 @@ from pyspark.sql import functions as F
 
 from tickertone.llm import batches, ragged
 from tickertone.llm.staging import Scratch, keep, scratch_space
+from tickertone.session import spread
 
 MAX_BROADCAST_BYTES = 128 << 20
 BLOCK_BYTES = 3 << 19
 PARTIAL_COUNTS = "shard int, keys binary, counts binary"
 
+_COUNT_BYTES = 4
+
 Shard = Sequence[np.ndarray]
 
 
@@ -35,25 +41,38 @@ class Questions(Protocol):
     keys: np.ndarray
 
     def finish(self, answers: np.ndarray) -> batches.Columns:
-        """The block's result rows, given one answer per key."""
+        """The block's result rows, given one answer per key. A block without keys has none."""
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Each key's shard. Shards cover equal, ascending ranges of keys."""
+    return (keys >> 32) * shards >> 32
+
 
+def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    return ((int(values[start]), slice(start, stop)) for start, stop in pairwise(ragged.run_offsets(values).tolist()))
 
-def by_shard(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard with its stretch of ascending keys. Shards cover equal ranges of the keys' upper half."""
-    numbers = (sorted_keys >> 32) * shards >> 32
-    return ((int(numbers[start]), slice(start, stop)) for start, stop in pairwise(ragged.run_offsets(numbers).tolist()))
 
+def _plane_positions(offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where each byte of each value lies, if a row holds all its first bytes, then all its second ones, and so on."""
+    lengths = np.diff(offsets)
+    positions, step = np.arange(offsets[-1]) + np.repeat(offsets[:-1] * (width - 1), lengths), lengths.repeat(lengths)
+    return accumulate([step] * (width - 1), initial=positions)
 
-def pack(values: np.ndarray) -> bytes:
-    """Natural numbers as one plane per byte that they need, so that compression removes bytes that hardly vary."""
-    width = np.min_scalar_type(values.max(initial=0)).itemsize
-    return bytes([width]) + values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
+def _pack(values: np.ndarray, offsets: np.ndarray, width: int = 8) -> pa.Array:
+    """Rows of natural numbers as binary values in byte planes, so that compression removes bytes that hardly vary."""
+    planes, data = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T, np.empty(len(values) * width, "u1")
+    for plane, positions in zip(planes, _plane_positions(offsets, width), strict=True):
+        data[positions] = plane
+    return ragged.binary_rows(data, offsets * width)
 
-def unpack(packed: bytes) -> np.ndarray:
-    """The inverse of :func:`pack`."""
-    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
-    return planes.T.copy().view(f"<u{len(planes)}").ravel().astype(np.uint64, copy=False)
+
+def _unpack(rows: pa.Array, width: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that :func:`_pack` was given."""
+    data, offsets = ragged.flat_bytes(rows)
+    planes = [data[positions] for positions in _plane_positions(offsets // width, width)]
+    return np.stack(planes, axis=1).view(f"<u{width}").ravel().astype(np.uint64, copy=False), offsets // width
 
 
 def _dealt_by_shard(rows: DataFrame) -> DataFrame:
@@ -61,6 +80,12 @@ def _dealt_by_shard(rows: DataFrame) -> DataFrame:
     return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
 
 
+def _pieces_by_shard(partition: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each shard of a sorted partition, with its rows as a stream of batches."""
+    pieces = ((number, batch[rows]) for batch in partition for number, rows in _runs(batch["shard"].to_numpy()))
+    return ((number, map(itemgetter(1), own)) for number, own in groupby(pieces, itemgetter(0)))
+
+
 def _dump(shard: Shard) -> bytes:
     content = io.BytesIO()
     np.savez(content, *shard)
@@ -71,9 +96,10 @@ def _load(content: bytes) -> Shard:
     return tuple(np.load(io.BytesIO(content)).values())
 
 
-def partial_counts(number: int, keys: np.ndarray, counts: np.ndarray) -> tuple[int, bytes, bytes]:
-    """One row of ``PARTIAL_COUNTS``: what a block of texts adds to a shard."""
-    return number, pack(keys), pack(counts)
+def partial_counts(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> batches.Columns:
+    """What a block of texts adds to the shards, as rows of ``PARTIAL_COUNTS``. The keys come ordered by shard."""
+    offsets = ragged.run_offsets(shards)
+    return shards[offsets[:-1]], _pack(keys, offsets), _pack(counts, offsets, _COUNT_BYTES)
 
 
 @dataclass(frozen=True)
@@ -114,7 +140,7 @@ class ShardedTable:
             questions = ask(block)
             keys, places = np.unique(questions.keys, return_inverse=True)
             answers = np.zeros(len(keys), np.int64)
-            for number, stretch in by_shard(keys, shards):
+            for number, stretch in _runs(shard_of(keys, shards)):
                 if number in shared:
                     answers[stretch] = probe(shared[number].value, keys[stretch])
             return questions.finish(answers[places])
@@ -128,44 +154,44 @@ class ShardedTable:
             for block in batches.blocks(partition, BLOCK_BYTES):
                 yield [[block.schema.serialize().to_pybytes() + block.serialize().to_pybytes()]]
 
-        def questions_in(row: dict) -> Questions:
-            return ask(pa.ipc.open_stream(row["block"]).read_next_batch())
-
-        def send(partition: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for row in batches.rows_of(partition):
-                keys = np.unique(questions_in(row).keys, return_counts=True)[0]
-                for number, stretch in by_shard(keys, shards):
-                    yield number, row["block_id"], pack(keys[stretch])
-
-        def reply(partition: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            loaded = {}
-            for row in batches.rows_of(partition):
-                if row["block_id"] is None:
-                    loaded = {row["shard"]: _load(row["content"])}
-                elif row["shard"] in loaded:
-                    yield row["shard"], row["block_id"], pack(probe(loaded[row["shard"]], unpack(row["content"])))
+        def questions_in(partition: Iterator[pa.RecordBatch], beside: str) -> Iterator[tuple[Questions, pa.Scalar]]:
+            for batch in partition:
+                for block, value in zip(batch["block"], batch[beside], strict=True):
+                    yield ask(pa.ipc.open_stream(block.as_py()).read_next_batch()), value
+
+        def send(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+            for questions, block_id in questions_in(partition, "block_id"):
+                keys = np.unique(questions.keys, return_counts=True)[0]
+                numbers = shard_of(keys, shards)
+                offsets = ragged.run_offsets(numbers)
+                yield numbers[offsets[:-1]], pa.repeat(block_id, len(offsets) - 1), _pack(keys, offsets)
+
+        def reply(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+            for _, pieces in _pieces_by_shard(partition):
+                shard = None
+                for rows in pieces:
+                    if rows["block_id"].null_count:
+                        shard, rows = _load(rows["content"][0].as_py()), rows[1:]
+                    keys, offsets = _unpack(rows["content"])
+                    yield rows["shard"], rows["block_id"], _pack(probe(shard, keys) if shard else 0 * keys, offsets)
 
         def receive(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-            for row in batches.rows_of(partition):
-                questions, replies = questions_in(row), dict(row["replies"] or ())
-                keys, places = np.unique(questions.keys, return_inverse=True)
-                answers = np.zeros(len(keys), np.int64)
-                for number, stretch in by_shard(keys, shards):
-                    if number in replies:
-                        answers[stretch] = unpack(replies[number])
-                yield questions.finish(answers[places])
+            for questions, replies in questions_in(partition, "replies"):
+                answers = _unpack(replies.values)[0].view(np.int64)
+                yield questions.finish(answers[np.unique(questions.keys, return_inverse=True)[1]])
 
         # Writing the blocks fixes their bounds and numbers, so a retried task asks the same questions again.
         blocks = batches.map_partitions(texts, serialize, "block binary")
-        blocks = scratch.table(blocks.withColumn("block_id", F.monotonically_increasing_id()), "blocks", large_rows=True)
+        numbered = blocks.withColumn("block_id", F.monotonically_increasing_id())
+        blocks = scratch.table(numbered, "blocks", large_rows=True)
         message = "shard int, block_id long, content binary"
         # A shard's own row has no block and therefore sorts ahead of the questions to it.
-        inbox = batches.map_to_rows(blocks, send, message).unionByName(self.rows.select("shard", "content"), True)
-        replies = batches.map_to_rows(_dealt_by_shard(inbox).sortWithinPartitions("shard", "block_id"), reply, message)
-        gathered = replies.groupBy("block_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("shard", "content"))).alias("replies")
-        )
-        return batches.map_partitions(blocks.join(gathered.hint("merge"), "block_id", "left"), receive, schema)
+        inbox = batches.map_partitions(blocks, send, message).unionByName(self.rows.select("shard", "content"), True)
+        ordered = _dealt_by_shard(inbox).sortWithinPartitions("shard", "block_id")
+        replies = scratch.table(batches.map_partitions(ordered, reply, message), "replies", large_rows=True)
+        in_key_order = F.sort_array(F.collect_list(F.struct("shard", "content"))).content.alias("replies")
+        gathered = spread(replies, "block_id").groupBy("block_id").agg(in_key_order)
+        return batches.map_partitions(blocks.join(gathered.hint("merge"), "block_id"), receive, schema)
 
 
 def build_shards(
@@ -178,10 +204,11 @@ def build_shards(
     """
     schema = ", ".join(filter(None, ["shard int, content binary", statistics]))
 
-    def build(partition: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for number, rows in groupby(batches.rows_of(partition), itemgetter("shard")):
-            shard, *values = merge((unpack(row["keys"]), unpack(row["counts"])) for row in rows)
-            yield number, _dump(shard), *values
+    def build(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        for number, pieces in _pieces_by_shard(partition):
+            parts = ((_unpack(rows["keys"])[0], _unpack(rows["counts"], _COUNT_BYTES)[0]) for rows in pieces)
+            shard, *values = merge(parts)
+            yield [[value] for value in (number, _dump(shard), *values)]
 
     ordered = _dealt_by_shard(partials).sortWithinPartitions("shard")
-    return keep(batches.map_to_rows(ordered, build, schema), "shards", large_rows=True)
+    return keep(batches.map_partitions(ordered, build, schema), "shards", large_rows=True)

@@ -39,6 +39,7 @@ from tickertone.llm.texts import (
 # The sketch has one shard of these dimensions for each such amount of text, which fills a third of its counters.
 _DEPTH = 4
 _WIDTH = 1 << 19
+_COUNTERS = _DEPTH * _WIDTH
 _TEXT_BYTES_PER_SHARD = 16 << 20
 
 
@@ -69,17 +70,17 @@ def _cells(keys: np.ndarray) -> np.ndarray:
     return np.stack([hashing.combine(keys, row) % _WIDTH + row * _WIDTH for row in range(_DEPTH)])
 
 
-def _sketch_partition(length: int, shards: int, partition: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _sketch_partition(length: int, shards: int, partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
     """A partition's sketch, as the counters of each shard that are not zero."""
     keys = [_Windows(length, block).keys for block in batches.blocks(partition)]
-    keys = np.sort(np.concatenate([np.empty(0, np.uint64), *keys]))
-    for number, stretch in sharded_tables.by_shard(keys, shards):
-        yield sharded_tables.partial_counts(number, *np.unique_counts(_cells(keys[stretch])))
+    keys = np.concatenate([np.empty(0, np.uint64), *keys])
+    cells, counts = np.unique(sharded_tables.shard_of(keys, shards) * _COUNTERS + _cells(keys), return_counts=True)
+    yield sharded_tables.partial_counts(*np.divmod(cells, _COUNTERS), counts)
 
 
 def _merge_sketches(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple:
     """Add up a shard's counters. Only whether one exceeds 1 is ever asked, so a bit of each is kept."""
-    counters = np.zeros(_DEPTH * _WIDTH, np.uint64)
+    counters = np.zeros(_COUNTERS, np.uint64)
     for cells, counts in parts:
         counters[cells] += counts
     return ([np.packbits(counters > 1, bitorder="little")],)
@@ -93,7 +94,7 @@ def _estimated_repeated(shard: sharded_tables.Shard, keys: np.ndarray) -> np.nda
 def _count_min_sketch(texts: DataFrame, length: int) -> ShardedTable:
     total_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 1
     shards = math.ceil(total_bytes / _TEXT_BYTES_PER_SHARD)
-    sketches = batches.map_to_rows(
+    sketches = batches.map_partitions(
         texts.select("text"), partial(_sketch_partition, length, shards), sharded_tables.PARTIAL_COUNTS
     )
     return ShardedTable(sharded_tables.build_shards(sketches, _merge_sketches), shards, _estimated_repeated)
