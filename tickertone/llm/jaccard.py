@@ -28,6 +28,7 @@ from tickertone.llm import batches, hashing, ragged
 from tickertone.llm.staging import Scratch, broadcast_if_small, keep, scratch_space
 from tickertone.llm.texts import distinct_texts, unique_name, with_findings
 from tickertone.operators.graph import connected_components
+from tickertone.operators.versions import earliest_per_key
 
 # A band is named by the largest set size in it.
 _BANDS = np.unique(np.ceil(1.5 ** np.arange(53))).astype(np.int64)
@@ -236,7 +237,7 @@ class _Index:
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
-        self._similarity, self._scratch = similarity, scratch
+        self._similarity, self.scratch = similarity, scratch
         self.texts = distinct_texts(docs, scratch)
         self.sizes = scratch.table(_screen(self.texts, similarity), "sizes")
         suspects = self.texts.join(broadcast_if_small(self.sizes.where("may_link")), "text_id")
@@ -256,34 +257,82 @@ class _Index:
         self.members = lookups.withColumn("reads", F.lit(True)).unionByName(listed)
 
     def with_profiles(self, members: DataFrame) -> DataFrame:
-        """Add each text's ``size``, ``own_segments`` and ``parities``."""
-        return members.join(self._profiles, "text_id")
+        """Give members that have a ``component`` a ``profile``, all that is needed to compare them roughly."""
+        profile = F.struct("text_id", "component", "size", "own_segments", "parities").alias("profile")
+        return members.join(self._profiles, "text_id").select(*members.columns, profile)
 
-    def links(self, readers: DataFrame, listed: DataFrame, on: list[str]) -> DataFrame:
-        """The similar pairs among the profiled members that agree ``on`` some columns but not in ``component``.
+    def candidates(self, readers: DataFrame, listed: DataFrame, on: list[str]) -> DataFrame:
+        """The profiles of ``one`` reader and an ``other`` member that agree ``on`` some columns and may be similar.
 
         Each differing shingle changes at most one parity bit, so most other pairs never leave the join.
+        Nor do pairs within a component.
         """
         top, bottom = self._similarity.ratio
         one, other = F.col("one"), F.col("other")
-        profile = F.struct("text_id", "component", "size", "parities")
         flipped = sum(F.bit_count(one.parities[i].bitwiseXOR(other.parities[i])) for i in range(_PARITY_WORDS))
-        total, ends = one.size.cast("long") + other.size, (one.text_id, other.text_id)
-        candidates = (
-            readers.select(*on, profile.alias("one"))
-            .join(listed.select(*on, profile.alias("other")).hint("merge"), on)
-            .where((one.component != other.component) & (flipped * (bottom + top) <= total * (bottom - top)))
-            .select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
-            .distinct()
+        is_close = F.col("flipped") * (bottom + top) <= (one.size.cast("long") + other.size) * (bottom - top)
+        return (
+            readers.select(*on, F.col("profile").alias("one"))
+            .join(listed.select(*on, F.col("profile").alias("other")).hint("merge"), on)
+            .withColumn("flipped", flipped)
+            .where((one.component != other.component) & is_close)
         )
-        pairs = self._scratch.table(candidates, "candidates")
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """Those pairs of a ``left`` and a ``right`` text whose sets are similar, with ``n_shared`` and ``n_union``."""
+        top, bottom = self._similarity.ratio
+        pairs = self.scratch.table(pairs, "candidates")
+        involved = broadcast_if_small(pairs.select(F.explode(F.array("left", "right")).alias("text_id")))
+        sets = self.sets.join(involved, "text_id", "left_semi").select("text_id", "shingles")
         for side in ("left", "right"):
-            sets = self.sets.select(F.col("text_id").alias(side), F.col("shingles").alias(f"{side}_set"))
-            pairs = pairs.join(sets.hint("merge"), side)
-        shared = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-        united = F.size("left_set") + F.size("right_set") - F.col("n_shared")
-        measured = pairs.withColumn("n_shared", shared).select("left", "right", "n_shared", united.alias("n_union"))
-        return measured.where(F.col("n_shared") * bottom >= F.col("n_union") * top)
+            pairs = pairs.join(sets.toDF(side, f"{side}_set").hint("merge"), side)
+        return (
+            pairs.withColumn("n_shared", F.size(F.array_intersect("left_set", "right_set")).cast("long"))
+            .withColumn("n_union", F.size("left_set") + F.size("right_set") - F.col("n_shared"))
+            .where(F.col("n_shared") * bottom >= F.col("n_union") * top)
+            .drop("left_set", "right_set")
+        )
+
+
+def _ordered_pair(field: str, *names: str) -> list[Column]:
+    """A field of both profiles of a candidate, the smaller value first."""
+    values = F.col("one")[field], F.col("other")[field]
+    return [F.least(*values).alias(names[0]), F.greatest(*values).alias(names[1])]
+
+
+def _pivot_links(index: _Index, members: DataFrame, attempt: int) -> DataFrame:
+    """Try to link each reader to one pivot. All lists rank pivots alike, so a group gathers around a few."""
+
+    def best(profile: Column) -> Column:
+        # The text with the fewest segments of its own tends to be the one that the others were copied from.
+        preference = profile.own_segments * int(attempt == 0), F.xxhash64(profile.text_id, F.lit(attempt))
+        return F.min_by(profile, F.struct(*preference))
+
+    profiled = index.with_profiles(members)
+    pivots = profiled.where("NOT reads").groupBy("list").agg(best(F.col("profile")).alias("profile"))
+    candidates = index.candidates(profiled.where("reads"), index.scratch.table(pivots, "pivots"), ["list"])
+    chosen = candidates.groupBy(F.col("one.text_id").alias("left")).agg(best(F.col("other")).text_id.alias("right"))
+    return index.verified(chosen)
+
+
+def _remaining_links(index: _Index, members: DataFrame) -> DataFrame:
+    """A link between every two components that have one.
+
+    Readers outside a list's ``leading`` component meet everyone in it, and those inside only the outsiders.
+    Two components have their closest candidates verified first, and their others only if that fails.
+    """
+    in_leading, components = F.col("component") == F.col("leading"), ["low", "high"]
+    profiled = index.with_profiles(members)
+    sides = F.when(in_leading, F.lit([False])).otherwise(F.lit([False, True]))
+    readers = profiled.where("reads").withColumn("side", in_leading)
+    listed = profiled.where("NOT reads").withColumn("side", F.explode(sides))
+    pairs = index.candidates(readers, listed, ["list", "side"]).select(
+        *_ordered_pair("component", *components), *_ordered_pair("text_id", "left", "right"), "flipped"
+    )
+    pairs = index.scratch.table(pairs.distinct(), "open-pairs")
+    closest = index.scratch.table(index.verified(earliest_per_key(pairs, components, ["flipped"])), "closest")
+    others = pairs.join(closest.hint("merge"), components, "left_anti")
+    return closest.unionByName(index.verified(others))
 
 
 def _unsettled_lists(members: DataFrame) -> DataFrame:
@@ -309,7 +358,6 @@ def _components(index: _Index, scratch: Scratch) -> DataFrame:
     one pivot per list, for as long as that pays, which merges such groups. Only pairs that then still lie
     in different components are compared one by one, so no link that matters is lost.
     """
-    reads, in_leading = F.col("reads"), F.col("component") == F.col("leading")
     members, roots, open_before = index.members.withColumn("component", F.col("text_id")), None, math.inf
 
     def merged(links: DataFrame) -> DataFrame:
@@ -318,14 +366,9 @@ def _components(index: _Index, scratch: Scratch) -> DataFrame:
         return connected_components(edges, "node", "root")
 
     for attempt in itertools.count():
-        profiled = index.with_profiles(members)
-        # The text with the fewest segments of its own tends to be the one that the others were copied from.
-        preference = [F.col("own_segments") * int(attempt == 0), F.xxhash64("text_id", F.lit(attempt))]
-        choice = F.min(F.struct(*preference, "text_id", "component", "size", "parities")).alias("pivot")
-        pivots = scratch.table(profiled.where(~reads).groupBy("list").agg(choice).select("list", "pivot.*"), "pivots")
-        roots = merged(index.links(profiled.where(reads), pivots, ["list"]))
+        roots = merged(_pivot_links(index, members, attempt))
         members = members.join(broadcast_if_small(roots), F.col("text_id") == F.col("node"), "left").select(
-            "list", "text_id", reads, F.coalesce("root", "text_id").alias("component")
+            "list", "text_id", "reads", F.coalesce("root", "text_id").alias("component")
         )
         unsettled = scratch.table(_unsettled_lists(members), "unsettled")
         open_pairs, remaining = unsettled.agg(F.sum("open_pairs"), F.sum("members")).first()
@@ -334,13 +377,8 @@ def _components(index: _Index, scratch: Scratch) -> DataFrame:
         members = members.join(broadcast_if_small(unsettled.select("list", "leading")), "list")
         members = scratch.table(members, "members")
         if open_pairs <= 8 * remaining or open_pairs > 0.75 * open_before:
-            break
+            return merged(_remaining_links(index, members))
         open_before = open_pairs
-    # Readers outside a list's leading component meet everyone in it, and those inside only the outsiders.
-    profiled = index.with_profiles(members)
-    readers = profiled.where(reads).withColumn("side", in_leading)
-    sides = F.when(in_leading, F.lit([False])).otherwise(F.lit([False, True]))
-    return merged(index.links(readers, profiled.where(~reads).withColumn("side", F.explode(sides)), ["list", "side"]))
 
 
 def _text_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -400,7 +438,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with scratch_space(docs.sparkSession, "jaccard") as scratch:
         index = _Index(docs, similarity, scratch)
         members = index.with_profiles(index.members.withColumn("component", F.col("text_id")))
-        links = index.links(members.where("reads"), members.where("NOT reads"), ["list"])
+        candidates = index.candidates(members.where("reads"), members.where("NOT reads"), ["list"])
+        links = index.verified(candidates.select(_ordered_pair("text_id", "left", "right")).distinct())
         for side in ("left", "right"):
             links = links.join(index.texts.select("text_id", "first_id").toDF(side, f"{side}_id"), side)
         ids = F.array_sort(F.array("left_id", "right_id"))
