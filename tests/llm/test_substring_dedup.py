@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
+from tests.support import session_settings
 from tickertone.llm import substring_dedup
 
 
@@ -47,6 +48,16 @@ def test_chance_repeats_of_short_windows_are_all_found(spark, length):
     assert_exact(spark, [(number, corpora.prose(generator, 40, vocabulary=3)) for number in range(60)], length)
 
 
+def test_occurrences_in_different_partitions_add_up(spark):
+    one_task_per_file = {
+        "spark.sql.shuffle.partitions": "6",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "1m",
+    }
+    with session_settings(spark, one_task_per_file):
+        assert_exact(spark, corpora.corpus_with_copies(2), 50)
+
+
 def test_kept_words_keep_their_spacing(spark):
     docs = corpora.frame(spark, [(1, "a b c"), (2, "x\n\ny a\tb  c z\n"), (3, None)])
     found = substring_dedup.find_copied_passages(docs, 3)

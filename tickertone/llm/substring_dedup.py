@@ -82,7 +82,7 @@ def _merge_sketches(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple:
     """Add up a shard's counters. Only whether one exceeds 1 is ever asked, so a bit of each is kept."""
     counters = np.zeros(_COUNTERS, np.uint64)
     for cells, counts in parts:
-        counters[cells] += counts
+        np.add.at(counters, cells, counts)
     return ([np.packbits(counters > 1, bitorder="little")],)
 
 
