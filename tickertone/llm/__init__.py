@@ -4,5 +4,5 @@ They take a DataFrame with a ``doc_id`` and a ``text`` column, and share these c
 
 - Every row is one document, also if its id is null or repeats. A null text counts as an empty one.
 - Where the smallest id wins, a null id ranks last.
-- Other columns pass through untouched, except that a result column replaces one of the same name.
+- A function that adds columns leaves the others untouched, except that it replaces one of the same name.
 """
