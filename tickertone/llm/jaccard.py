@@ -15,17 +15,19 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.llm import batches, hashing, ragged
-from tickertone.llm.staging import Scratch, broadcast_if_small, keep, scratch_space
+from tickertone.llm.staging import Scratch, broadcast_if_small, keep, key_bitmap, may_be_among, scratch_space
 from tickertone.llm.texts import distinct_texts, unique_name, with_findings
 from tickertone.operators.graph import connected_components
 from tickertone.operators.versions import earliest_per_key
@@ -156,16 +158,16 @@ def _sets_with_parities(similarity: Similarity, batch: pa.RecordBatch) -> batche
     )
 
 
-def _index_entries(similarity: Similarity, sets: pa.RecordBatch) -> batches.Columns:
+def _index_entries(similarity: Similarity, sets: pa.RecordBatch, wanted: np.ndarray | None) -> batches.Columns:
     """The key of every segment, empty ones included, and of every segment less one of its shingles."""
     sizes = sets["size"].to_numpy().astype(np.int64)
     parts = _Segmented(sets["shingles"].flatten().to_numpy().view(np.uint64), sizes, similarity)
-    segments = np.concatenate([np.arange(len(parts.keys)), parts.segment_of_shingle])
-    keys = np.concatenate([parts.keys, parts.keys[parts.segment_of_shingle] - parts.shingles])
+    keys = np.concatenate([parts.keys, parts.keys[parts.segment_of_shingle] - parts.shingles]) >> 1
+    chosen = np.arange(len(keys)) if wanted is None else np.flatnonzero(may_be_among(keys, wanted))
+    segments = np.concatenate([np.arange(len(parts.keys)), parts.segment_of_shingle])[chosen]
     splits = parts.split_of_segment[segments]
     owner = [sets["text_id"].to_numpy()[parts.rows], sizes[parts.rows], parts.bands, parts.counts]
-    is_whole = np.arange(len(keys)) < len(parts.keys)
-    return keys >> 1, is_whole, parts.numbers[segments], *(column[splits] for column in owner)
+    return keys[chosen], chosen < len(parts.keys), parts.numbers[segments], *(column[splits] for column in owner)
 
 
 def _shared_entries(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -173,28 +175,26 @@ def _shared_entries(sets: DataFrame, similarity: Similarity, scratch: Scratch) -
 
     A set is ``indexed`` in its own band only; in a lower one it merely looks for smaller partners.
     """
-    entries = batches.map_partitions(
-        sets.select("text_id", "size", "shingles"),
-        lambda partition: map(partial(_index_entries, similarity), batches.blocks(partition, 1 << 15, of="shingles")),
-        "key long, whole boolean, segment int, text_id long, size int, band int, segments int",
-    ).withColumn("indexed", F.col("size") <= F.col("band"))
+
+    def entries(wanted: Broadcast | None) -> DataFrame:
+        def generate(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+            for block in batches.blocks(partition, batches.SLICE_BYTES // 8, of="shingles"):
+                yield _index_entries(similarity, block, wanted and wanted.value)
+
+        schema = "key long, whole boolean, segment int, text_id long, size int, band int, segments int"
+        generated = batches.map_partitions(sets.select("text_id", "size", "shingles"), generate, schema)
+        return generated.withColumn("indexed", F.col("size") <= F.col("band"))
+
     whole, indexed = F.col("whole"), F.col("indexed")
-    lengths = (
-        entries.groupBy("key")
-        .agg(
-            F.count_if(indexed & whole).alias("whole_list"),
-            F.count_if(indexed & ~whole).alias("deletion_list"),
-            F.bool_or(~whole).alias("has_deletion"),
-            (F.bool_or(whole) & (F.count("*") > 1)).alias("is_shared"),
-        )
-        .where("is_shared")
-        .drop("is_shared")
+    counted = entries(None).groupBy("key").agg(
+        F.count_if(indexed & whole).alias("whole_list"),
+        F.count_if(indexed & ~whole).alias("deletion_list"),
+        (F.bool_or(whole) & (F.count("*") > 1)).alias("is_shared"),
     )
-    lengths = scratch.table(lengths, "lengths")
-    # Most entries are deletions, yet few of those equal a segment, so they meet a far smaller table.
-    segments = entries.where(whole).join(lengths.hint("merge"), "key")
-    deletions = entries.where(~whole).join(broadcast_if_small(lengths.where("has_deletion")), "key")
-    return scratch.table(segments.union(deletions).drop("has_deletion"), "entries")
+    lengths = scratch.table(counted.where("is_shared").drop("is_shared"), "lengths")
+    # Most entries are deletions that equal no segment. The bitmap keeps them out of the join's shuffle.
+    with key_bitmap(lengths, "key") as shared_keys:
+        return scratch.table(entries(shared_keys).join(lengths.hint("merge"), "key"), "entries")
 
 
 def _allocate_lookups(entries: DataFrame, similarity: Similarity) -> DataFrame:

@@ -9,6 +9,8 @@ import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -25,6 +27,7 @@ _WHILE_WRITING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 _HASH_ENTRY_BYTES = 48
+_MAX_BITMAP_WORDS = 1 << 21
 # Spark reads thousands of rows at a time, but never past the end of a row group.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -92,3 +95,26 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     row_bytes = _memory_bytes(F.struct("*"), table.schema) + _HASH_ENTRY_BYTES
     measured = table.agg(F.sum(row_bytes)).first()[0] or 0
     return table.hint("broadcast" if measured <= MAX_BROADCAST_BYTES else "merge")
+
+
+@contextmanager
+def key_bitmap(table: DataFrame, column: str) -> Iterator[Broadcast]:
+    """Broadcast a bitmap of a written table's hashed, non-negative keys, for thinning out rows ahead of a join.
+
+    It has at most ``_MAX_BITMAP_WORDS`` words. A fuller one lets more other keys through and still loses none.
+    """
+    key, words = F.col(column), min(table.count() // 4 + 1, _MAX_BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (key % 64).cast("int"))
+    numbers, bits = table.groupBy(F.shiftright(key, 6) % words).agg(F.bit_or(bit)).toArrow().columns
+    bitmap = np.zeros(words, np.uint64)
+    bitmap[numbers.to_numpy()] = bits.to_numpy().view(np.uint64)
+    shared = table.sparkSession.sparkContext.broadcast(bitmap)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def may_be_among(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """True for every key that went into a :func:`key_bitmap`, and for some others."""
+    return bitmap[(keys >> 6) % len(bitmap)] >> (keys & 63) & 1 > 0
