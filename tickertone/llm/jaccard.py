@@ -1,298 +1,22 @@
-"""An exact Jaccard similarity join of word shingles, by partitioning the universe of shingles.
+"""An exact Jaccard similarity join of word shingles, and the groups of near duplicates that its links form.
 
-Sets are grouped into size bands, and within a band every shingle is hashed to one of a fixed number
-of segments. Two similar sets differ in at most ``H`` shingles. If lookups prove ``H + 1`` differences,
-one for each unequal segment and two for each that is not even one deletion apart, they are not similar
-(Deng et al., *An Efficient Partition Based Method for Exact Set Similarity Joins*, 2015).
-
-1. Segments are counted. A text with ``H + 1`` segments that no other has needs no lookup at all.
-2. The other texts index their segments and the one-deletion neighbourhoods of those.
-3. Each spends its ``H + 1`` lookups on the shortest index lists, which avoids boilerplate.
-4. Candidates are verified on their whole sets.
+Candidates come from a :class:`~tickertone.llm.segment_index.SegmentIndex`, in which every similar pair meets.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm import batches, hashing, ragged
-from tickertone.llm.staging import Scratch, broadcast_if_small, keep, key_bitmap, may_be_among, scratch_space
-from tickertone.llm.texts import distinct_texts, unique_name, with_findings
+from tickertone.llm.segment_index import SegmentIndex, Similarity
+from tickertone.llm.staging import Scratch, broadcast_if_small, keep, scratch_space
+from tickertone.llm.texts import unique_name, with_findings
 from tickertone.operators.graph import connected_components
 from tickertone.operators.versions import earliest_per_key
 
-# A band is named by the largest set size in it.
-_BANDS = np.unique(np.ceil(1.5 ** np.arange(53))).astype(np.int64)
-_PARITY_WORDS = 16
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts link if their sets of ``shingle_words`` consecutive words have a Jaccard index of ``threshold`` or more.
-
-    Words are split at ASCII white space, with A-Z in lower case. A text with fewer words has its whole
-    sequence as its only shingle, and one without words links with nothing.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError(f"Shingles need a word and the threshold must lie in (0, 1], got {self}")
-
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as a numerator and denominator, so that ties are decided without rounding."""
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-
-    def segments(self, band: np.ndarray) -> np.ndarray:
-        """The number of segments in a band: some more than a member can differ by, so that lookups have a choice."""
-        top, bottom = self.ratio
-        differences = band * (bottom - top) // top
-        return differences + differences // 7 + 3
-
-    def differences_to_larger(self, size: Column) -> Column:
-        """The most shingles by which a set can differ from a similar one of any size."""
-        top, bottom = self.ratio
-        return F.call_function("div", size.cast("long") * (bottom - top), F.lit(top))
-
-    def differences_to_smaller(self, size: Column, band: Column) -> Column:
-        """The most shingles by which a set can differ from a similar one that is no larger and lies in the band."""
-        top, bottom = self.ratio
-        return F.call_function("div", (size.cast("long") + F.least(size, band)) * (bottom - top), F.lit(bottom + top))
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle fingerprints of all texts, and how many belong to each."""
-    words, offsets = hashing.word_fingerprints(texts, lower_ascii=True)
-    windows = hashing.sliding(words, width)
-    sets = [
-        np.sort(windows[start : stop - width + 1])
-        if stop - start >= width
-        else hashing.combine(hashing.sliding(words[start:stop], stop - start), stop - start)
-        for start, stop in itertools.pairwise(offsets.tolist())
-    ]
-    shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
-    firsts = ragged.run_offsets(shingles, owners)[:-1]
-    return shingles[firsts], np.bincount(owners[firsts], minlength=len(sets))
-
-
-class _Segmented:
-    """Sets split into segments, once for each band that can hold a smaller or equal partner.
-
-    A segment's key is the sum of its shingles and a constant for its place, so deleting a shingle is a subtraction.
-    """
-
-    def __init__(self, shingles: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> None:
-        top, bottom = similarity.ratio
-        lowest = np.searchsorted(_BANDS, -(-sizes * top // bottom))
-        self.rows, steps = ragged.expand(np.searchsorted(_BANDS, sizes) - lowest + 1)
-        self.bands = _BANDS[lowest[self.rows] + steps]
-        self.counts = similarity.segments(self.bands)
-        self.split_of_segment, self.numbers = ragged.expand(self.counts)
-        splits, positions = ragged.expand(sizes[self.rows])
-        self.shingles = shingles[ragged.offsets_of(sizes)[self.rows][splits] + positions]
-        numbers = (self.shingles >> 33).view(np.int64) * self.counts[splits] >> 31
-        self.segment_of_shingle = ragged.offsets_of(self.counts)[splits] + numbers
-        self.keys = hashing.combine(hashing.mix(self.bands)[self.split_of_segment], self.numbers)
-        np.add.at(self.keys, self.segment_of_shingle, self.shingles)
-
-
-def _filled_segments(similarity: Similarity, batch: pa.RecordBatch) -> batches.Columns:
-    """The keys of all non-empty segments, and one negative key per text and band that is sure to be unique."""
-    shingles, sizes = _shingle_sets(batch["text"], similarity.shingle_words)
-    parts, text_ids = _Segmented(shingles, sizes, similarity), batch["text_id"].to_numpy()
-    filled = np.flatnonzero(np.bincount(parts.segment_of_shingle))
-    keys = np.concatenate([~text_ids[parts.rows], (parts.keys[filled] >> 1).view(np.int64)])
-    splits = np.concatenate([np.arange(len(parts.rows)), parts.split_of_segment[filled]])
-    return keys, parts.bands[splits], text_ids[parts.rows][splits], sizes[parts.rows][splits]
-
-
-def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's set ``size``, its ``own_segments`` and whether they are too few to rule out a partner."""
-    size, band, own = F.col("size"), F.col("band"), F.col("count") - 1
-    segments = batches.map_texts(
-        texts.select("text_id", "text"),
-        partial(_filled_segments, similarity),
-        "key long, band int, text_id long, size int",
-    )
-    holders = segments.groupBy("key", band).agg(
-        F.min("text_id").alias("text_id"), F.min(size).alias("size"), F.count("*").alias("holders")
-    )
-    allowed = F.when(size <= band, similarity.differences_to_larger(size)).otherwise(
-        similarity.differences_to_smaller(size, band)
-    )
-    return (
-        holders.where("holders = 1")
-        .groupBy("text_id", size, band)
-        .count()
-        .groupBy("text_id", size)
-        .agg(F.min(own).alias("own_segments"), F.bool_or((own <= allowed) & (size > 0)).alias("may_link"))
-    )
-
-
-def _sets_with_parities(similarity: Similarity, batch: pa.RecordBatch) -> batches.Columns:
-    """Each text's shingles, and a bitmap in which every shingle flips one bit."""
-    shingles, sizes = _shingle_sets(batch["text"], similarity.shingle_words)
-    parities = np.zeros(len(sizes) * _PARITY_WORDS, np.uint64)
-    cells = ragged.expand(sizes)[0] * _PARITY_WORDS + ((shingles >> 6) % _PARITY_WORDS).view(np.int64)
-    np.bitwise_xor.at(parities, cells, 1 << (shingles & 63))
-    return (
-        batch["text_id"],
-        batch["own_segments"],
-        sizes,
-        pa.LargeListArray.from_arrays(ragged.offsets_of(sizes), shingles.view(np.int64)),
-        pa.FixedSizeListArray.from_arrays(parities.view(np.int64), _PARITY_WORDS),
-    )
-
-
-def _index_entries(similarity: Similarity, sets: pa.RecordBatch, wanted: np.ndarray | None) -> batches.Columns:
-    """The key of every segment, empty ones included, and of every segment less one of its shingles."""
-    sizes = sets["size"].to_numpy().astype(np.int64)
-    parts = _Segmented(sets["shingles"].flatten().to_numpy().view(np.uint64), sizes, similarity)
-    keys = np.concatenate([parts.keys, parts.keys[parts.segment_of_shingle] - parts.shingles]) >> 1
-    chosen = np.arange(len(keys)) if wanted is None else np.flatnonzero(may_be_among(keys, wanted))
-    segments = np.concatenate([np.arange(len(parts.keys)), parts.segment_of_shingle])[chosen]
-    splits = parts.split_of_segment[segments]
-    owner = [sets["text_id"].to_numpy()[parts.rows], sizes[parts.rows], parts.bands, parts.counts]
-    return keys[chosen], chosen < len(parts.keys), parts.numbers[segments], *(column[splits] for column in owner)
-
-
-def _shared_entries(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The entries whose key can lead to another text, with the lengths of that key's two index lists.
-
-    A set is ``indexed`` in its own band only; in a lower one it merely looks for smaller partners.
-    """
-
-    def entries(wanted: Broadcast | None) -> DataFrame:
-        def generate(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-            for block in batches.blocks(partition, batches.SLICE_BYTES // 8, of="shingles"):
-                yield _index_entries(similarity, block, wanted and wanted.value)
-
-        schema = "key long, whole boolean, segment int, text_id long, size int, band int, segments int"
-        generated = batches.map_partitions(sets.select("text_id", "size", "shingles"), generate, schema)
-        return generated.withColumn("indexed", F.col("size") <= F.col("band"))
-
-    whole, indexed = F.col("whole"), F.col("indexed")
-    counted = entries(None).groupBy("key").agg(
-        F.count_if(indexed & whole).alias("whole_list"),
-        F.count_if(indexed & ~whole).alias("deletion_list"),
-        (F.bool_or(whole) & (F.count("*") > 1)).alias("is_shared"),
-    )
-    lengths = scratch.table(counted.where("is_shared").drop("is_shared"), "lengths")
-    # Most entries are deletions that equal no segment. The bitmap keeps them out of the join's shuffle.
-    with key_bitmap(lengths, "key") as shared_keys:
-        return scratch.table(entries(shared_keys).join(lengths.hint("merge"), "key"), "entries")
-
-
-def _allocate_lookups(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The index lists that each text has to read. A deletion list is named by the complement of its key.
-
-    A segment offers two steps, each worth one difference: find equal segments, and then those one
-    deletion away. A text can spare all but ``H + 1`` steps and gives up the ones with the longest lists.
-    Steps that would find nothing cost nothing and need no row.
-    """
-    key, whole, whole_list = F.col("key"), F.col("whole"), F.col("whole_list")
-    owner = ["text_id", "band", "size", "segments"]
-    equal_length = F.when(whole, whole_list - F.col("indexed").cast("int")).otherwise(0)
-    near_length = F.when(whole, F.col("deletion_list")).otherwise(whole_list)
-    equal_lists = F.collect_list(F.when(equal_length > 0, key))
-    near_lists = F.collect_list(F.when(near_length > 0, F.when(whole, F.bitwise_not(key)).otherwise(key)))
-    # The second step counts only together with the first, so it must never look cheaper.
-    near_cost = F.greatest(F.sum(equal_length), F.sum(near_length))
-    steps = F.array(
-        F.struct(F.sum(equal_length).alias("cost"), F.lit(1).alias("step"), equal_lists.alias("lists")),
-        F.struct(near_cost.alias("cost"), F.lit(2).alias("step"), near_lists.alias("lists")),
-    )
-    dearest_first = Window.partitionBy(owner).orderBy(F.desc("cost"), F.desc("step"), F.desc("segment"))
-    spare = 2 * F.col("segments") - similarity.differences_to_smaller(F.col("size"), F.col("band")) - 1
-    return (
-        entries.repartition(*owner)
-        .groupBy(*owner, "segment")
-        .agg(steps.alias("steps"))
-        .select(*owner, "segment", F.inline("steps"))
-        .withColumn("is_needed", F.row_number().over(dearest_first) > spare)
-        .where("is_needed")
-        .select(F.explode("lists").alias("list"), "text_id")
-    )
-
-
-class _Index:
-    """The ``sizes`` of all distinct texts, the ``sets`` of those that may link, and the ``members`` of the lists.
-
-    A member either ``reads`` its ``list`` or stands in it. Every similar pair meets in some list,
-    the larger set as a reader.
-    """
-
-    def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
-        self._similarity, self.scratch = similarity, scratch
-        self.texts = distinct_texts(docs, scratch)
-        self.sizes = scratch.table(_screen(self.texts, similarity), "sizes")
-        suspects = self.texts.join(broadcast_if_small(self.sizes.where("may_link")), "text_id")
-        sets = batches.map_texts(
-            suspects.select("text_id", "own_segments", "text"),
-            partial(_sets_with_parities, similarity),
-            "text_id long, own_segments long, size int, shingles array<long>, parities array<long>",
-        )
-        self.sets = scratch.table(sets, "sets")
-        self._profiles = broadcast_if_small(self.sets.drop("shingles"))
-        entries = _shared_entries(self.sets, similarity, scratch)
-        lookups = scratch.table(_allocate_lookups(entries, similarity), "lookups")
-        name = F.when(F.col("whole"), F.col("key")).otherwise(F.bitwise_not("key"))
-        listed = entries.where("indexed").select(name.alias("list"), "text_id")
-        read = listed.join(broadcast_if_small(scratch.table(lookups.select("list").distinct(), "lists")), "list")
-        listed = scratch.table(read, "listed").withColumn("reads", F.lit(False))
-        self.members = lookups.withColumn("reads", F.lit(True)).unionByName(listed)
-
-    def with_profiles(self, members: DataFrame) -> DataFrame:
-        """Give members that have a ``component`` a ``profile``, all that is needed to compare them roughly."""
-        profile = F.struct("text_id", "component", "size", "own_segments", "parities").alias("profile")
-        return members.join(self._profiles, "text_id").select(*members.columns, profile)
-
-    def candidates(self, readers: DataFrame, listed: DataFrame, on: list[str]) -> DataFrame:
-        """The profiles of ``one`` reader and an ``other`` member that agree ``on`` some columns and may be similar.
-
-        Each differing shingle changes at most one parity bit, so most other pairs never leave the join.
-        Nor do pairs within a component.
-        """
-        top, bottom = self._similarity.ratio
-        one, other = F.col("one"), F.col("other")
-        flipped = sum(F.bit_count(one.parities[i].bitwiseXOR(other.parities[i])) for i in range(_PARITY_WORDS))
-        is_close = F.col("flipped") * (bottom + top) <= (one.size.cast("long") + other.size) * (bottom - top)
-        return (
-            readers.select(*on, F.col("profile").alias("one"))
-            .join(listed.select(*on, F.col("profile").alias("other")).hint("merge"), on)
-            .withColumn("flipped", flipped)
-            .where((one.component != other.component) & is_close)
-        )
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """Those pairs of a ``left`` and a ``right`` text whose sets are similar, with ``n_shared`` and ``n_union``."""
-        top, bottom = self._similarity.ratio
-        pairs = self.scratch.table(pairs, "candidates")
-        involved = broadcast_if_small(pairs.select(F.explode(F.array("left", "right")).alias("text_id")))
-        sets = self.sets.join(involved, "text_id", "left_semi").select("text_id", "shingles")
-        for side in ("left", "right"):
-            pairs = pairs.join(sets.toDF(side, f"{side}_set").hint("merge"), side)
-        return (
-            pairs.withColumn("n_shared", F.size(F.array_intersect("left_set", "right_set")).cast("long"))
-            .withColumn("n_union", F.size("left_set") + F.size("right_set") - F.col("n_shared"))
-            .where(F.col("n_shared") * bottom >= F.col("n_union") * top)
-            .drop("left_set", "right_set")
-        )
-
 
 def _ordered_pair(field: str, *names: str) -> list[Column]:
     """A field of both profiles of a candidate, the smaller value first."""
@@ -300,7 +24,7 @@ def _ordered_pair(field: str, *names: str) -> list[Column]:
     return [F.least(*values).alias(names[0]), F.greatest(*values).alias(names[1])]
 
 
-def _pivot_links(index: _Index, members: DataFrame, attempt: int) -> DataFrame:
+def _pivot_links(index: SegmentIndex, members: DataFrame, attempt: int) -> DataFrame:
     """Try to link each reader to one pivot. All lists rank pivots alike, so a group gathers around a few."""
 
     def best(profile: Column) -> Column:
@@ -315,7 +39,7 @@ def _pivot_links(index: _Index, members: DataFrame, attempt: int) -> DataFrame:
     return index.verified(chosen)
 
 
-def _remaining_links(index: _Index, members: DataFrame) -> DataFrame:
+def _remaining_links(index: SegmentIndex, members: DataFrame) -> DataFrame:
     """A link between every two components that have one.
 
     Readers outside a list's ``leading`` component meet everyone in it, and those inside only the outsiders.
@@ -351,7 +75,7 @@ def _unsettled_lists(members: DataFrame) -> DataFrame:
     )
 
 
-def _components(index: _Index, scratch: Scratch) -> DataFrame:
+def _components(index: SegmentIndex, scratch: Scratch) -> DataFrame:
     """Each linked text as a ``node`` with the ``root`` of its component; roots have no row.
 
     Comparing all members of a list would be quadratic in a large group of near copies. Readers first meet
@@ -384,7 +108,7 @@ def _components(index: _Index, scratch: Scratch) -> DataFrame:
 def _text_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A written table with each distinct text's group, by ``digest``."""
     with scratch_space(docs.sparkSession, "jaccard") as scratch:
-        index = _Index(docs, similarity, scratch)
+        index = SegmentIndex(docs, similarity, scratch)
         roots = _components(index, scratch).withColumnRenamed("node", "text_id")
         texts = index.texts.drop("text").join(index.sizes, "text_id").join(roots, "text_id", "left")
         texts = scratch.table(texts.withColumn("root", F.coalesce("root", "text_id")), "grouped")
@@ -436,7 +160,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     The answer itself is quadratic in the size of a group of near copies; :func:`group_near_duplicates` is not.
     """
     with scratch_space(docs.sparkSession, "jaccard") as scratch:
-        index = _Index(docs, similarity, scratch)
+        index = SegmentIndex(docs, similarity, scratch)
         members = index.with_profiles(index.members.withColumn("component", F.col("text_id")))
         candidates = index.candidates(members.where("reads"), members.where("NOT reads"), ["list"])
         links = index.verified(candidates.select(_ordered_pair("text_id", "left", "right")).distinct())
