@@ -1,3 +1,5 @@
+import base64
+import json
 import os
 import random
 import struct
@@ -5,12 +7,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm import corpora
-from tickertone.llm import bpe
+from tickertone.llm import bpe, vocabularies
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +29,14 @@ def library(vocabulary) -> Tokenizer:
 
 
 @pytest.fixture(scope="module")
-def codec(vocabulary) -> bpe.Codec:
-    return bpe.Codec(vocabulary.read_text(encoding="utf-8"))
+def codec(vocabulary) -> vocabularies.Codec:
+    return vocabularies.WordEndCodec(json.loads(vocabulary.read_bytes()))
+
+
+@pytest.fixture(scope="module")
+def byte_level(vocabulary) -> tuple[vocabularies.Codec, Tokenizer]:
+    path = vocabulary.with_name("byte_bpe_50k.json")
+    return vocabularies.ByteLevelCodec(json.loads(path.read_bytes())), Tokenizer.from_file(str(path))
 
 
 def assert_same_ids(codec, library, texts):
@@ -37,16 +46,45 @@ def assert_same_ids(codec, library, texts):
 
 FRAGMENTS = [
     *("<|endoftext|>", "<|startoftext|>", "<|", "</w>", "'s", "'LL"),
-    *("İ", "ΑΣ", "e\u0301", "\x1c", "\x85", "\xa0", " "),
+    *("İ", "ΑΣ", "e\u0301", "\x1c", "\x85", "\xa0", " ", "  ", "\n", "\t", "\x0b", " word"),
 ]
+TEXTS = st.lists(st.lists(st.text(max_size=8) | st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(texts=st.lists(st.lists(st.text(max_size=8) | st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
+@given(texts=TEXTS)
 def test_any_text_gets_the_library_s_ids(codec, library, texts):
     assert_same_ids(codec, library, texts)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(texts=TEXTS)
+def test_byte_level_ids_are_the_library_s_and_restore_any_text(byte_level, texts):
+    codec, library = byte_level
+    assert_same_ids(codec, library, texts)
+    assert codec.decode(codec.encode(pa.array(texts))).to_pylist() == texts
+
+
+def test_byte_level_ids_that_end_within_a_character_decode_as_in_the_library(byte_level):
+    codec, library = byte_level
+    generator = random.Random(3)
+    lists = [generator.choices(range(300), k=6) for _ in range(2000)]
+    assert codec.decode(pa.array(lists)).to_pylist() == library.decode_batch(lists, skip_special_tokens=False)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_a_file_of_ranks_gives_the_ids_of_its_own_library(vocabulary, name):
+    lines = vocabulary.with_name(name).read_text()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines.splitlines())}
+    pattern = vocabularies.BYTE_LEVEL_PATTERN.pattern
+    library = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    generator, entries = random.Random(4), [token.decode(errors="ignore") for token in ranks]
+    texts = [*entries, *("".join(generator.choices(entries, k=4)) for _ in range(10_000))]
+    codec = vocabularies.ByteLevelCodec(vocabularies.definition_from_ranks(lines))
+    found = codec.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found, strict=True) if ids != library.encode_ordinary(text)] == []
+
+
 def test_runs_glued_tokens_and_every_latin_character_get_the_library_s_ids(codec, library):
     generator = random.Random(1)
     entries = sorted(name.removesuffix("</w>") for name in library.get_vocab() if name.isascii())
@@ -72,6 +110,16 @@ def test_decoding_skips_null_and_unknown_ids(spark, library):
     assert [row.decoded for row in bpe.decode(lists).collect()] == [library.decode([5, 49407], False), ""]
 
 
-def test_another_kind_of_vocabulary_is_refused(spark, vocabulary):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"])
+def test_byte_level_vocabularies_restore_odd_rows_on_spark(spark, vocabulary, name):
+    documents, path = corpora.odd_documents(random.Random(5)), str(vocabulary.with_name(name))
+    rows = bpe.decode(bpe.encode(corpora.frame(spark, documents), path), path).collect()
+    assert len(rows) == len(documents) and all(row.decoded == (row.text or "") for row in rows)
+
+
+@pytest.mark.parametrize("name", [bpe.DEFAULT_VOCABULARY, "byte_bpe_50k.json"])
+def test_another_kind_of_vocabulary_is_refused(spark, vocabulary, tmp_path, name):
+    definition = json.loads(vocabulary.with_name(name).read_bytes()) | {"normalizer": {"type": "NFKD"}}
+    (tmp_path / name).write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="word-end"):
-        bpe.encode(corpora.frame(spark, []), str(vocabulary.with_name("byte_bpe_50k.json")))
+        bpe.encode(corpora.frame(spark, []), str(tmp_path / name))

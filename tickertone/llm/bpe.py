@@ -1,222 +1,52 @@
-"""Exact byte-pair encoding by dynamic programming over prefixes, and decoding.
+"""Exact byte-pair encoding and decoding of whole texts.
 
-Dropping the last token of a word's encoding leaves the encoding of the remaining prefix, and a
-sequence of tokens is an encoding exactly if each neighbouring pair is one. So of all the tokens that
-end at a position, which an Aho-Corasick automaton lists, just one is compatible with the last token
-of the prefix before it. Storing that token for every prefix and following the pointers back gives
-the ids in linear time (van Antwerpen and Neubeck, *So many tokens, so little time*, 2024).
-
-The vocabulary is a ``tokenizers`` file of the word-end kind: it lower-cases, drops white space and
-marks the last symbol of each word. Arrow splits a batch at white space and keeps each distinct chunk
-once, so that Python sees only those. Nothing is shuffled.
+The vocabulary is broadcast and nothing is shuffled. Each Python worker builds one
+:class:`~tickertone.llm.vocabularies.Codec` from it, whose words are encoded by the dynamic programme
+of :mod:`~tickertone.llm.prefix_encoder`.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import os
-import re
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
-from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tickertone.llm import batches, ragged
+from tickertone.llm.prefix_encoder import ID_TYPE
 from tickertone.llm.texts import readable_text
+from tickertone.llm.vocabularies import Codec, codec_kind, definition_from_ranks
 from tickertone.sources import files
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 MAX_VOCABULARY_BYTES = 64 << 20
 
-# The preparation steps that a vocabulary file must declare.
-_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-
-# Byte-level vocabularies write these bytes as themselves, and the others as the characters from 256 on.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)))}
-# The automaton sees the last symbol of a word as a character of its own, this much further on.
-_WORD_END_SHIFT = 512
-
 _SLICE_BYTES = 4 << 20
-_CACHED_WORDS = 300_000
-_ID_TYPE = np.dtype("<u4")
-
-
-def _ending_word(symbols: str) -> str:
-    return symbols[:-1] + chr(ord(symbols[-1]) + _WORD_END_SHIFT)
-
-
-class _WordEncoder:
-    """Encodes one word. Tokens are numbered by age: the single symbols first, then the merges by rank."""
-
-    def __init__(self, model: dict) -> None:
-        suffix = model["end_of_word_suffix"]
-        spelling = {
-            name: _ending_word(name.removesuffix(suffix)) if name.endswith(suffix) else name for name in model["vocab"]
-        }
-        names = [name for name in spelling if len(spelling[name]) == 1]
-        if len(names) != 2 * 256:
-            raise ValueError("The vocabulary must hold every byte, both inside a word and at its end")
-        self._parts: list[tuple[int, int] | None] = [None] * len(names)
-        self._merges_after: list[dict[int, int]] = [{} for _ in names]
-        tokens = {name: token for token, name in enumerate(names)}
-        for merge in model["merges"]:
-            first, second = merge.split(" ") if isinstance(merge, str) else merge
-            left, right = tokens.get(first), tokens.get(second)
-            # A merge never fires if an older one always takes the symbols at its seam first.
-            if left is not None and right is not None and self._compatible(left, right):
-                tokens[first + second] = self._merges_after[left][right] = len(names)
-                names.append(first + second)
-                self._parts.append((left, right))
-                self._merges_after.append({})
-        self._lengths = [len(spelling[name]) for name in names]
-        self._ids = [model["vocab"][name].to_bytes(_ID_TYPE.itemsize, "little") for name in names]
-        self._suffixes = Automaton()
-        for token, name in enumerate(names):
-            self._suffixes.add_word(spelling[name], token)
-        self._suffixes.make_automaton()
-
-    def _compatible(self, left: int, right: int) -> bool:
-        """Whether two tokens stay apart when their symbols are encoded together.
-
-        Their merges are undone from the youngest to the oldest. At no point may the two parts that
-        meet at the seam have a merge that would have fired before the one just undone.
-        """
-        merges_after, parts, undone = self._merges_after, self._parts, math.inf
-        while merges_after[left].get(right, undone) >= undone:
-            if left > right:
-                if not parts[left]:
-                    return True
-                undone, left = left, parts[left][1]
-            elif not parts[right]:
-                return True
-            else:
-                # Of two equal merges the left one fires first, and the seam lies left of this one.
-                undone, right = right + 1, parts[right][0]
-        return False
-
-    def encode(self, symbols: str) -> bytes:
-        """The packed ids of a word written in byte characters."""
-        lengths, compatible = self._lengths, self._compatible
-        last_tokens, solved = [], -1
-        for end, token in self._suffixes.iter(_ending_word(symbols)):
-            if end > solved and ((before := end - lengths[token]) < 0 or compatible(last_tokens[before], token)):
-                last_tokens.append(token)
-                solved = end
-        ids = []
-        while solved >= 0:
-            token = last_tokens[solved]
-            ids.append(self._ids[token])
-            solved -= lengths[token]
-        ids.reverse()
-        return b"".join(ids)
-
-
-def _require_word_end_kind(definition: dict) -> None:
-    model, steps = definition["model"], (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
-    flags = ("normalized", "single_word", "lstrip", "rstrip")
-    supported = (
-        model.get("end_of_word_suffix")
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        and (definition["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-        and [step["type"] for step in steps] == ["Split", "ByteLevel"]
-        and steps[0]["pattern"] == {"Regex": _WORD_PATTERN}
-        and not (steps[1]["add_prefix_space"] or steps[1]["use_regex"] or definition["decoder"])
-        and not any(added[flag] for added in definition["added_tokens"] for flag in flags)
-        and not any(re.search(r"\s", added["content"]) for added in definition["added_tokens"])
-    )
-    if not supported:
-        raise ValueError("Only lower-casing byte-level vocabularies with a word-end suffix are supported")
-
-
-class Codec:
-    """Encodes and decodes Arrow arrays with the vocabulary that the JSON ``definition`` describes."""
-
-    def __init__(self, definition: str) -> None:
-        parsed = json.loads(definition)
-        added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-        names = {number: name for name, number in (parsed["model"]["vocab"] | added).items()}
-        self._names = pa.array([names.get(number) for number in range(max(names) + 1)], pa.string())
-        self._added = {name: number.to_bytes(_ID_TYPE.itemsize, "little") for name, number in added.items()}
-        any_added = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
-        self._split_at_added = re.compile(f"({any_added})").split
-        # Unicode versions agree on the Latin blocks. Other text is prepared by the tables of the file's own library.
-        self._needs_library = re.compile(rf"[^\x21-\x7E\xA1-\u024F]|{any_added}").search
-        without_merges = parsed | {"model": parsed["model"] | {"vocab": {}, "merges": []}}
-        self._library = Tokenizer.from_str(json.dumps(without_merges))
-        self._latin_words = regex.compile(_WORD_PATTERN).findall
-        self._encode_word = lru_cache(_CACHED_WORDS)(_WordEncoder(parsed["model"]).encode)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        """The packed ids of text without ASCII white space."""
-        if not self._needs_library(chunk):
-            words = self._latin_words(chunk.lower())
-            if not chunk.isascii():
-                words = [word.encode().decode("latin-1").translate(_BYTE_CHARACTERS) for word in words]
-            return b"".join(map(self._encode_word, words))
-        ids = []
-        for part in self._split_at_added(chunk):
-            if part in self._added:
-                ids.append(self._added[part])
-            else:
-                words = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(part))
-                ids += [self._encode_word(word) for word, _ in words]
-        return b"".join(ids)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        chunks = pc.ascii_split_whitespace(texts)
-        distinct = chunks.flatten().dictionary_encode()
-        packed = pa.array(map(self._encode_chunk, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        data, offsets = ragged.flat_bytes(packed.take(distinct.indices))
-        starts = offsets[chunks.offsets.to_numpy()] // _ID_TYPE.itemsize
-        return pa.ListArray.from_arrays(starts.astype(np.int32), data.view(_ID_TYPE).astype(np.int32))
-
-    def decode(self, token_ids: pa.ListArray) -> pa.Array:
-        """Each list's token names, joined by spaces. Null and unknown ids are skipped."""
-        ids = token_ids.flatten().fill_null(-1).to_numpy()
-        names = self._names.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._names))))
-        offsets = ragged.offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())
-        if names.null_count:
-            offsets = ragged.offsets_of(names.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        return pc.binary_join(pa.LargeListArray.from_arrays(offsets, names.drop_null()), " ")
-
-    def round_trip(self, texts: pa.Array) -> batches.Columns:
-        """Each text's ids as little-endian 32-bit integers, and what they decode to."""
-        token_ids = self.encode(texts)
-        data = token_ids.flatten().to_numpy().astype(_ID_TYPE).view(np.uint8)
-        offsets = token_ids.offsets.to_numpy().astype(np.int64) * _ID_TYPE.itemsize
-        return ragged.binary_rows(data, offsets), self.decode(token_ids)
 
 
 @lru_cache(1)
 def _worker_codec(definition: str) -> Codec:
     """The codec of this Python worker, whose tables and word cache serve all its tasks."""
-    return Codec(definition)
+    parsed = json.loads(definition)
+    return codec_kind(parsed)(parsed)
 
 
 def _read_vocabulary(spark: SparkSession, path: str | None) -> str:
+    """A supported vocabulary as the JSON of a ``tokenizers`` file."""
     path = str(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    definition = files.read_text(spark, path) if "://" in path else Path(path).read_text(encoding="utf-8")
-    if definition is None:
+    content = files.read_text(spark, path) if "://" in path else Path(path).read_text(encoding="utf-8")
+    if content is None:
         raise FileNotFoundError(path)
+    definition = json.dumps(definition_from_ranks(content)) if path.endswith(".tiktoken") else content
     if len(definition) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to broadcast")
-    _require_word_end_kind(json.loads(definition))
+    codec_kind(json.loads(definition))
     return definition
 
 
@@ -229,11 +59,18 @@ def _with_codec(
     )
 
 
+def _packed_and_decoded(codec: Codec, texts: pa.Array) -> batches.Columns:
+    token_ids = codec.encode(texts)
+    data = token_ids.flatten().to_numpy().astype(ID_TYPE).view(np.uint8)
+    offsets = token_ids.offsets.to_numpy().astype(np.int64) * ID_TYPE.itemsize
+    return ragged.binary_rows(data, offsets), codec.decode(token_ids)
+
+
 def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add the ``token_ids`` of each whole text: none for a null text, and no markers beyond those it spells out.
 
-    ``vocabulary`` is a local path or a URL that Spark can read. It defaults to ``DEFAULT_VOCABULARY``
-    in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    ``vocabulary`` is a ``tokenizers`` file or a ``.tiktoken`` file of ranks, at a local path or a URL that Spark
+    can read. It defaults to ``DEFAULT_VOCABULARY`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     return _with_codec(
         docs, vocabulary, readable_text(), lambda codec, texts: [codec.encode(texts)], "token_ids array<int>"
@@ -241,9 +78,9 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 
 def decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Add ``decoded``: the vocabulary entries of ``token_ids``, word-end marks included, joined by spaces.
+    """Add ``decoded``, the text of ``token_ids``. A null list gives an empty text; null or unknown ids are skipped.
 
-    A null list gives an empty text, and null or unknown ids are skipped.
+    A byte-level vocabulary restores the text exactly. A word-end one gives its entries, joined by spaces.
     """
     return _with_codec(docs, vocabulary, F.col("token_ids"), lambda codec, ids: [codec.decode(ids)], "decoded string")
 
@@ -253,4 +90,4 @@ def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     The latter holds the ids as little-endian unsigned 32-bit integers, the layout of a training shard.
     """
-    return _with_codec(docs, vocabulary, readable_text(), Codec.round_trip, "token_bytes binary, decoded string")
+    return _with_codec(docs, vocabulary, readable_text(), _packed_and_decoded, "token_bytes binary, decoded string")
