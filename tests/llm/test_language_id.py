@@ -56,7 +56,18 @@ def test_the_score_is_the_naive_bayes_posterior(spark):
     model = train(spark, training, features=features)
     row = language_id.identify_language(corpora.frame(spark, [(1, "RI!")]), model).first()
     assert row.lang_pred == max(likelihood, key=likelihood.get)
-    assert row.score == pytest.approx(max(likelihood.values()) / sum(likelihood.values()), rel=1e-4)
+    unknown = 0.01 * math.prod(1 / (2**20 - 1) for _ in ngrams("ri"))
+    assert row.score == pytest.approx(max(likelihood.values()) / (sum(likelihood.values()) + unknown), rel=1e-4)
+
+
+def test_an_unlearned_script_gets_a_learned_language_but_no_confidence(spark):
+    generator = random.Random(2)
+    model = train(spark, list(labelled_texts(generator, 300)))
+    known, _ = next(labelled_texts(generator, 1))
+    texts = ["Ο καιρός είναι καλός σήμερα", "今天的天气很好", f"{known} καιρός"]
+    rows = language_id.identify_language(corpora.frame(spark, list(enumerate(texts))), model).sort("doc_id").collect()
+    assert all(row.lang_pred in SYLLABLES for row in rows)
+    assert [row.score for row in rows] == pytest.approx([0, 0, 1], abs=1e-6)
 
 
 def test_a_tie_goes_to_the_first_language_and_no_labels_give_no_language(spark):

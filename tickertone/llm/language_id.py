@@ -3,6 +3,9 @@
 Training counts the n-grams of every labelled text on the executors and sums the counts by language
 and hash bucket. The model is a matrix of log probabilities whose size does not depend on the corpus.
 It is broadcast, and each batch of texts is multiplied with it as a sparse matrix of n-gram occurrences.
+
+Among the learned languages alone, even a text in another script would have a certain winner. So they
+also compete with an unknown language, to which all n-grams are equally likely.
 """
 
 from __future__ import annotations
@@ -75,12 +78,16 @@ class NgramHashing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, its log prior and a row with the log probability of every bucket."""
+    """For each language, its log prior and a row with the log probability of every bucket.
+
+    ``unknown_odds`` are the prior odds that a text is in none of the languages.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
     features: NgramHashing
+    unknown_odds: float
 
     def predict(self, texts: pa.Array) -> batches.Columns:
         """The likeliest language of each text, and its posterior probability."""
@@ -88,10 +95,15 @@ class LanguageModel:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         code_points, starts = _code_points(texts)
         evidence = np.repeat(self.log_priors[:, None], len(texts), axis=1)
+        ngrams = np.zeros(len(texts), np.int64)
         for buckets in self.features.buckets(code_points):
+            ngrams += np.add.reduceat(buckets != _NO_FEATURE, starts, dtype=np.int64)
             for totals, weights in zip(evidence, self.log_probabilities, strict=True):
                 totals += np.add.reduceat(weights.take(buckets), starts, dtype=np.float64)
-        posterior = 1.0 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+        unknown = np.log(self.unknown_odds) - ngrams * np.log(self.log_probabilities.shape[1] - 1)
+        rivals = np.vstack([evidence, unknown])
+        likelihoods = np.exp(rivals - rivals.max(axis=0))
+        posterior = likelihoods[:-1].max(axis=0) / likelihoods.sum(axis=0)
         has_letter = np.logical_or.reduceat(_character_tables()[1][code_points], starts)
         choice = np.where(has_letter, evidence.argmax(axis=0), len(self.languages))
         return pa.array([*self.languages, UNDETERMINED]).take(choice), posterior * has_letter
@@ -119,13 +131,15 @@ def _bucket_counts(labelled: DataFrame, features: NgramHashing) -> DataFrame:
 
 
 def train_language_id(
-    docs: DataFrame, features: NgramHashing = NgramHashing(), smoothing: float = 0.1
+    docs: DataFrame, features: NgramHashing = NgramHashing(), smoothing: float = 0.1, unknown_odds: float = 0.01
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every row whose ``lang`` is not null. Repeated rows count each time.
 
     Without such rows the model knows no language. Labels so numerous that the matrix would exceed
     ``MAX_MODEL_BYTES`` are refused; the default features allow 256.
     """
+    if smoothing <= 0 or unknown_odds <= 0:
+        raise ValueError(f"smoothing and unknown_odds must be positive, got {smoothing} and {unknown_odds}")
     labelled = docs.select(F.col("lang").cast("string"), readable_text().alias("text")).where("lang IS NOT NULL")
     width = 1 << features.bits
     most_languages = MAX_MODEL_BYTES // (4 * width)
@@ -141,14 +155,16 @@ def train_language_id(
     counts += smoothing
     counts /= counts[:, 1:].sum(axis=1, keepdims=True, dtype=np.float64)
     counts[:, _NO_FEATURE] = 1.0
-    return LanguageModel(tuple(languages), np.log(documents / documents.sum()), np.log(counts, out=counts), features)
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel(tuple(languages), log_priors, np.log(counts, out=counts), features, unknown_odds)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score``, judged from the whole text alone.
 
     A text that is null or has no letter gets ``und`` and a score of 0, as does every text if the
-    model knows no language. Ties go to the language that sorts first. Nothing is shuffled.
+    model knows no language. A text unlike all learned languages gets the least unlike one, with a score
+    near 0. Ties go to the language that sorts first. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return batches.with_computed_columns(
