@@ -55,6 +55,12 @@ def test_plain_spans_equal_the_backtracking_patterns_on_dense_noise():
         ("email", "jo AT example.com"),
         ("email", "jo @ example . com"),
         ("email", "jo&#64;example&#46;com"),
+        ("email", "".join(f"&#{ord(character):03};" for character in "jo@example.com")),
+        ("email", "".join(f"&#x{ord(character):X};" for character in "jo@example.com")),
+        ("email", "jo&commat;example&period;com"),
+        ("email", "jo%40example%2Ecom"),
+        ("email", "jo_at_example_dot_com"),
+        ("email", "jo-at-mail-dot-example-dot-org"),
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "jо@еxаmple.com"),
         ("email", "jo\u200b@exam\u00adple.com"),
@@ -67,6 +73,7 @@ def test_plain_spans_equal_the_backtracking_patterns_on_dense_noise():
         ("card", "𝟒𝟏𝟏𝟏–١١١١–１１１１–1111"),
         ("phone", "plus one (two zero two) five five five, zero one nine nine"),
         ("phone", "＋1 202 555 ０１９９"),
+        ("phone", "%2B12025550199"),
     ],
 )
 def test_a_disguise_is_mapped_back_to_exactly_its_source_characters(kind, disguised):
@@ -80,6 +87,7 @@ def test_a_disguise_is_mapped_back_to_exactly_its_source_characters(kind, disgui
     "text",
     [
         "Look at the dot com years.",
+        "Polka-dot-print curtains are 40% off on stay-at-home.example &#8212; really&#1;&#9999999;",
         "It is available at example.com for one or two days.",
         "We met at noon. Then one, two, three people left at 10.30.",
         "Версия 1.2.3 и номер 4111 1111 1111 1112, адрес 300.1.1.1",
@@ -97,7 +105,7 @@ def test_numbers_that_run_together_are_told_apart():
 
 def test_long_runs_take_linear_time():
     started = time.process_time()
-    for unit in ("a", "1", "1 ", " ", "a.", "one ", " at a dot", "+1"):
+    for unit in ("a", "1", "1 ", " ", "a.", "one ", " at a dot", "+1", "-at-a-dot", "&#49;"):
         found_in(unit * 50_000 + "@")
     assert time.process_time() - started < 20
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import html
 import re
 import sys
 import unicodedata
@@ -33,6 +34,7 @@ _TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|ca|au|de|fr|es
 _BETWEEN_DIGITS = r"[ ().,0-9-]{0,24}"
 _WHOLE_NUMBER = re.compile(r"\b(?:[0-9]{13,19}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.?[0-9])")
 _SPACE_IN_NUMBER = re.compile(r"(?<=[0-9.]) [0-9]")
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus);|%(?:40|2[BbEe])")
 
 
 def _bracketed(names: str) -> str:
@@ -41,11 +43,14 @@ def _bracketed(names: str) -> str:
 
 _MARKED_AT = _bracketed("at|@|arroba|arobase")
 _MARKED_DOT = _bracketed(r"dot|\.|punkt|point|punto")
-_DISGUISED_DOT = rf" {{0,3}}{_MARKED_DOT} {{0,3}}|&#46;| dot | \. "
-_SPELLED_DOMAIN = rf"(?:[a-z0-9.-]{{1,63}}(?:{_DISGUISED_DOT})){{1,5}}(?:{_TOP_LEVEL_DOMAINS})\b"
+_SPELLED_DOT = " dot |_dot_|-dot-"
+_DISGUISED_DOT = rf" {{0,3}}{_MARKED_DOT} {{0,3}}|{_SPELLED_DOT}| \. "
+# A label ends for good at its first disguised dot. Trying the later ones too would multiply the work per label.
+_SPELLED_DOMAIN = rf"(?>[a-z0-9.-]{{1,63}}?(?:{_DISGUISED_DOT})){{1,5}}(?:{_TOP_LEVEL_DOMAINS})\b"
 _PLAIN_DOMAIN = rf"(?:[a-z0-9-]{{1,63}}\.){{1,5}}(?:{_TOP_LEVEL_DOMAINS})\b"
 _DISGUISED_AT = (
-    rf" {{0,3}}{_MARKED_AT} {{0,3}}|&#64;|%40"
+    rf" {{0,3}}{_MARKED_AT} {{0,3}}"
+    rf"|(?:_at_|-at-)(?={_SPELLED_DOMAIN})"
     rf"| (?:at|@) (?!(?:the|a) )(?={_SPELLED_DOMAIN})"
     rf"|(?-i: (?:AT|@) (?={_PLAIN_DOMAIN}))"
 )
@@ -54,7 +59,7 @@ _DISGUISED_AT = (
 MAY_HIDE_IDENTIFIER = "|".join(
     [
         r"[^\x00-\x7F\xC0-\xFF]",
-        rf"(?i:{_MARKED_AT}|{_MARKED_DOT}| dot )| \. | AT ",
+        rf"(?i:{_MARKED_AT}|{_MARKED_DOT}|{_SPELLED_DOT})| \. | AT |&commat;",
         *(rf"(?i:\b(?:{names})(?:{_BETWEEN_DIGITS}(?:{names}))+\b)" for names in _DIGIT_NAMES),
     ]
 )
@@ -84,6 +89,12 @@ def _drop_invisible(text: str) -> Iterator[Edit]:
     return ((*found.span(), "") for found in _character_forms()[1].finditer(text))
 
 
+def _read_escapes(text: str) -> Iterator[Edit]:
+    """HTML character references, and the percent escapes of the at sign, plus and dot."""
+    for found in _ESCAPE.finditer(text):
+        yield *found.span(), chr(int(found[0][1:], 16)) if found[0].startswith("%") else html.unescape(found[0])
+
+
 def _replace(pattern: str, replacement: str, text: str) -> Iterator[Edit]:
     return ((*found.span(), replacement) for found in re.finditer(pattern, text, re.IGNORECASE))
 
@@ -111,6 +122,7 @@ def _separate_numbers(text: str) -> Iterator[Edit]:
 
 
 _TRANSDUCERS: tuple[Transducer, ...] = (
+    _read_escapes,
     _drop_invisible,
     partial(_replace, _DISGUISED_AT, "@"),
     partial(_replace, _DISGUISED_DOT, "."),
@@ -144,7 +156,7 @@ class _Rewrite:
 
 
 class Deobfuscated:
-    """A ``text`` without homoglyphs, invisible characters, spelled digits and disguised at signs and dots."""
+    """A ``text`` without homoglyphs, escapes, invisible characters, spelled digits or disguised at signs and dots."""
 
     def __init__(self, source: str) -> None:
         # Homoglyphs are replaced one for one, which moves no offset.
