@@ -44,6 +44,15 @@ def test_recall_against_brute_force_on_directions_without_structure(spark, monke
     assert len(found) == 500 and hits >= 0.9 * 5 * 500
 
 
+def test_the_number_of_tables_searched_at_once_does_not_change_the_result(spark, monkeypatch):
+    vectors = frame(spark, enumerate(np.random.default_rng(3).normal(size=(1500, 32))))
+    results = []
+    for bytes_per_pass in (0, 1 << 30):
+        monkeypatch.setattr(neighbours, "_BYTES_PER_PASS", bytes_per_pass)
+        results.append(search(vectors, vectors.where("vec_id % 10 = 0"), tables=5, recall=0.7))
+    assert len(results[0]) == 150 and results[0] == results[1]
+
+
 def test_copies_tie_by_id_and_a_crowded_bucket_loses_no_one(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_TILE_ROWS", 100)
     generator = np.random.default_rng(2)

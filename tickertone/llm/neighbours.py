@@ -14,11 +14,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickertone.llm import batches, ragged
@@ -30,6 +31,8 @@ _MOST_PROBES = 64
 _FEWEST_BITS = 6
 # No task multiplies more vectors by more queries than this at once.
 _TILE_ROWS = 2048
+# Every table shuffles a copy of all vectors. A pass takes as many tables as fit this much disk, and at least two.
+_BYTES_PER_PASS = 256 << 20
 _SLICE_VALUES = 1 << 16
 _MATCH = "query_id long, vec_id long, score double"
 
@@ -76,7 +79,10 @@ class CrossPolytopeTables:
             yield np.hstack([axes, -axes])
 
     def buckets(self, matrix: np.ndarray, probes: int) -> np.ndarray:
-        """By row and table, the ``probes`` nearest buckets, nearest first. The first is the row's own."""
+        """By row and table, the ``probes`` nearest buckets, nearest first. The first is the row's own.
+
+        A bucket's name is the number of its table followed by ``bits`` bits.
+        """
         by_table = []
         for table in range(self.tables):
             names, totals = np.full((len(matrix), 1), table), np.zeros((len(matrix), 1))
@@ -176,7 +182,7 @@ def _in_buckets(vectors: DataFrame, index: CrossPolytopeTables, probes: int, scr
 
 
 def _search(vectors: DataFrame, queries: DataFrame, index: CrossPolytopeTables, k: int, scratch: Scratch) -> DataFrame:
-    """The best matches of each query within each bucket that it probes.
+    """The best matches of each query within each bucket that it probes, written a few tables at a time.
 
     A crowded bucket is cut into tiles: each side is divided by id and repeated for every part of the other.
     """
@@ -187,9 +193,9 @@ def _search(vectors: DataFrame, queries: DataFrame, index: CrossPolytopeTables,
     parts = [rows.groupBy("bucket").agg(F.ceil(F.count("*") / _TILE_ROWS).alias(side)) for side, rows in sides.items()]
     probed = broadcast_if_small(scratch.table(parts[0].join(parts[1], "bucket"), "tiles"))
 
-    def tiled(side: str, other: str) -> GroupedData:
+    def tiled(side: str, other: str, is_due: Column) -> GroupedData:
         own_part = F.pmod(F.xxhash64("vec_id", "embedding"), F.col(side))
-        rows = sides[side].join(probed, "bucket").withColumn(side, own_part)
+        rows = sides[side].where(is_due).join(probed, "bucket").withColumn(side, own_part)
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         return spread(rows, "bucket", *sides).groupBy("bucket", *sides)
 
@@ -201,7 +207,14 @@ def _search(vectors: DataFrame, queries: DataFrame, index: CrossPolytopeTables,
         one, other = ((side["vec_id"].to_numpy(), _matrix(side["embedding"], index.width)) for side in (asking, stored))
         return pa.table(batches.record_batch(_best_matches(*one, *other, k), types))
 
-    return tiled("query", "vector").cogroup(tiled("vector", "query")).applyInArrow(search_tile, _MATCH)
+    at_once = max(2, _BYTES_PER_PASS // (8 * index.width * max(vectors.count(), 1)))
+
+    def search_tables(first: int) -> DataFrame:
+        is_due = F.shiftright("bucket", index.bits).between(first, first + at_once - 1)
+        tiles = tiled("query", "vector", is_due).cogroup(tiled("vector", "query", is_due))
+        return scratch.table(tiles.applyInArrow(search_tile, _MATCH), "matches")
+
+    return reduce(DataFrame.union, map(search_tables, range(0, index.tables, at_once)))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
