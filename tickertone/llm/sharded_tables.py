@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 from typing import Protocol
@@ -31,6 +32,8 @@ BLOCK_BYTES = 3 << 19
 PARTIAL_COUNTS = "shard int, keys binary, counts binary"
 
 _COUNT_BYTES = 4
+# Questions take more disk than their texts, so the blocks ask in turns, each of which frees its shuffle.
+_TURNS = 3
 
 Shard = Sequence[np.ndarray]
 
@@ -185,10 +188,15 @@ class ShardedTable:
         numbered = blocks.withColumn("block_id", F.monotonically_increasing_id())
         blocks = scratch.table(numbered, "blocks", large_rows=True)
         message = "shard int, block_id long, content binary"
-        # A shard's own row has no block and therefore sorts ahead of the questions to it.
-        inbox = batches.map_partitions(blocks, send, message).unionByName(self.rows.select("shard", "content"), True)
-        ordered = _dealt_by_shard(inbox).sortWithinPartitions("shard", "block_id")
-        replies = scratch.table(batches.map_partitions(ordered, reply, message), "replies", large_rows=True)
+
+        def exchange(turn: int) -> DataFrame:
+            questions = batches.map_partitions(blocks.where(F.col("block_id") % _TURNS == turn), send, message)
+            # A shard's own row has no block and therefore sorts ahead of the questions to it.
+            inbox = questions.unionByName(self.rows.select("shard", "content"), allowMissingColumns=True)
+            ordered = _dealt_by_shard(inbox).sortWithinPartitions("shard", "block_id")
+            return scratch.table(batches.map_partitions(ordered, reply, message), "replies", large_rows=True)
+
+        replies = reduce(DataFrame.union, map(exchange, range(_TURNS)))
         in_key_order = F.sort_array(F.collect_list(F.struct("shard", "content"))).content.alias("replies")
         gathered = spread(replies, "block_id").groupBy("block_id").agg(in_key_order)
         return batches.map_partitions(blocks.join(gathered.hint("merge"), "block_id"), receive, schema)
