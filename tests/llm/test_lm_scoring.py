@@ -1,50 +1,60 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from tests.llm import corpora
-from tickertone.llm import hashing, lm_scoring
+from tickertone.llm import frequency_filter, hashing, lm_scoring, routing
 
 BOUNDARY = " "
+ESCAPE_WEIGHT = lm_scoring.Smoothing().escape_weight
 
 
 def padded(text):
     return [BOUNDARY, *corpora.split_words(corpora.lower_ascii(text)), BOUNDARY]
 
 
+def rounded(count, base):
+    """The rounded power of the base that is nearest to a count."""
+    below = int(math.log(count, base))
+    levels = (round(base**power) for power in range(max(below - 1, 0), below + 3))
+    return min(levels, key=lambda level: abs(math.log(level / count)))
+
+
 class ExactModel:
-    """The same model with its counts in a dictionary instead of a filter."""
+    """The same model with its counts in dictionaries instead of filters."""
 
     def __init__(self, texts):
-        self.counts = Counter(
-            tuple(tokens[end - order : end])
-            for tokens in map(padded, texts)
-            for end in range(2, len(tokens) + 1)
-            for order in range(1, min(end, 3) + 1)
-        )
-        self.words = {key: count for key, count in self.counts.items() if len(key) == 1}
-        self.mass = sum(self.words.values()) + 0.1 * (len(self.words) + 1)
-
-    def stored(self, ngram):
-        if len(ngram) == 1:
-            return self.counts[ngram]
-        quantised = int(2 ** (max(self.counts[ngram] - 1, 0).bit_length() - 0.5))
-        return min(quantised, self.stored(ngram[1:]), self.stored(ngram[:-1]))
+        self.following = defaultdict(Counter)
+        for tokens in map(padded, texts):
+            for place in range(1, len(tokens)):
+                for length in range(min(place, 2) + 1):
+                    self.following[tuple(tokens[place - length : place])][tokens[place]] += 1
+        self.words = self.following[()]
+        self.total = self.words.total() + 0.1 * (len(self.words) + 1)
+        self.mass = {
+            context: sum(rounded(count, 1.5) for count in counts.values()) for context, counts in self.following.items()
+        }
+
+    def probabilities(self, context, token):
+        """The token's probability without and with the context."""
+        probability = alone = (self.words[token] + 0.1) / self.total
+        candidates = len(self.words)
+        for known in (context[-length:] for length in range(1, len(context) + 1) if context[-length:] in self.mass):
+            counts = self.following[known]
+            successors = rounded(len(counts), 1.05)
+            phantoms = frequency_filter.FALSE_POSITIVE_RATE * max(candidates - successors, 0)
+            candidates = successors + phantoms
+            count, escape = counts[token] and rounded(counts[token], 1.5), ESCAPE_WEIGHT * candidates
+            probability = (count + escape * probability) / (rounded(self.mass[known], 1.05) + phantoms + escape)
+        return alone, probability
 
     def score(self, text):
-        tokens, base, score = padded(text), 0.0, 0.0
-        for end in range(2, len(tokens) + 1):
-            probability = (self.counts[(tokens[end - 1],)] + 0.1) / self.mass
-            base += math.log10(probability)
-            for order in range(2, min(end, 3) + 1):
-                ngram = tuple(tokens[end - order : end])
-                weight = 0.5 / (self.stored(ngram[:-1]) + 50)
-                probability = weight * self.stored(ngram) + (1 - weight * self.stored(ngram[:-1])) * probability
-            score += math.log10(probability)
-        return len(tokens) - 1, sum((token,) in self.words for token in tokens[1:]), base, score
+        tokens = padded(text)
+        pairs = [self.probabilities(tuple(tokens[max(at - 2, 0) : at]), tokens[at]) for at in range(1, len(tokens))]
+        return len(pairs), sum(token in self.words for token in tokens[1:]), *map(float, np.log10(pairs).sum(axis=0))
 
 
 def markov_text(generator, length):
@@ -56,9 +66,9 @@ def markov_text(generator, length):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("options", [{}, {"max_broadcast_bytes": 0}])
-def test_scores_follow_the_exact_model_over_several_shards(spark, monkeypatch, options):
+def test_scores_follow_the_exact_model_whether_it_is_broadcast_or_asked_through_relays(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_TEXT_BYTES_PER_SHARD", 50_000)
+    monkeypatch.setattr(routing, "MAX_FAN_OUT", 3)
     generator = random.Random(1)
     odd = [text for _, text in corpora.odd_documents(generator)]
     training = [*(markov_text(generator, 100) for _ in range(100)), markov_text(generator, 40_000), *odd]
@@ -66,15 +76,43 @@ def test_scores_follow_the_exact_model_over_several_shards(spark, monkeypatch, o
     unnamed = corpora.frame(spark, [(None, text) for text in training])
     model = lm_scoring.train_language_model(corpora.with_clashing_columns(unnamed))
     exact = ExactModel(training)
-    assert model.counts.shards > 3
-    assert (model.tokens, model.distinct_tokens) == (sum(exact.words.values()), len(exact.words))
+    assert model.tables[0].shards > 3
+    assert (model.tokens, model.distinct_tokens) == (exact.words.total(), len(exact.words))
     docs = corpora.with_clashing_columns(corpora.frame(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])]))
-    rows = lm_scoring.score_texts(docs, model, **options).collect()
+    rows = lm_scoring.score_texts(docs, model).collect()
     assert len(rows) == len(texts) + 2
     for row in rows:
         n_tokens, n_known, base, score = exact.score(texts[row.doc_id or 0])
         assert (row.n_tokens, row.n_known, row.base_score) == (n_tokens, n_known, pytest.approx(base))
         assert row.score == pytest.approx(score, rel=0.02)
+    assert Counter(lm_scoring.score_texts(docs.repartition(5), model, max_broadcast_bytes=0).collect()) == Counter(rows)
+
+
+def test_next_token_probabilities_sum_to_one_after_common_rare_and_unseen_contexts(spark):
+    words = [f"w{rank}" for rank in np.random.default_rng(4).zipf(1.4, 20_000)]
+    model = lm_scoring.train_language_model(corpora.frame(spark, [(0, " ".join(words))]))
+    pairs = [" ".join(pair) for pair, _ in Counter(zip(words, words[1:], strict=False)).most_common()]
+    common, rare, unseen = pairs[:5], pairs[-40:], ["never seen", "w1 unseen"]
+    # The empty word leaves the boundary to follow.
+    followers = [*set(words), "", "unknown"]
+    contexts = [*common, *rare, *unseen]
+    docs = corpora.frame(spark, [(n, f"{context} {word}") for n, context in enumerate(contexts) for word in followers])
+    scored = lm_scoring.score_texts(docs, model, per_token=True).selectExpr("doc_id", "pow(10, token_scores[2]) AS p")
+    errors = {contexts[number]: total - 1 for number, total in scored.groupBy("doc_id").sum("p").collect()}
+    assert all(abs(errors[context]) < 1e-9 for context in unseen)
+    assert all(abs(errors[context]) < 0.03 for context in common)
+    after_rare = np.array([errors[context] for context in rare])
+    assert abs(after_rare.mean()) < 0.03 and after_rare.std() < 0.5 / (1 + ESCAPE_WEIGHT)
+
+
+def test_an_ngram_seen_once_is_stored(spark):
+    generator = random.Random(5)
+    words = [f"w{number}" for number in range(500)]
+    model = lm_scoring.train_language_model(corpora.frame(spark, [(0, " ".join(words))]))
+    docs = corpora.frame(spark, [(1, " ".join(words)), (2, " ".join(generator.sample(words, len(words))))])
+    learned, shuffled = lm_scoring.score_texts(docs, model, per_token=True).sort("doc_id").collect()
+    assert min(learned.token_scores) > learned.base_score / learned.n_tokens + 0.5
+    assert shuffled.score < shuffled.base_score
 
 
 def test_held_out_text_scores_better_than_its_words_in_random_order(spark):
@@ -88,10 +126,18 @@ def test_held_out_text_scores_better_than_its_words_in_random_order(spark):
     assert first.score > 0.5 * first.base_score and second.score < second.base_score
 
 
-def test_the_filter_never_understates_a_code_and_seldom_overstates_one():
-    keys = np.sort(hashing.mix(np.arange(40_000)) << 1)
-    counts = np.random.default_rng(3).zipf(2.0, len(keys)).astype(np.uint64)
-    shard, *_ = lm_scoring._build_shard(iter([(keys, counts)]))
-    expected = np.array([int(2 ** (int(count - 1).bit_length() - 0.5)) for count in counts])
-    read = lm_scoring._stored_counts(shard, keys)
-    assert (read >= expected).all() and (read > expected).mean() < 0.01
+def test_the_filter_never_understates_a_code_and_errs_at_its_stated_rate():
+    keys, absent = np.split(hashing.mix(np.arange(1_040_000)), [40_000])
+    scale = frequency_filter.LogScale(1.05)
+    counts = np.random.default_rng(3).zipf(2.0, len(keys))
+    assert np.abs(scale.levels[scale.codes(counts)] / counts - 1).max() < 0.04
+    bloom = frequency_filter.build_filter(keys, scale.codes(counts))
+    excess = frequency_filter.read_codes(bloom, keys) - scale.codes(counts)
+    assert (excess >= 0).all() and (excess > 0).mean() < 0.01
+    false_positives = (frequency_filter.read_codes(bloom, absent) > 0).mean()
+    assert false_positives == pytest.approx(frequency_filter.FALSE_POSITIVE_RATE, rel=0.05)
+
+
+def test_settings_are_checked():
+    with pytest.raises(ValueError):
+        lm_scoring.Smoothing(order=0)

@@ -79,14 +79,18 @@ def test_quality_counts_equal_brute_force(spark, folder, texts):
 
 
 def test_repeated_bytes_equal_brute_force(spark, folder, texts):
+    sizes = {doc_id: len(text.encode()) for doc_id, text in texts.items()}
+    repeated = {doc_id: sizes[doc_id] - len(kept) for doc_id, _, kept in expected_spans(list(texts.items()), 300)}
     expected = [
-        (doc_id, len(texts[doc_id].encode()), sum(end - start for start, end in spans), len(spans), sha256(kept))
+        (doc_id, sizes[doc_id], sum(end - start for start, end in spans), len(spans), sha256(kept), repeated[doc_id])
         for doc_id, spans, kept in expected_spans(list(texts.items()), 400)
     ]
-    assert_same_rows(queries.repeated_bytes(spark, folder), expected)
+    rows = queries.repeated_bytes(spark, folder).collect()
+    assert_same_rows([row[:-1] for row in rows], expected)
+    assert all(0 <= len(row.kept_text.encode()) - row.n_bytes + row.n_removed <= 6 * row.n_spans for row in rows)
 
 
-def test_base_scores_equal_exact_counts(spark, folder, texts):
+def test_scores_follow_exact_counts_and_beat_the_base_on_held_out_texts(spark, folder, texts):
     model = ExactModel([text for doc_id, text in texts.items() if fold(doc_id, 10)])
     tokens = sum(model.words.values())
     scored = queries.language_model_scores(spark, folder)
@@ -94,6 +98,9 @@ def test_base_scores_equal_exact_counts(spark, folder, texts):
         scored.select("doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"),
         [(doc_id, fold(doc_id, 10) == 0, tokens, *model.score(text)[:3]) for doc_id, text in texts.items()],
     )
+    rows = scored.toPandas()
+    assert list(rows.score) == pytest.approx([model.score(texts[doc_id])[3] for doc_id in rows.doc_id], rel=0.02, abs=1)
+    assert rows.score[rows.held_out].sum() > rows.base_score[rows.held_out].sum()
 
 
 @needs_vocabulary

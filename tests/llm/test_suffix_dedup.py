@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.support import session_settings
-from tickertone.llm import staging, suffix_dedup
+from tickertone.llm import anchors, staging, suffix_dedup
 
 
 def expected_spans(documents, length):
@@ -55,6 +55,38 @@ def test_ranks_hold_across_tiny_batches_when_nothing_is_broadcast(spark, monkeyp
         assert_exact(spark, list(enumerate(texts)), length)
 
 
+def test_one_suffix_array_is_exact_for_several_lengths(spark):
+    generator = random.Random(2)
+    lengths, source = {"short": 24, "middle": 31, "long": 90}, "".join(generator.choices("abc", k=3000))
+
+    def piece():
+        start, period = generator.randrange(len(source)), generator.randrange(1, 12)
+        excerpt = source[start : start + generator.randrange(130)]
+        return generator.choice([excerpt, excerpt, excerpt[:period] * generator.randrange(700 // period)])
+
+    documents = [(number, "".join(piece() for _ in range(generator.randrange(5)))) for number in range(150)]
+    rows = suffix_dedup.find_repeats_by_length(corpora.frame(spark, documents), lengths).sort("doc_id").collect()
+    for name, length in lengths.items():
+        expected = [spans for _, spans, _ in expected_spans(documents, length)]
+        assert [tuple(map(tuple, row[name])) for row in rows] == expected
+
+
+def test_megabytes_of_one_character_need_few_suffixes_and_no_further_sorts(spark, monkeypatch):
+    sorted_rows, write = [], staging.Scratch.table
+
+    def counting(scratch, rows, name, large_rows=False):
+        table = write(scratch, rows, name, large_rows)
+        sorted_rows.extend([table.count()] if name == "ranks" else [])
+        return table
+
+    monkeypatch.setattr(staging.Scratch, "table", counting)
+    documents = [(1, f"<{'=' * 3_000_000}>"), (2, f"({'=' * 400})"), (3, f"[{'=' * 399}]"), (4, "-+" * 500_000)]
+    rows = suffix_dedup.find_repeated_bytes(corpora.frame(spark, documents)).drop("text").collect()
+    spans = {row.doc_id: list(map(tuple, row.repeated_spans)) for row in rows}
+    assert spans == {1: [(1, 3_000_001)], 2: [(1, 401)], 3: [], 4: [(0, 1_000_000)]}
+    assert len(sorted_rows) <= anchors.DOUBLINGS + 1 and max(sorted_rows) < 5000
+
+
 def test_removal_spares_half_covered_characters_and_leaves_other_texts_alone(spark):
     shared = "0123456789" + "abcdefghij"
     # The first characters share their last byte, and the last characters their first.

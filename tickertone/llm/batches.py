@@ -24,6 +24,7 @@ from tickertone.llm.texts import unique_name
 from tickertone.sources import files
 from tickertone.sources.workspace import scratch_folder
 
+Arrays = dict[str, np.ndarray]
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 # Arrays with an entry per byte of this much text stay within the processor's caches.
@@ -72,6 +73,18 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def dump_arrays(arrays: Arrays) -> bytes:
+    """Named arrays as one binary value."""
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    return content.getvalue()
+
+
+def load_arrays(content: bytes) -> Arrays:
+    """The arrays that :func:`dump_arrays` was given."""
+    return dict(np.load(io.BytesIO(content)))
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

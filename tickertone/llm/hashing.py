@@ -72,3 +72,18 @@ def sliding(values: np.ndarray, length: int, join=combine) -> np.ndarray:
         values = join(values[:-step], values[step:])
         covered += step
     return values
+
+
+class Substrings:
+    """Fingerprints of any stretches of some bytes, each in constant time, from the prefix sums of a polynomial."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        inverse = np.uint64(pow(int(_SECOND_MULTIPLIER), -1, 1 << 64))
+        self._inverse_powers = np.cumprod(np.broadcast_to(inverse, len(data) + 1))
+        self._sums = np.cumprod(np.broadcast_to(_SECOND_MULTIPLIER, len(data) + 1))
+        self._sums[1:] *= mix(np.arange(256)).take(data)
+        np.cumsum(self._sums, out=self._sums)
+
+    def fingerprints(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Values that depend on the bytes of each stretch but not on its place. They need mixing before use."""
+        return (self._sums[stops] - self._sums[starts]) * self._inverse_powers[starts]

@@ -1,18 +1,20 @@
-"""Scoring texts with an n-gram language model that is stored in a log-frequency Bloom filter.
+"""Scoring texts with an n-gram language model that is stored in log-frequency Bloom filters.
 
-An n-gram's count is quantised to its binary logarithm and written in unary: the filter holds
-``(n-gram, 1)``, ``(n-gram, 2)`` and so on up to that code, and probes read it back until one fails
-(Talbot and Osborne, *Smoothed Bloom Filter Language Models*, 2007). That takes under three bytes
-per n-gram. Single words, the model's last resort, are counted exactly.
+The filters hold the quantised count of every n-gram, those seen once included. For every context they also
+hold its *mass*, the sum of the quantised counts that follow it, and its number of distinct *successors*.
+Single tokens, the model's last resort, are counted exactly. The orders are interpolated after Witten and Bell::
 
-Longer n-grams have their counts discounted by one. The model scores the corpus that it learned
-from, and without the discount any gibberish would be predicted well by its own single occurrence.
+    p(token | context) = (count + escape * p(token | shorter context)) / (mass + escape)
+
+where ``escape`` is proportional to the successors. A false positive of a filter looks like one more successor
+seen once, and a large vocabulary gives every context many of those. Their expected number is therefore added
+to its mass and successors, so that the probabilities of what the filters really answer sum to 1.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -22,180 +24,212 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm import batches, hashing, ragged, sharded_tables
+from tickertone.llm import batches, hashing, ragged, routing, sharded_tables
+from tickertone.llm.frequency_filter import FALSE_POSITIVE_RATE, LogScale, build_filter, read_codes
+from tickertone.llm.routing import Route
 from tickertone.llm.sharded_tables import ShardedTable
-from tickertone.llm.staging import keep
+from tickertone.llm.staging import MAX_BROADCAST_BYTES, keep, scratch_space
 from tickertone.llm.texts import text_or_empty
 
-# Each entry sets this many bits within one 64-bit word, so a probe reads memory once. It errs 0.4% of the time.
-_BITS_PER_ENTRY = 16
-_BITS_SET = 6
 _TEXT_BYTES_PER_SHARD = 8 << 20
-_KEYS_PER_MERGE = 1 << 21
+# Rounding an n-gram's count does not change the sum of the probabilities; rounding its context's figures does.
+_COUNT_SCALE = LogScale(1.5)
+_CONTEXT_SCALE = LogScale(1.05)
+# An answer holds the codes of the mass and of the successors, of this many bits each, and above them the count.
+_CODE_BITS = 10
 
-# The boundary ends each text and is the context of its first word. The lowest bit of a key marks a single token.
+# The boundary ends each text and is the context of its first word.
 _BOUNDARY = hashing.GOLDEN_GAMMA
-_IS_TOKEN = np.uint64(1)
 
 
 @dataclass(frozen=True)
 class Smoothing:
     """How the orders up to ``order`` are interpolated.
 
-    A token's count is raised by ``pseudo_count``. A longer context seen ``c`` times gets the weight
-    ``context_weight * c / (c + context_prior)``, and the next shorter one gets the rest.
+    A token's count is raised by ``pseudo_count``. A context leaves ``escape_weight`` counts to the next shorter
+    one for each of its successors. Plain Witten-Bell smoothing has 1 there, which trusts single sightings too much.
     """
 
     order: int = 3
     pseudo_count: float = 0.1
-    context_weight: float = 0.5
-    context_prior: float = 50.0
+    escape_weight: float = 4.0
+
+    def __post_init__(self) -> None:
+        if min(self.order, self.pseudo_count, self.escape_weight) <= 0:
+            raise ValueError(f"All settings must be positive, got {self}")
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The counts, and the number of ``tokens`` and of ``distinct_tokens`` that they were learned from."""
+    """A table for each order, and the number of ``tokens`` and of ``distinct_tokens`` that they were learned from."""
 
-    counts: ShardedTable
+    tables: Sequence[ShardedTable]
     tokens: int
     distinct_tokens: int
     smoothing: Smoothing
 
 
-class _Ngrams:
-    """For every token of a block of texts, the keys of the n-grams that end with it, one row of ``grid`` per order.
+def _filter_keys(fingerprints: np.ndarray, shards: int) -> np.ndarray:
+    """Fingerprints cut to 32 bits beyond those that pick the shard, far more than a filter can tell apart."""
+    return fingerprints & ~np.uint64((1 << max(0, 32 - shards.bit_length())) - 1)
 
-    The keys of longer n-grams keep 32 bits beyond those that pick the shard, far more than the filter can tell apart.
-    """
 
-    def __init__(self, order: int, shards: int, texts: pa.Array) -> None:
-        words, offsets = hashing.word_fingerprints(texts, lower_ascii=True)
+class _Ngrams:
+    """For every token of a block of texts, the ``keys`` of the n-grams that end with it, if they ``exist``."""
+
+    def __init__(self, order: int, shards: int, block: pa.RecordBatch) -> None:
+        words, offsets = hashing.word_fingerprints(block["text"], lower_ascii=True)
         tokens = np.insert(words, offsets[1:], _BOUNDARY)
         self.offsets = offsets + np.arange(len(offsets))
-        kept_bits = ~np.uint64((1 << max(1, 32 - shards.bit_length())) - 1)
         ngrams = accumulate([tokens] * order, lambda shorter, last: hashing.combine(np.roll(shorter, 1), last))
-        self.grid = np.stack([next(ngrams) | _IS_TOKEN, *(ngram & kept_bits for ngram in ngrams)])
-        self.exists = ragged.expand(np.diff(self.offsets))[1] >= np.arange(order)[:, None] - 1
-
-
-def _count_partition(order: int, shards: int, partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-    for block in batches.blocks(partition, sharded_tables.BLOCK_BYTES):
-        ngrams = _Ngrams(order, shards, block["text"])
-        keys, counts = np.unique(ngrams.grid[ngrams.exists], return_counts=True)
-        yield sharded_tables.partial_counts(sharded_tables.shard_of(keys, shards), keys, counts)
-
-
-def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts, strict=True))
-    ascending = np.argsort(keys, kind="stable")
-    keys = keys[ascending]
-    runs = ragged.run_offsets(keys)[:-1]
-    return keys[runs], np.add.reduceat(counts[ascending], runs)
-
-
-def _filter_bits(keys: np.ndarray, code: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of the filter that stands for each key at one code, and the bits within it."""
-    hashes = hashing.combine(keys, code)
-    masks = np.zeros(len(keys), np.uint64)
-    for shift in range(0, 6 * _BITS_SET, 6):
-        masks |= 1 << (hashes >> shift & 63)
-    return ((hashes >> 36) * words >> 28).view(np.int64), masks
-
-
-def _build_shard(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple:
-    """A shard's sorted tokens, their counts and its filter; then its number of tokens and of distinct ones."""
-    pending, unmerged = [], 0
-    for part in parts:
-        pending.append(part)
-        unmerged += len(part[0])
-        if unmerged > _KEYS_PER_MERGE:
-            pending, unmerged = [_add_up(pending)], 0
-    keys, counts = _add_up(pending)
-    is_token = keys & _IS_TOKEN > 0
-    is_stored = ~is_token & (counts > 1)
-    ngrams, codes = keys[is_stored], np.frexp(counts[is_stored] - 1)[1]
-    bloom = np.zeros(int(codes.sum()) * _BITS_PER_ENTRY // 64 + 1, np.uint64)
-    for code in range(1, codes.max(initial=0) + 1):
-        np.bitwise_or.at(bloom, *_filter_bits(ngrams[codes >= code], code, len(bloom)))
-    token_counts = counts[is_token]
-    compact_counts = token_counts.astype(np.min_scalar_type(token_counts.max(initial=0)))
-    return (keys[is_token], compact_counts, bloom), int(token_counts.sum()), len(token_counts)
-
-
-def _stored_counts(shard: sharded_tables.Shard, keys: np.ndarray) -> np.ndarray:
-    """Exact counts of tokens, and for longer n-grams the middle of the range that their code stands for."""
-    tokens, token_counts, bloom = shard
-    counts, is_token = np.zeros(len(keys), np.int64), keys & _IS_TOKEN > 0
-    if len(tokens):
-        places = np.minimum(np.searchsorted(tokens, keys[is_token]), len(tokens) - 1)
-        counts[is_token] = np.where(tokens[places] == keys[is_token], token_counts[places], 0)
-    present, code = np.flatnonzero(~is_token), 1
-    while len(present):
-        words, masks = _filter_bits(keys[present], code, len(bloom))
-        present = present[bloom[words] & masks == masks]
-        counts[present] = int(2 ** (code - 0.5))
-        code += 1
-    return counts
+        self.keys = [next(ngrams), *(_filter_keys(ngram, shards) for ngram in ngrams)]
+        self.exist = ragged.expand(np.diff(self.offsets))[1] >= np.arange(order)[:, None] - 1
 
 
-class _Scorer:
-    """Turns the counts of one block's n-grams into the scores of its texts."""
+def _token_shard(records: routing.Records) -> batches.Arrays:
+    tokens, counts = records
+    return {"tokens": tokens, "occurrences": counts.astype(np.min_scalar_type(counts.max()))}
+
+
+def _token_totals(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+    for batch in partition:
+        counts = [batches.load_arrays(content.as_py())["occurrences"] for content in batch["body"]]
+        yield [int(shard.sum()) for shard in counts], list(map(len, counts))
+
+
+def _context_shard(records: routing.Records) -> batches.Arrays:
+    """The first code of both figures goes without saying, so a context seen once takes no bits."""
+    contexts, mass, successors = records
+    return {
+        "mass": build_filter(contexts, _CONTEXT_SCALE.codes(mass) - 1),
+        "successors": build_filter(contexts, _CONTEXT_SCALE.codes(successors) - 1),
+    }
+
 
-    def __init__(self, smoothing: Smoothing, shards: int, total_mass: float, block: pa.RecordBatch) -> None:
-        self._smoothing, self._total_mass, self._ids = smoothing, total_mass, block["doc_id"]
-        self._ngrams = _Ngrams(smoothing.order, shards, block["text"])
-        self.keys = self._ngrams.grid[self._ngrams.exists]
+def _learn_order(texts: DataFrame, order: int, shards: int) -> tuple[DataFrame, DataFrame]:
+    """The written filters with the counts of the n-grams of one order, and those that describe their contexts."""
+    to_ngrams, to_contexts = Route(shards, 3, [np.add, np.maximum]), Route(shards, 3, [np.add, np.add])
 
-    def finish(self, answers: np.ndarray) -> batches.Columns:
+    def send(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        for block in batches.blocks(partition, sharded_tables.BLOCK_BYTES):
+            ngrams = _Ngrams(order, shards, block)
+            keys, contexts = ngrams.keys[-1][ngrams.exist[-1]], np.roll(ngrams.keys[-2], 1)[ngrams.exist[-1]]
+            yield to_ngrams.messages([keys, np.ones_like(keys), _filter_keys(contexts, shards)])
+
+    def count(shard: int, inbox: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        keys, counts, contexts = to_ngrams.reduced(inbox)
+        codes = _COUNT_SCALE.codes(counts)
+        yield routing.parcel(shard, batches.dump_arrays({"counts": build_filter(keys, codes)}))
+        yield to_contexts.messages([contexts, _COUNT_SCALE.levels[codes], np.ones_like(keys)])
+
+    with scratch_space(texts.sparkSession, "ngrams") as scratch:
+        sent = to_ngrams.relayed(batches.map_partitions(texts, send, routing.ROWS))
+        counted = scratch.table(routing.deliver(sent, shards, count), "counts", large_rows=True)
+        contexts = sharded_tables.build_shards(counted.where("planes IS NOT NULL"), to_contexts, _context_shard)
+        counts = counted.where("planes IS NULL").withColumn("is_count", F.lit(True))
+        both = keep(counts.union(contexts.withColumn("is_count", F.lit(False))), "filters", large_rows=True)
+    return both.where("is_count").drop("is_count"), both.where("NOT is_count").drop("is_count")
+
+
+def _probe(shards: int, part: batches.Arrays, keys: np.ndarray) -> np.ndarray:
+    """What one part of a shard knows about some n-grams, in its own bits of the answer."""
+    if "counts" in part:
+        return read_codes(part["counts"], keys) << 2 * _CODE_BITS
+    if "tokens" in part:
+        counts, (found, places) = np.zeros(len(keys), np.int64), ragged.find_sorted(part["tokens"], keys)
+        counts[found] = part["occurrences"][places]
+        return counts << 2 * _CODE_BITS
+    contexts = _filter_keys(keys, shards)
+    answers = read_codes(part["mass"], contexts)
+    repeated = np.flatnonzero(answers)
+    answers[repeated] |= read_codes(part["successors"], contexts[repeated]) << _CODE_BITS
+    return answers
+
+
+def _context_figure(answers: np.ndarray) -> np.ndarray:
+    return _CONTEXT_SCALE.levels.take((answers & (1 << _CODE_BITS) - 1) + 1, mode="clip")
+
+
+class _Scorer:
+    """Turns the answers about one block's n-grams into the scores of its texts."""
+
+    def __init__(
+        self, smoothing: Smoothing, shards: int, tokens: int, vocabulary: int, per_token: bool, block: pa.RecordBatch
+    ) -> None:
+        self._smoothing, self._tokens, self._vocabulary, self._per_token = smoothing, tokens, vocabulary, per_token
+        self._ids, self._ngrams = block["doc_id"], _Ngrams(smoothing.order, shards, block)
+        self.keys = [keys[exist] for keys, exist in zip(self._ngrams.keys, self._ngrams.exist, strict=True)]
+
+    def _in_context(self, probability: np.ndarray, answers: Sequence[np.ndarray]) -> np.ndarray:
+        """Each token's probability after the longest context, given that without any.
+
+        An n-gram counts only if both its shorter parts do, so only successors of the shorter context can mislead.
+        """
+        shorter, candidates = answers[0], self._vocabulary
+        is_seen = shorter >> 2 * _CODE_BITS > 0
+        for exist, found in zip(self._ngrams.exist[1:], answers[1:], strict=True):
+            context, has_context, longer = np.roll(shorter, 1), np.roll(is_seen, 1) & exist, np.zeros_like(shorter)
+            longer[exist] = found
+            successors = _context_figure(context >> _CODE_BITS)
+            phantoms = FALSE_POSITIVE_RATE * np.maximum(candidates - successors, 0)
+            mass, successors = (_context_figure(context) + phantoms) * has_context, successors + phantoms
+            count = np.minimum(_COUNT_SCALE.levels.take(longer >> 2 * _CODE_BITS, mode="clip"), mass) * is_seen
+            escape = self._smoothing.escape_weight * successors
+            probability = (count + escape * probability) / (mass + escape)
+            shorter, candidates, is_seen = longer, successors, count > 0
+        return probability
+
+    def finish(self, answers: Sequence[np.ndarray]) -> batches.Columns:
         """Each text's id, its numbers of tokens and known tokens, and its scores without and with context."""
-        smoothing, exists, offsets = self._smoothing, self._ngrams.exists, self._ngrams.offsets
-        counts = np.zeros(exists.shape)
-        counts[exists] = answers
-        probability = alone = (counts[0] + smoothing.pseudo_count) / self._total_mass
-        for order in range(1, smoothing.order):
-            context = np.roll(counts[order - 1], 1) * exists[order]
-            # An n-gram is no more frequent than its parts, which corrects most of the filter's errors.
-            counts[order] = np.minimum(counts[order], np.minimum(context, counts[order - 1]))
-            weight = smoothing.context_weight / (context + smoothing.context_prior)
-            probability = weight * counts[order] + (1.0 - weight * context) * probability
-        known = ragged.row_sums((counts[0] > 0).astype(np.int64), offsets)
-        scores = [ragged.row_sums(np.log10(values), offsets) for values in (alone, probability)]
-        return self._ids, np.diff(offsets), known, *scores
+        offsets, pseudo_count, counts = self._ngrams.offsets, self._smoothing.pseudo_count, answers[0] >> 2 * _CODE_BITS
+        alone = (counts + pseudo_count) / (self._tokens + pseudo_count * (self._vocabulary + 1))
+        token_scores = np.log10(self._in_context(alone, answers))
+        sums = [ragged.row_sums(values, offsets) for values in (np.minimum(counts, 1), np.log10(alone), token_scores)]
+        details = [pa.LargeListArray.from_arrays(offsets, token_scores)] if self._per_token else []
+        return self._ids, np.diff(offsets), *sums, *details
 
 
 def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> NgramModel:
-    """Count the n-grams of all texts. Tokens are the words, with A-Z in lower case, and one boundary per text.
+    """Count all n-grams of all texts. Tokens are the words, with A-Z in lower case, and one boundary per text.
 
-    A null or empty text adds just its boundary, and repeated rows count each time. Each block of texts
-    sends a common n-gram only once, and the number of shards grows with the corpus.
+    A null or empty text adds just its boundary, repeated rows count each time, and an empty table gives a model
+    that knows nothing. Each block of texts sends a common n-gram only once, and the number of shards grows with
+    the corpus. A text is never split, so a task needs about thirty bytes of memory per byte of its longest one.
     """
-    if smoothing.order < 1:
-        raise ValueError(f"The order must be positive, got {smoothing.order}")
     texts = docs.select(text_or_empty().alias("text"))
     shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _TEXT_BYTES_PER_SHARD)
-    partials = batches.map_partitions(
-        texts, partial(_count_partition, smoothing.order, shards), sharded_tables.PARTIAL_COUNTS
-    )
-    rows = sharded_tables.build_shards(partials, _build_shard, "tokens long, distinct_tokens long")
-    tokens, distinct_tokens = rows.agg(F.sum("tokens"), F.sum("distinct_tokens")).first()
-    return NgramModel(ShardedTable(rows, shards, _stored_counts), tokens or 0, distinct_tokens or 0, smoothing)
+    exact = sharded_tables.count_into_shards(texts, shards, lambda block: _Ngrams(1, 1, block).keys[0], _token_shard)
+    totals = batches.map_partitions(exact, _token_totals, "tokens long, distinct_tokens long").groupBy().sum().first()
+    parcels = [exact]
+    for order in range(2, smoothing.order + 1):
+        counts, contexts = _learn_order(texts, order, shards)
+        parcels[-1:] = parcels[-1].union(contexts), counts
+    tables = [ShardedTable(rows, shards, partial(_probe, shards)) for rows in parcels]
+    return NgramModel(tables, totals[0] or 0, totals[1] or 0, smoothing)
 
 
 def score_texts(
-    docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = sharded_tables.MAX_BROADCAST_BYTES
+    docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, per_token: bool = False
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, the ``n_known`` among them, and two log10 probabilities.
 
-    ``score`` is that of the whole text under the model, and ``base_score`` that under its single tokens
-    alone. A null or empty text is scored on its boundary. A model that has learned nothing scores 0.
+    ``score`` is that of the whole text under the model, and ``base_score`` that under its single tokens alone.
+    ``per_token`` adds the terms of ``score`` as ``token_scores``. A null or empty text is scored on its boundary,
+    repeated rows are each scored, and a model that has learned nothing scores 0. A text that the model has
+    learned from is predicted by its own n-grams, so judge texts by a model of other texts.
+
+    After any context, the probabilities of all known tokens and one unknown sum to 1, apart from two errors.
+    Rounding the mass costs at most 3%. False positives come at random, with a standard deviation of at most
+    ``0.5 / (1 + escape_weight)`` after a context seen once, and less the more often it was seen.
     """
-    total_mass = model.tokens + model.smoothing.pseudo_count * (model.distinct_tokens + 1)
     texts = docs.select(F.col("doc_id").alias("doc_id"), text_or_empty().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return model.counts.look_up(
+    details = ", token_scores array<double>" if per_token else ""
+    return sharded_tables.look_up(
+        model.tables,
         texts,
-        partial(_Scorer, model.smoothing, model.counts.shards, total_mass),
-        f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double",
+        partial(_Scorer, model.smoothing, model.tables[0].shards, model.tokens, model.distinct_tokens, per_token),
+        f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double{details}",
         partial(keep, purpose="scores"),
         max_broadcast_bytes,
     )

@@ -77,14 +77,21 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes each document loses to 400-byte strings that occur twice, and a digest of the rest."""
-    spans = F.col("repeated_spans")
-    return suffix_dedup.find_repeated_bytes(read_documents(spark, data_dir)).select(
+    """How many bytes each document loses to 400-byte strings that occur twice, and the rest with its digest.
+
+    Many passages of fifty words are shorter than that and stay. ``n_repeated`` reports them too: it counts
+    the bytes covered by 300-byte strings that occur twice.
+    """
+    spans, text = F.col("removed"), text_or_empty()
+    lengths = {"removed": suffix_dedup.MIN_BYTES, "repeated": suffix_dedup.FIFTY_WORDS_BYTES}
+    return suffix_dedup.find_repeats_by_length(read_documents(spark, data_dir), lengths).select(
         "doc_id",
-        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        F.octet_length(text).cast("long").alias("n_bytes"),
         total_length(spans).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
-        F.sha2(suffix_dedup.remaining_bytes(text_or_empty(), spans), 256).alias("kept_sha256"),
+        F.sha2(suffix_dedup.remaining_bytes(text, spans), 256).alias("kept_sha256"),
+        total_length(F.col("repeated")).alias("n_repeated"),
+        suffix_dedup.remaining_text(text, spans).alias("kept_text"),
     )
 
 

@@ -17,6 +17,24 @@ def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.arange(len(rows)) - offsets_of(lengths)[rows]
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number in some ranges, the number of its range and the number itself."""
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    return rows, np.arange(len(rows)) + (starts - offsets_of(lengths)[:-1])[rows]
+
+
+def list_rows(lists: pa.Array) -> np.ndarray:
+    """The row of every element of a flattened Arrow list array."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+
+
+def find_sorted(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of those wanted values that are among sorted known ones, and their positions there."""
+    places = np.searchsorted(known[:-1], wanted)
+    found = np.flatnonzero(known[places] == wanted) if len(known) else places[:0]
+    return found, places[found]
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row, which is zero for an empty one."""
     sums = np.zeros(len(offsets) - 1, values.dtype)

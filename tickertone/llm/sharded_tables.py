@@ -1,222 +1,245 @@
 """Compact lookup structures that grow with the corpus, such as sketches and filters, split into shards by key.
 
-Shards have a bounded size and are built by one task each. While all of them together measure no more
-than a limit, they are broadcast. Beyond it, each block of texts sends its distinct keys to the shards and
-gets the answers back. Both ways give the same answers, and a common key is asked only once per block.
-
-What a block has for one shard travels as one row. Those rows get shorter and more numerous as the
-corpus grows, so they are packed and unpacked a whole batch at a time.
+Shards have a bounded size. While all of them together measure no more than a limit, they are broadcast.
+Beyond it, only their answers to the commonest keys are broadcast, and each block of texts sends its other
+distinct keys to the shards through :mod:`~tickertone.llm.routing`. Both ways give the same answers.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate, groupby, pairwise
-from operator import itemgetter
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm import batches, ragged
-from tickertone.llm.staging import Scratch, keep, scratch_space
-from tickertone.session import spread
+from tickertone.llm import batches, ragged, routing
+from tickertone.llm.routing import Route
+from tickertone.llm.staging import MAX_BROADCAST_BYTES, Scratch, broadcasting, keep, scratch_space
 
-MAX_BROADCAST_BYTES = 128 << 20
 BLOCK_BYTES = 3 << 19
-PARTIAL_COUNTS = "shard int, keys binary, counts binary"
 
-_COUNT_BYTES = 4
-# Questions take more disk than their texts, so the blocks ask in turns, each of which frees its shuffle.
-_TURNS = 3
+# The commonest keys are those that most of some sampled blocks ask for. The choice changes no answer.
+_SAMPLED_BLOCKS = 6
+_MAX_COMMON_KEYS = 1 << 17
 
-Shard = Sequence[np.ndarray]
+Probe = Callable[[batches.Arrays, np.ndarray], np.ndarray]
 
 
 class Questions(Protocol):
-    """The ``keys`` that one block of texts looks up, and what it makes of the answers."""
+    """The ``keys`` that one block of texts looks up in each table, and what it makes of the answers."""
 
-    keys: np.ndarray
+    keys: Sequence[np.ndarray]
 
-    def finish(self, answers: np.ndarray) -> batches.Columns:
-        """The block's result rows, given one answer per key. A block without keys has none."""
+    def finish(self, answers: Sequence[np.ndarray]) -> batches.Columns:
+        """The block's result rows, given one answer per key."""
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Each key's shard. Shards cover equal, ascending ranges of keys."""
-    return (keys >> 32) * shards >> 32
+Ask = Callable[[pa.RecordBatch], Questions]
 
 
-def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
-    return ((int(values[start]), slice(start, stop)) for start, stop in pairwise(ragged.run_offsets(values).tolist()))
+@dataclass(frozen=True)
+class ShardedTable:
+    """Written ``parcels`` of named arrays for some ``shards``. ``probe`` answers keys from one with natural numbers.
 
+    A shard may have any number of parcels, and answers with the sum over them.
+    """
 
-def _plane_positions(offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """Where each byte of each value lies, if a row holds all its first bytes, then all its second ones, and so on."""
-    lengths = np.diff(offsets)
-    positions, step = np.arange(offsets[-1]) + np.repeat(offsets[:-1] * (width - 1), lengths), lengths.repeat(lengths)
-    return accumulate([step] * (width - 1), initial=positions)
+    parcels: DataFrame
+    shards: int
+    probe: Probe
 
 
-def _pack(values: np.ndarray, offsets: np.ndarray, width: int = 8) -> pa.Array:
-    """Rows of natural numbers as binary values in byte planes, so that compression removes bytes that hardly vary."""
-    planes, data = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T, np.empty(len(values) * width, "u1")
-    for plane, positions in zip(planes, _plane_positions(offsets, width), strict=True):
-        data[positions] = plane
-    return ragged.binary_rows(data, offsets * width)
+def build_shards(messages: DataFrame, route: Route, build: Callable[[routing.Records], batches.Arrays]) -> DataFrame:
+    """A parcel for each shard that gets messages, with the arrays that ``build`` makes of its reduced records."""
 
+    def receive(shard: int, inbox: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        yield routing.parcel(shard, batches.dump_arrays(build(route.reduced(inbox))))
 
-def _unpack(rows: pa.Array, width: int = 8) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets that :func:`_pack` was given."""
-    data, offsets = ragged.flat_bytes(rows)
-    planes = [data[positions] for positions in _plane_positions(offsets // width, width)]
-    return np.stack(planes, axis=1).view(f"<u{width}").ravel().astype(np.uint64, copy=False), offsets // width
+    return routing.deliver(route.relayed(messages), route.targets, receive)
 
 
-def _dealt_by_shard(rows: DataFrame) -> DataFrame:
-    """Deal whole shards out in turn. They are few and equally large, so hashing would load tasks unevenly."""
-    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
+def count_into_shards(
+    texts: DataFrame,
+    shards: int,
+    keys_of: Callable[[pa.RecordBatch], np.ndarray],
+    build: Callable[[routing.Records], batches.Arrays],
+    target_of: Callable[[np.ndarray, int], np.ndarray] = routing.shard_of,
+) -> DataFrame:
+    """Count the keys of all blocks of rows with a ``text``, and write what ``build`` makes of each shard's counts."""
+    route = Route(shards, reducers=[np.add], target_of=target_of)
 
+    def send(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        for block in batches.blocks(partition, BLOCK_BYTES):
+            yield route.messages(np.unique(keys_of(block), return_counts=True))
 
-def _pieces_by_shard(partition: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Each shard of a sorted partition, with its rows as a stream of batches."""
-    pieces = ((number, batch[rows]) for batch in partition for number, rows in _runs(batch["shard"].to_numpy()))
-    return ((number, map(itemgetter(1), own)) for number, own in groupby(pieces, itemgetter(0)))
+    messages = batches.map_partitions(texts, send, routing.ROWS)
+    return keep(build_shards(messages, route, build), "shards", large_rows=True)
 
 
-def _dump(shard: Shard) -> bytes:
-    content = io.BytesIO()
-    np.savez(content, *shard)
-    return content.getvalue()
+def _answers(probe: Probe, parts: Iterable[batches.Arrays], keys: np.ndarray) -> np.ndarray:
+    return sum((probe(part, keys).astype(np.int64, copy=False) for part in parts), np.zeros(len(keys), np.int64))
 
 
-def _load(content: bytes) -> Shard:
-    return tuple(np.load(io.BytesIO(content)).values())
+def _numbered(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, each with the number of its frame as ``table``."""
+    return reduce(DataFrame.union, [rows.withColumn("table", F.lit(number)) for number, rows in enumerate(frames)])
 
 
-def partial_counts(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> batches.Columns:
-    """What a block of texts adds to the shards, as rows of ``PARTIAL_COUNTS``. The keys come ordered by shard."""
-    offsets = ragged.run_offsets(shards)
-    return shards[offsets[:-1]], _pack(keys, offsets), _pack(counts, offsets, _COUNT_BYTES)
+def _answer_from_broadcast(
+    tables: Sequence[ShardedTable], parts: Broadcast, texts: DataFrame, ask: Ask, schema: str
+) -> DataFrame:
+    layouts = [(table.shards, table.probe) for table in tables]
 
+    def answer(table: int, asked: np.ndarray) -> np.ndarray:
+        (shards, probe), (keys, places) = layouts[table], np.unique(asked, return_inverse=True)
+        answers = np.zeros(len(keys), np.int64)
+        for shard, stretch in routing.runs(routing.shard_of(keys, shards)):
+            answers[stretch] = _answers(probe, parts.value[table, shard], keys[stretch])
+        return answers[places]
 
-@dataclass(frozen=True)
-class ShardedTable:
-    """A written table of ``shard`` numbers and ``content``. ``probe`` answers keys from one shard with integers.
+    def answer_all(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        for questions in map(ask, batches.blocks(partition, BLOCK_BYTES)):
+            yield questions.finish([answer(table, asked) for table, asked in enumerate(questions.keys)])
 
-    A shard that nothing was added to has no row, and answers 0.
+    return batches.map_partitions(texts, answer_all, schema)
+
+
+def _block_parcels(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+    for number, block in enumerate(batches.blocks(partition, BLOCK_BYTES)):
+        content, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(content, block.schema, options=options) as writer:
+            writer.write_batch(block)
+        yield routing.parcel(number, content.getvalue().to_pybytes())
+
+
+def _written_blocks(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The blocks as parcels to numbers of their own, and a bound on those numbers.
+
+    Writing fixes their bounds and numbers, so a repeated task asks the same questions again.
     """
+    parcels = batches.map_partitions(texts, _block_parcels, routing.ROWS).withColumn("source", F.spark_partition_id())
+    bounds = [F.coalesce(F.max(name) + 1, F.lit(1)) for name in ("source", "target")]
+    written, (sources, per_source) = scratch.measured_table(parcels, "blocks", *bounds, large_rows=True)
+    number = F.col("target") * sources + F.col("source")
+    return written.withColumn("target", number).drop("source"), sources * per_source
 
-    rows: DataFrame
-    shards: int
-    probe: Callable[[Shard, np.ndarray], np.ndarray]
-
-    def look_up(
-        self,
-        texts: DataFrame,
-        ask: Callable[[pa.RecordBatch], Questions],
-        schema: str,
-        store: Callable[[DataFrame], DataFrame],
-        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    ) -> DataFrame:
-        """Answer the questions of every block of rows with a ``text``, and ``store`` what the blocks make of it."""
-        spark = texts.sparkSession
-        if (self.rows.agg(F.sum(F.octet_length("content"))).first()[0] or 0) > max_broadcast_bytes:
-            with scratch_space(spark, "lookups") as scratch:
-                return store(self._look_up_by_shuffle(texts, ask, schema, scratch))
-        shared = {row.shard: spark.sparkContext.broadcast(_load(row.content)) for row in self.rows.toLocalIterator()}
-        try:
-            return store(self._look_up_in_broadcast(texts, ask, schema, shared))
-        finally:
-            for shard in shared.values():
-                shard.destroy()
-
-    def _look_up_in_broadcast(self, texts: DataFrame, ask: Callable, schema: str, shared: dict) -> DataFrame:
-        shards, probe = self.shards, self.probe
-
-        def answer(block: pa.RecordBatch) -> batches.Columns:
-            questions = ask(block)
-            keys, places = np.unique(questions.keys, return_inverse=True)
-            answers = np.zeros(len(keys), np.int64)
-            for number, stretch in _runs(shard_of(keys, shards)):
-                if number in shared:
-                    answers[stretch] = probe(shared[number].value, keys[stretch])
-            return questions.finish(answers[places])
-
-        return batches.map_partitions(texts, lambda part: map(answer, batches.blocks(part, BLOCK_BYTES)), schema)
-
-    def _look_up_by_shuffle(self, texts: DataFrame, ask: Callable, schema: str, scratch: Scratch) -> DataFrame:
-        shards, probe = self.shards, self.probe
-
-        def serialize(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-            for block in batches.blocks(partition, BLOCK_BYTES):
-                yield [[block.schema.serialize().to_pybytes() + block.serialize().to_pybytes()]]
-
-        def questions_in(partition: Iterator[pa.RecordBatch], beside: str) -> Iterator[tuple[Questions, pa.Scalar]]:
-            for batch in partition:
-                for block, value in zip(batch["block"], batch[beside], strict=True):
-                    yield ask(pa.ipc.open_stream(block.as_py()).read_next_batch()), value
-
-        def send(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-            for questions, block_id in questions_in(partition, "block_id"):
-                keys = np.unique(questions.keys, return_counts=True)[0]
-                numbers = shard_of(keys, shards)
-                offsets = ragged.run_offsets(numbers)
-                yield numbers[offsets[:-1]], pa.repeat(block_id, len(offsets) - 1), _pack(keys, offsets)
-
-        def reply(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-            for _, pieces in _pieces_by_shard(partition):
-                shard = None
-                for rows in pieces:
-                    if rows["block_id"].null_count:
-                        shard, rows = _load(rows["content"][0].as_py()), rows[1:]
-                    keys, offsets = _unpack(rows["content"])
-                    yield rows["shard"], rows["block_id"], _pack(probe(shard, keys) if shard else 0 * keys, offsets)
-
-        def receive(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-            for questions, replies in questions_in(partition, "replies"):
-                answers = _unpack(replies.values)[0].view(np.int64)
-                yield questions.finish(answers[np.unique(questions.keys, return_inverse=True)[1]])
-
-        # Writing the blocks fixes their bounds and numbers, so a retried task asks the same questions again.
-        blocks = batches.map_partitions(texts, serialize, "block binary")
-        numbered = blocks.withColumn("block_id", F.monotonically_increasing_id())
-        blocks = scratch.table(numbered, "blocks", large_rows=True)
-        message = "shard int, block_id long, content binary"
-
-        def exchange(turn: int) -> DataFrame:
-            questions = batches.map_partitions(blocks.where(F.col("block_id") % _TURNS == turn), send, message)
-            # A shard's own row has no block and therefore sorts ahead of the questions to it.
-            inbox = questions.unionByName(self.rows.select("shard", "content"), allowMissingColumns=True)
-            ordered = _dealt_by_shard(inbox).sortWithinPartitions("shard", "block_id")
-            return scratch.table(batches.map_partitions(ordered, reply, message), "replies", large_rows=True)
-
-        replies = reduce(DataFrame.union, map(exchange, range(_TURNS)))
-        in_key_order = F.sort_array(F.collect_list(F.struct("shard", "content"))).content.alias("replies")
-        gathered = spread(replies, "block_id").groupBy("block_id").agg(in_key_order)
-        return batches.map_partitions(blocks.join(gathered.hint("merge"), "block_id"), receive, schema)
-
-
-def build_shards(
-    partials: DataFrame, merge: Callable[[Iterator[tuple[np.ndarray, np.ndarray]]], tuple], statistics: str = ""
+
+def _questions_of(ask: Ask, content: bytes) -> Questions:
+    return ask(pa.ipc.open_stream(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch())
+
+
+def _parcels_in(partition: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    for batch in partition:
+        yield from zip(batch["target"].to_pylist(), batch["body"].to_pylist(), strict=True)
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    return ordered[ragged.run_offsets(ordered)[:-1]]
+
+
+def _commonest_keys(blocks: DataFrame, ask: Ask, tables: int) -> list[np.ndarray]:
+    """For each table, at most ``_MAX_COMMON_KEYS`` sorted keys that several sampled blocks ask for."""
+
+    def choose(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        asked = [list(map(_distinct, _questions_of(ask, content).keys)) for _, content in _parcels_in(partition)]
+        for table, per_block in enumerate(zip(*asked, strict=True)):
+            keys, askers = np.unique(np.concatenate(per_block), return_counts=True)
+            chosen = keys[np.argsort(-askers)[: min(np.count_nonzero(askers > 1), _MAX_COMMON_KEYS)]]
+            yield [table], [np.sort(chosen).tobytes()]
+
+    sample = blocks.where(F.col("target") < _SAMPLED_BLOCKS).repartition(1)
+    chosen = dict(batches.map_partitions(sample, choose, "table int, keys binary").collect())
+    return [np.frombuffer(chosen.get(table, b""), np.uint64) for table in range(tables)]
+
+
+def _with_answers(table: ShardedTable, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A bounded number of sorted keys and their answers, found in one scan of the shards."""
+    shards, probe, answers = table.shards, table.probe, np.zeros(len(keys), np.int64)
+
+    def answer(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        for shard, content in _parcels_in(partition):
+            places = np.flatnonzero(routing.shard_of(keys, shards) == shard)
+            yield places, _answers(probe, [batches.load_arrays(content)], keys[places])
+
+    found = batches.map_partitions(table.parcels, answer, "place long, answer long").toArrow()
+    np.add.at(answers, found["place"].to_numpy(), found["answer"].to_numpy())
+    return keys, answers
+
+
+def _replies(
+    number: int, table: ShardedTable, blocks: DataFrame, ask: Ask, common: Broadcast, way_back: Route
 ) -> DataFrame:
-    """Write one row per shard from rows of ``PARTIAL_COUNTS``.
+    """One table's answers, as messages to the blocks. A question's address is its block and its place in that."""
+    way_there, probe = Route(table.shards), table.probe
 
-    ``merge`` takes a shard's keys and counts as a stream. It returns the shard's arrays, followed by
-    a value for each column of the schema ``statistics``.
-    """
-    schema = ", ".join(filter(None, ["shard int, content binary", statistics]))
+    def send(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        for block, content in _parcels_in(partition):
+            keys = _distinct(_questions_of(ask, content).keys[number])
+            keys = np.delete(keys, ragged.find_sorted(keys, common.value[number][0])[1])
+            yield way_there.messages([keys, np.arange(len(keys)) + (block << 32)])
 
-    def build(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-        for number, pieces in _pieces_by_shard(partition):
-            parts = ((_unpack(rows["keys"])[0], _unpack(rows["counts"], _COUNT_BYTES)[0]) for rows in pieces)
-            shard, *values = merge(parts)
-            yield [[value] for value in (number, _dump(shard), *values)]
+    def reply(shard: int, inbox: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        contents, questions = routing.open_parcels(inbox)
+        parts = list(map(batches.load_arrays, contents))
+        for keys, addresses in way_there.chunks(questions):
+            yield way_back.messages([addresses, _answers(probe, parts, keys)])
 
-    ordered = _dealt_by_shard(partials).sortWithinPartitions("shard")
-    return keep(batches.map_partitions(ordered, build, schema), "shards", large_rows=True)
+    questions = way_there.relayed(batches.map_partitions(blocks, send, routing.ROWS))
+    return way_back.relayed(routing.deliver(questions.union(table.parcels), table.shards, reply))
+
+
+def _answer_by_shuffle(
+    replies: DataFrame, blocks: DataFrame, ask: Ask, common: Broadcast, way_back: Route, schema: str
+) -> DataFrame:
+    def answer(table: int, asked: np.ndarray, messages: list[pa.RecordBatch]) -> np.ndarray:
+        (common_keys, common_answers), (keys, places) = common.value[table], np.unique(asked, return_inverse=True)
+        known, at = ragged.find_sorted(keys, common_keys)
+        answers, sent = np.zeros(len(keys), np.int64), np.delete(np.arange(len(keys)), at)
+        answers[at] = common_answers[known]
+        for addresses, replied in way_back.chunks(rows.filter(pc.equal(rows["table"], table)) for rows in messages):
+            answers[sent[addresses.astype(np.uint32)]] = replied
+        return answers[places]
+
+    def receive(block: int, inbox: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        (content,), stream = routing.open_parcels(inbox)
+        questions, messages = _questions_of(ask, content), list(stream)
+        yield questions.finish([answer(table, asked, messages) for table, asked in enumerate(questions.keys)])
+
+    return routing.deliver(replies.unionByName(blocks, allowMissingColumns=True), way_back.targets, receive, schema)
+
+
+def look_up(
+    tables: Sequence[ShardedTable],
+    texts: DataFrame,
+    ask: Ask,
+    schema: str,
+    store: Callable[[DataFrame], DataFrame],
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Answer the questions of every block of rows with a ``text``, and ``store`` what the blocks make of it."""
+    spark, parcels = texts.sparkSession, _numbered(table.parcels for table in tables)
+    if (parcels.agg(F.sum("size")).first()[0] or 0) <= max_broadcast_bytes:
+        parts = defaultdict(list)
+        for row in parcels.toArrow().to_pylist():
+            parts[row["table"], row["target"]].append(batches.load_arrays(row["body"]))
+        with broadcasting(spark, parts) as shared:
+            return store(_answer_from_broadcast(tables, shared, texts, ask, schema))
+    with scratch_space(spark, "lookups") as scratch:
+        blocks, numbers = _written_blocks(texts, scratch)
+        way_back = Route(numbers, target_of=routing.upper_half)
+        with broadcasting(spark, list(map(_with_answers, tables, _commonest_keys(blocks, ask, len(tables))))) as common:
+            # The tables are asked in turns, each of which frees its shuffle before the next.
+            replies = _numbered(
+                scratch.table(_replies(number, table, blocks, ask, common, way_back), "replies", large_rows=True)
+                for number, table in enumerate(tables)
+            )
+            return store(_answer_by_shuffle(replies, blocks, ask, common, way_back, schema))

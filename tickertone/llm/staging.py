@@ -6,12 +6,13 @@ A written table cuts the lineage and outlives any executor, so losing one costs
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -31,22 +32,33 @@ _MAX_BITMAP_WORDS = 1 << 21
 # Spark reads thousands of rows at a time, but never past the end of a row group.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
+_settings_lock = threading.Lock()
+_writers_and_own_settings: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+
+
+def _count_writer(spark: SparkSession, change: int) -> None:
+    with _settings_lock:
+        writers, own = _writers_and_own_settings.pop(spark, (0, None))
+        own = own or {key: spark.conf.get(key) for key in _WHILE_WRITING}
+        if writers := writers + change:
+            _writers_and_own_settings[spark] = writers, own
+        for key, value in (_WHILE_WRITING if writers else own).items():
+            spark.conf.set(key, value)
+
 
 @contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key) for key in settings}
+def writing(spark: SparkSession) -> Iterator[None]:
+    """Settings that suit a one-off write. The session gets its own back when the last concurrent write ends."""
+    _count_writer(spark, 1)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
+        _count_writer(spark, -1)
 
 
 def _write_and_read(rows: DataFrame, location: str, large_rows: bool) -> DataFrame:
     spark = rows.sparkSession
-    with _settings(spark, _WHILE_WRITING):
+    with writing(spark):
         rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
@@ -62,6 +74,16 @@ class Scratch:
         """Compute rows once and read them back. ``large_rows`` may hold megabytes each."""
         return _write_and_read(rows, files.child(self._folder, f"{next(self._numbers)}-{name}"), large_rows)
 
+    def measured_table(
+        self, rows: DataFrame, name: str, *measures: Column, large_rows: bool = False
+    ) -> tuple[DataFrame, list]:
+        """Like :meth:`table`, with the values of some aggregates, which the write takes along instead of a job."""
+        observation = Observation()
+        named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+        observed = rows.observe(observation, *[measure.alias(label) for label, measure in named.items()])
+        table, values = self.table(observed, name, large_rows), observation.get
+        return table, [values[label] for label in named]
+
 
 @contextmanager
 def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
@@ -97,6 +119,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if measured <= MAX_BROADCAST_BYTES else "merge")
 
 
+@contextmanager
+def broadcasting(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Broadcast a value of bounded size until the block ends. Whatever uses it has to be written by then."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 @contextmanager
 def key_bitmap(table: DataFrame, column: str) -> Iterator[Broadcast]:
     """Broadcast a bitmap of a written table's hashed, non-negative keys, for thinning out rows ahead of a join.
@@ -108,11 +140,8 @@ def key_bitmap(table: DataFrame, column: str) -> Iterator[Broadcast]:
     numbers, bits = table.groupBy(F.shiftright(key, 6) % words).agg(F.bit_or(bit)).toArrow().columns
     bitmap = np.zeros(words, np.uint64)
     bitmap[numbers.to_numpy()] = bits.to_numpy().view(np.uint64)
-    shared = table.sparkSession.sparkContext.broadcast(bitmap)
-    try:
+    with broadcasting(table.sparkSession, bitmap) as shared:
         yield shared
-    finally:
-        shared.destroy()
 
 
 def may_be_among(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:

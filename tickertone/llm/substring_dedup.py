@@ -12,7 +12,7 @@ windows get the same hash, and so do most neighbours, which then cost the sketch
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm import batches, hashing, ragged, sharded_tables
+from tickertone.llm import batches, hashing, ragged, routing, sharded_tables
 from tickertone.llm.sharded_tables import ShardedTable
-from tickertone.llm.staging import keep, scratch_space
+from tickertone.llm.staging import MAX_BROADCAST_BYTES, keep, scratch_space
 from tickertone.llm.texts import (
     SPANS,
     WHITE_SPACE,
@@ -54,11 +54,11 @@ class _Windows:
         self._rows, self._starts = ragged.expand(np.maximum(np.diff(self._offsets) - length + 1, 0))
         hashes = hashes[self._offsets[self._rows] + self._starts]
         self._runs = ragged.run_offsets(hashes, self._rows)
-        self.keys = hashing.mix(hashes[self._runs[:-1]])
+        self.keys = [hashing.mix(hashes[self._runs[:-1]])]
 
-    def finish(self, is_repeated: np.ndarray) -> batches.Columns:
+    def finish(self, answers: Sequence[np.ndarray]) -> batches.Columns:
         """The windows of the runs that are estimated to repeat, with 128-bit fingerprints."""
-        chosen = np.repeat(is_repeated > 0, np.diff(self._runs))
+        chosen = np.repeat(answers[0] > 0, np.diff(self._runs))
         rows, starts = self._rows[chosen], self._starts[chosen]
         positions = self._offsets[rows] + starts
         halves = [hashing.sliding(seed, self._length)[positions] for seed in (self._words, hashing.mix(self._words))]
@@ -70,34 +70,32 @@ def _cells(keys: np.ndarray) -> np.ndarray:
     return np.stack([hashing.combine(keys, row) % _WIDTH + row * _WIDTH for row in range(_DEPTH)])
 
 
-def _sketch_partition(length: int, shards: int, partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-    """A partition's sketch, as the counters of each shard that are not zero."""
-    keys = [_Windows(length, block).keys for block in batches.blocks(partition)]
-    keys = np.concatenate([np.empty(0, np.uint64), *keys])
-    cells, counts = np.unique(sharded_tables.shard_of(keys, shards) * _COUNTERS + _cells(keys), return_counts=True)
-    yield sharded_tables.partial_counts(*np.divmod(cells, _COUNTERS), counts)
+def _counters(length: int, shards: int, block: pa.RecordBatch) -> np.ndarray:
+    """The counters that a block's windows raise, each as its shard and its cell in that."""
+    keys = np.concatenate([_Windows(length, part).keys[0] for part in batches.blocks([block])])
+    return routing.shard_of(keys, shards) << 32 | _cells(keys)
 
 
-def _merge_sketches(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple:
-    """Add up a shard's counters. Only whether one exceeds 1 is ever asked, so a bit of each is kept."""
-    counters = np.zeros(_COUNTERS, np.uint64)
-    for cells, counts in parts:
-        np.add.at(counters, cells, counts)
-    return ([np.packbits(counters > 1, bitorder="little")],)
+def _merged_sketch(counted: routing.Records) -> batches.Arrays:
+    """Only whether a counter exceeds 1 is ever asked, so a bit of each is kept."""
+    counters, counts = counted
+    exceeds_one = np.zeros(_COUNTERS, bool)
+    exceeds_one[counters.astype(np.uint32)] = counts > 1
+    return {"bits": np.packbits(exceeds_one, bitorder="little")}
 
 
-def _estimated_repeated(shard: sharded_tables.Shard, keys: np.ndarray) -> np.ndarray:
+def _estimated_repeated(shard: batches.Arrays, keys: np.ndarray) -> np.ndarray:
     cells = _cells(keys)
-    return (shard[0][cells >> 3] >> (cells & 7) & 1).min(axis=0)
+    return (shard["bits"][cells >> 3] >> (cells & 7) & 1).min(axis=0)
 
 
 def _count_min_sketch(texts: DataFrame, length: int) -> ShardedTable:
     total_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 1
     shards = math.ceil(total_bytes / _TEXT_BYTES_PER_SHARD)
-    sketches = batches.map_partitions(
-        texts.select("text"), partial(_sketch_partition, length, shards), sharded_tables.PARTIAL_COUNTS
+    parcels = sharded_tables.count_into_shards(
+        texts.select("text"), shards, partial(_counters, length, shards), _merged_sketch, routing.upper_half
     )
-    return ShardedTable(sharded_tables.build_shards(sketches, _merge_sketches), shards, _estimated_repeated)
+    return ShardedTable(parcels, shards, _estimated_repeated)
 
 
 def _comes_after(doc_id: Column, earliest: Column) -> Column:
@@ -105,13 +103,14 @@ def _comes_after(doc_id: Column, earliest: Column) -> Column:
 
 
 def find_copied_passages(
-    docs: DataFrame, window_words: int = 50, max_broadcast_bytes: int = sharded_tables.MAX_BROADCAST_BYTES
+    docs: DataFrame, window_words: int = 50, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Add ``copied_spans``: the ranges of word numbers covered by a window that a smaller ``doc_id`` holds too.
 
     Words are split at ASCII white space and compared as they are. The first holder of a passage keeps
     it, however often it repeats it, and so do all rows that share its id. Windows are judged on the
-    input. Null texts and those shorter than a window have no spans.
+    input. Null texts and those shorter than a window have no spans, and an empty table stays empty.
+    A very long text costs time and memory in proportion to its length, in one task.
     """
     if window_words < 1:
         raise ValueError(f"window_words must be positive, got {window_words}")
@@ -119,7 +118,8 @@ def find_copied_passages(
     with scratch_space(docs.sparkSession, "passages") as scratch:
         texts = distinct_texts(docs, scratch)
         id_type = texts.schema["first_id"].dataType.simpleString()
-        suspects = _count_min_sketch(texts, window_words).look_up(
+        suspects = sharded_tables.look_up(
+            [_count_min_sketch(texts, window_words)],
             texts.select("text_id", "first_id", "text"),
             partial(_Windows, window_words),
             f"high long, low long, text_id long, first_id {id_type}, start int",

@@ -1,291 +1,209 @@
-"""Removing every byte inside a long repeated string, by distributed prefix doubling.
+"""Removing every byte inside a long repeated string, with a suffix array.
 
-Spark sorts suffixes by a pair of ranks, gives equal pairs one new rank and doubles the offset
-between the two. A suffix leaves once it is unique or its compared prefix has reached the threshold
-(Manber and Myers, 1993; Dementiev et al., *Better External Memory Suffix Array Construction*, 2008).
+A row per byte would shuffle hundreds of times the corpus, so the array is sparse. It holds only
+:mod:`~tickertone.llm.anchors`, each of which serves the windows around it, and
+:mod:`~tickertone.llm.prefix_doubling` ranks the core that all those windows contain. Two windows are equal if
+their cores have one rank and the margins on either side agree, so a last comparison of the margins makes the
+result exact to the byte. One array serves several lengths at once.
 
-A row per byte would shuffle hundreds of times the corpus, so the suffix array is sparse. Every window
-of ``min_bytes`` picks an anchor among its first bytes by content, its minimizer. Equal windows pick
-the same one, and neighbouring windows share it. Only anchors are sorted, and offsets count anchors.
-Doubling thus ranks the *core* that all of an anchor's windows contain. The short margins on either
-side are compared last, which makes the result exact to the byte.
+Inside a repeat, an anchor's whole surroundings occur twice, which settles all its windows together.
+Single windows are compared only at a repeat's edges, where one core has several *variants* of surroundings.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm import batches, hashing, ragged
-from tickertone.llm.staging import Scratch, broadcast_if_small, keep, scratch_space
-from tickertone.llm.texts import (
-    SPANS,
-    distinct_texts,
-    gaps_between,
-    let,
-    merge_spans,
-    text_or_empty,
-    unique_name,
-    with_findings,
-)
-
-# A rank is a place in the sorted order: the round, then the partition, then the row.
-_RANKS_PER_PARTITION = 1 << 36
-_RANKS_PER_ROUND = 1 << 58
-_LOW_HALF = np.uint64(0xFFFFFFFF)
-_VARIANT = ["variant", "rank"]
-
-
-@dataclass(frozen=True)
-class _Sampling:
-    """The lengths that follow from the threshold."""
-
-    min_bytes: int
-
-    @property
-    def choices(self) -> int:
-        """A window's anchor is one of this many first positions."""
-        return self.min_bytes // 4
-
-    @property
-    def phrase_bytes(self) -> int:
-        """This many bytes from an anchor on decide where the next anchor lies. They give it its first rank."""
-        return self.choices + 8
-
-    @property
-    def core_bytes(self) -> int:
-        """Every window contains this many bytes from its anchor on."""
-        return self.min_bytes - self.choices + 1
-
-
-def _minimizers(blocks: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions whose eight bytes hash lowest in some window, leftmost on ties, and the first such window."""
-    anchors, windows = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for start in range(0, len(blocks) - choices + 1, batches.SLICE_BYTES // 4):
-        keys = blocks[start : start + batches.SLICE_BYTES // 4 + choices - 1] * hashing.GOLDEN_GAMMA
-        keys &= ~_LOW_HALF
-        keys |= np.arange(len(keys), dtype=np.uint64)
-        lowest = hashing.sliding(keys, choices, np.minimum)
-        changes = ragged.run_offsets(lowest)[:-1]
-        anchors.append((lowest[changes] & _LOW_HALF).view(np.int64) + start)
-        windows.append(changes + start)
-    anchors, windows = np.concatenate(anchors), np.concatenate(windows)
-    firsts = ragged.run_offsets(anchors)[:-1]
-    return anchors[firsts], windows[firsts]
-
-
-class _Anchors:
-    """The anchors of a batch of texts, as positions in its bytes ``data``.
-
-    Anchor number ``ordinal`` of text ``row`` serves the windows that start from ``first`` to ``last``,
-    which may be none near the text's end. Its core is ``reach`` phrases long and ends at ``core_end``.
-    """
+from tickertone.llm import batches, hashing, ragged, routing, sharded_tables, staging
+from tickertone.llm.anchors import Anchors, Sampling
+from tickertone.llm.prefix_doubling import HOP_BITS, rank_cores
+from tickertone.llm.staging import Scratch, keep, scratch_space
+from tickertone.llm.texts import SPANS, distinct_texts, gaps_between, let, text_or_empty, unique_name, with_findings
 
-    def __init__(self, texts: pa.Array, sampling: _Sampling) -> None:
-        self.data, self.offsets = ragged.flat_bytes(texts)
-        self.blocks = hashing.eight_byte_view(self.data)
-        position, first = _minimizers(self.blocks, sampling.choices)
-        last = np.minimum(np.append(first, len(self.data))[1:] - 1, position)
-        row = np.searchsorted(self.offsets, position, "right") - 1
-        inside = (last >= self.offsets[row]) & (position + sampling.phrase_bytes <= self.offsets[row + 1])
-        self.position, self.row = position[inside], row[inside]
-        begin, end, index = self.offsets[self.row], self.offsets[self.row + 1], np.arange(len(self.row))
-        self.first, self.last = np.maximum(first[inside], begin), np.minimum(last[inside], end - sampling.min_bytes)
-        self.ordinal = index - np.searchsorted(self.position, begin)
-        last_phrase = np.minimum(self.position + sampling.core_bytes, end) - sampling.phrase_bytes
-        self.reach = np.searchsorted(self.position, last_phrase, "right") - index
-        self.core_end = self.position[index + self.reach - 1] + sampling.phrase_bytes
-
-
-def _first_ranks(sampling: _Sampling, batch: pa.RecordBatch) -> batches.Columns:
-    """Every anchor with the fingerprint of its phrase."""
-    anchors = _Anchors(batch["text"], sampling)
-    fingerprints = np.zeros(len(anchors.row), np.uint64)
-    for skipped in (*range(0, sampling.phrase_bytes - 8, 8), sampling.phrase_bytes - 8):
-        fingerprints = hashing.combine(fingerprints, anchors.blocks[anchors.position + skipped])
-    return batch["text_id"].to_numpy()[anchors.row], anchors.ordinal, anchors.reach, fingerprints
-
-
-def _rank_sorted(first_rank: int, partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-    """Rank each run of an equal ``key`` by the sorted place of its first row, and discard unique suffixes.
-
-    A run at either end of a batch may go on in the next, so it stays, and its first row keeps the key as ``seam``.
-    """
-    place = first_rank + TaskContext.get().partitionId() * _RANKS_PER_PARTITION
-    for batch in partition:
-        keys = batch["key"].to_numpy()
-        offsets = ragged.run_offsets(keys)
-        lengths = np.diff(offsets)
-        runs, within_run = ragged.expand(lengths)
-        at_end = (runs == 0) | (runs == len(lengths) - 1)
-        kept = np.flatnonzero(at_end | (lengths[runs] > 1))
-        seams = pa.array(keys[kept], mask=~(at_end & (within_run == 0))[kept])
-        yield *batch.drop_columns("key").take(kept).columns, place + offsets[runs[kept]], seams
-        place += len(batch)
-
-
-def _rerank(suffixes: DataFrame, round_number: int, scratch: Scratch) -> DataFrame:
-    """Sort suffixes by their ``key`` and give those that are not unique a common ``rank`` in its place.
-
-    The ranges also divide by position, so that the occurrences of a very common string spread over many tasks.
-    """
-    ordered = suffixes.repartitionByRange("key", "position").sortWithinPartitions("key")
-    schema = f"{suffixes.drop('key').schema.toNullable().toDDL()}, rank long, seam long"
-    ranked = batches.map_partitions(ordered, partial(_rank_sorted, round_number * _RANKS_PER_ROUND), schema)
-    ranked = scratch.table(ranked, "ranks")
-    run_rank = F.min("rank").over(Window.partitionBy("seam")).alias("run_rank")
-    mended = scratch.table(ranked.where("seam IS NOT NULL").select("rank", run_rank).where("rank > run_rank"), "seams")
-    rejoined = ranked.join(broadcast_if_small(mended), "rank", "left")
-    return rejoined.withColumn("rank", F.coalesce("run_rank", "rank")).drop("run_rank", "seam")
-
-
-def _rank_cores(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
-    """The anchors whose core may occur twice. Equal cores have the same ``rank``."""
-    schema = "text_id long, ordinal int, reach int, key long"
-    with scratch_space(texts.sparkSession, "anchors") as short_lived:
-        # A text's anchors leave one task in order, so their positions are consecutive numbers.
-        anchors = batches.map_texts(texts, partial(_first_ranks, sampling), schema)
-        anchors = short_lived.table(anchors.withColumn("position", F.monotonically_increasing_id()), "anchors")
-        ranked = _rerank(anchors, 0, scratch)
-    reach, compared, finished = F.col("reach"), 1, []
-    while True:
-        finished.append(ranked.where(reach <= compared).select("text_id", "ordinal", "rank"))
-        growing = ranked.where(reach > compared)
-        if growing.isEmpty():
-            return reduce(DataFrame.union, finished)
-        # The last step is shorter, so that the two halves overlap instead of passing the end of the core.
-        step = F.least(reach - compared, F.lit(compared))
-        further = ranked.where(reach >= compared).select("position", "rank").toDF("target", "next_rank")
-        # A suffix whose second half was discarded as unique finds no partner, and is unique too.
-        pairs = growing.withColumn("target", F.col("position") + step).join(further.hint("merge"), "target")
-        # Only the equality of pairs matters, and as one 64-bit digest Spark sorts them by radix.
-        keyed = pairs.withColumn("key", F.xxhash64("rank", "next_rank", step)).drop("target", "rank", "next_rank")
-        ranked = _rerank(keyed, len(finished), scratch)
-        compared *= 2
-
-
-def _cut(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    offsets = ragged.offsets_of(stops - starts)
-    positions = np.repeat(starts - offsets[:-1], stops - starts) + np.arange(offsets[-1])
-    return ragged.binary_rows(data[positions], offsets)
-
-
-def _margins(sampling: _Sampling, partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-    """For the ranked anchors that serve a window: where their windows start, and their bytes around the core."""
-    for block in batches.blocks(partition):
-        anchors, ranked = _Anchors(block["text"], sampling), block["ranked"].flatten()
-        rows = ragged.expand(np.diff(block["ranked"].offsets))[0]
-        numbers = np.searchsorted(anchors.row, rows) + ranked.field("ordinal").to_numpy()
-        serving = np.flatnonzero(anchors.first[numbers] <= anchors.last[numbers])
-        # In a run of one character every byte is an anchor, and the margins add up to a hundred times the text.
-        for some in np.array_split(serving, len(serving) * sampling.choices // batches.SLICE_BYTES + 1):
-            chosen = numbers[some]
-            first, last = anchors.first[chosen], anchors.last[chosen]
-            yield (
-                block["text_id"].take(rows[some]),
-                first - anchors.offsets[rows[some]],
-                last - first + 1,
-                ranked.field("rank").take(some),
-                _cut(anchors.data, first, anchors.position[chosen]),
-                _cut(anchors.data, anchors.core_end[chosen], last + sampling.min_bytes),
-            )
-
-
-def _stretches(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
-    """For each anchor with a shared core: its number of ``windows`` from ``start`` on, and its margins.
-
-    Anchors of the same ``rank`` and ``variant`` serve the very same windows.
-    """
-    cores = _rank_cores(texts, sampling, scratch).groupBy("text_id")
-    by_text = scratch.table(cores.agg(F.collect_list(F.struct("ordinal", "rank")).alias("ranked")), "cores")
-    involved = texts.join(broadcast_if_small(by_text.select("text_id")), "text_id")
-    with_anchors = involved.join(by_text.hint("merge"), "text_id")
-    schema = "text_id long, start int, windows int, rank long, before binary, after binary"
-    stretches = batches.map_partitions(with_anchors, partial(_margins, sampling), schema)
-    variant = F.xxhash64("windows", F.length("before"), "before", "after")
-    return scratch.table(stretches.withColumn("variant", variant), "stretches")
+MIN_BYTES = 400
+FIFTY_WORDS_BYTES = 300
 
+_WINDOWS_PER_SHARD = 1 << 20
+# The windows of an anchor start from ``first`` to ``last`` and end by ``limit``. Its core is ``position..core_end``.
+_EXTENT = ("first", "last", "position", "core_end", "limit")
+_EXTENT_SCHEMA = ", ".join(f"{name} int" for name in _EXTENT)
+# A periodic run travels with the anchors, as one of this rank whose windows are all known to repeat.
+_PERIODIC = -1
 
-def _repeated_extents(variants: DataFrame, sampling: _Sampling) -> DataFrame:
-    """For distinct variants with their margins, the ``first`` and ``last`` window that another variant has too.
 
-    Both are null if there is none, and a variant that shares all its windows has no row.
-    """
-    windows, shift = F.col("windows"), F.col("shift")
-    shifts = F.sequence(F.lit(0), windows - 1)
-    left = F.substr("before", shift + 1)
-    right = F.substr("after", F.lit(1), F.length("after") - (windows - 1 - shift))
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), shift % 64)
-    words = range(math.ceil(sampling.choices / 64))
-    unique_bits = F.array([F.bit_or(F.when(F.shiftright(shift, 6) == word, own_bit).otherwise(0)) for word in words])
-    repeated = F.filter(shifts, lambda at: F.bit_get(F.col("unique_bits")[F.shiftright(at, 6)], at % 64) == 0)
-    return (
-        variants.withColumn("shift", F.explode(shifts))
-        .groupBy("rank", F.xxhash64(F.length(left), left, right))
-        .agg(*[F.min(name).alias(name) for name in ("variant", "windows", "shift")], F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy(*_VARIANT, windows)
-        .agg(unique_bits.alias("unique_bits"))
-        .withColumn("repeated", repeated)
-        .select(*_VARIANT, F.array_min("repeated").alias("first"), F.array_max("repeated").alias("last"))
-    )
+def _around_core(
+    substrings: hashing.Substrings, start: np.ndarray, position: np.ndarray, core_end: np.ndarray, end: np.ndarray
+) -> np.ndarray:
+    """A fingerprint of the margins ``start..position`` and ``core_end..end``, and of the length between them."""
+    before = hashing.combine(substrings.fingerprints(start, position), core_end - position)
+    return before + substrings.fingerprints(core_end, end)
 
 
-def _repeated_spans(texts: DataFrame, sampling: _Sampling, scratch: Scratch) -> DataFrame:
-    """The ``spans`` of each text that windows occurring twice among the distinct texts cover.
-
-    Within a repeat the margins are equal too, so a variant that occurs twice is repeated throughout.
-    Single windows matter only at a repeat's edges, where one core has several variants.
+def _variants(sampling: Sampling, partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+    """The extent and ``variant`` of each ranked anchor that serves a window, and the extents of periodic runs."""
+    shortest, longest = min(sampling.lengths), max(sampling.lengths)
+    for block in batches.blocks(partition):
+        anchors, ranked = Anchors(block["text"], sampling), block["ranked"].flatten()
+        positions = anchors.offsets[ragged.list_rows(block["ranked"])] + ranked.field("position").to_numpy()
+        ranks = np.full(len(anchors.row), -1)
+        ranks[np.searchsorted(anchors.position, positions)] = ranked.field("rank")
+        chosen = np.flatnonzero((ranks >= 0) & (anchors.first <= anchors.last))
+        first, last, position = anchors.first[chosen], anchors.last[chosen], anchors.position[chosen]
+        core_end = anchors.cores(chosen)[-1] + sampling.phrase_bytes
+        # A longer window can repeat only if all shortest windows in it can, so it ends with an unbroken row of them.
+        breaks = np.flatnonzero(np.append(first, -1)[1:] != last + 1)
+        limit = np.minimum(last + longest, last[breaks].repeat(np.diff(breaks, prepend=-1)) + shortest)
+        margins = _around_core(hashing.Substrings(anchors.data), first, position, core_end, limit)
+        rows, extent = anchors.row[chosen], np.stack([first, last, position, core_end, limit])
+        variant = hashing.combine(margins, last - first)
+        yield block["text_id"].take(rows), ranks[chosen], *(extent - anchors.offsets[rows]), variant
+
+        rows, start, end = anchors.periodic_runs
+        extent, periodic = np.stack([start, end, start, end, end]), np.full(len(rows), _PERIODIC)
+        yield block["text_id"].take(rows), periodic, *(extent - anchors.offsets[rows]), periodic
+
+
+def _judge_variants(batch: pa.RecordBatch) -> batches.Columns:
+    """Mark anchors, sorted by rank and variant, whose variant ``repeats`` and whose windows are to be ``compared``.
+
+    One anchor of each variant is compared if another variant of its core is alone, or may be so in the next batch.
+    A variant that is divided between batches is merely compared with itself.
     """
-    stretches = _stretches(texts, sampling, scratch)
-    variants = scratch.table(stretches.groupBy(_VARIANT).count(), "variants")
-    cores = variants.groupBy("rank").agg(F.count("*").alias("variants"), F.min("count").alias("fewest"))
-    doubtful = broadcast_if_small(scratch.table(cores.where("fewest = 1").drop("fewest"), "doubtful"))
-    rivals = stretches.join(doubtful, "rank").where("variants > 1").drop("text_id", "start").distinct()
-    extents = _repeated_extents(rivals, sampling).withColumn("is_partial", F.lit(True))
-    exceptions = (
-        variants.where("count = 1")
-        .join(doubtful, "rank")
-        .join(extents, _VARIANT, "left")
-        .where("variants = 1 OR is_partial")
-        .select(*_VARIANT, F.struct("first", "last").alias("extent"))
+    rank = batch["rank"].to_numpy()
+    variants, cores = ragged.run_offsets(rank, batch["variant"].to_numpy()), ragged.run_offsets(rank)
+    repeats = (np.diff(variants) > 1).repeat(np.diff(variants)) | (rank == _PERIODIC)
+    in_doubt = ~np.logical_and.reduceat(repeats, cores[:-1]) & (np.diff(cores) > 1)
+    in_doubt[[0, -1]] = True
+    compared = in_doubt.repeat(np.diff(cores)) & (ragged.expand(np.diff(variants))[1] == 0) & (rank != _PERIODIC)
+    matters = repeats | compared
+    return *batch.drop_columns("variant").filter(matters).columns, repeats[matters], compared[matters]
+
+
+def _judged_anchors(texts: DataFrame, sampling: Sampling, scratch: Scratch) -> DataFrame:
+    """Each ``text_id`` with its ``anchors`` whose windows repeat or are to be compared."""
+    cores = rank_cores(texts, sampling, scratch).repartition("text_id").groupBy("text_id")
+    ranked = cores.agg(F.collect_list(F.struct("position", "rank")).alias("ranked"))
+    schema = f"text_id long, rank long, {_EXTENT_SCHEMA}"
+    with_texts = texts.select("text_id", "text").join(ranked.hint("merge"), "text_id")
+    variants = batches.map_partitions(with_texts, partial(_variants, sampling), f"{schema}, variant long")
+    ordered = scratch.table(variants, "variants").repartitionByRange("rank", "variant", "text_id", "position")
+    judged = batches.map_partitions(
+        ordered.sortWithinPartitions("rank", "variant"),
+        partial(map, _judge_variants),
+        f"{schema}, repeats boolean, compared boolean",
     )
-    extent = F.coalesce("extent", F.struct(F.lit(0).alias("first"), (F.col("windows") - 1).alias("last")))
-    start, end = F.col("start") + extent.first, F.col("start") + extent.last + sampling.min_bytes
-    return (
-        stretches.join(scratch.table(exceptions, "exceptions").hint("merge"), _VARIANT, "left")
-        .where(extent.first.isNotNull())
-        .groupBy("text_id")
-        .agg(merge_spans(F.collect_list(F.struct(start.alias("start"), end.alias("end")))).alias("spans"))
+    anchor = F.struct(*judged.drop("text_id").columns)
+    return judged.repartition("text_id").groupBy("text_id").agg(
+        F.collect_list(anchor).alias("anchors"), F.count_if("compared").alias("compared")
     )
 
 
-def find_repeated_bytes(docs: DataFrame, min_bytes: int = 400, column: str = "repeated_spans") -> DataFrame:
-    """Add as ``column`` the maximal runs of UTF-8 bytes covered by a string of ``min_bytes`` that occurs twice.
+def _merged_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: int) -> pa.Array:
+    """For each of some texts, its stretches in order, with those that overlap or touch joined."""
+    starts, ends = np.sort(rows << 32 | starts), np.sort(rows << 32 | ends)
+    is_gap = np.append(starts, np.iinfo(np.int64).max) > np.append(-1, ends)
+    starts, ends = starts[is_gap[:-1]], ends[is_gap[1:]]
+    spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+    return pa.LargeListArray.from_arrays(np.searchsorted(starts >> 32, np.arange(texts + 1)), spans)
+
+
+class _EdgeWindows:
+    """The windows of a block's compared anchors. Their ``keys`` combine the core's rank with the margins."""
+
+    def __init__(self, lengths: Sequence[int], block: pa.RecordBatch) -> None:
+        self._lengths, self._block, self._rows = lengths, block, ragged.list_rows(block["anchors"])
+        anchors, (data, offsets) = block["anchors"].flatten(), ragged.flat_bytes(block["text"])
+        rank, *extent, self._repeats, compared = (field.to_numpy(zero_copy_only=False) for field in anchors.flatten())
+        self._first, self._last, position, core_end, self._limit = np.stack(extent).astype(np.int64)
+        self._sizes, self._windows, keys, substrings = np.diff(offsets), [], [], hashing.Substrings(data)
+        for length in lengths:
+            owners, starts = ragged.ranges(self._first, self._window_counts(length) * compared)
+            bounds = np.stack([starts, position[owners], core_end[owners], starts + length])
+            margins = _around_core(substrings, *(bounds + offsets[self._rows][owners]))
+            keys.append(hashing.combine(margins, rank[owners]))
+            self._windows.append((owners, starts))
+        self.keys = [np.concatenate(keys)]
+
+    def _window_counts(self, length: int) -> np.ndarray:
+        return np.maximum(np.minimum(self._last, self._limit - length) - self._first + 1, 0)
+
+    def _spans(self, length: int, owners: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """What some single windows cover, together with the repeated variants and the texts that have copies."""
+        counts = self._window_counts(length)
+        whole = np.flatnonzero(self._repeats & (counts > 0))
+        copied = np.flatnonzero((self._block["copies"].to_numpy() > 1) & (self._sizes >= length))
+        return _merged_spans(
+            np.concatenate([self._rows[owners], self._rows[whole], copied]),
+            np.concatenate([starts, self._first[whole], np.zeros_like(copied)]),
+            np.concatenate([starts + length, (self._first + counts - 1 + length)[whole], self._sizes[copied]]),
+            len(self._block),
+        )
+
+    def finish(self, answers: Sequence[np.ndarray]) -> batches.Columns:
+        """The digest of each text that has a repeat, with its spans for every length."""
+        borders = np.cumsum([len(owners) for owners, _ in self._windows])[:-1]
+        per_length = zip(self._lengths, self._windows, np.split(answers[0] > 0, borders), strict=True)
+        spans = [self._spans(length, owners[found], starts[found]) for length, (owners, starts), found in per_length]
+        affected = np.flatnonzero(sum(column.value_lengths().to_numpy() for column in spans))
+        return [column.take(affected) for column in (self._block["digest"], *spans)]
+
+
+def _repeated_keys(counted: routing.Records) -> batches.Arrays:
+    keys, counts = counted
+    return {"keys": keys[counts > 1]}
+
+
+def _is_among(shard: batches.Arrays, keys: np.ndarray) -> np.ndarray:
+    return np.bincount(ragged.find_sorted(shard["keys"], keys)[0], minlength=len(keys))
+
+
+def _spans_by_digest(docs: DataFrame, sampling: Sampling, scratch: Scratch) -> DataFrame:
+    """A written table of the texts that have a repeat, with ``spans_0``, ``spans_1`` and so on for the lengths."""
+    with scratch_space(docs.sparkSession, "suffixes") as short_lived:
+        texts = distinct_texts(docs.where(F.octet_length(text_or_empty()) >= min(sampling.lengths)), short_lived)
+        judged = texts.join(_judged_anchors(texts, sampling, short_lived).hint("merge"), "text_id", "left")
+        judged = judged.where("copies > 1 OR anchors IS NOT NULL").drop("text_id", "first_id", "n_bytes")
+        affected, (compared,) = scratch.measured_table(judged, "affected", F.sum("compared"))
+    windows = partial(_EdgeWindows, sampling.lengths)
+    shards = math.ceil((compared or 1) * len(sampling.lengths) * sampling.choices / 2 / _WINDOWS_PER_SHARD)
+    parcels = sharded_tables.count_into_shards(affected, shards, lambda block: windows(block).keys[0], _repeated_keys)
+    return sharded_tables.look_up(
+        [sharded_tables.ShardedTable(parcels, shards, _is_among)],
+        affected,
+        windows,
+        ", ".join(["digest binary", *(f"spans_{number} {SPANS}" for number in range(len(sampling.lengths)))]),
+        partial(keep, purpose="repeated-bytes"),
+        staging.MAX_BROADCAST_BYTES,
+    )
+
+
+def find_repeats_by_length(docs: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """For each name and length, add the maximal runs of UTF-8 bytes covered by so long a string that occurs twice.
 
     Every occurrence counts, the first too, also within one text and overlapping itself. No match crosses
-    from one text into another. Copies and repeated rows are covered entirely, unless they are shorter than
-    ``min_bytes``; shorter, empty and null texts have no spans.
+    from one text into another. Copies and repeated rows are covered entirely, unless they are too short;
+    shorter, empty and null texts have no spans, and an empty table stays empty. The number of sorts does not
+    depend on the texts. A very long text is read whole by one task, with some tens of bytes of memory per byte.
     """
-    if min_bytes < 16:
-        raise ValueError(f"min_bytes must be at least 16, got {min_bytes}")
-    with scratch_space(docs.sparkSession, "suffixes") as scratch:
-        texts = distinct_texts(docs.where(F.octet_length(text_or_empty()) >= min_bytes), scratch)
-        spans = _repeated_spans(texts.select("text_id", "text"), _Sampling(min_bytes), scratch)
-        affected = texts.join(spans, "text_id", "left").where("copies > 1 OR spans IS NOT NULL")
-        findings = keep(affected.select("digest", "copies", "spans"), "repeated-bytes")
-    name = unique_name("repeats")
-    everything = F.array(F.struct(F.lit(0), F.octet_length(text_or_empty()))).cast(SPANS)
-    spans = F.when(F.col(name).copies > 1, everything).otherwise(F.coalesce(F.col(name).spans, F.array()))
-    return with_findings(docs, findings, name).withColumn(column, spans).drop(name)
+    if not lengths or not all(16 <= length < 1 << HOP_BITS for length in lengths.values()):
+        raise ValueError(f"Lengths must be at least 16 and below {1 << HOP_BITS}, got {lengths}")
+    with scratch_space(docs.sparkSession, "repeats") as scratch:
+        findings = _spans_by_digest(docs, Sampling(tuple(lengths.values())), scratch)
+    found = unique_name("repeats")
+    spans = {name: F.coalesce(F.col(found)[f"spans_{number}"], F.array()) for number, name in enumerate(lengths)}
+    return with_findings(docs, findings, found).withColumns(spans).drop(found)
+
+
+def find_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, column: str = "repeated_spans") -> DataFrame:
+    """Add as ``column`` the spans of :func:`find_repeats_by_length` for the one length ``min_bytes``."""
+    return find_repeats_by_length(docs, {column: min_bytes})
 
 
 def remaining_bytes(text: Column, spans: Column) -> Column:
@@ -313,13 +231,17 @@ def _whole_characters(text: Column, spans: Column) -> Column:
     return let(text.cast("binary"), narrowed).cast(SPANS)
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """Cut the spans of :func:`find_repeated_bytes` out of ``text``, sparing characters that they cover only in part.
+def remaining_text(text: Column, spans: Column) -> Column:
+    """A text without sorted, disjoint spans of bytes. Characters that they cover only in part are spared."""
+    shortened = remaining_bytes(text, _whole_characters(text, spans)).cast("string")
+    return F.when(F.size(spans) > 0, shortened).otherwise(text)
+
+
+def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Cut the spans of :func:`find_repeated_bytes` out of ``text``, as :func:`remaining_text` does.
 
     A text of which nothing is left becomes empty. Texts without a span, and nulls, stay as they are.
     """
     name = unique_name("spans")
-    text, spans = F.col("text"), F.col(name)
-    shortened = remaining_bytes(text, _whole_characters(text, spans)).cast("string")
     found = find_repeated_bytes(docs, min_bytes, name)
-    return found.withColumn("text", F.when(F.size(spans) > 0, shortened).otherwise(text)).drop(name)
+    return found.withColumn("text", remaining_text(F.col("text"), F.col(name))).drop(name)
