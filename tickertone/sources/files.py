@@ -82,13 +82,18 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     write_bytes(spark, location, text.encode())
 
 
+def rename(spark: SparkSession, written: str, location: str) -> None:
+    """Give a file that has just been written its final name."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.rename(_resolve(spark, written)[1], path):
+        raise FileExistsError(location)
+
+
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a new, small text file that appears whole or not at all."""
     draft = f"{location}.draft"
     write_text(spark, draft, text)
-    file_system, path = _resolve(spark, location)
-    if not file_system.rename(_resolve(spark, draft)[1], path):
-        raise FileExistsError(location)
+    rename(spark, draft, location)
 
 
 def read_text(spark: SparkSession, location: str) -> str | None:
