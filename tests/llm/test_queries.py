@@ -52,10 +52,14 @@ def fold(doc_id: int, folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.copied_passages])
-def test_a_query_returns_the_rows_of_its_sql(spark, folder, documents, query):
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicate_groups, queries.copied_passages, queries.archived_pages, queries.ranked_documents]
+)
+def test_a_query_returns_the_rows_of_its_sql(spark, folder, query):
     with duckdb.connect() as connection:
-        expected = connection.register("documents", documents).sql(queries.equivalent_sql(query)).to_arrow_table()
+        for name in ("documents", "pages", "benchmark"):
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        expected = connection.sql(queries.equivalent_sql(query)).to_arrow_table()
     actual = query(spark, folder)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
@@ -145,6 +149,8 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     columns = {
         "documents": {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string())},
         "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
+        "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
+        "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     }
     for name, types in columns.items():
         pq.write_table(pa.schema(types).empty_table(), tmp_path / f"{name}.parquet")

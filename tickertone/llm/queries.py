@@ -12,6 +12,7 @@ from tickertone.llm import (
     bpe,
     jaccard,
     language_id,
+    lexical_search,
     lm_scoring,
     neighbours,
     packing,
@@ -19,9 +20,14 @@ from tickertone.llm import (
     quality,
     substring_dedup,
     suffix_dedup,
+    warc_files,
+    warc_records,
 )
+from tickertone.llm.content_archive import ContentArchive
 from tickertone.llm.texts import text_or_empty, total_length, words
+from tickertone.sources.files import child
 from tickertone.sources.tables import landed_location
+from tickertone.sources.workspace import temporary_folder
 
 
 def equivalent_sql(query: Callable[[SparkSession, str], DataFrame]) -> str:
@@ -138,3 +144,20 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings, by cosine, of each one whose id is divisible by 50."""
     vectors = spark.read.parquet(landed_location(data_dir, "embeddings"))
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it is read back from WARC files, which a content-addressed archive of all pages has written."""
+    pages = spark.read.parquet(landed_location(data_dir, "pages"))
+    with temporary_folder(spark, "archive") as folder:
+        archive = ContentArchive(spark, folder)
+        archive.add(warc_records.page_records(pages), "pages")
+        warc_files.write_warc(archive.deduplicated(), child(folder, "warc"))
+        captures = warc_records.list_captures(warc_files.read_warc(spark, child(folder, "warc")))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by BM25."""
+    items = spark.read.parquet(landed_location(data_dir, "benchmark"))
+    return lexical_search.search_documents(read_documents(spark, data_dir), items)
