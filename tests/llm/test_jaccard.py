@@ -3,11 +3,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
-from tickertone.llm import jaccard, staging
+from tickertone.llm import jaccard, staging, tiles
 from tickertone.llm.jaccard import Similarity
 
 
@@ -45,6 +47,7 @@ def assert_groups_are_exact(spark, documents, similarity):
     found = Counter((row.doc_id, row.n_shingles, row.component_id) for row in rows)
     assert found == Counter(expected_groups(documents, similarity))
     assert corpora.kept_clashing_columns(rows)
+    return len({row.component_id for row in rows})
 
 
 def test_groups_equal_brute_force_on_copies_and_odd_rows(spark):
@@ -75,9 +78,9 @@ def test_every_pair_is_found_among_dense_sets_including_ties(spark, similarity):
 def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
     written, write = Counter(), staging.Scratch.table
 
-    def counting(scratch, rows, name):
-        table = write(scratch, rows, name)
-        written[name] += table.count() if name == "candidates" else 0
+    def counting(scratch, rows, name, large_rows=False):
+        table = write(scratch, rows, name, large_rows)
+        written[name] += table.count() if name in ("candidates", "meetings") else 0
         return table
 
     monkeypatch.setattr(staging.Scratch, "table", counting)
@@ -86,7 +89,35 @@ def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, monkeypa
     documents = [(number, corpora.edited(generator, original, 1)) for number in range(1500)]
     grouped = jaccard.group_near_duplicates(corpora.frame(spark, documents))
     assert grouped.agg(F.max("component_id")).first()[0] == 0
-    assert written["candidates"] < 5 * len(documents)
+    assert written["candidates"] < 5 * len(documents) and written["meetings"] < 20
+
+
+def test_templated_pages_are_compared_once_in_bounded_tiles_and_lose_no_link(spark, monkeypatch):
+    for name, value in {"TILE_TEXTS": 20, "TILE_PAIRS_PER_TASK": 10, "_TILE_PAIRS_PER_JOIN_KEY": 20}.items():
+        monkeypatch.setattr(tiles, name, value)
+    comparisons, compare = [], tiles.compare_in_tiles
+
+    def compared_pairs(one, other, links):
+        pairs = {tuple(sorted(pair)) for pair in itertools.product(one.text_ids, other.text_ids)}
+        return *np.array(list(pairs)).T, np.full(len(pairs), TaskContext.get().partitionId())
+
+    def recording(index, members, report, schema):
+        comparisons.extend(compare(index, members, compared_pairs, "one long, other long, task long").collect())
+        return compare(index, members, report, schema)
+
+    monkeypatch.setattr(tiles, "compare_in_tiles", recording)
+    generator = random.Random(6)
+    template = corpora.prose(generator, 450).split()
+    changes = [set(generator.sample(range(len(template)), 5)) for _ in range(300)]
+    pages = [
+        (number, " ".join(f"own{number}" if place in changed else word for place, word in enumerate(template)))
+        for number, changed in enumerate(changes)
+    ]
+    components = assert_groups_are_exact(spark, pages, Similarity(3, 0.9))
+    assert 1 < components < len(pages)
+    assert max(Counter((row.one, row.other) for row in comparisons).values()) == 1
+    per_task = Counter(row.task for row in comparisons)
+    assert len(per_task) > 10 and max(per_task.values()) < 3 * 10 * 20**2
 
 
 def test_one_row_of_each_group_stays(spark):

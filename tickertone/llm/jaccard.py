@@ -1,6 +1,7 @@
 """An exact Jaccard similarity join of word shingles, and the groups of near duplicates that its links form.
 
 Candidates come from a :class:`~tickertone.llm.segment_index.SegmentIndex`, in which every similar pair meets.
+Pivots merge the groups of close copies, and :mod:`~tickertone.llm.tiles` verifies what is then still open.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.llm import tiles
 from tickertone.llm.segment_index import SegmentIndex, Similarity
 from tickertone.llm.staging import Scratch, broadcast_if_small, keep, scratch_space
 from tickertone.llm.texts import unique_name, with_findings
@@ -18,12 +20,6 @@ from tickertone.operators.graph import connected_components
 from tickertone.operators.versions import earliest_per_key
 
 
-def _ordered_pair(field: str, *names: str) -> list[Column]:
-    """A field of both profiles of a candidate, the smaller value first."""
-    values = F.col("one")[field], F.col("other")[field]
-    return [F.least(*values).alias(names[0]), F.greatest(*values).alias(names[1])]
-
-
 def _pivot_links(index: SegmentIndex, members: DataFrame, attempt: int) -> DataFrame:
     """Try to link each reader to one pivot. All lists rank pivots alike, so a group gathers around a few."""
 
@@ -34,31 +30,11 @@ def _pivot_links(index: SegmentIndex, members: DataFrame, attempt: int) -> DataF
 
     profiled = index.with_profiles(members)
     pivots = profiled.where("NOT reads").groupBy("list").agg(best(F.col("profile")).alias("profile"))
-    candidates = index.candidates(profiled.where("reads"), index.scratch.table(pivots, "pivots"), ["list"])
+    candidates = index.candidates(profiled.where("reads"), index.scratch.table(pivots, "pivots"))
     chosen = candidates.groupBy(F.col("one.text_id").alias("left")).agg(best(F.col("other")).text_id.alias("right"))
     return index.verified(chosen)
 
 
-def _remaining_links(index: SegmentIndex, members: DataFrame) -> DataFrame:
-    """A link between every two components that have one.
-
-    Readers outside a list's ``leading`` component meet everyone in it, and those inside only the outsiders.
-    Two components have their closest candidates verified first, and their others only if that fails.
-    """
-    in_leading, components = F.col("component") == F.col("leading"), ["low", "high"]
-    profiled = index.with_profiles(members)
-    sides = F.when(in_leading, F.lit([False])).otherwise(F.lit([False, True]))
-    readers = profiled.where("reads").withColumn("side", in_leading)
-    listed = profiled.where("NOT reads").withColumn("side", F.explode(sides))
-    pairs = index.candidates(readers, listed, ["list", "side"]).select(
-        *_ordered_pair("component", *components), *_ordered_pair("text_id", "left", "right"), "flipped"
-    )
-    pairs = index.scratch.table(pairs.distinct(), "open-pairs")
-    closest = index.scratch.table(index.verified(earliest_per_key(pairs, components, ["flipped"])), "closest")
-    others = pairs.join(closest.hint("merge"), components, "left_anti")
-    return closest.unionByName(index.verified(others))
-
-
 def _unsettled_lists(members: DataFrame) -> DataFrame:
     """The lists with ``open_pairs`` across components, with their ``members`` and ``leading`` component."""
     readers, listed = F.col("readers"), F.col("listed")
@@ -75,12 +51,19 @@ def _unsettled_lists(members: DataFrame) -> DataFrame:
     )
 
 
+def _open_members(members: DataFrame, unsettled: DataFrame, scratch: Scratch) -> DataFrame:
+    """A written table of the members of unsettled lists, with ``open_pairs`` and whether they are ``in_leading``."""
+    joined = members.join(broadcast_if_small(unsettled.drop("members")), "list")
+    marked = joined.withColumn("in_leading", F.col("component") == F.col("leading"))
+    return scratch.table(marked.drop("leading"), "members")
+
+
 def _components(index: SegmentIndex, scratch: Scratch) -> DataFrame:
     """Each linked text as a ``node`` with the ``root`` of its component; roots have no row.
 
     Comparing all members of a list would be quadratic in a large group of near copies. Readers first meet
     one pivot per list, for as long as that pays, which merges such groups. Only pairs that then still lie
-    in different components are compared one by one, so no link that matters is lost.
+    in different components are compared, tile by tile, so no link that matters is lost.
     """
     members, roots, open_before = index.members.withColumn("component", F.col("text_id")), None, math.inf
 
@@ -98,10 +81,9 @@ def _components(index: SegmentIndex, scratch: Scratch) -> DataFrame:
         open_pairs, remaining = unsettled.agg(F.sum("open_pairs"), F.sum("members")).first()
         if not open_pairs:
             return roots
-        members = members.join(broadcast_if_small(unsettled.select("list", "leading")), "list")
-        members = scratch.table(members, "members")
-        if open_pairs <= 8 * remaining or open_pairs > 0.75 * open_before:
-            return merged(_remaining_links(index, members))
+        members = _open_members(members, unsettled, scratch)
+        if open_pairs <= tiles.TILE_TEXTS * remaining or open_pairs > 0.75 * open_before:
+            return merged(tiles.compare_in_tiles(index, members, tiles.spanning_links, "left long, right long"))
         open_before = open_pairs
 
 
@@ -131,7 +113,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     The component is the smallest id that links can reach, and the representative the smallest id with
     the very same text. A pair exactly at the threshold links. A text that is null or has no words is
-    alone and has its own id as both. Repeated rows are copies like any others.
+    alone and has its own id as both. Repeated rows are copies like any others, and an empty table stays empty.
+    A very long text is shingled whole by one task, and its set takes eight bytes per word.
     """
     group = unique_name("group")
     n_shingles = F.col(group).n_shingles
@@ -161,11 +144,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
     with scratch_space(docs.sparkSession, "jaccard") as scratch:
         index = SegmentIndex(docs, similarity, scratch)
-        members = index.with_profiles(index.members.withColumn("component", F.col("text_id")))
-        candidates = index.candidates(members.where("reads"), members.where("NOT reads"), ["list"])
-        links = index.verified(candidates.select(_ordered_pair("text_id", "left", "right")).distinct())
+        members = index.members.withColumn("component", F.col("text_id"))
+        members = _open_members(members, scratch.table(_unsettled_lists(members), "unsettled"), scratch)
+        links = tiles.compare_in_tiles(index, members, tiles.every_link, "left long, right long, jaccard double")
         for side in ("left", "right"):
             links = links.join(index.texts.select("text_id", "first_id").toDF(side, f"{side}_id"), side)
         ids = F.array_sort(F.array("left_id", "right_id"))
-        jaccard = (F.col("n_shared") / F.col("n_union")).alias("jaccard")
-        return keep(links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), jaccard), "similar-pairs")
+        return keep(links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard"), "similar-pairs")

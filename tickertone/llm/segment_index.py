@@ -234,7 +234,7 @@ class SegmentIndex:
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
-        self._similarity, self.scratch = similarity, scratch
+        self.similarity, self.scratch = similarity, scratch
         self.texts = distinct_texts(docs, scratch)
         self.sizes = scratch.table(_screen(self.texts, similarity), "sizes")
         suspects = self.texts.join(broadcast_if_small(self.sizes.where("may_link")), "text_id")
@@ -258,26 +258,26 @@ class SegmentIndex:
         profile = F.struct("text_id", "component", "size", "own_segments", "parities").alias("profile")
         return members.join(self._profiles, "text_id").select(*members.columns, profile)
 
-    def candidates(self, readers: DataFrame, listed: DataFrame, on: list[str]) -> DataFrame:
-        """The profiles of ``one`` reader and an ``other`` member that agree ``on`` some columns and may be similar.
+    def candidates(self, readers: DataFrame, listed: DataFrame) -> DataFrame:
+        """The profiles of ``one`` reader and an ``other`` member of the same list that may be similar.
 
         Each differing shingle changes at most one parity bit, so most other pairs never leave the join.
         Nor do pairs within a component.
         """
-        top, bottom = self._similarity.ratio
+        top, bottom = self.similarity.ratio
         one, other = F.col("one"), F.col("other")
         flipped = sum(F.bit_count(one.parities[i].bitwiseXOR(other.parities[i])) for i in range(_PARITY_WORDS))
         is_close = F.col("flipped") * (bottom + top) <= (one.size.cast("long") + other.size) * (bottom - top)
         return (
-            readers.select(*on, F.col("profile").alias("one"))
-            .join(listed.select(*on, F.col("profile").alias("other")).hint("merge"), on)
+            readers.select("list", F.col("profile").alias("one"))
+            .join(listed.select("list", F.col("profile").alias("other")).hint("merge"), "list")
             .withColumn("flipped", flipped)
             .where((one.component != other.component) & is_close)
         )
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """Those pairs of a ``left`` and a ``right`` text whose sets are similar, with ``n_shared`` and ``n_union``."""
-        top, bottom = self._similarity.ratio
+        """Those pairs of a ``left`` and a ``right`` text whose sets are similar."""
+        top, bottom = self.similarity.ratio
         pairs = self.scratch.table(pairs, "candidates")
         involved = broadcast_if_small(pairs.select(F.explode(F.array("left", "right")).alias("text_id")))
         sets = self.sets.join(involved, "text_id", "left_semi").select("text_id", "shingles")
@@ -287,5 +287,5 @@ class SegmentIndex:
             pairs.withColumn("n_shared", F.size(F.array_intersect("left_set", "right_set")).cast("long"))
             .withColumn("n_union", F.size("left_set") + F.size("right_set") - F.col("n_shared"))
             .where(F.col("n_shared") * bottom >= F.col("n_union") * top)
-            .drop("left_set", "right_set")
+            .select("left", "right")
         )
