@@ -64,6 +64,17 @@ def test_plain_spans_equal_the_backtracking_patterns_on_dense_noise():
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "jо@еxаmple.com"),
         ("email", "jo\u200b@exam\u00adple.com"),
+        ("email", "jo at mail dot ru"),
+        ("email", "jo at mail dot it"),
+        ("email", "jo at example dot museum"),
+        ("email", "jo at example . pl"),
+        ("email", "jo AT example.online"),
+        ("email", "jo&#65312;example.com"),
+        ("email", "jo&#1086;e@example.com"),
+        ("email", "jo&amp;#64;exam&#8203;ple.com"),
+        ("email", "jo_at_example.com"),
+        ("email", "jo  at  example  dot  com"),
+        ("email", "jo\t[  at  ]\texample\tDOT\tco dot za"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "192.0.2.seven"),
@@ -87,6 +98,8 @@ def test_a_disguise_is_mapped_back_to_exactly_its_source_characters(kind, disgui
     "text",
     [
         "Look at the dot com years.",
+        "She stared at each dot in turn, and then at polka dot dresses.",
+        "we met at noon . it was late , at best . however , we left at once . then we slept",
         "Polka-dot-print curtains are 40% off on stay-at-home.example &#8212; really&#1;&#9999999;",
         "It is available at example.com for one or two days.",
         "We met at noon. Then one, two, three people left at 10.30.",
@@ -105,7 +118,7 @@ def test_numbers_that_run_together_are_told_apart():
 
 def test_long_runs_take_linear_time():
     started = time.process_time()
-    for unit in ("a", "1", "1 ", " ", "a.", "one ", " at a dot", "+1", "-at-a-dot", "&#49;"):
+    for unit in ("a", "1", "1 ", " ", "a.", "one ", " at a dot", "+1", "-at-a-dot", "&#49;", "_at_a"):
         found_in(unit * 50_000 + "@")
     assert time.process_time() - started < 20
 

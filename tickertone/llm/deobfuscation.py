@@ -1,4 +1,14 @@
-"""Transducers that undo disguises of identifiers and remember where every character came from."""
+"""Transducers that undo disguises of identifiers and remember where every character came from.
+
+They read, also in combination:
+
+- Cyrillic, Greek, full-width and mathematical look-alikes, digits of any script, and invisible characters;
+- HTML character references, also escaped twice, and the percent escapes of the at sign, plus and dot;
+- "at" and "dot" in brackets or between underscores, hyphens or spaces, before a domain with any ending;
+- digits and "plus" spelled out in English, German, French or Spanish.
+
+A lower-case "at" between spaces is everyday prose, so it counts only before a domain that is disguised as well.
+"""
 
 from __future__ import annotations
 
@@ -28,38 +38,46 @@ _DIGIT_NAMES = (
     "zéro|un|deux|trois|quatre|cinq|six|sept|huit|neuf",
     "cero|uno|dos|tres|cuatro|cinco|seis|siete|ocho|nueve",
 )
-# Common top-level domains. A bare "at" is everyday prose, so it counts only before one of these.
-_TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|ca|au|de|fr|es|nl|ch|example|test"
+# Words that make "at ... dot" a phrase of English rather than an address.
+_BEFORE_A_REAL_DOT = "the|a|this|that|each|every|one|polka"
 
 _BETWEEN_DIGITS = r"[ ().,0-9-]{0,24}"
 _WHOLE_NUMBER = re.compile(r"\b(?:[0-9]{13,19}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.?[0-9])")
 _SPACE_IN_NUMBER = re.compile(r"(?<=[0-9.]) [0-9]")
-_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus);|%(?:40|2[BbEe])")
+_ESCAPE = re.compile(r"&(?:amp;)?(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus);|%(?:40|2[BbEe])")
 
 
 def _bracketed(names: str) -> str:
-    return rf"[\[({{<] ?(?:{names}) ?[\])}}>]"
+    return rf"[\[({{<] {{0,3}}(?:{names}) {{0,3}}[\])}}>]"
 
 
 _MARKED_AT = _bracketed("at|@|arroba|arobase")
 _MARKED_DOT = _bracketed(r"dot|\.|punkt|point|punto")
-_SPELLED_DOT = " dot |_dot_|-dot-"
-_DISGUISED_DOT = rf" {{0,3}}{_MARKED_DOT} {{0,3}}|{_SPELLED_DOT}| \. "
+_GAP = r"[ \t]{1,8}"
+_SPELLED_DOT = f"{_GAP}dot{_GAP}|_dot_|-dot-"
+_NAMED_DOT = f"(?:{_GAP})?{_MARKED_DOT}(?:{_GAP})?|{_SPELLED_DOT}"
+_SPACED_DOT = rf"{_GAP}\.{_GAP}"
+_DISGUISED_DOT = f"{_NAMED_DOT}|{_SPACED_DOT}"
+# Any run of letters can end a domain. A spaced full stop may also end a sentence, so what follows that must either
+# stand last in its clause or be one of the first generic endings, with which hardly a sentence begins.
+_ENDING = r"[a-z]{2,24}\b"
+_UNLIKE_A_SENTENCE = rf"{_ENDING}(?![ \t]+[\w,])|(?:com|org|net|edu|gov)\b"
 # A label ends for good at its first disguised dot. Trying the later ones too would multiply the work per label.
-_SPELLED_DOMAIN = rf"(?>[a-z0-9.-]{{1,63}}?(?:{_DISGUISED_DOT})){{1,5}}(?:{_TOP_LEVEL_DOMAINS})\b"
-_PLAIN_DOMAIN = rf"(?:[a-z0-9-]{{1,63}}\.){{1,5}}(?:{_TOP_LEVEL_DOMAINS})\b"
+_LABEL = rf"(?>[a-z0-9.-]{{1,63}}?(?={_DISGUISED_DOT}))"
+_LAST_DOT_AND_ENDING = f"(?:{_NAMED_DOT}){_ENDING}|{_SPACED_DOT}(?:{_UNLIKE_A_SENTENCE})"
+_SPELLED_DOMAIN = rf"(?:{_LABEL}(?>{_DISGUISED_DOT})){{0,4}}{_LABEL}(?:{_LAST_DOT_AND_ENDING})"
+_ANY_DOMAIN = rf"(?:[a-z0-9-]{{1,63}}+(?:\.|{_SPACED_DOT})){{1,5}}{_ENDING}|{_SPELLED_DOMAIN}"
 _DISGUISED_AT = (
-    rf" {{0,3}}{_MARKED_AT} {{0,3}}"
-    rf"|(?:_at_|-at-)(?={_SPELLED_DOMAIN})"
-    rf"| (?:at|@) (?!(?:the|a) )(?={_SPELLED_DOMAIN})"
-    rf"|(?-i: (?:AT|@) (?={_PLAIN_DOMAIN}))"
+    f"(?:{_GAP})?{_MARKED_AT}(?:{_GAP})?"
+    f"|(?:_at_|{_GAP}(?-i:AT|@){_GAP})(?={_ANY_DOMAIN})"
+    rf"|(?:-at-|{_GAP}at{_GAP})(?!(?:{_BEFORE_A_REAL_DOT})[ \t-])(?={_SPELLED_DOMAIN})"
 )
 
 # Matches every text in which a transducer can bring out a digit or an at sign. Valid in RE2 as well.
 MAY_HIDE_IDENTIFIER = "|".join(
     [
         r"[^\x00-\x7F\xC0-\xFF]",
-        rf"(?i:{_MARKED_AT}|{_MARKED_DOT}|{_SPELLED_DOT})| \. | AT |&commat;",
+        rf"(?i:{_MARKED_AT}|{_MARKED_DOT}|{_SPELLED_DOT}|_at_)|{_SPACED_DOT}|[ \t]AT[ \t]|commat;",
         *(rf"(?i:\b(?:{names})(?:{_BETWEEN_DIGITS}(?:{names}))+\b)" for names in _DIGIT_NAMES),
     ]
 )
@@ -90,9 +108,11 @@ def _drop_invisible(text: str) -> Iterator[Edit]:
 
 
 def _read_escapes(text: str) -> Iterator[Edit]:
-    """HTML character references, and the percent escapes of the at sign, plus and dot."""
+    """HTML character references, and the percent escapes of the at sign, plus and dot. One may hide a homoglyph."""
     for found in _ESCAPE.finditer(text):
-        yield *found.span(), chr(int(found[0][1:], 16)) if found[0].startswith("%") else html.unescape(found[0])
+        escape = found[0].replace("amp;", "")
+        character = chr(int(escape[1:], 16)) if escape.startswith("%") else html.unescape(escape)
+        yield *found.span(), character.translate(_character_forms()[0])
 
 
 def _replace(pattern: str, replacement: str, text: str) -> Iterator[Edit]:

@@ -110,7 +110,9 @@ def _masked_column(texts: pa.Array) -> batches.Columns:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``pii_spans``, the text's :class:`Span` values by kind and position. It is empty for a null text.
 
-    Spans may overlap: those of different kinds, and a disguised one with the plain part of it.
+    Spans may overlap: those of different kinds, and a disguised one with the plain part of it. The disguises are
+    those of :mod:`~tickertone.llm.deobfuscation`. Repeated rows are each searched, an empty table stays empty,
+    and a very long text takes time in proportion to its length.
     """
     schema = "pii_spans array<struct<kind: string, start: int, end: int, disguised: boolean>>"
     return batches.with_computed_columns(docs, readable_text(), _span_column, schema)
