@@ -1,46 +1,102 @@
+import math
+import os
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm import corpora
-from tickertone.llm import packing
+from tickertone.llm import bpe, packing
 
+END_OF_TEXT = 50256
+needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
-def lengths_frame(spark, rows):
-    return spark.createDataFrame(rows, "doc_id long, n_tokens long")
 
+def tokens_frame(spark, documents):
+    ids, tokens = zip(*documents, strict=True)
+    columns = {"doc_id": pa.array(ids, pa.int64()), "token_ids": pa.array(tokens, pa.list_(pa.int32()))}
+    return spark.createDataFrame(pa.table(columns))
 
-def by_sequence(rows):
-    sequences = defaultdict(list)
-    for row in sorted((row for row in rows if row.n_tokens), key=lambda row: row.sequence_offset):
-        sequences[row.sequence_id].append(row)
-    return list(sequences.values())
 
+def expected_documents(texts):
+    library = Tokenizer.from_file(bpe.installed_vocabulary(bpe.TRAINING_VOCABULARY))
+    return Counter((i, (*library.encode(text or "", add_special_tokens=False).ids, END_OF_TEXT)) for i, text in texts)
 
-def test_every_token_is_placed_once_in_the_smallest_sequence_that_holds_its_neighbours(spark):
+
+def unpacked(sequences):
+    """Each document's id and tokens, from sequences whose pieces and padding fill exactly their capacity."""
+    pieces = defaultdict(dict)
+    for row in sequences:
+        position = 0
+        for piece in row.pieces:
+            assert piece.sequence_offset == position and piece.token_start not in pieces[piece[:2]]
+            pieces[piece[:2]][piece.token_start] = row.token_ids[position : position + piece.n_tokens]
+            position += piece.n_tokens
+        assert position == row.n_tokens and len(row.token_ids) == row.capacity
+        assert set(row.token_ids[position:]) <= {END_OF_TEXT}
+    assert len({row.sequence_id for row in sequences}) == len(sequences)
+    return Counter((key[0], tuple(token for at in sorted(own) for token in own[at])) for key, own in pieces.items())
+
+
+def layout(sequences):
+    return [(row.capacity, [piece.n_tokens for piece in row.pieces]) for row in sorted(sequences)]
+
+
+def cheapest_for(contents, costs):
+    return min((capacity for capacity in costs if capacity >= contents), key=costs.get)
+
+
+def plain_best_fit(sizes, costs):
+    """Best fit that looks at every open sequence for every piece."""
+    sizes, bins = sorted(sizes, reverse=True), []
+    for number, size in enumerate(sizes):
+        rooms = [capacity - sum(held) for capacity, held in bins]
+        if fitting := [(room, place) for place, room in enumerate(rooms) if room >= size]:
+            bins[min(fitting)[1]][1].append(size)
+            continue
+        homeless = max(0, sum(sizes[number + 1 :]) - sum(room for room in rooms if room >= sizes[-1]))
+        expected = {n: min(n, size + homeless) if n - size >= sizes[-1] else size for n in costs if n >= size}
+        bins.append((min(expected, key=lambda capacity: costs[capacity] / expected[capacity]), [size]))
+    return [(cheapest_for(sum(held), costs), held) for _, held in bins]
+
+
+def least_cost(sizes, costs):
+    """The cost of the best of all ways to divide the sizes among sequences."""
+
+    @cache
+    def best(number, loads):
+        if number == len(sizes):
+            return sum(costs[cheapest_for(load, costs)] for load in loads)
+        options = [(*loads[:i], load + sizes[number], *loads[i + 1 :]) for i, load in enumerate((*loads, 0))]
+        return min(best(number + 1, tuple(sorted(new))) if max(new) <= max(costs) else math.inf for new in options)
+
+    return best(0, ())
+
+
+def test_every_document_is_rebuilt_from_full_sequences_also_with_repeated_and_null_ids(spark):
     generator = random.Random(1)
     lengths = [(number, int(generator.lognormvariate(5.5, 1)) + 1) for number in range(3000)]
-    lengths += [(-1, 8192), (-2, 8193), (-3, 1_000_000), (-4, 0), (-4, 0), (-5, None), (None, 70), *[(-6, 100)] * 700]
-    docs = corpora.with_clashing_columns(lengths_frame(spark, lengths))
-    rows = packing.pack_documents(docs, pieces_per_shard=1000).collect()
-    expected = Counter(
-        (doc_id, start, min(8192, (length or 0) - start))
-        for doc_id, length in lengths
-        for start in range(0, length or 1, 8192)
+    lengths += [(-1, 8192), (-2, 8193), (-3, 1_000_000)]
+    unique = [(doc_id, tuple(range(doc_id, doc_id + length))) for doc_id, length in lengths]
+    odd = [(None, (1, 2)), (None, (3,) * 9000), (-7, (4,) * 9000), (-7, (5,) * 9000), *[(-6, (6,) * 100)] * 700]
+    docs = corpora.with_clashing_columns(tokens_frame(spark, [*unique, *odd, (-4, ()), (-5, None), (-8, (None, 1))]))
+    sequences = packing.pack_sequences(docs, END_OF_TEXT, tokens_per_shard=600_000).collect()
+    assert unpacked(sequences) == Counter([*unique, *odd, (-8, (END_OF_TEXT, 1))])
+    assert all(row.capacity == min(n for n in packing.SEQUENCE_LENGTHS if n >= row.n_tokens) for row in sequences)
+    assert all(piece.token_start % 8192 == 0 for row in sequences for piece in row.pieces)
+    assert sum(row.n_tokens for row in sequences) > 0.99 * sum(row.capacity for row in sequences)
+
+
+def test_the_result_ignores_row_order_and_partitions(spark):
+    documents = [(number, [number] * (number % 23)) for number in range(500)]
+    one, other = (
+        sorted(packing.pack_sequences(docs, 0, [8, 16], tokens_per_shard=1000).collect())
+        for docs in (tokens_frame(spark, documents), tokens_frame(spark, documents[::-1]).repartition(5))
     )
-    assert Counter((row.doc_id, row.token_start, row.n_tokens) for row in rows) == expected
-    assert all((row.sequence_id is None) == (row.n_tokens == 0) for row in rows)
-    sequences = by_sequence(rows)
-    for pieces in sequences:
-        ends = [piece.sequence_offset + piece.n_tokens for piece in pieces]
-        assert [piece.sequence_offset for piece in pieces] == [0, *ends[:-1]]
-        smallest = min(size for size in packing.SEQUENCE_LENGTHS if size >= ends[-1])
-        assert {piece.capacity for piece in pieces} == {smallest}
-    assert sum(row.n_tokens for row in rows) > 0.99 * sum(pieces[0].capacity for pieces in sequences)
-    reordered = lengths_frame(spark, lengths[::-1]).repartition(5)
-    assert Counter(packing.pack_documents(reordered, pieces_per_shard=1000).collect()) == Counter(rows)
+    assert one == other
 
 
 @pytest.mark.parametrize(
@@ -53,13 +109,26 @@ def test_every_token_is_placed_once_in_the_smallest_sequence_that_holds_its_neig
     ],
 )
 def test_costs_decide_which_lengths_are_opened(spark, costs, expected):
-    docs = lengths_frame(spark, list(enumerate([3, 6, 3, 7, 3])))
-    sequences = by_sequence(packing.pack_documents(docs, list(costs), costs.get).collect())
-    assert [(pieces[0].capacity, [piece.n_tokens for piece in pieces]) for pieces in sequences] == expected
+    docs = tokens_frame(spark, [(number, [1] * size) for number, size in enumerate([3, 6, 3, 7, 3])])
+    assert layout(packing.pack_sequences(docs, 0, list(costs), costs.get).collect()) == expected
+
+
+def test_tiny_inputs_are_packed_like_a_plain_best_fit_and_near_the_optimum():
+    generator, costs, ratios = random.Random(2), {length: length + 3 for length in (8, 16, 32)}, []
+    for _ in range(300):
+        sizes = sorted((generator.randint(1, 32) for _ in range(generator.randint(1, 8))), reverse=True)
+        sequences = {}
+        for size, sequence, capacity, _ in zip(sizes, *packing._best_fit(sizes, costs), strict=True):
+            sequences.setdefault(sequence, (capacity, []))[1].append(size)
+        assert list(sequences.values()) == plain_best_fit(sizes, costs)
+        ratios.append(sum(costs[capacity] for capacity, _ in sequences.values()) / least_cost(sizes, costs))
+    # Three halves is the known worst case of best fit on falling sizes.
+    assert min(ratios) == 1 and max(ratios) <= 1.5 and sum(ratios) / len(ratios) < 1.02
 
 
-def test_sequences_are_assembled_from_the_pieces_and_padded(spark):
-    docs = spark.createDataFrame([(1, [1, 2, 3, 4, 5, 6]), (2, [7]), (3, [])], "doc_id long, token_ids array<int>")
-    placements = packing.pack_documents(docs.withColumn("n_tokens", F.size("token_ids")), [4])
-    assembled = packing.assemble_sequences(placements, docs, pad_id=0).sort("sequence_id").collect()
-    assert [row.token_ids for row in assembled] == [[1, 2, 3, 4], [5, 6, 7, 0]]
+@needs_vocabulary
+def test_texts_are_packed_as_their_tokens_and_a_marker(spark):
+    documents = corpora.odd_documents(random.Random(3))
+    sequences = packing.pack_texts(corpora.with_clashing_columns(corpora.frame(spark, documents)), capacities=[64, 128])
+    assert unpacked(sequences.collect()) == expected_documents(documents)
+    assert bpe.end_of_text_id(spark, bpe.installed_vocabulary("byte_bpe_50k.tiktoken")) == END_OF_TEXT

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import corpora
+from tests.llm.test_packing import expected_documents, needs_vocabulary, unpacked
+
+pytestmark = needs_vocabulary
 
 
 def documents(spark, rows, lang="xx"):
@@ -48,11 +51,10 @@ def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path
             # The repeated row stays until the stage that drops copies.
             assert len(rows) == len(texts) + (name == "language_id")
             assert {row.doc_id: (row.text, row.n_chars) for row in rows} == {i: (t, len(t)) for i, t in texts.items()}
-    placed = dict(docs.groupBy("doc_id").sum("n_tokens").collect())
-    assert placed == {doc_id: len(text.split()) + 1 for doc_id, text in texts.items()}
+    assert unpacked(docs.collect()) == expected_documents(texts.items())
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, "Some words"), (2, "?")], [(1, 3)])])
-def test_a_whole_run_without_rows_or_without_labels(spark, tmp_path, rows, expected):
+@pytest.mark.parametrize("rows", [[], [(2, "?"), (1, "Some words"), (1, "Same id"), (None, "No id"), (None, "Nor I")]])
+def test_a_whole_run_without_rows_or_without_labels_and_unique_ids(spark, tmp_path, rows):
     documents(spark, rows, lang=None).write.parquet(str(tmp_path / "documents.parquet"))
-    assert [(row.doc_id, row.n_tokens) for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == expected
+    assert unpacked(corpus_pipeline.run(spark, str(tmp_path)).collect()) == expected_documents(rows[1:])

@@ -15,18 +15,19 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.test_lm_scoring import ExactModel
+from tests.llm.test_packing import expected_documents, layout, needs_vocabulary, plain_best_fit, unpacked
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_quality import COUNTS, expected_counts
 from tests.llm.test_suffix_dedup import expected_spans
 from tests.support import assert_same_rows
-from tickertone.llm import bpe, queries
+from tickertone.llm import bpe, packing, queries
 
 QUERIES = [
     query
     for name, query in inspect.getmembers(queries, inspect.isfunction)
     if query.__module__ == queries.__name__ and list(inspect.signature(query).parameters) == ["spark", "data_dir"]
 ]
-needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+TOKENIZING = (queries.token_digests, queries.packed_sequences)
 
 
 @pytest.fixture(scope="module")
@@ -65,10 +66,13 @@ def test_a_query_returns_the_rows_of_its_sql(spark, folder, query):
     assert_same_rows(actual, expected)
 
 
-def test_packing_places_all_words_with_little_padding(spark, folder, texts):
-    pieces = queries.packed_sequences(spark, folder).toPandas()
-    assert pieces.groupby("doc_id").n_tokens.sum().to_dict() == {i: len(text.split()) + 1 for i, text in texts.items()}
-    assert pieces.n_tokens.sum() > 0.98 * pieces.groupby("sequence_id").capacity.max().sum()
+@needs_vocabulary
+def test_sequences_hold_all_tokens_as_a_plain_best_fit_places_them(spark, folder, texts):
+    sequences, documents = queries.packed_sequences(spark, folder).collect(), expected_documents(texts.items())
+    assert unpacked(sequences) == documents
+    sizes = [min(len(ids) - start, 8192) for _, ids in documents for start in range(0, len(ids), 8192)]
+    assert layout(sequences) == plain_best_fit(sizes, {n: packing.training_cost(n) for n in packing.SEQUENCE_LENGTHS})
+    assert sum(sizes) > 0.98 * sum(row.capacity for row in sequences)
 
 
 def test_held_out_languages_are_recognised(spark, folder, documents):
@@ -143,7 +147,7 @@ def test_embedding_neighbours_reach_their_recall(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "query", [pytest.param(query, marks=[needs_vocabulary] * (query is queries.token_digests)) for query in QUERIES]
+    "query", [pytest.param(query, marks=[needs_vocabulary] * (query in TOKENIZING)) for query in QUERIES]
 )
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     columns = {

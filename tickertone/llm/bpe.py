@@ -25,6 +25,9 @@ from tickertone.llm.vocabularies import Codec, codec_kind, definition_from_ranks
 from tickertone.sources import files
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
+# A byte-level vocabulary loses neither case nor spacing, which a model has to learn.
+TRAINING_VOCABULARY = "byte_bpe_50k.json"
+END_OF_TEXT = "<|endoftext|>"
 MAX_VOCABULARY_BYTES = 64 << 20
 
 _SLICE_BYTES = 4 << 20
@@ -37,9 +40,14 @@ def _worker_codec(definition: str) -> Codec:
     return codec_kind(parsed)(parsed)
 
 
+def installed_vocabulary(name: str) -> str:
+    """The path of a vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
 def _read_vocabulary(spark: SparkSession, path: str | None) -> str:
     """A supported vocabulary as the JSON of a ``tokenizers`` file."""
-    path = str(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    path = str(path or installed_vocabulary(DEFAULT_VOCABULARY))
     content = files.read_text(spark, path) if "://" in path else Path(path).read_text(encoding="utf-8")
     if content is None:
         raise FileNotFoundError(path)
@@ -77,6 +85,13 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     )
 
 
+def end_of_text_id(spark: SparkSession, vocabulary: str | None = None) -> int:
+    """The id of ``END_OF_TEXT``, or the first free one in a vocabulary without it."""
+    definition = json.loads(_read_vocabulary(spark, vocabulary))
+    ids = definition["model"]["vocab"] | {token["content"]: token["id"] for token in definition["added_tokens"]}
+    return ids.get(END_OF_TEXT, max(ids.values()) + 1)
+
+
 def decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``. A null list gives an empty text; null or unknown ids are skipped.
 

@@ -5,6 +5,8 @@ and each shard is packed by itself, longest piece first: a piece goes to the ope
 fills most tightly, or opens the length that costs least per token it can expect to hold. At the end
 every sequence shrinks to the cheapest length that holds its contents (Crainic et al., *Efficient
 lower bounds and heuristics for the variable cost and size bin packing problem*, 2011).
+
+The tokens travel with their piece, so they are shuffled once and never joined back by id.
 """
 
 from __future__ import annotations
@@ -15,18 +17,17 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm import batches, ragged
-from tickertone.llm.staging import keep
-from tickertone.llm.texts import text_or_empty, words
+from tickertone.llm import batches, bpe, ragged
+from tickertone.llm.staging import broadcast_if_small, keep
 from tickertone.session import spread
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
+TOKENS_PER_SHARD = 1 << 21
 
-_COPIES_PER_BUNDLE = 256
-_PLACEMENT = "sequence_id long, capacity int, sequence_offset int"
+_PIECE = ["doc_id", "row_key", "token_start", "n_tokens"]
 
 
 def training_cost(length: int) -> float:
@@ -34,11 +35,6 @@ def training_cost(length: int) -> float:
     return length + length**2 / 49_152 + 64
 
 
-def with_word_tokens(docs: DataFrame) -> DataFrame:
-    """Add ``n_tokens`` for packing without a vocabulary: one token per word, and one that ends the document."""
-    return docs.withColumn("n_tokens", F.size(words(text_or_empty())) + 1)
-
-
 def _best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """Pack sizes given in falling order. Returns each one's sequence, its final capacity and the offset in it."""
     sequences, offsets, filled = [], [], []
@@ -72,71 +68,88 @@ def _best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[in
     return sequences, [downsized[sequence] for sequence in sequences], offsets
 
 
-def _count_up(total: Column, step: int) -> Column:
-    """The numbers from 0 of the parts of at most ``step`` that make up ``total``."""
-    return F.sequence(F.lit(0), F.floor((total - 1) / step).cast("int"))
+def _fill_sequences(pieces: pa.Table, costs: Mapping[int, float], pad_id: int) -> batches.Columns:
+    """The capacity, number of tokens, pieces and padded tokens of each sequence that a shard's pieces make up."""
+    ties = [(name, "ascending") for name in _PIECE[:-1]]
+    (pieces,) = pieces.sort_by([("n_tokens", "descending"), *ties]).combine_chunks().to_batches()
+    sequences, capacities, offsets = map(np.array, _best_fit(pieces["n_tokens"].to_pylist(), costs))
+    order = np.argsort(sequences, kind="stable")
+    pieces, firsts = pieces.take(order), ragged.run_offsets(sequences[order])
+    capacities, filled = capacities[order[firsts[:-1]]], ragged.row_sums(pieces["n_tokens"].to_numpy(), firsts)
+    is_token = np.tile([True, False], len(filled)).repeat(np.column_stack([filled, capacities - filled]).ravel())
+    tokens = np.full(len(is_token), pad_id, np.int32)
+    tokens[is_token] = pieces["token_ids"].flatten().fill_null(pad_id)
+    placed = pieces.select(_PIECE).append_column("sequence_offset", pa.array(offsets[order])).to_struct_array()
+    lists = (firsts, placed), (ragged.offsets_of(capacities), tokens)
+    return capacities, filled, *(pa.LargeListArray.from_arrays(*content) for content in lists)
+
+
+def _written_pieces(docs: DataFrame, longest: int) -> DataFrame:
+    """The pieces of all documents. Writing them fixes the ``row_key`` and spares a repeated task the encoding."""
+    tokens, start = F.col("token_ids"), F.col("token_start")
+    pieces = (
+        docs.select(F.col("doc_id").alias("doc_id"), tokens.cast("array<int>").alias("token_ids"))
+        .where(F.size(tokens) > 0)
+        .withColumn("row_key", F.monotonically_increasing_id())
+        .withColumn("token_start", F.explode(F.sequence(F.lit(0), F.size(tokens) - 1, F.lit(longest))))
+        .withColumn("token_ids", F.slice(tokens, start + 1, longest))
+    )
+    return keep(pieces.withColumn("n_tokens", F.size(tokens)), "pieces", large_rows=True)
 
 
-def pack_documents(
+def pack_sequences(
     docs: DataFrame,
+    pad_id: int,
     capacities: Sequence[int] = SEQUENCE_LENGTHS,
     cost: Callable[[int], float] = training_cost,
-    pieces_per_shard: int = 50_000,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
 ) -> DataFrame:
-    """Place every token of documents given as ``doc_id`` and ``n_tokens``. Returns one row per piece.
+    """Pack every token of documents given as ``doc_id`` and ``token_ids``. Returns one row per sequence.
+
+    A ``sequence_id`` has exactly ``capacity`` ``token_ids``: ``n_tokens`` of documents, and then ``pad_id``. Each of
+    its ``pieces`` lies at ``sequence_offset`` and holds ``n_tokens`` of a document from ``token_start`` on. The
+    piece's ``doc_id`` and ``row_key`` name that document: the key tells apart rows whose id repeats, null included,
+    and is 0 for all others.
 
-    Piece number ``piece`` holds ``n_tokens`` tokens of its document from ``token_start`` on. It lies at
-    ``sequence_offset`` in the sequence ``sequence_id`` of length ``capacity``. A document whose length
-    is null or not positive gets one row with no tokens and a null sequence. Repeated rows are each
-    placed. Pieces of equal size go by id, and the result depends on neither row order nor cluster size.
+    A null or empty list has nothing to place, a null token becomes ``pad_id``, and an empty table gives no rows.
+    A very long document is cut before the shuffle, so its pieces spread like any others. Pieces of equal size go by
+    id. With unique ids, the result depends on neither row order nor cluster size.
     """
     if not capacities or min(capacities) < 1:
         raise ValueError(f"Sequence lengths must be positive, got {capacities}")
     costs = {capacity: cost(capacity) for capacity in sorted(capacities)}
-    longest = max(costs)
-    length, copies, piece = F.col("length"), F.col("count"), F.col("piece")
-    counted = docs.groupBy("doc_id", F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length")).count()
-    start, bundled = piece.cast("long") * longest, F.col("bundle").cast("long") * _COPIES_PER_BUNDLE
-    # Equal rows travel in small bundles, which hash to different shards however often a row repeats.
+    pieces, id_hash = _written_pieces(docs, max(costs)), F.xxhash64("doc_id").alias("id_hash")
+    shards = math.ceil((pieces.agg(F.sum("n_tokens")).first()[0] or 1) / tokens_per_shard)
+    repeated_ids = keep(pieces.where("token_start = 0").groupBy(id_hash).count().where("count > 1"), "repeated-ids")
     pieces = (
-        keep(counted, "lengths")
-        .withColumn("piece", F.explode(_count_up(F.greatest(length, F.lit(1)), longest)))
-        .withColumn("bundle", F.explode(_count_up(copies, _COPIES_PER_BUNDLE)))
-        .select(
-            "doc_id",
-            piece,
-            start.alias("token_start"),
-            F.least(length - start, F.lit(longest)).cast("int").alias("n_tokens"),
-            F.least(copies - bundled, F.lit(_COPIES_PER_BUNDLE)).alias("count"),
-            F.xxhash64("doc_id", length, piece, "bundle").alias("shard"),
-        )
+        pieces.select("*", id_hash)
+        .join(broadcast_if_small(repeated_ids), "id_hash", "left")
+        .withColumn("row_key", F.when(F.col("count") > 1, F.col("row_key")).otherwise(0))
+        .select(*_PIECE, "token_ids", F.pmod(F.xxhash64(*_PIECE), F.lit(shards)).alias("shard"))
+    )
+    piece = f"doc_id: {pieces.schema['doc_id'].dataType.simpleString()}, row_key: long, token_start: int, n_tokens: int"
+    schema = (
+        f"sequence_id long, capacity int, n_tokens int, pieces array<struct<{piece}, sequence_offset: int>>, "
+        "token_ids array<int>"
     )
-    empty, sized = pieces.where("n_tokens = 0"), pieces.where("n_tokens > 0")
-    shards = max(1, math.ceil((sized.agg(F.sum(copies)).first()[0] or 0) / pieces_per_shard))
-    placement = batches.arrow_schema(_PLACEMENT)
+    types = batches.arrow_schema(schema)
 
-    def pack_shard(key: tuple[pa.Scalar], bundles: pa.Table) -> pa.Table:
-        bundles = bundles.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        rows = bundles.take(ragged.expand(bundles["count"].to_numpy())[0]).drop_columns(["count", "shard"])
-        sequences, *position = _best_fit(rows["n_tokens"].to_pylist(), costs)
-        placed = batches.record_batch([np.array(sequences) * shards + key[0].as_py(), *position], placement)
-        return pa.table(rows.columns + placed.columns, rows.column_names + placed.column_names)
+    def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+        columns = _fill_sequences(shard, costs, pad_id)
+        return pa.table(batches.record_batch([np.arange(len(columns[0])) * shards + key[0].as_py(), *columns], types))
 
     batches.ship_package(docs.sparkSession)
-    schema = f"{pieces.drop('count', 'shard').schema.toNullable().toDDL()}, {_PLACEMENT}"
-    by_shard = spread(sized.withColumn("shard", F.pmod("shard", F.lit(shards))), "shard").groupBy("shard")
-    unplaced = empty.withColumn("count", F.explode(_count_up(copies, 1))).drop("count", "shard")
-    return by_shard.applyInArrow(pack_shard, schema).unionByName(unplaced, allowMissingColumns=True)
-
-
-def assemble_sequences(placements: DataFrame, docs: DataFrame, pad_id: int) -> DataFrame:
-    """Each ``sequence_id`` with its padded ``token_ids``, cut from the ``token_ids`` of documents with unique ids."""
-    tokens = F.slice("token_ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens")).alias("tokens")
-    pieces = F.sort_array(F.collect_list(F.struct("sequence_offset", tokens)))
-    padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.sum("n_tokens")).cast("int"))
-    return (
-        placements.where("sequence_id IS NOT NULL")
-        .join(docs.select("doc_id", "token_ids"), "doc_id")
-        .groupBy("sequence_id", "capacity")
-        .agg(F.concat(F.flatten(pieces.tokens), padding).alias("token_ids"))
-    )
+    return spread(pieces, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
+
+
+def pack_texts(
+    docs: DataFrame, vocabulary: str | None = None, capacities: Sequence[int] = SEQUENCE_LENGTHS
+) -> DataFrame:
+    """Encode each whole ``text``, end it with the vocabulary's end marker, and :func:`pack_sequences` padded with that.
+
+    A null or empty text is just its marker. The vocabulary defaults to the installed ``bpe.TRAINING_VOCABULARY``.
+    """
+    vocabulary = vocabulary or bpe.installed_vocabulary(bpe.TRAINING_VOCABULARY)
+    marker = bpe.end_of_text_id(docs.sparkSession, vocabulary)
+    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary)
+    return pack_sequences(encoded.withColumn("token_ids", F.concat("token_ids", F.lit([marker]))), marker, capacities)

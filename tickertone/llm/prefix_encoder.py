@@ -10,6 +10,7 @@ the ids in linear time (van Antwerpen and Neubeck, *So many tokens, so little ti
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 from ahocorasick import Automaton
@@ -18,6 +19,7 @@ ID_TYPE = np.dtype("<u4")
 
 # The automaton sees a symbol that is marked as the end of a word as a character of its own, this much further on.
 _WORD_END_SHIFT = 512
+_CACHED_PAIRS = 1 << 17
 
 
 def packed_id(number: int) -> bytes:
@@ -62,6 +64,7 @@ class PrefixEncoder:
         for token, name in enumerate(names):
             self._suffixes.add_word(spelling[name], token)
         self._suffixes.make_automaton()
+        self._known_compatible = lru_cache(_CACHED_PAIRS)(self._compatible)
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether two tokens stay apart when their symbols are encoded together.
@@ -84,7 +87,7 @@ class PrefixEncoder:
 
     def encode(self, symbols: str) -> bytes:
         """The packed ids of a word written in byte characters."""
-        lengths, compatible = self._lengths, self._compatible
+        lengths, compatible = self._lengths, self._known_compatible
         last_tokens, solved = [], -1
         for end, token in self._suffixes.iter(_ending_word(symbols) if self._suffix else symbols):
             if end > solved and ((before := end - lengths[token]) < 0 or compatible(last_tokens[before], token)):

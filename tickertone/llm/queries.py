@@ -52,8 +52,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, counting words and an end marker as tokens."""
-    return packing.pack_documents(packing.with_word_tokens(read_documents(spark, data_dir)))
+    """The training sequences that hold every document's BPE tokens and end marker, with the place of each piece."""
+    return packing.pack_texts(read_documents(spark, data_dir))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

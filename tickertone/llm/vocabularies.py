@@ -144,6 +144,12 @@ class WordEndCodec(Codec):
 class ByteLevelCodec(Codec):
     """Decodes to the original text, with a replacement character where the ids end within a character."""
 
+    def __init__(self, definition: dict) -> None:
+        super().__init__(definition)
+        # Nearly every chunk is a single word, so the cache can spare the splitting too.
+        self._encode_word = self._encode_word.__wrapped__
+        self._encode_chunk = lru_cache(_CACHED_WORDS)(self._encode_chunk)
+
     @staticmethod
     def handles(definition: dict) -> bool:
         step = definition["pre_tokenizer"] or {}
@@ -156,9 +162,10 @@ class ByteLevelCodec(Codec):
 
     def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = ragged.flat_bytes(texts)
-        # A space after a visible ASCII character always starts a new word.
-        is_edge = np.zeros(len(data) + 1, bool)
+        # Within ASCII, a space after a visible character starts a new word, and so does a non-letter after a letter.
+        is_edge, is_letter = np.zeros(len(data) + 1, bool), (data | 32) - ord("a") < 26
         is_edge[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        is_edge[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         return ragged.binary_rows(data, edges).cast(pa.large_string()), np.searchsorted(edges, offsets)
