@@ -1,13 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return documents with the columns that they were given.
+All but the last return documents with the columns that they were given. Every row is one document,
+also if its id is null or repeats; texts are read whole, however long; and an empty table stays empty.
 """
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ from tickertone.sources.files import child
 from tickertone.sources.tables import store_parquet
 
 MIN_LANGUAGE_SCORE = 0.5
-# About fifty words of prose.
-MIN_REPEAT_BYTES = 300
+NEAR_DUPLICATES = jaccard.Similarity(shingle_words=5, threshold=0.8)
+MIN_REPEAT_BYTES = suffix_dedup.FIFTY_WORDS_BYTES
 
 
 def _with_current_length(docs: DataFrame) -> DataFrame:
@@ -33,6 +33,7 @@ def _with_current_length(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those in which no language of the labelled documents is likelier than not.
 
+    Null and empty texts go, a score of exactly ``MIN_LANGUAGE_SCORE`` stays, and repeated rows are each judged.
     If no document has a label, no language can be doubted and every text with a letter stays.
     """
     model = language_id.train_language_id(docs)
@@ -43,24 +44,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
-    return jaccard.drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Texts link by ``NEAR_DUPLICATES``, also exactly at its threshold. A null id ranks last, one of several repeated
+    rows stays, and so do all texts that are null or have no words.
+    """
+    return jaccard.drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long string that occurs more than once, and drop the documents that are left without a word."""
+    """Cut out every long string that occurs more than once, and drop the documents that are left without a word.
+
+    Every occurrence of ``MIN_REPEAT_BYTES`` or more goes, so repeated rows of that length all go, as do null texts.
+    """
     shortened = suffix_dedup.remove_repeated_bytes(docs, MIN_REPEAT_BYTES)
     return _with_current_length(shortened.where(F.col("text").rlike(f"[^{WHITE_SPACE}]")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace e-mail and IP addresses, card numbers and phone numbers with placeholders."""
+    """Replace e-mail and IP addresses, card numbers and phone numbers with placeholders.
+
+    Every row stays, null texts and repeated rows included. Overlapping findings share one placeholder.
+    """
     return _with_current_length(pii.mask_personal_data(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's words and end marker in a training sequence. Returns one row per piece."""
-    return packing.pack_documents(packing.with_word_tokens(docs))
+    """Encode every text with BPE and pack the tokens. Returns one row per padded training sequence.
+
+    Each document ends with a marker, which is all that a null or empty text has. Repeated rows are each packed.
+    """
+    return packing.pack_texts(docs)
 
 
 STAGES = [
@@ -72,22 +86,17 @@ STAGES = [
 ]
 
 
-def _run_stages(spark: SparkSession, sf_dir: str, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
-
-
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to a data folder's documents, each to the Parquet table that the one before it wrote.
 
-    Below ``output``, every stage's table stays under the stage's name. Without it, only the packing is kept.
+    Below ``output``, every stage's table stays under the stage's name. Without it, only the sequences are kept.
     """
-    if output:
-        return _run_stages(spark, sf_dir, lambda rows, name: store_parquet(rows, child(output, name)))
+    docs = read_documents(spark, sf_dir)
     with scratch_space(spark, "pipeline") as scratch:
-        return keep(_run_stages(spark, sf_dir, scratch.table), "packing")
+        for number, (name, stage) in enumerate(STAGES, 1):
+            rows, store = stage(spark, docs, sf_dir), keep if number == len(STAGES) else scratch.table
+            docs = store_parquet(rows, child(output, name)) if output else store(rows, name)
+    return docs
 
 
 def main() -> None:
