@@ -79,6 +79,18 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(key, value)
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans behind a DataFrame delivered when it was collected."""
+
+    def count(plan) -> int:
+        if plan.nodeName().endswith("QueryStage"):
+            return count(plan.plan())
+        own = plan.metrics().apply("numOutputRows").value() if plan.nodeName().startswith("Scan parquet") else 0
+        return own + sum(count(plan.children().apply(number)) for number in range(plan.children().size()))
+
+    return count(collected._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def expected_rows(data_dir: Path, query: str, **tables: pa.Table) -> pa.Table:
     """What a query's equivalent SQL returns."""
     return run_sql(data_dir, equivalent_sql(query), **tables)

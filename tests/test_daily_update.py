@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, command, expected_rows
 from tickertone.jobs.daily_update import DailyCycle
+from tickertone.jobs.news_store import BY_ARTICLE, DailyTotals
 from tickertone.models.features import PRICE_FEATURES
 from tickertone.models.forest import SignalModel
 from tickertone.models.text_models import WordWeightModel, score_headlines
 from tickertone.operators import alignment, labels, sentiment
 from tickertone.operators.versions import latest_per_key
 from tickertone.sources.keyed_table import KeyedTable
-from tickertone.sources.schemas import ARTICLE_KEY, BAR_KEY, LABELLED_BARS, PRICE_BARS
-from tickertone.sources.tables import load
+from tickertone.sources.schemas import ARTICLE_KEY, BAR_KEY, LABELLED_BARS, PRICE_BARS, SCORED_ARTICLES
+from tickertone.sources.tables import load, small_table
 
 
 class RecordingModel(WordWeightModel):
@@ -43,7 +44,10 @@ def test_a_stopped_and_repeated_cycle_equals_a_full_recomputation(spark, awkward
         with mock.patch.object(KeyedTable, "replace_groups", side_effect=KeyboardInterrupt):
             with pytest.raises(KeyboardInterrupt):
                 cycle.apply(revisions, pages, model)
-        assert run("daily-update", **arrivals) == 0
+        with mock.patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as read:
+            assert run("daily-update", **arrivals) == 0
+        of_articles = [call.kwargs for call in read.call_args_list if call.args[0].keys == BY_ARTICLE]
+        assert of_articles and all(options["within"].columns == BY_ARTICLE for options in of_articles)
         days = cycle.signals.read()
         assert_same_rows(cycle.apply(revisions, pages, WordWeightModel(weights)), days, tolerance=0)
 
@@ -72,3 +76,22 @@ def test_a_stopped_and_repeated_cycle_equals_a_full_recomputation(spark, awkward
         else:
             overriding = (row.sentiment_score > 20) - (row.sentiment_score < -20)
             assert row.predicted_signal in (-1, 0, 1) and row.adjusted_signal == (overriding or row.predicted_signal)
+
+
+def test_stored_totals_follow_edited_moved_and_unscored_articles_after_missed_runs(spark, tmp_path):
+    def scored(*articles):
+        """Each article is given by its id, day of January, comments and probability of being positive."""
+        rows = [
+            (number, "A", f"2024-01-0{day}", "title", comments, *((p, 1 - p, 0.0, "positive") if p else [None] * 4))
+            for number, day, comments, p in articles
+        ]
+        return small_table(spark, rows, SCORED_ARTICLES)
+
+    articles = KeyedTable(spark, str(tmp_path / "articles"), SCORED_ARTICLES, BY_ARTICLE, compact_after=2, buckets=1)
+    totals = DailyTotals(articles, str(tmp_path / "totals"))
+    articles.upsert(scored((1, 1, 5, 0.6), (2, 1, None, 0.7), (3, 2, 1, 0.8), (4, 3, 2, 0.9), (5, 4, 0, 0.6)))
+    totals.catch_up()
+    articles.upsert(scored((1, 1, 9, 0.95), (3, 3, 1, 0.8)))
+    articles.upsert(scored((4, 3, 2, None), (6, 5, 3, 0.7), (1, 1, 11, 0.65)))
+    assert not totals.catch_up().isEmpty() and totals.catch_up().isEmpty()
+    assert_same_rows(totals.daily_sentiment(), sentiment.daily_sentiment(articles.read()))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, session_settings
+from tests.support import assert_same_rows, day, rows_scanned, session_settings
 from tickertone.sources import files
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.schemas import BAR_KEY, DATE, DOUBLE, LONG, TEXT, schema
@@ -117,3 +117,35 @@ def test_a_write_counts_exactly_if_its_state_was_published(table, rows, tmp_path
     files.write_text(table.spark, str(tmp_path / "_states" / "latest"), "")
     assert table.has_batch("finished") and not table.has_batch("stopped")
     assert_same_rows(table.read(), [("A", 1, 1), ("A", 2, 1)])
+
+
+def test_one_large_bucket_is_loaded_and_compacted_by_several_tasks(spark, table):
+    many = spark.range(0, 60_000, 1, 6).select(F.lit("A"), "id", F.xxhash64("id")).toDF(*COLUMNS.names)
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        table.upsert(many)
+        loaded = set(table.read().inputFiles())
+        table.compact()
+    compacted = set(table.read().inputFiles())
+    assert len(loaded) > 2 and len(compacted) > 2 and not loaded & compacted
+    assert_same_rows(table.read(), many)
+
+
+def test_a_few_old_ids_among_new_ones_do_not_scan_the_rows_between(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), schema(id=LONG), ["id"], buckets=1)
+    table.upsert(spark.range(0, 1_000_000, 1, 1))
+    wanted = small_table(spark, [(3,), *((number,) for number in range(999_900, 1_000_100))], table.schema)
+    found = table.read(within=wanted)
+    assert len(found.collect()) == 101 and rows_scanned(found) < 50_000
+
+
+def test_changes_since_a_version_are_those_of_the_written_keys_even_across_a_compaction(table, rows):
+    table.upsert(rows(("A", 1, 1), ("A", 2, 1), ("A", 3, 1)))
+    version = table.version()
+    assert all(side.isEmpty() for side in table.changes_since(version))
+    table.upsert(rows(("A", 1, 2), ("B", 1, 2)))
+    table.upsert(rows(("A", 2, 0)), delete_when=F.col("version") == 0)
+    table.upsert(rows(("A", 1, 3)))
+    before, after = table.changes_since(version)
+    assert table.unused_folders()
+    assert_same_rows(before, [("A", 1, 1), ("A", 2, 1)])
+    assert_same_rows(after, [("A", 1, 3), ("B", 1, 2)])

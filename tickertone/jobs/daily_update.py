@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.sentiment import CLASSES
-from tickertone.jobs.news_store import BY_ARTICLE, PAGE_VERSION, SCORED_VERSIONS, page_quarantine, without_page
+from tickertone.jobs.news_store import (
+    BY_ARTICLE,
+    PAGE_VERSION,
+    SCORED_VERSIONS,
+    DailyTotals,
+    page_quarantine,
+    without_page,
+)
 from tickertone.jobs.price_store import PriceHistory
 from tickertone.models.features import PRICE_FEATURES
 from tickertone.models.forest import DEFAULT_FOREST, ForestSettings, SignalModel
 from tickertone.models.text_models import TextModel, score_headlines
-from tickertone.operators import alignment, labels, sentiment, signals
+from tickertone.operators import alignment, labels, signals
 from tickertone.operators.signals import TRADING_THRESHOLD
 from tickertone.operators.versions import with_previous
 from tickertone.session import run_concurrently
@@ -36,9 +43,10 @@ _SCORES = [*CLASSES, "sentiment_label"]
 
 
 class DailyCycle:
-    """The stored state below ``output``: bars, scored articles, a fitted forest, and each bar's features and signals.
+    """The stored state below ``output``: bars, scored articles with their daily sums, a forest, and all signals.
 
-    Every step is an idempotent merge, so a run that is repeated or resumed leaves the same rows.
+    Every step is an idempotent merge, so a run that is repeated or resumed leaves the same rows. Of the stored
+    articles, a run reads only the earlier versions of those that arrive.
     """
 
     def __init__(
@@ -48,6 +56,7 @@ class DailyCycle:
         self._forest_pointer = files.child(output, "forests", "_current")
         self.history = PriceHistory(spark, output)
         self.articles = KeyedTable(spark, files.child(output, "scored_versions"), SCORED_VERSIONS, BY_ARTICLE)
+        self.totals = DailyTotals(self.articles, files.child(output, "scored_totals"))
         self.signals = KeyedTable(spark, files.child(output, "daily_signals"), DAILY_SIGNALS, BAR_KEY)
 
     def start_from(
@@ -60,9 +69,10 @@ class DailyCycle:
         def store_articles() -> None:
             latest = self.articles.newer_than_stored(without_page(articles), PAGE_VERSION)
             self.articles.upsert(score_headlines(latest, text_model), INITIAL_BATCH)
+            self.totals.catch_up()
 
         run_concurrently(self._spark, [lambda: self.history.start_from(bars), store_articles])
-        days = materialize(self._features(self.history.bars.read(), self.articles.read()), "features")
+        days = materialize(self._features(self.history.bars.read(), self.totals.daily_sentiment()), "features")
         if not files.read_text(self._spark, self._forest_pointer):
             self._save_forest(days.where("is_joined"), settings)
         self.signals.upsert(self._with_signals(days), INITIAL_BATCH)
@@ -84,18 +94,17 @@ class DailyCycle:
         with cached(news_pages.rejecting_missing_ids(news_pages.unpack_pages(pages))) as unpacked:
             page_quarantine(self._spark, self._output).insert_absent(news_pages.rejected(unpacked))
             arrived = news_pages.published_between(unpacked, since, until)
-            revised, _ = run_concurrently(
+            revised, with_news = run_concurrently(
                 self._spark, [lambda: self.history.merge(revisions), lambda: self._merge_articles(arrived, text_model)]
             )
-            # The arrivals name the symbols, not what they changed: a resumed run finds nothing left to change.
-            symbols = materialize(revised.union(arrived.select("symbol")).distinct(), "symbols")
-        articles = self.articles.read().join(symbols, "symbol", "left_semi")
-        days = self._features(self.history.bars.read(within=symbols), articles)
+            # The arrivals name their symbols too, because a resumed run may find nothing left to change.
+            symbols = materialize(revised.union(with_news).union(arrived.select("symbol")).distinct(), "symbols")
+        days = self._features(self.history.bars.read(within=symbols), self.totals.daily_sentiment(symbols))
         self.signals.replace_groups(symbols, self._with_signals(days))
         return self.signals.read()
 
-    def _merge_articles(self, arrived: DataFrame, text_model: TextModel) -> None:
-        """Store the newer versions. Only new and edited headlines reach the model."""
+    def _merge_articles(self, arrived: DataFrame, text_model: TextModel) -> DataFrame:
+        """Store the newer versions and return their symbols. Only new and edited headlines reach the model."""
         newer = self.articles.newer_than_stored(arrived, PAGE_VERSION)
         stored = self.articles.read(within=arrived.select(BY_ARTICLE))
         is_unchanged = F.col("title").eqNullSafe(F.col("previous.title"))
@@ -103,13 +112,14 @@ class DailyCycle:
             kept = compared.where(is_unchanged).select(*newer.columns, *[f"previous.{name}" for name in _SCORES])
             edited = score_headlines(compared.where(~is_unchanged).drop("previous"), text_model)
             self.articles.upsert(kept.unionByName(edited))
+        return self.totals.catch_up()
 
     @staticmethod
-    def _features(bars: DataFrame, articles: DataFrame) -> DataFrame:
+    def _features(bars: DataFrame, news_days: DataFrame) -> DataFrame:
         """The complete bars with their label, if any, and their day's news. ``is_joined`` marks stage 4's rows."""
         complete = labels.with_label_and_indicators(bars.select(PRICE_BARS.names)).dropna(subset=list(PRICE_FEATURES))
         is_labelled = F.col("barrier_label").isNotNull()
-        aligned = alignment.align_days(complete, sentiment.daily_sentiment(articles), bounding=is_labelled)
+        aligned = alignment.align_days(complete, news_days, bounding=is_labelled)
         return (
             aligned.where("has_bar")
             .fillna(0, ["total_comments", "article_count", "sentiment_score"])

@@ -22,7 +22,7 @@ from tickertone.sources.schemas import (
     schema,
 )
 from tickertone.sources.tables import append_once, read_deliveries, small_table
-from tickertone.sources.workspace import cached
+from tickertone.sources.workspace import cached, materialize
 
 # A stored article has no page, and nulls sort first, so a page wins against one fetched at the same time.
 PAGE_VERSION = ["fetched_at", "page_id", "item_index"]
@@ -93,6 +93,31 @@ def merge_pages(
     )
 
 
+class DailyTotals:
+    """The daily sentiment sums of a keyed table of scored articles, kept current from that table's changes."""
+
+    def __init__(self, articles: KeyedTable, location: str):
+        columns = sentiment.daily_totals(small_table(articles.spark, [], articles.schema)).schema
+        self._articles, self.table = articles, KeyedTable(articles.spark, location, columns, NEWS_DAY_KEY)
+
+    def catch_up(self) -> DataFrame:
+        """Add the articles written since the last call, less the versions that they replace; return their symbols.
+
+        The write is named after the articles' version, so a change counts once wherever a run is stopped.
+        A day whose last article has moved to another date is deleted.
+        """
+        now = self._articles.version()
+        done = next((version for version in range(now, 0, -1) if self.table.has_batch(str(version))), 0)
+        change = materialize(sentiment.change_in_totals(*self._articles.changes_since(done)), "totals")
+        totals = sentiment.add_earlier_totals(change, self.table.read(within=change.select(NEWS_DAY_KEY)))
+        self.table.upsert(totals, str(now), delete_when=F.col("article_count") == 0)
+        return change.select("symbol")
+
+    def daily_sentiment(self, symbols: DataFrame | None = None) -> DataFrame:
+        """The counts, probabilities and score of every news day, or of those of some symbols."""
+        return sentiment.with_daily_score(self.table.read(symbols)).select(*NEWS_DAY_KEY, *sentiment.SCORE_COLUMNS)
+
+
 def add_to_daily_sentiment(scored: DataFrame, batch: str, output: str) -> DataFrame:
     """Add a named batch of scored articles to ``daily_totals``; return every day with its change.
 

@@ -80,12 +80,12 @@ def label_counts() -> list[Column]:
     return [F.count_if(label == name).alias(f"{name}_count") for name in CLASSES]
 
 
-def daily_totals(scored: DataFrame) -> DataFrame:
+def daily_totals(scored: DataFrame, *more: Column) -> DataFrame:
     """The additive sums of each symbol and written date, over a batch or a stream. Repeats count."""
     return (
         dated_articles(scored.where(has_sentiment()))
         .groupBy(NEWS_DAY_KEY)
-        .agg(*probability_sums(), sum_or_zero(F.col("comment_count")).alias("total_comments"), *label_counts())
+        .agg(*probability_sums(), sum_or_zero(F.col("comment_count")).alias("total_comments"), *label_counts(), *more)
     )
 
 
@@ -96,6 +96,14 @@ def add_earlier_totals(totals: DataFrame, earlier: DataFrame) -> DataFrame:
     return with_previous(totals, earlier, NEWS_DAY_KEY, sums).select(*NEWS_DAY_KEY, *added)
 
 
+def change_in_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What the ``daily_totals`` gain when some scored articles are replaced by others."""
+    gained, lost = daily_totals(after), daily_totals(before)
+    sums = [name for name in gained.columns if name not in NEWS_DAY_KEY]
+    signed = gained.union(lost.withColumns({name: -F.col(name) for name in sums}))
+    return signed.groupBy(NEWS_DAY_KEY).agg(*[F.sum(name).alias(name) for name in sums])
+
+
 def with_daily_probabilities(totals: DataFrame) -> DataFrame:
     """Add each class's share of the day's summed probabilities, to three places."""
     positive, negative, neutral = sums = [F.col(f"{name}_sum") for name in CLASSES]

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import hashlib
 import json
+import operator
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.operators.versions import changed_rows, latest_per_key, with_previous
-from tickertone.session import spread
 from tickertone.sources import files
 from tickertone.sources.schemas import BOOLEAN, DATE, LONG, TEXT, schema
 from tickertone.sources.tables import small_table
@@ -26,6 +27,8 @@ from tickertone.sources.tables import small_table
 INITIAL_BATCH = "initial"
 
 _STATES, _BATCHES = "_states", "_batches"
+# Wanted ids are covered by this many ranges, so that a few old ones do not make a scan read all that lie between.
+_ID_RANGES = 64
 
 
 def _state(spark: SparkSession, location: str, number: int) -> dict | None:
@@ -41,13 +44,21 @@ def _latest_state(spark: SparkSession, location: str) -> dict | None:
     return state
 
 
+def _covering_ranges(keys: DataFrame, name: str, lowest: int, highest: int) -> Column:
+    """A filter that all ids of ``keys`` pass, and by which Parquet skips the pages far from any of them."""
+    width = (highest - lowest) // _ID_RANGES + 1
+    ranges = keys.groupBy(F.call_function("div", F.col(name), F.lit(width))).agg(F.min(name), F.max(name)).collect()
+    return reduce(operator.or_, (F.col(name).between(low, high) for _, low, high in ranges))
+
+
 class KeyedTable:
     """A stored table with one row per non-null key. The first key should spread the rows evenly.
 
     A write may name its ``batch``. A batch that is already stored is skipped, which makes a retry
     harmless. A partition that has gathered more than ``compact_after`` folders is rewritten as one.
     ``buckets``, by default one for every four cores of the cluster, and ``period_months`` are fixed by
-    the first write. They decide the size of the partitions and never a result.
+    the first write. They decide the size of the partitions and never a result, and a large partition is written
+    by as many tasks as its size calls for.
     """
 
     def __init__(
@@ -96,10 +107,27 @@ class KeyedTable:
         match it. Only partitions that can hold such rows are opened. While ``within`` and the recent
         changes are below Spark's broadcast threshold, the stored rows are not shuffled.
         """
-        state = self._current_state()
-        if within is None or not state["partitions"]:
-            return self._current_rows(state, state["partitions"])
-        return self._current_rows(state, *self._touched_by(within, state), within)
+        return self._rows_within(self._current_state(), within)
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._current_state()["number"]
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows then and the rows now of all keys that have been written since a :meth:`version`.
+
+        A table derived from this one can catch up by their difference, without reading any other row.
+        """
+        if not version:
+            return self._rows_within(self._unwritten_state), self.read()
+        then, *later = (_state(self.spark, self.location, number) for number in range(version, self.version() + 1))
+        writes = [state["write"] for state in later if not state.get("is_compaction")]
+        folders = [self._folder(write, name) for write in writes for name in self._partitions_of(write)]
+        if not folders:
+            return (self._rows_within(self._unwritten_state),) * 2
+        written = self._scan(folders)
+        newest = latest_per_key(written, self.keys, ["write"]) if len(writes) > 1 else written
+        return self._rows_within(then, written.select(self.keys)), self._without_deleted(newest)
 
     def upsert(self, rows: DataFrame, batch: str = "", delete_when: Column | None = None) -> None:
         """Insert or replace rows, at most one per key. Rows that meet ``delete_when`` remove their key."""
@@ -171,14 +199,28 @@ class KeyedTable:
         return F.concat_ws("_", bucket, F.floor(month / state["period_months"]))
 
     def _touched_by(self, keys: DataFrame, state: dict) -> tuple[list[str], Column]:
-        """The stored partitions that can hold these keys, and a range of the first key that lets scans skip rows."""
+        """The stored partitions that can hold these keys, and ranges of the first key that let scans skip rows."""
         first = F.col(self.keys[0])
         name = self._partition_name(state, keys.columns)
         names, lowest, highest = keys.agg(F.collect_set(name), F.min(first), F.max(first)).first()
         wanted = set(names)
         touched = [name for name in state["partitions"] if name in wanted or name.partition("_")[0] in wanted]
-        has_range = self.schema[self.keys[0]].dataType in (TEXT, LONG)
-        return touched, first.between(F.lit(lowest), F.lit(highest)) if has_range else F.lit(True)
+        kind = self.schema[self.keys[0]].dataType
+        if kind == LONG and touched:
+            return touched, _covering_ranges(keys, self.keys[0], lowest, highest)
+        return touched, first.between(F.lit(lowest), F.lit(highest)) if kind == TEXT else F.lit(True)
+
+    def _rows_within(self, state: dict, within: DataFrame | None = None) -> DataFrame:
+        if within is None or not state["partitions"]:
+            return self._current_rows(state, state["partitions"])
+        return self._current_rows(state, *self._touched_by(within, state), within)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        stored = schema(self.schema, _deleted=BOOLEAN, write=TEXT, partition=TEXT)
+        return self.spark.read.schema(stored).option("basePath", self.location).parquet(*folders)
+
+    def _without_deleted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_deleted")).select(self.schema.names)
 
     def _current_rows(
         self, state: dict, partitions: Iterable[str], in_range: Column | None = None, within: DataFrame | None = None
@@ -186,10 +228,9 @@ class KeyedTable:
         live = {name: [self._folder(write, name) for write in state["partitions"][name]] for name in partitions}
         if not live:
             return small_table(self.spark, [], self.schema)
-        stored = schema(self.schema, _deleted=BOOLEAN, write=TEXT, partition=TEXT)
 
         def scan(folders: list[str]) -> DataFrame:
-            rows = self.spark.read.schema(stored).option("basePath", self.location).parquet(*folders)
+            rows = self._scan(folders)
             if within is None:
                 return rows
             return rows.where(F.col("partition").isin(*live) & in_range).join(within, within.columns, "left_semi")
@@ -200,7 +241,7 @@ class KeyedTable:
             overlap = any(len(folders) > 2 for folders in live.values())
             newest = latest_per_key(changes, self.keys, ["write"]) if overlap else changes
             rows = rows.join(changes.select(self.keys), self.keys, "left_anti").unionByName(newest)
-        return rows.where(~F.col("_deleted")).select(self.schema.names)
+        return self._without_deleted(rows)
 
     def _write(
         self, rows: DataFrame, batch: str = "", delete_when: Column | None = None, replaced: Sequence[str] = ()
@@ -211,7 +252,7 @@ class KeyedTable:
         write = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         partition = self._partition_name(state, self.keys).alias("partition")
-        placed = spread(rows.select(*self.schema.names, deleted.alias("_deleted"), partition), "partition")
+        placed = rows.select(*self.schema.names, deleted.alias("_deleted"), partition).hint("rebalance", "partition")
         remove_folder = files.make_folder(self.spark, self._folder(write))
         placed.sortWithinPartitions("partition", *self.keys).write.parquet(self._folder(write), "append", "partition")
         written = self._partitions_of(write)
@@ -221,7 +262,7 @@ class KeyedTable:
                 return state
         partitions = {name: state["partitions"][name] for name in state["partitions"].keys() - replaced}
         partitions |= {name: [*partitions.get(name, ()), write] for name in written}
-        state = state | {"number": number, "write": write, "partitions": partitions}
+        state = state | {"number": number, "write": write, "partitions": partitions, "is_compaction": bool(replaced)}
         if batch:
             files.write_text(self.spark, self._batch_file(batch), write)
         files.publish_text(self.spark, files.child(self.location, _STATES, f"{number}.json"), json.dumps(state))
