@@ -13,7 +13,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.jobs import (
     all_stages,
@@ -21,6 +21,7 @@ from tickertone.jobs import (
     collect_news,
     join_sentiment,
     label_bars,
+    model_switch,
     modelling,
     news_store,
     price_store,
@@ -45,6 +46,7 @@ _OPTIONS = {
     "articles": {"help": "table of news articles"},
     "bars": {"help": "table of daily bars"},
     "batch": {"help": "name of this delivery; a name that was applied before is skipped"},
+    "chunks": {"type": int, "default": model_switch.CHUNKS, "help": "parts in which a history is rescored"},
     "class_balance": {"type": float, "default": DEFAULT_FOREST.class_balance, "help": "0 to 1: weight of rare classes"},
     "data": {"help": "folder with one <table>.parquet per landed table"},
     "deviations": {"type": float, "default": STANDARD_BARRIERS.deviations, "help": "barrier width in volatilities"},
@@ -71,6 +73,7 @@ _OPTIONS = {
     "signals": {"help": "table of model signals"},
     "since": {"type": int, "default": news_pages.SINCE, "help": "first epoch second of news to keep"},
     "span": {"type": int, "default": STANDARD_BARRIERS.span, "help": "span of the volatility in rows"},
+    "store": {"help": "folder of the stored articles and daily sentiment"},
     "symbol": {"default": None, "help": "the stock of a file without a symbol column, or the only one to read"},
     "table": {"help": "the joined table to check"},
     "trees": {"type": int, "default": DEFAULT_FOREST.trees, "help": "trees in the forest"},
@@ -87,6 +90,13 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
     return function
 
 
+def _save_or_show(result: DataFrame, save_to: str | None) -> None:
+    if save_to:
+        result.write.parquet(save_to)
+    else:
+        result.show()
+
+
 @_command
 def _label_bars(spark, bars, output, horizon, deviations, span, upper_barrier, lower_barrier, symbol):
     """Stage 1: label daily bars and add their indicators."""
@@ -191,6 +201,18 @@ def _daily_update(spark, revisions, pages, model, output, since, until, lower, u
     DailyCycle(spark, output, lower, upper).apply(*arrivals, score_news.load_text_model(spark, model), since, until)
 
 
+@_command
+def _store_scored_news(spark, news, store, chunks):
+    """Store scored articles and their daily sentiment, so that their text model can be switched."""
+    model_switch.store_scored_news(join_sentiment.read_scored_articles(spark, news), store, chunks)
+
+
+@_command
+def _switch_text_model(spark, store, model, save_to):
+    """Rescore a store's history with another text model, resuming after a stop, and report what changes."""
+    _save_or_show(model_switch.ModelSwitch(spark, store, model).run(), save_to)
+
+
 @_command
 def _import_exports(spark, exports, output):
     """Load other teams' joined tables, quarantining the rows that fail the audit."""
@@ -283,11 +305,7 @@ def _stream_equity(spark, signals, bars, output, every, files_per_batch):
 @_command
 def _query(spark, name, data, save_to):
     """Run a named query over a data folder."""
-    result = named_queries()[name](spark, data)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show()
+    _save_or_show(named_queries()[name](spark, data), save_to)
 
 
 def build_parser() -> argparse.ArgumentParser:

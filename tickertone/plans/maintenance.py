@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tickertone.jobs import news_store, price_store, team_exports
 from tickertone.jobs.daily_update import DailyCycle
+from tickertone.jobs.model_switch import ModelSwitch, store_scored_news
 from tickertone.models.text_models import WordWeightModel
 from tickertone.plans import inputs
 from tickertone.sources import news_pages
 from tickertone.sources.csv_tables import store_csv
 from tickertone.sources.files import child
 from tickertone.sources.schemas import BAR_KEY, INDICATOR_COLUMNS
-from tickertone.sources.tables import load
+from tickertone.sources.tables import landed_location, load
 from tickertone.sources.workspace import scratch_folder
 
 END_OF_COLLECTION = datetime.fromtimestamp(news_pages.UNTIL, UTC)
@@ -69,6 +70,13 @@ def daily_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(*BAR_KEY, *features, "predicted_signal", "adjusted_signal")
 
 
+def text_model_switch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each news day's labels, score and override change when the word weights replace the stored logits."""
+    store = scratch_folder(spark, "model-switch")
+    store_scored_news(inputs.scored_articles(spark, data_dir), store)
+    return ModelSwitch(spark, store, landed_location(data_dir, "word_weights")).run()
+
+
 def stage_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles as they come back from CSV files, which is exactly as they went in."""
     articles = load(spark, data_dir, "news_articles").drop("logits")

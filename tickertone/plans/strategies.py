@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators import alignment, backtest, charts, evaluation, labels, performance, risk, signals, sweeps
 from tickertone.operators.backtest import METRIC_COLUMNS
+from tickertone.operators.placebo import placebo_test
 from tickertone.operators.series import BY_MODEL
 from tickertone.operators.signals import NO_OVERRIDE, REPORT_THRESHOLD, SWEEP_THRESHOLDS, TRADING_THRESHOLD
 from tickertone.plans import inputs
@@ -103,6 +104,11 @@ def walk_forward_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.walk_forward_thresholds(sweeps.threshold_ledgers(inputs.priced_signals_with_news(spark, data_dir)))
 
 
+def override_placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' best override, and how often the same search gains as much with the news on the wrong days."""
+    return placebo_test(inputs.priced_signals_with_news(spark, data_dir))
+
+
 def trading_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategy's net return at several fees, and the fee at which it breaks even."""
     return sweeps.cost_sweep(inputs.ledger(spark, data_dir))
