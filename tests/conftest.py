@@ -18,7 +18,8 @@ def spark() -> Iterator[SparkSession]:
         # No result may depend on the session's zone, so the tests use an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    with build_session("tickertone-tests", "local[*]", settings) as session:
+    # A failed task gets a second attempt, as on a cluster.
+    with build_session("tickertone-tests", "local[*,2]", settings) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 
