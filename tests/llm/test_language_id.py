@@ -1,12 +1,17 @@
 import math
 import random
+import zlib
 from collections import Counter
+from functools import cache
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
-from tickertone.llm import language_id
+from tickertone.llm import language_id, queries
 
 # Syllables of three made-up languages.
 SYLLABLES = {
@@ -60,6 +65,41 @@ def test_the_score_is_the_naive_bayes_posterior(spark):
     assert row.score == pytest.approx(max(likelihood.values()) / (sum(likelihood.values()) + unknown), rel=1e-4)
 
 
+@cache
+def bucket(ngram):
+    value = 1
+    for character in ngram:
+        value = (value ^ value >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+    return value >> 15
+
+
+def test_the_query_equals_naive_bayes_in_dictionaries_on_a_whole_table(spark, data_root, tmp_path):
+    rows = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pylist()
+    # Whole texts leave no doubt, so their first few characters are added as documents too.
+    rows += [row | {"doc_id": -1 - row["doc_id"], "text": row["text"][: 1 + row["doc_id"] % 4]} for row in rows]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    letters = {row["doc_id"]: regex.sub(r"[^\p{L}\p{M}]", " ", row["text"]) for row in rows}
+    features = {doc_id: Counter(filter(None, map(bucket, ngrams(text)))) for doc_id, text in letters.items()}
+    training = [row for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 4 != 2]
+    documents = Counter(row["lang"] for row in training)
+    counts = {language: Counter() for language in sorted(documents)}
+    for row in training:
+        counts[row["lang"]].update(features[row["doc_id"]])
+    totals = {language: seen.total() + 0.1 * (2**17 - 1) for language, seen in counts.items()}
+    judged = queries.document_languages(spark, str(tmp_path)).collect()
+    assert len(judged) == len(rows) and sum(0.1 < row.score < 0.9 for row in judged) > 10
+    for row in judged:
+        own = features[row.doc_id]
+        evidence = {
+            language: math.log(documents[language] / len(training))
+            + sum(n * math.log((seen[feature] + 0.1) / totals[language]) for feature, n in own.items())
+            for language, seen in counts.items()
+        }
+        best, unknown = max(evidence, key=evidence.get), math.log(0.01) - own.total() * math.log(2**17 - 1)
+        posterior = 1 / sum(math.exp(value - evidence[best]) for value in (*evidence.values(), unknown))
+        assert (row.lang_pred, row.score) == ((best, pytest.approx(posterior, abs=1e-4)) if own else ("und", 0))
+
+
 def test_an_unlearned_script_gets_a_learned_language_but_no_confidence(spark):
     generator = random.Random(2)
     model = train(spark, list(labelled_texts(generator, 300)))

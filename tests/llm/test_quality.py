@@ -1,13 +1,16 @@
 import random
 import re
 from collections import Counter
+from fractions import Fraction
+from statistics import mean, pvariance
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
-from tickertone.llm import quality
+from tests.support import assert_same_rows
+from tickertone.llm import quality, queries
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -50,6 +53,40 @@ def test_a_bad_host_loses_its_good_pages_but_a_barely_known_one_does_not(spark):
     assert all(row.kept == (not row.base_failed and row.host != "junk.example") for row in judged)
 
 
+def shrunk_rates(tallies):
+    """Each host's posterior failure rate in exact fractions, given its failures and documents."""
+    rates = [Fraction(*tally) for tally in tallies.values()]
+    centre, noise = mean(rates), mean(Fraction(1, documents) for _, documents in tallies.values())
+    spread = centre * (1 - centre)
+    strength = spread * (1 - noise) / (pvariance(rates) - spread * noise) - 1
+    assert strength > 2
+    return {host: (failed + centre * strength) / (total + strength) for host, (failed, total) in tallies.items()}
+
+
+def test_the_query_s_rates_and_verdicts_equal_exact_arithmetic_with_bad_hosts_and_a_tie(spark, tmp_path):
+    generator = random.Random(4)
+    good = corpora.prose(generator, 30)
+    failing = ["too short", f"{good} # # $ $", f"{good}\nmenu\nmenu\nmenu"]
+    # Every host has a mirror image, so the typical rate is one half, and so is that of the host in the middle.
+    tallies = {"middle.example": (6, 12)}
+    for number in range(12):
+        total = generator.randint(1, 40)
+        failed = generator.randint(total // 6, total // 2)
+        tallies |= {f"good{number}.example": (failed, total), f"bad{number}.example": (total - failed, total)}
+    pages = [(host, failing[n % 3] if n < bad else good) for host, (bad, size) in tallies.items() for n in range(size)]
+    rows = [(number, *page) for number, page in enumerate(pages)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rates = shrunk_rates(tallies)
+    assert rates["middle.example"] == Fraction(1, 2) and sum(rate > 0.5 for rate in rates.values()) > 5
+    expected = [
+        (number, float(rates[host]), text != good, text != "too short" and rates[host] <= 0.5)
+        for number, (host, text) in enumerate(pages)
+    ]
+    judged = queries.document_quality(spark, str(tmp_path))
+    assert_same_rows(judged.select("doc_id", "host_failure_rate", "rule_failed", "kept"), expected)
+
+
 def test_the_prior_of_simulated_hosts_is_recovered(spark):
     generator = np.random.default_rng(3)
     sizes = generator.integers(1, 200, 3000)

@@ -77,6 +77,7 @@ def _packed_and_decoded(codec: Codec, texts: pa.Array) -> batches.Columns:
 def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add the ``token_ids`` of each whole text: none for a null text, and no markers beyond those it spells out.
 
+    Repeated rows are each encoded, an empty table stays empty, and the time is linear in a text's or word's length.
     ``vocabulary`` is a ``tokenizers`` file or a ``.tiktoken`` file of ranks, at a local path or a URL that Spark
     can read. It defaults to ``DEFAULT_VOCABULARY`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """

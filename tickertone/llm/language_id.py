@@ -164,7 +164,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and a score of 0, as does every text if the
     model knows no language. A text unlike all learned languages gets the least unlike one, with a score
-    near 0. Ties go to the language that sorts first. Nothing is shuffled.
+    near 0. Ties go to the language that sorts first. Repeated rows are each judged and an empty table stays empty.
+    Nothing is shuffled, and a very long text takes time and memory in proportion to its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return batches.with_computed_columns(

@@ -240,6 +240,7 @@ def nearest_neighbours(
     indexed; at most ``sample_queries`` queries serve to tune the probes to ``recall``. Ties go to the smaller
     id. Rows take no part if the id is null or the vector is null, zero or has a null or non-finite component.
     Shorter vectors are padded with zeros. An id that occurs with several vectors counts with its best score.
+    An empty table gives no rows.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError(f"k must be positive and the recall must lie in (0, 1], got {k} and {recall}")

@@ -153,6 +153,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), source:
     ``kept`` is false if the document is ``base_failed`` or its ``host_failure_rate`` is above the limit;
     a rate at the limit passes. A document without a host has no rate and is judged by itself. Texts
     are read once and never shuffled, and a large host is reduced to two counts within each partition.
+    Repeated rows each count, an empty table gives no rows, and a very long text costs a sort of its windows.
     """
     located = docs.select("doc_id", "text", host_of(docs[source]).alias("host"))
     measured = keep(measure_documents(located, rules).drop("text"), "quality")
