@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
@@ -12,6 +13,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.llm import corpora
@@ -143,9 +145,26 @@ def test_a_damaged_or_missing_payload_is_an_error(spark, tmp_path, column):
         archive.records().collect()
 
 
-@pytest.mark.parametrize(
-    "content", [b"not a record\r\n", response(1, b"cut short")[:-9], gzip.compress(response(1, b"cut short"))[:-12]]
-)
-def test_a_damaged_file_is_named(content):
-    with pytest.raises(ValueError, match="some.warc is damaged"):
-        list(warc_files._records_in("some.warc", content))
+def test_payloads_of_line_breaks_and_arbitrary_bytes_survive_the_files(spark, tmp_path):
+    generator = random.Random(1)
+    payloads = [bytes(generator.choices(b"\r\n\r\n\x00\xff", k=generator.randrange(300))) for _ in range(3000)]
+    payloads.append(generator.randbytes(500_000))
+    rows = [(None, 0, record(b"resource", payload)[: -len(payload) - 4], payload) for payload in payloads]
+    warc_files.write_warc(spark.createDataFrame(rows, warc_records.RECORDS).coalesce(2), str(tmp_path / "warc"))
+    read = warc_files.read_warc(spark, str(tmp_path / "warc")).collect()
+    assert Counter(row[2:] for row in read) == Counter(row[2:] for row in rows)
+
+
+DAMAGED_FILES = {
+    "other.warc": b"not a record\r\n",
+    "short.warc": response(1, b"cut short")[:-9],
+    "short.warc.gz": gzip.compress(response(1, b"cut short")[:-9]),
+    "torn.warc.gz": gzip.compress(response(1, b"cut short"))[:-12],
+}
+
+
+@pytest.mark.parametrize("name", DAMAGED_FILES)
+def test_a_damaged_file_is_named(spark, tmp_path, name):
+    (tmp_path / name).write_bytes(DAMAGED_FILES[name])
+    with pytest.raises((PySparkException, Py4JJavaError), match=name):
+        warc_files.read_warc(spark, str(tmp_path)).collect()

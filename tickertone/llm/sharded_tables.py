@@ -121,7 +121,7 @@ def _block_parcels(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Colu
 
 
 def _written_blocks(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The blocks as parcels to numbers of their own, and a bound on those numbers.
+    """The blocks as parcels to numbers of their own, with their ``source`` partition, and a bound on those numbers.
 
     Writing fixes their bounds and numbers, so a repeated task asks the same questions again.
     """
@@ -129,7 +129,7 @@ def _written_blocks(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]
     bounds = [F.coalesce(F.max(name) + 1, F.lit(1)) for name in ("source", "target")]
     written, (sources, per_source) = scratch.measured_table(parcels, "blocks", *bounds, large_rows=True)
     number = F.col("target") * sources + F.col("source")
-    return written.withColumn("target", number).drop("source"), sources * per_source
+    return written.withColumn("target", number), sources * per_source
 
 
 def _questions_of(ask: Ask, content: bytes) -> Questions:
@@ -156,7 +156,8 @@ def _commonest_keys(blocks: DataFrame, ask: Ask, tables: int) -> list[np.ndarray
             chosen = keys[np.argsort(-askers)[: min(np.count_nonzero(askers > 1), _MAX_COMMON_KEYS)]]
             yield [table], [np.sort(chosen).tobytes()]
 
-    sample = blocks.where(F.col("target") < _SAMPLED_BLOCKS).repartition(1)
+    # The first condition follows from the second, and lets the scan skip all other sources.
+    sample = blocks.where((F.col("source") < _SAMPLED_BLOCKS) & (F.col("target") < _SAMPLED_BLOCKS)).repartition(1)
     chosen = dict(batches.map_partitions(sample, choose, "table int, keys binary").collect())
     return [np.frombuffer(chosen.get(table, b""), np.uint64) for table in range(tables)]
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -67,33 +68,52 @@ def _parse(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         yield b"".join([header, *http_header]), payload
 
 
-def _records_in(source: str, content: bytes) -> Iterator[tuple[str, int, bytes, bytes]]:
-    stream = io.BytesIO(content)
+class _Pieces(io.RawIOBase):
+    """Consecutive pieces of a file as one stream."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        piece = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(piece))
+        buffer[:size], self._rest = piece[:size], piece[size:]
+        return size
+
+
+def _records_in(source: str, pieces: Iterable[bytes]) -> Iterator[tuple[str, int, bytes, bytes]]:
     try:
-        for position, record in enumerate(_parse(gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream)):
+        for position, record in enumerate(_parse(io.BufferedReader(_Pieces(pieces)))):
             yield source, position, *record
-    except (ValueError, EOFError, OSError, zlib.error) as error:
+    except ValueError as error:
         raise ValueError(f"{source} is damaged: {error}") from error
 
 
 def _read_files(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+    rows = (row for batch in partition for row in zip(*batch.to_pydict().values(), strict=True))
     pending, size = [], 0
-    for batch in partition:
-        for source, content in zip(batch["path"], batch["content"], strict=True):
-            for record in _records_in(source.as_py(), content.as_py()):
-                pending.append(record)
-                size += len(record[2]) + len(record[3])
-                if size >= _BATCH_BYTES:
-                    yield list(zip(*pending, strict=True))
-                    pending, size = [], 0
+    for source, own in groupby(rows, itemgetter(0)):
+        for record in _records_in(source, map(itemgetter(1), own)):
+            pending.append(record)
+            size += len(record[2]) + len(record[3])
+            if size >= _BATCH_BYTES:
+                yield list(zip(*pending, strict=True))
+                pending, size = [], 0
     if pending:
         yield list(zip(*pending, strict=True))
 
 
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
-    """The records of all WARC files at a location, gzipped or not, with their file and their number in it.
+    """The records of all WARC files at a location, with their file and their number in it.
 
-    A damaged file is an error that names it. One task holds a whole file, as stored, and unpacks it piece by piece.
+    A ``.gz`` file of any size streams through one task, as "lines" that end with the terminator. Any other file is
+    loaded whole, because Spark would split it within a record. A damaged file is an error that names it.
     """
-    stored = spark.read.format("binaryFile").load(location).select("path", "content")
-    return batches.map_partitions(stored, _read_files, RECORDS)
+    path, is_gzipped = F.col("_metadata.file_path"), F.col("_metadata.file_name").endswith(".gz")
+    lines = spark.read.text(location, lineSep=TERMINATOR.decode()).where(is_gzipped)
+    streamed = lines.select(path, F.concat(F.col("value").cast("binary"), F.lit(TERMINATOR)).alias("piece"))
+    whole = spark.read.format("binaryFile").load(location).where(~is_gzipped).select(path, "content")
+    return batches.map_partitions(streamed.union(whole), _read_files, RECORDS)
