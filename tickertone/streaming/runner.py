@@ -39,10 +39,21 @@ def keep_current(
     on the same table resumes.
     """
     handle = apply or (lambda batch, _: table.upsert(batch))
+
+    def handle_adaptively(batch: DataFrame, number: int) -> None:
+        """A stream with state turns adaptive execution off, which a write needs to size its tasks."""
+        settings, name = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+        of_the_stream = settings.get(name)
+        settings.set(name, table.spark.conf.get(name))
+        try:
+            handle(batch, f"stream-{number}")
+        finally:
+            settings.set(name, of_the_stream)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: handle(batch, f"stream-{number}"))
+        .foreachBatch(handle_adaptively)
         .option("checkpointLocation", child(table.location, "_checkpoint"))
         .trigger(**trigger)
         .start()
