@@ -17,7 +17,6 @@ from tickertone.llm.segment_index import SegmentIndex, Similarity
 from tickertone.llm.staging import Scratch, broadcast_if_small, keep, scratch_space
 from tickertone.llm.texts import unique_name, with_findings
 from tickertone.operators.graph import connected_components
-from tickertone.operators.versions import earliest_per_key
 
 
 def _pivot_links(index: SegmentIndex, members: DataFrame, attempt: int) -> DataFrame:
