@@ -116,8 +116,8 @@ def mine_hard_negatives(rows: DataFrame, anchors: DataFrame, mining: Mining = Mi
     so a positive that scores below 0 has no negatives. An empty table gives no rows.
 
     A row takes no part if its id, label or vector is null, if a component is null or not finite, or if it is so
-    long that its scores could exceed 64 bits. Shorter vectors are filled with zeros. Repeated rows each count,
-    but no row with the anchor's own id is its positive or negative.
+    long that its scores could exceed 64 bits. Shorter vectors are filled with zeros, so memory follows the
+    widest anchor. Repeated rows each count, but no row with the anchor's own id is its positive or negative.
     """
     spark, results = rows.sparkSession, []
     with scratch_space(spark, "negatives") as scratch:
