@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+import string
 from abc import ABC, abstractmethod
 from functools import lru_cache
 
@@ -149,6 +150,8 @@ class ByteLevelCodec(Codec):
         # Nearly every chunk is a single word, so the cache can spare the splitting too.
         self._encode_word = self._encode_word.__wrapped__
         self._encode_chunk = lru_cache(_CACHED_WORDS)(self._encode_chunk)
+        self._ends_letters = np.zeros(256, bool)
+        self._ends_letters[[ord(sign) for sign in set(string.punctuation + "\n") - set("".join(self._added))]] = True
 
     @staticmethod
     def handles(definition: dict) -> bool:
@@ -162,10 +165,11 @@ class ByteLevelCodec(Codec):
 
     def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = ragged.flat_bytes(texts)
-        # Within ASCII, a space after a visible character starts a new word, and so does a non-letter after a letter.
-        is_edge, is_letter = np.zeros(len(data) + 1, bool), (data | 32) - ord("a") < 26
+        # A space after a visible ASCII character always starts a new word. So does a sign after a letter, unless
+        # an added token holds that sign.
+        is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-        is_edge[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
+        is_edge[1:-1] |= ((data[:-1] | 32) - ord("a") < 26) & self._ends_letters.take(data[1:])
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         return ragged.binary_rows(data, edges).cast(pa.large_string()), np.searchsorted(edges, offsets)
