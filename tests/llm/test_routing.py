@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tickertone.llm import batches, hashing, routing, staging
+from tickertone.llm import batches, hashing, ragged, routing, staging
 
 MESSAGE_TYPES = {"target": "int64", "size": "int64", "planes": "int64", "rising": "int32", "body": "binary"}
 VALUES = st.one_of(st.integers(0, 3), st.integers(0, 2**64 - 1))
@@ -22,10 +22,17 @@ def test_messages_of_several_senders_unpack_to_their_records(senders, per_messag
         offsets = np.array([*range(0, len(records), per_message), len(records)])
         columns = routing._pack(np.array(sorted(records), np.uint64).T.copy(), offsets)
         packed.append(batches.record_batch([offsets[:-1], *columns], pa.schema(MESSAGE_TYPES)))
-    unpacked = routing._unpack(pa.concat_batches(packed), 3)
+    unpacked = np.stack(routing._unpack(pa.concat_batches(packed), 3))
     assert list(map(tuple, unpacked.T.tolist())) == [record for records in senders for record in sorted(records)]
 
 
+@settings(deadline=None)
+@given(st.lists(VALUES))
+def test_keys_that_differ_only_in_their_last_bits_are_still_told_apart(values):
+    keys, places = ragged.distinct_with_places(np.array(values, np.uint64))
+    assert keys.tolist() == sorted(set(values)) and keys[places].tolist() == values
+
+
 def sent_by(spark, route, senders):
     """Every sender has a key for nearly every target, and one key that all of them share."""
 

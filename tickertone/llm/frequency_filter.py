@@ -10,14 +10,14 @@ import numpy as np
 
 from tickertone.llm import hashing, ragged
 
-# Each entry sets this many bits within one 64-bit word, so a probe reads memory once.
+# Each entry sets two random patterns of three bits within one 64-bit word, so a probe reads memory once.
 _BITS_PER_ENTRY = 16
-_BITS_SET = 6
+_THREE_BITS = np.bitwise_or.reduce(1 << (hashing.mix(np.arange(3 << 12)) & 63).reshape(3, -1))
 # How often a probe for an absent entry succeeds with that layout.
-FALSE_POSITIVE_RATE = 0.004
+FALSE_POSITIVE_RATE = 0.0042
 
-_TWO_BITS = np.array([1 << (pair >> 6) | 1 << (pair & 63) for pair in range(1 << 12)], np.uint64)
-_FEW_KEYS = 256
+_SHORT_CODE = 2
+_KEYS_PER_SLICE = 1 << 14
 
 
 class LogScale:
@@ -34,37 +34,56 @@ class LogScale:
 
 def _bits(keys: np.ndarray, codes: np.ndarray | int, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of the filter that stands for each key at a code, and the bits within it."""
-    hashes = hashing.combine(keys, codes)
-    masks = np.zeros_like(hashes)
-    for shift in range(0, 6 * _BITS_SET, 12):
-        masks |= _TWO_BITS.take(hashes.view(np.int64) >> shift & 4095)
+    hashes = (keys + np.asarray(codes).view(np.uint64)) * hashing.GOLDEN_GAMMA
+    hashes ^= hashes >> 32
+    hashes *= hashing.GOLDEN_GAMMA
+    masks = _THREE_BITS.take(hashes.view(np.int64) >> 24 & 4095) | _THREE_BITS.take(hashes.view(np.int64) >> 12 & 4095)
     return ((hashes >> 36) * words >> 28).view(np.int64), masks
 
 
+def _in_slices(values: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(values, len(values) // _KEYS_PER_SLICE + 1)
+
+
 def build_filter(keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """A filter with a code for each key. It takes two bytes per unit of code."""
-    bloom = np.zeros(int(codes.sum()) * _BITS_PER_ENTRY // 64 + 1, np.uint64)
-    for start in range(0, len(keys), 1 << 15):
-        rows, earlier = ragged.expand(codes[start : start + (1 << 15)])
-        np.bitwise_or.at(bloom, *_bits(keys[start + rows], earlier + 1, len(bloom)))
+    """A filter with a code for each hashed key. It takes two bytes per unit of code."""
+    bloom, coded = np.zeros(int(codes.sum()) * _BITS_PER_ENTRY // 64 + 1, np.uint64), np.flatnonzero(codes)
+    for some in _in_slices(coded):
+        rows, numbers = ragged.ranges(1, codes.take(some))
+        words, masks = _bits(keys.take(some).take(rows), numbers, len(bloom))
+        bloom[words] |= masks
+        # Of several entries in one word, that keeps only the last.
+        lost = np.flatnonzero(masks & ~bloom.take(words))
+        np.bitwise_or.at(bloom, words[lost], masks[lost])
     return bloom
 
 
-def read_codes(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The number of probes in a row that succeed for each key."""
+def _holds(bloom: np.ndarray, keys: np.ndarray, codes: np.ndarray | int) -> np.ndarray:
+    words, masks = _bits(keys, codes, len(bloom))
+    return bloom.take(words) & masks == masks
 
-    def holds(asked: np.ndarray, code: np.ndarray | int) -> np.ndarray:
-        words, masks = _bits(asked, code, len(bloom))
-        return bloom.take(words) & masks == masks
 
-    codes, present, code = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
-    while len(present) > _FEW_KEYS:
-        code += 1
-        present = present[holds(keys[present], code)]
-        codes[present] = code
-    # The few keys with long codes are probed for many at a time.
+def _long_codes(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The codes of keys that hold ``_SHORT_CODE``. The fewer are left, the more codes are probed at a time."""
+    codes, present, code = np.full(len(keys), _SHORT_CODE), np.arange(len(keys)), _SHORT_CODE
     while len(present):
-        in_a_row = np.cumprod(holds(keys[present, None], code + 1 + np.arange(32)), axis=1)
-        codes[present] += in_a_row.sum(axis=1)
-        present, code = present[in_a_row[:, -1] > 0], code + in_a_row.shape[1]
+        probed = code + 1 + np.arange(min(code, _KEYS_PER_SLICE // len(present) + 1))
+        in_a_row = np.logical_and.accumulate(_holds(bloom, keys[present], probed[:, None]))
+        codes[present] += in_a_row.sum(axis=0)
+        present, code = present[in_a_row[-1]], code + len(probed)
+    return codes
+
+
+def read_codes(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The number of probes in a row that succeed for each key.
+
+    A key with a long code is a frequent one and is asked for many times, so those are read once each.
+    """
+    codes, present = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    for code in range(1, _SHORT_CODE + 1):
+        held = np.flatnonzero(np.concatenate([_holds(bloom, some, code) for some in _in_slices(keys)]))
+        keys, present = keys.take(held), present.take(held)
+        codes[present] = code
+    frequent, places = ragged.distinct_with_places(keys)
+    codes[present] = _long_codes(bloom, frequent).take(places)
     return codes

@@ -49,7 +49,7 @@ def word_fingerprints(texts: pa.Array, lower_ascii: bool = False) -> tuple[np.nd
     blocks = eight_byte_view(data)
 
     def hash_blocks(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        return combine(mix(blocks[positions] & _LOW_BYTES[np.minimum(remaining, 8)]), remaining)
+        return combine(remaining.view(np.uint64), blocks[positions] & _LOW_BYTES.take(remaining, mode="clip"))
 
     fingerprints = hash_blocks(starts, lengths)
     long_words = np.flatnonzero(lengths > 8)

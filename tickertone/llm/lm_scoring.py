@@ -81,9 +81,11 @@ class _Ngrams:
         words, offsets = hashing.word_fingerprints(block["text"], lower_ascii=True)
         tokens = np.insert(words, offsets[1:], _BOUNDARY)
         self.offsets = offsets + np.arange(len(offsets))
-        ngrams = accumulate([tokens] * order, lambda shorter, last: hashing.combine(np.roll(shorter, 1), last))
+        ngrams = accumulate([tokens] * order, lambda shorter, last: np.roll(shorter, 1) * hashing.GOLDEN_GAMMA + last)
         self.keys = [next(ngrams), *(_filter_keys(ngram, shards) for ngram in ngrams)]
-        self.exist = ragged.expand(np.diff(self.offsets))[1] >= np.arange(order)[:, None] - 1
+        self.exist = np.ones((order, len(tokens)), bool)
+        for place in range(order - 2):
+            self.exist[place + 2 :, np.minimum(self.offsets[:-1] + place, self.offsets[1:] - 1)] = False
 
 
 def _token_shard(records: routing.Records) -> batches.Arrays:

@@ -50,6 +50,32 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit keys in order, and the position that each came from.
+
+    Sorting the keys' leading bits, with the position in place of the rest, is several times faster than ``argsort``.
+    """
+    position_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys << 64 - int(keys.max(initial=1)).bit_length()
+    packed &= ~position_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= position_bits
+    order = packed.view(np.int64)
+    keys = keys.take(order)
+    mended = np.argsort(keys, kind="stable") if (keys[1:] < keys[:-1]).any() else slice(None)
+    return keys[mended], order[mended]
+
+
+def distinct_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among unsigned 64-bit keys, in order, and each key's place among them."""
+    keys, order = sorted_with_order(keys)
+    is_new, places = np.ones(len(keys), bool), np.empty_like(order)
+    is_new[1:] = keys[1:] != keys[:-1]
+    places[order] = np.cumsum(is_new) - 1
+    return keys.compress(is_new), places
+
+
 def binary_rows(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Rows of bytes as an Arrow binary array."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]

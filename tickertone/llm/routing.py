@@ -28,11 +28,11 @@ MAX_FAN_OUT = 1024
 # A message holds ``size`` records. A parcel has no ``planes``, and its body is ``size`` bytes of any kind.
 ROWS = "target long, size long, planes long, rising int, body binary"
 
-# One row of unsigned 64-bit integers per field. The first field is the key.
-Records = np.ndarray
+# One array of unsigned 64-bit integers per field. The first field is the key.
+Records = Sequence[np.ndarray]
 
 _TARGETS_PER_TASK = 16
-_RECORDS_PER_CHUNK = 1 << 19
+_RECORDS_PER_CHUNK = 1 << 20
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -61,10 +61,11 @@ def _pack(records: Records, offsets: np.ndarray) -> batches.Columns:
     A field that only rises is stored as differences, and planes that hold only zeros are left out.
     """
     starts, planes, rising = offsets[:-1], 0, 0
-    firsts = records[:, starts].T.copy().view(np.uint8)
+    firsts = np.column_stack([field[starts] for field in records]).view(np.uint8)
     pieces = [ragged.binary_rows(firsts.ravel(), np.arange(len(offsets)) * firsts.shape[1])]
     for number, field in enumerate(records):
-        steps = np.diff(field, prepend=field[:1])
+        steps = np.empty_like(field)
+        np.subtract(field[1:], field[:-1], out=steps[1:])
         steps[starts] = 0
         if steps.max(initial=0) < field.max(initial=0):
             field, rising = steps, rising | 1 << number
@@ -85,7 +86,7 @@ def _unpack(messages: pa.RecordBatch, fields: int) -> Records:
     def of_all_messages(piece: int) -> np.ndarray:
         return ragged.flat_bytes(pieces.take(np.arange(piece, len(pieces), lengths.shape[1])))[0]
 
-    records = np.zeros((fields, offsets[-1]), np.uint64)
+    records = [np.zeros(offsets[-1], np.uint64) for _ in range(fields)]
     for plane in np.flatnonzero(has_plane.any(axis=1)):
         holders = slice(None) if has_plane[plane].all() else has_plane[plane].repeat(sizes)
         records[plane // 8].view(np.uint8)[plane % 8 :: 8][holders] = of_all_messages(plane + 1)
@@ -93,10 +94,14 @@ def _unpack(messages: pa.RecordBatch, fields: int) -> Records:
         if (is_rising := rising >> number & 1 > 0).any():
             sums = np.cumsum(records[number])
             sums += (firsts - sums[offsets[:-1]]).repeat(sizes)
-            np.copyto(records[number], sums, where=is_rising.repeat(sizes))
+            records[number] = sums if is_rising.all() else np.where(is_rising.repeat(sizes), sums, records[number])
     return records
 
 
+def _concatenated(parts: Sequence[Records]) -> Records:
+    return parts[0] if len(parts) == 1 else list(map(np.concatenate, zip(*parts, strict=True)))
+
+
 class Route:
     """The way of records with some ``fields`` to the ``targets`` that ``target_of`` names, in the order of their keys.
 
@@ -112,26 +117,34 @@ class Route:
     ) -> None:
         self.targets, self._fields, self._reducers, self._target_of = targets, fields, reducers, target_of
         hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= targets)
-        self._range_widths = [math.ceil(targets ** (1 / hops)) ** later for later in reversed(range(hops))]
+        self._fan_out = math.ceil(targets ** (1 / hops))
+        self._range_widths = [self._fan_out**later for later in reversed(range(hops))]
 
     def _ordered(self, records: Records) -> Records:
-        if not (records[0, 1:] >= records[0, :-1]).all():
-            records = records.take(np.argsort(records[0]), axis=1)
+        keys, *values = records
+        if (keys[1:] < keys[:-1]).any():
+            keys, order = ragged.sorted_with_order(keys)
+            values = [field.take(order) for field in values]
         if not self._reducers:
-            return records
-        starts = ragged.run_offsets(records[0])[:-1]
-        if len(starts) == records.shape[1]:
-            return records
-        values = (reducer.reduceat(field, starts) for reducer, field in zip(self._reducers, records[1:], strict=True))
-        return np.stack([records[0, starts], *values])
+            return [keys, *values]
+        repeats = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+        firsts, merged_into = ragged.run_offsets(keys)[:-1], repeats - np.arange(1, len(repeats) + 1)
+        merged = [field.take(firsts) for field in (keys, *values)]
+        for reducer, totals, field in zip(self._reducers, merged[1:], values, strict=True):
+            reducer.at(totals, merged_into, field.take(repeats))
+        return merged
 
     def messages(self, fields: Sequence[np.ndarray], hop: int = 0) -> batches.Columns:
         """Records as at most ``MAX_FAN_OUT`` of ``ROWS``.
 
         The relay depends on the sender's partition alone, so a repeated task sends every record the same way.
         """
-        records, width = self._ordered(np.stack(fields, dtype=np.uint64, casting="unsafe")), self._range_widths[hop]
-        ranges = self._target_of(records[0], self.targets) // width
+        records, width = [field.astype(np.uint64, copy=False) for field in fields], self._range_widths[hop]
+        ranges = None if self._reducers else self._target_of(records[0], self.targets) // width
+        # Replies come grouped by the senders of their questions, which often spares the sort.
+        if ranges is None or np.count_nonzero(ranges[1:] != ranges[:-1]) >= self._fan_out:
+            records = self._ordered(records)
+            ranges = self._target_of(records[0], self.targets) // width
         offsets = ragged.run_offsets(ranges)
         return ranges[offsets[:-1]] * width + TaskContext.get().partitionId() % width, *_pack(records, offsets)
 
@@ -149,18 +162,18 @@ class Route:
         pending = []
         for messages in inbox:
             pending.append(_unpack(messages, self._fields))
-            if sum(records.shape[1] for records in pending) >= _RECORDS_PER_CHUNK:
-                chunk, pending = np.hstack(pending), []
+            if sum(len(records[0]) for records in pending) >= _RECORDS_PER_CHUNK:
+                chunk, pending = _concatenated(pending), []
                 yield chunk
         if pending:
-            yield np.hstack(pending)
+            yield _concatenated(pending)
 
     def reduced(self, inbox: Iterable[pa.RecordBatch]) -> Records:
         """One record per key, in their order. Memory follows the distinct keys, however often they were sent."""
-        records = np.empty((self._fields, 0), np.uint64)
+        merged = []
         for chunk in self.chunks(inbox):
-            records = self._ordered(np.hstack([records, chunk]))
-        return records
+            merged = [self._ordered(_concatenated([*merged, chunk]))]
+        return merged[0]
 
 
 def deliver(

@@ -99,7 +99,7 @@ def _answer_from_broadcast(
     layouts = [(table.shards, table.probe) for table in tables]
 
     def answer(table: int, asked: np.ndarray) -> np.ndarray:
-        (shards, probe), (keys, places) = layouts[table], np.unique(asked, return_inverse=True)
+        (shards, probe), (keys, places) = layouts[table], ragged.distinct_with_places(asked)
         answers = np.zeros(len(keys), np.int64)
         for shard, stretch in routing.runs(routing.shard_of(keys, shards)):
             answers[stretch] = _answers(probe, parts.value[table, shard], keys[stretch])
@@ -202,7 +202,7 @@ def _answer_by_shuffle(
     replies: DataFrame, blocks: DataFrame, ask: Ask, common: Broadcast, way_back: Route, schema: str
 ) -> DataFrame:
     def answer(table: int, asked: np.ndarray, messages: list[pa.RecordBatch]) -> np.ndarray:
-        (common_keys, common_answers), (keys, places) = common.value[table], np.unique(asked, return_inverse=True)
+        (common_keys, common_answers), (keys, places) = common.value[table], ragged.distinct_with_places(asked)
         known, at = ragged.find_sorted(keys, common_keys)
         answers, sent = np.zeros(len(keys), np.int64), np.delete(np.arange(len(keys)), at)
         answers[at] = common_answers[known]
