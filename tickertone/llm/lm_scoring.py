@@ -35,7 +35,7 @@ _TEXT_BYTES_PER_SHARD = 8 << 20
 # Rounding an n-gram's count does not change the sum of the probabilities; rounding its context's figures does.
 _COUNT_SCALE = LogScale(1.5)
 _CONTEXT_SCALE = LogScale(1.05)
-# An answer holds the codes of the mass and of the successors, of this many bits each, and above them the count.
+# An answer holds the code of the mass, how far that of the successors falls short of it, and above both the count.
 _CODE_BITS = 10
 
 # The boundary ends each text and is the context of its first word.
@@ -144,12 +144,15 @@ def _probe(shards: int, part: batches.Arrays, keys: np.ndarray) -> np.ndarray:
     contexts = _filter_keys(keys, shards)
     answers = read_codes(part["mass"], contexts)
     repeated = np.flatnonzero(answers)
-    answers[repeated] |= read_codes(part["successors"], contexts[repeated]) << _CODE_BITS
+    shortfall = np.maximum(answers[repeated] - read_codes(part["successors"], contexts[repeated]), 0)
+    answers[repeated] |= shortfall << _CODE_BITS
     return answers
 
 
-def _context_figure(answers: np.ndarray) -> np.ndarray:
-    return _CONTEXT_SCALE.levels.take((answers & (1 << _CODE_BITS) - 1) + 1, mode="clip")
+def _mass_and_successors(answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    levels, code_mask = _CONTEXT_SCALE.levels[1:], (1 << _CODE_BITS) - 1
+    mass = answers & code_mask
+    return levels.take(mass), levels.take(mass - (answers >> _CODE_BITS & code_mask))
 
 
 class _Scorer:
@@ -172,10 +175,10 @@ class _Scorer:
         for exist, found in zip(self._ngrams.exist[1:], answers[1:], strict=True):
             context, has_context, longer = np.roll(shorter, 1), np.roll(is_seen, 1) & exist, np.zeros_like(shorter)
             longer[exist] = found
-            successors = _context_figure(context >> _CODE_BITS)
+            mass, successors = _mass_and_successors(context)
             phantoms = FALSE_POSITIVE_RATE * np.maximum(candidates - successors, 0)
-            mass, successors = (_context_figure(context) + phantoms) * has_context, successors + phantoms
-            count = np.minimum(_COUNT_SCALE.levels.take(longer >> 2 * _CODE_BITS, mode="clip"), mass) * is_seen
+            mass, successors = (mass + phantoms) * has_context, successors + phantoms
+            count = np.minimum(_COUNT_SCALE.levels.take(longer >> 2 * _CODE_BITS), mass) * is_seen
             escape = self._smoothing.escape_weight * successors
             probability = (count + escape * probability) / (mass + escape)
             shorter, candidates, is_seen = longer, successors, count > 0

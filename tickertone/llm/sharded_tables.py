@@ -113,8 +113,9 @@ def _answer_from_broadcast(
 
 
 def _block_parcels(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for number, block in enumerate(batches.blocks(partition, BLOCK_BYTES)):
-        content, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        content = pa.BufferOutputStream()
         with pa.ipc.new_stream(content, block.schema, options=options) as writer:
             writer.write_batch(block)
         yield routing.parcel(number, content.getvalue().to_pybytes())
