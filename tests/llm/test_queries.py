@@ -107,7 +107,11 @@ def test_scores_follow_exact_counts_and_beat_the_base_on_held_out_texts(spark, f
         [(doc_id, fold(doc_id, 10) == 0, tokens, *model.score(text)[:3]) for doc_id, text in texts.items()],
     )
     rows = scored.toPandas()
-    assert list(rows.score) == pytest.approx([model.score(texts[doc_id])[3] for doc_id in rows.doc_id], rel=0.02, abs=1)
+    exact = rows.doc_id.map(lambda doc_id: model.score(texts[doc_id])[3])
+    # One false positive of the filter shows clearly in a text that keeps repeating that n-gram.
+    error = (rows.score / exact - 1).abs()
+    assert error.median() < 0.002 and error.quantile(0.98) < 0.02 and error.max() < 0.1
+    assert rows.score[rows.held_out].sum() == pytest.approx(exact[rows.held_out].sum(), rel=0.005)
     assert rows.score[rows.held_out].sum() > rows.base_score[rows.held_out].sum()
 
 
