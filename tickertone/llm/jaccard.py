@@ -18,6 +18,9 @@ from tickertone.llm.staging import Scratch, broadcast_if_small, keep, scratch_sp
 from tickertone.llm.texts import unique_name, with_findings
 from tickertone.operators.graph import connected_components
 
+# Another round of pivots costs each list member about as much as this many comparisons within tiles.
+_PAIRS_WORTH_A_PIVOT = 64
+
 
 def _pivot_links(index: SegmentIndex, members: DataFrame, attempt: int) -> DataFrame:
     """Try to link each reader to one pivot. All lists rank pivots alike, so a group gathers around a few."""
@@ -44,17 +47,15 @@ def _unsettled_lists(members: DataFrame) -> DataFrame:
         .agg(
             (F.sum(readers) * F.sum(listed) - F.sum(readers * listed)).cast("double").alias("open_pairs"),
             F.sum(readers + listed).cast("long").alias("members"),
-            F.max_by("component", readers + listed).alias("leading"),
+            F.max_by("component", F.struct(readers + listed, "component")).alias("leading"),
         )
         .where("open_pairs > 0")
     )
 
 
 def _open_members(members: DataFrame, unsettled: DataFrame, scratch: Scratch) -> DataFrame:
-    """A written table of the members of unsettled lists, with ``open_pairs`` and whether they are ``in_leading``."""
-    joined = members.join(broadcast_if_small(unsettled.drop("members")), "list")
-    marked = joined.withColumn("in_leading", F.col("component") == F.col("leading"))
-    return scratch.table(marked.drop("leading"), "members")
+    """A written table of the members of unsettled lists, with the list's ``open_pairs`` and ``leading`` component."""
+    return scratch.table(members.join(broadcast_if_small(unsettled.drop("members")), "list"), "members")
 
 
 def _components(index: SegmentIndex, scratch: Scratch) -> DataFrame:
@@ -81,7 +82,7 @@ def _components(index: SegmentIndex, scratch: Scratch) -> DataFrame:
         if not open_pairs:
             return roots
         members = _open_members(members, unsettled, scratch)
-        if open_pairs <= tiles.TILE_TEXTS * remaining or open_pairs > 0.75 * open_before:
+        if open_pairs <= _PAIRS_WORTH_A_PIVOT * remaining or open_pairs > 0.75 * open_before:
             return merged(tiles.compare_in_tiles(index, members, tiles.spanning_links, "left long, right long"))
         open_before = open_pairs
 

@@ -2,9 +2,8 @@
 
 Pages made from one template are almost similar, and every two of them meet in dozens of long lists. Joining on
 the lists would compare them that often, and each list in a single task. Instead, every text is placed in exactly
-one *tile*, among those that share its longest list, and the lists only decide which tiles meet. Two tiles that
-meet are compared once, by multiplying their shingle incidence matrices, which gives every intersection exactly.
-Only links leave a task.
+one *tile*, with others of its crowd, and the lists only decide which tiles meet. Two tiles that meet are compared
+once, by multiplying their shingle incidence matrices, which gives every intersection exactly. Only links leave a task.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,9 @@ from tickertone.llm.staging import broadcast_if_small
 from tickertone.operators.joins import join_skewed
 
 # Texts are hashed to tiles that hold no more than this on average.
-TILE_TEXTS = 256
-TILE_SHINGLES = 1 << 18
-TILE_PAIRS_PER_TASK = 1024
+TILE_TEXTS = 512
+TILE_SHINGLES = 1 << 19
+TILE_PAIRS_PER_TASK = 256
 
 _TILE_PAIRS_PER_JOIN_KEY = 100_000
 _SHINGLES_PER_PRODUCT = 2048
@@ -74,8 +75,7 @@ def _packed_tile(texts: pa.StructArray) -> list[bytes]:
 
 
 def _links(one: Tile, other: Tile, similarity: Similarity) -> Links:
-    is_same = one.text_ids[0] == other.text_ids[0]
-    if is_same:
+    if one is other:
         in_one = in_other = np.flatnonzero(np.diff(one.offsets) > 1)
     else:
         in_one, in_other = ragged.find_sorted(other.shingles, one.shingles)
@@ -85,15 +85,17 @@ def _links(one: Tile, other: Tile, similarity: Similarity) -> Links:
         shared += (one.incidence(in_one[some]).T @ other.incidence(in_other[some])).astype(np.int64)
     (top, bottom), union = similarity.ratio, one.sizes[:, None] + other.sizes - shared
     similar = shared * bottom >= union * top
-    pairs = np.nonzero(np.triu(similar, 1) if is_same else similar)
+    pairs = np.nonzero(np.triu(similar, 1) if one is other else similar)
     return Links(*pairs, shared[pairs] / union[pairs])
 
 
 def _compare(similarity: Similarity, report: Report, partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-    for batch in partition:
-        sides = ([Tile(*map(np.frombuffer, packed, _FIELD_TYPES)) for packed in side.to_pylist()] for side in batch)
-        reports = [report(one, other, _links(one, other, similarity)) for one, other in zip(*sides, strict=True)]
-        yield [np.concatenate(column) for column in zip(*reports, strict=True)]
+    """Compare the two tiles of each meeting, or its only tile with itself."""
+    rows = (row for batch in partition for row in batch.to_pylist())
+    for _, meeting in groupby(rows, itemgetter("left", "right")):
+        tiles = [Tile(*map(np.frombuffer, row["content"], _FIELD_TYPES)) for row in meeting]
+        if len((links := _links(tiles[0], tiles[-1], similarity)).left):
+            yield report(tiles[0], tiles[-1], links)
 
 
 def every_link(one: Tile, other: Tile, links: Links) -> batches.Columns:
@@ -116,12 +118,22 @@ def spanning_links(one: Tile, other: Tile, links: Links) -> batches.Columns:
 
 
 def _placed_in_tiles(index: SegmentIndex, members: DataFrame) -> DataFrame:
-    """Each text's ``tile``. A list's leading component is kept apart from the rest, so its tiles need not meet."""
-    home = F.max_by(F.xxhash64("list", "in_leading"), F.struct("open_pairs", "list")).alias("home")
+    """Each text's ``tile``, among those of the component that leads its longest list. A crowd thus fills few tiles.
+
+    A leading component that fills a tile by itself is kept apart from the rest, so that its tiles need not meet.
+    """
+    home = F.max_by("leading", F.struct("open_pairs", "list")).alias("home")
     texts = members.groupBy("text_id", "component").agg(home).join(index.sets.select("text_id", "size"), "text_id")
-    needed = F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_SHINGLES)).alias("tiles")
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("text_id"), "tiles")).alias("tile")
-    return join_skewed(texts, texts.groupBy("home").agg(needed), ["home"]).select("text_id", "component", tile)
+    leads, weight = F.col("component") == F.col("home"), F.greatest("size", F.lit(TILE_SHINGLES // TILE_TEXTS))
+    of_leading = F.sum(F.when(leads, weight))
+    apart = F.when(of_leading > TILE_SHINGLES, of_leading)
+    needed = texts.groupBy("home").agg(
+        F.ceil(apart / TILE_SHINGLES).alias("own_tiles"),
+        F.ceil((F.sum(weight) - F.zeroifnull(apart)) / TILE_SHINGLES).alias("other_tiles"),
+    )
+    own, other = (F.pmod(F.xxhash64("text_id"), tiles) for tiles in ("own_tiles", "other_tiles"))
+    tile = F.xxhash64("home", F.coalesce(F.when(leads, own), -1 - other)).alias("tile")
+    return join_skewed(texts, needed, ["home"]).select("text_id", "component", tile)
 
 
 def _meetings(members: DataFrame) -> DataFrame:
@@ -131,7 +143,8 @@ def _meetings(members: DataFrame) -> DataFrame:
     The readers of a list with very many pairs are divided among several join keys.
     """
     parts = F.ceil(F.col("open_pairs") / (TILE_TEXTS**2 * _TILE_PAIRS_PER_JOIN_KEY)).alias("parts")
-    tiles = members.select("list", "reads", "in_leading", "tile", parts).distinct()
+    in_leading = (F.col("component") == F.col("leading")).alias("in_leading")
+    tiles = members.select("list", "reads", in_leading, "tile", parts).distinct()
     readers = tiles.where("reads").select("list", "in_leading", F.pmod("tile", "parts"), "tile")
     sides = F.explode(F.when(F.col("in_leading"), F.lit([False])).otherwise(F.lit([False, True])))
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -148,8 +161,8 @@ def _meetings(members: DataFrame) -> DataFrame:
 def compare_in_tiles(index: SegmentIndex, members: DataFrame, report: Report, schema: str) -> DataFrame:
     """What ``report`` makes of the links between every two tiles that meet.
 
-    ``members`` is a written table of list members with their ``component``, whether they are ``in_leading``
-    component of the list, and its number of ``open_pairs``.
+    ``members`` is a written table of list members with their ``component``, and with the list's ``leading``
+    component and number of ``open_pairs``.
     """
     scratch = index.scratch
     placed = broadcast_if_small(scratch.table(_placed_in_tiles(index, members), "placed"))
@@ -161,9 +174,10 @@ def compare_in_tiles(index: SegmentIndex, members: DataFrame, report: Report, sc
 
     tiles = batches.map_partitions(gathered, pack, "tile long, content array<binary>")
     tiles = scratch.table(tiles, "tiles", large_rows=True)
-    pairs, (count,) = scratch.measured_table(_meetings(members.join(placed, "text_id")), "meetings", F.count("*"))
-    for side in ("left", "right"):
-        pairs = pairs.join(tiles.toDF(side, f"{side}_tile").hint("merge"), side)
+    meetings = _meetings(members.drop("component").join(placed, "text_id"))
+    pairs, (count,) = scratch.measured_table(meetings, "meetings", F.count("*"))
+    sent = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("left", "right"))))
     tasks = max(math.ceil(count / TILE_PAIRS_PER_TASK), pairs.sparkSession.sparkContext.defaultParallelism)
-    dealt = pairs.repartition(tasks, "left", "right").select("left_tile", "right_tile")
-    return batches.map_partitions(dealt, partial(_compare, index.similarity, report), schema)
+    dealt = sent.join(tiles.hint("merge"), "tile").repartition(tasks, "left", "right")
+    compare = partial(_compare, index.similarity, report)
+    return batches.map_partitions(dealt.sortWithinPartitions("left", "right"), compare, schema)
