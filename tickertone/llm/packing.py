@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tickertone.llm import batches, bpe, ragged
 from tickertone.llm.staging import broadcast_if_small, keep
-from tickertone.session import spread
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 TOKENS_PER_SHARD = 1 << 21
 
+_TOKENS_PER_TASK = 3 * TOKENS_PER_SHARD
 _PIECE = ["doc_id", "row_key", "token_start", "n_tokens"]
 
 
@@ -97,6 +97,12 @@ def _written_pieces(docs: DataFrame, longest: int) -> DataFrame:
     return keep(pieces.withColumn("n_tokens", F.size(tokens)), "pieces", large_rows=True)
 
 
+def _dealt_to_tasks(pieces: DataFrame, shards: int, tokens: int) -> DataFrame:
+    """Deal the shards out in turn. They are equally large, so hashing would load the tasks unevenly."""
+    tasks = max(math.ceil(tokens / _TOKENS_PER_TASK), pieces.sparkSession.sparkContext.defaultParallelism)
+    return pieces.repartitionById(min(shards, tasks), "shard")
+
+
 def pack_sequences(
     docs: DataFrame,
     pad_id: int,
@@ -119,13 +125,14 @@ def pack_sequences(
         raise ValueError(f"Sequence lengths must be positive, got {capacities}")
     costs = {capacity: cost(capacity) for capacity in sorted(capacities)}
     pieces, id_hash = _written_pieces(docs, max(costs)), F.xxhash64("doc_id").alias("id_hash")
-    shards = math.ceil((pieces.agg(F.sum("n_tokens")).first()[0] or 1) / tokens_per_shard)
+    tokens = pieces.agg(F.sum("n_tokens")).first()[0] or 1
+    shards = math.ceil(tokens / tokens_per_shard)
     repeated_ids = keep(pieces.where("token_start = 0").groupBy(id_hash).count().where("count > 1"), "repeated-ids")
     pieces = (
         pieces.select("*", id_hash)
         .join(broadcast_if_small(repeated_ids), "id_hash", "left")
         .withColumn("row_key", F.when(F.col("count") > 1, F.col("row_key")).otherwise(0))
-        .select(*_PIECE, "token_ids", F.pmod(F.xxhash64(*_PIECE), F.lit(shards)).alias("shard"))
+        .select(*_PIECE, "token_ids", F.pmod(F.xxhash64(*_PIECE), F.lit(shards)).cast("int").alias("shard"))
     )
     piece = f"doc_id: {pieces.schema['doc_id'].dataType.simpleString()}, row_key: long, token_start: int, n_tokens: int"
     schema = (
@@ -139,7 +146,7 @@ def pack_sequences(
         return pa.table(batches.record_batch([np.arange(len(columns[0])) * shards + key[0].as_py(), *columns], types))
 
     batches.ship_package(docs.sparkSession)
-    return spread(pieces, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
+    return _dealt_to_tasks(pieces, shards, tokens).groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def pack_texts(
