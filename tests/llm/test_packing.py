@@ -3,13 +3,14 @@ import os
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import corpora
-from tickertone.llm import bpe, packing
+from tickertone.llm import packing, training_tokens
 
 END_OF_TEXT = 50256
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -22,7 +23,8 @@ def tokens_frame(spark, documents):
 
 
 def expected_documents(texts):
-    library = Tokenizer.from_file(bpe.installed_vocabulary(bpe.TRAINING_VOCABULARY))
+    library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    library.encode_special_tokens = True
     return Counter((i, (*library.encode(text or "", add_special_tokens=False).ids, END_OF_TEXT)) for i, text in texts)
 
 
@@ -128,7 +130,15 @@ def test_tiny_inputs_are_packed_like_a_plain_best_fit_and_near_the_optimum():
 
 @needs_vocabulary
 def test_texts_are_packed_as_their_tokens_and_a_marker(spark):
-    documents = corpora.odd_documents(random.Random(3))
+    generator = random.Random(3)
+    documents = [*corpora.odd_documents(generator), (1, "<|endoftext|>"), (2, corpora.prose(generator, 30_000))]
     sequences = packing.pack_texts(corpora.with_clashing_columns(corpora.frame(spark, documents)), capacities=[64, 128])
     assert unpacked(sequences.collect()) == expected_documents(documents)
-    assert bpe.end_of_text_id(spark, bpe.installed_vocabulary("byte_bpe_50k.tiktoken")) == END_OF_TEXT
+
+
+@needs_vocabulary
+@pytest.mark.parametrize("unit", ["a", " ", "\n", "日"])
+def test_a_run_of_millions_of_characters_is_encoded_without_loss(unit):
+    ranks = Path(os.environ["TOKENIZER_DIR"], training_tokens.DEFAULT_VOCABULARY).read_text()
+    encoding, text = training_tokens._worker_encoding(ranks), f"before {unit * 1_200_000} after"
+    assert encoding.decode(memoryview(training_tokens._encode(encoding, text)).cast("I").tolist()) == text

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickertone.llm import batches, impact_buckets, lemp, ragged
 from tickertone.llm.impact_buckets import QueryVectors
 from tickertone.llm.staging import Scratch, broadcasting, keep, scratch_space
-from tickertone.llm.texts import text_or_empty
+from tickertone.llm.texts import let, text_or_empty
 
 # A block's query texts and the rows that a task keeps for them take about this much memory together.
 QUERY_BLOCK_BYTES = 8 << 20
@@ -94,11 +94,11 @@ def _impact_vectors(
     terms, holders = counts.select(F.explode("terms")).groupBy("col").count().toArrow().columns
     weights = np.zeros(len(vocabulary), np.int64)
     weights[terms.to_numpy()] = [bm25.weight(documents, count) for count in holders.to_pylist()]
-    squares = F.aggregate("impacts", F.lit(0.0), lambda total, impact: total + impact.cast("double") * impact)
+    factor = bm25.length_factor(length, documents or 0, total or 1)
+    squares = F.aggregate("impacts", F.lit(0.0), lambda summed, impact: summed + impact.cast("double") * impact)
     vectors = (
         counts.where("doc_id IS NOT NULL AND size(terms) > 0")
-        .withColumn("factor", bm25.length_factor(length, documents or 0, total or 1))
-        .withColumn("impacts", F.transform("occurrences", lambda count: bm25.impact(count, F.col("factor"))))
+        .withColumn("impacts", let(factor, lambda known: F.transform("occurrences", lambda n: bm25.impact(n, known))))
         .select("doc_id", F.sqrt(squares).alias("norm"), "terms", "impacts")
         .sortWithinPartitions(F.desc("norm"))
     )

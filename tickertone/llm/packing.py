@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm import batches, bpe, ragged
+from tickertone.llm import batches, ragged, training_tokens
+from tickertone.llm.prefix_encoder import ID_TYPE
 from tickertone.llm.staging import broadcast_if_small, keep
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -78,7 +79,7 @@ def _fill_sequences(pieces: pa.Table, costs: Mapping[int, float], pad_id: int) -
     capacities, filled = capacities[order[firsts[:-1]]], ragged.row_sums(pieces["n_tokens"].to_numpy(), firsts)
     is_token = np.tile([True, False], len(filled)).repeat(np.column_stack([filled, capacities - filled]).ravel())
     tokens = np.full(len(is_token), pad_id, np.int32)
-    tokens[is_token] = pieces["token_ids"].flatten().fill_null(pad_id)
+    tokens[is_token] = ragged.flat_bytes(pieces["token_bytes"])[0].view(ID_TYPE)
     placed = pieces.select(_PIECE).append_column("sequence_offset", pa.array(offsets[order])).to_struct_array()
     lists = (firsts, placed), (ragged.offsets_of(capacities), tokens)
     return capacities, filled, *(pa.LargeListArray.from_arrays(*content) for content in lists)
@@ -86,15 +87,16 @@ def _fill_sequences(pieces: pa.Table, costs: Mapping[int, float], pad_id: int) -
 
 def _written_pieces(docs: DataFrame, longest: int) -> DataFrame:
     """The pieces of all documents. Writing them fixes the ``row_key`` and spares a repeated task the encoding."""
-    tokens, start = F.col("token_ids"), F.col("token_start")
+    tokens, start, width = F.col("token_bytes"), F.col("token_start"), ID_TYPE.itemsize
+    count = (F.length(tokens) / width).cast("int")
     pieces = (
-        docs.select(F.col("doc_id").alias("doc_id"), tokens.cast("array<int>").alias("token_ids"))
-        .where(F.size(tokens) > 0)
+        docs.select(F.col("doc_id").alias("doc_id"), tokens)
+        .where(count > 0)
         .withColumn("row_key", F.monotonically_increasing_id())
-        .withColumn("token_start", F.explode(F.sequence(F.lit(0), F.size(tokens) - 1, F.lit(longest))))
-        .withColumn("token_ids", F.slice(tokens, start + 1, longest))
+        .withColumn("token_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(longest))))
+        .withColumn("token_bytes", F.substr(tokens, start * width + 1, F.lit(longest * width)))
     )
-    return keep(pieces.withColumn("n_tokens", F.size(tokens)), "pieces", large_rows=True)
+    return keep(pieces.withColumn("n_tokens", count), "pieces", large_rows=True)
 
 
 def _dealt_to_tasks(pieces: DataFrame, shards: int, tokens: int) -> DataFrame:
@@ -103,21 +105,21 @@ def _dealt_to_tasks(pieces: DataFrame, shards: int, tokens: int) -> DataFrame:
     return pieces.repartitionById(min(shards, tasks), "shard")
 
 
-def pack_sequences(
+def pack_token_bytes(
     docs: DataFrame,
     pad_id: int,
     capacities: Sequence[int] = SEQUENCE_LENGTHS,
     cost: Callable[[int], float] = training_cost,
     tokens_per_shard: int = TOKENS_PER_SHARD,
 ) -> DataFrame:
-    """Pack every token of documents given as ``doc_id`` and ``token_ids``. Returns one row per sequence.
+    """Pack every token of documents given as ``doc_id`` and ``token_bytes``, ids as little-endian 32-bit integers.
 
-    A ``sequence_id`` has exactly ``capacity`` ``token_ids``: ``n_tokens`` of documents, and then ``pad_id``. Each of
+    Each row is a ``sequence_id`` with ``capacity`` ``token_ids``: ``n_tokens`` of documents, then ``pad_id``. Each of
     its ``pieces`` lies at ``sequence_offset`` and holds ``n_tokens`` of a document from ``token_start`` on. The
     piece's ``doc_id`` and ``row_key`` name that document: the key tells apart rows whose id repeats, null included,
     and is 0 for all others.
 
-    A null or empty list has nothing to place, a null token becomes ``pad_id``, and an empty table gives no rows.
+    A document with null or no tokens has nothing to place, and an empty table gives no rows.
     A very long document is cut before the shuffle, so its pieces spread like any others. Pieces of equal size go by
     id. With unique ids, the result depends on neither row order nor cluster size.
     """
@@ -132,7 +134,7 @@ def pack_sequences(
         pieces.select("*", id_hash)
         .join(broadcast_if_small(repeated_ids), "id_hash", "left")
         .withColumn("row_key", F.when(F.col("count") > 1, F.col("row_key")).otherwise(0))
-        .select(*_PIECE, "token_ids", F.pmod(F.xxhash64(*_PIECE), F.lit(shards)).cast("int").alias("shard"))
+        .select(*_PIECE, "token_bytes", F.pmod(F.xxhash64(*_PIECE), F.lit(shards)).cast("int").alias("shard"))
     )
     piece = f"doc_id: {pieces.schema['doc_id'].dataType.simpleString()}, row_key: long, token_start: int, n_tokens: int"
     schema = (
@@ -149,14 +151,26 @@ def pack_sequences(
     return _dealt_to_tasks(pieces, shards, tokens).groupBy("shard").applyInArrow(pack_shard, schema)
 
 
+def pack_sequences(
+    docs: DataFrame,
+    pad_id: int,
+    capacities: Sequence[int] = SEQUENCE_LENGTHS,
+    cost: Callable[[int], float] = training_cost,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
+) -> DataFrame:
+    """:func:`pack_token_bytes` for lists of ``token_ids``, as from ``bpe.encode``. A null token becomes ``pad_id``."""
+
+    def as_bytes(lists: pa.Array) -> batches.Columns:
+        data = lists.flatten().fill_null(pad_id).to_numpy().astype(ID_TYPE).view(np.uint8)
+        return [ragged.binary_rows(data, ragged.offsets_of(lists.value_lengths().fill_null(0)) * ID_TYPE.itemsize)]
+
+    packed = batches.with_computed_columns(docs, F.col("token_ids"), as_bytes, "token_bytes binary")
+    return pack_token_bytes(packed, pad_id, capacities, cost, tokens_per_shard)
+
+
 def pack_texts(
     docs: DataFrame, vocabulary: str | None = None, capacities: Sequence[int] = SEQUENCE_LENGTHS
 ) -> DataFrame:
-    """Encode each whole ``text``, end it with the vocabulary's end marker, and :func:`pack_sequences` padded with that.
-
-    A null or empty text is just its marker. The vocabulary defaults to the installed ``bpe.TRAINING_VOCABULARY``.
-    """
-    vocabulary = vocabulary or bpe.installed_vocabulary(bpe.TRAINING_VOCABULARY)
-    marker = bpe.end_of_text_id(docs.sparkSession, vocabulary)
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary)
-    return pack_sequences(encoded.withColumn("token_ids", F.concat("token_ids", F.lit([marker]))), marker, capacities)
+    """Pack the :mod:`~tickertone.llm.training_tokens` of each whole ``text``, padded with their end marker."""
+    encoded, marker = training_tokens.with_token_bytes(docs.select("doc_id", "text"), vocabulary)
+    return pack_token_bytes(encoded, marker, capacities)
