@@ -17,6 +17,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.llm import corpora
+from tests.support import session_settings
 from tickertone.llm import warc_files, warc_records
 from tickertone.llm.content_archive import ContentArchive
 
@@ -155,6 +156,21 @@ def test_payloads_of_line_breaks_and_arbitrary_bytes_survive_the_files(spark, tm
     assert Counter(row[2:] for row in read) == Counter(row[2:] for row in rows)
 
 
+def test_uncompressed_files_are_read_in_splits_and_never_loaded_whole(spark, tmp_path):
+    generator, expected = random.Random(2), []
+    alphabet = [b"\r", b"\n", b"\r\n\r\n", b"\xff", LOOKS_LIKE_A_RECORD.encode()]
+    for name, count in {"a.warc": 400, "b.warc": 150, "c.warc.gz": 20, "empty.warc": 0}.items():
+        payloads = [b"".join(generator.choices(alphabet, k=generator.randrange(40))) for _ in range(count)]
+        records = [record(b"resource", payload) for payload in payloads]
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress, records) if name.endswith(".gz") else records))
+        expected += [(name, *numbered) for numbered in enumerate(records)]
+    small_reads = {"spark.sql.files.maxPartitionBytes": "4999", "spark.sql.sources.binaryFile.maxLength": "4999"}
+    with session_settings(spark, small_reads):
+        rows = warc_files.read_warc(spark, str(tmp_path)).collect()
+    read = [(row.source.rpartition("/")[2], row.position, row.header + row.payload + b"\r\n\r\n") for row in rows]
+    assert sorted(read) == expected
+
+
 DAMAGED_FILES = {
     "other.warc": b"not a record\r\n",
     "short.warc": response(1, b"cut short")[:-9],

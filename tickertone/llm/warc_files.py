@@ -106,14 +106,24 @@ def _read_files(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns
         yield list(zip(*pending, strict=True))
 
 
+def _pieces(spark: SparkSession, location: str, separator: bytes, gzipped: bool) -> DataFrame:
+    """The files of one kind in pieces that end with a separator, each with the start of the split that read it."""
+    lines = spark.read.text(location, lineSep=separator.decode())
+    piece = F.concat(F.col("value").cast("binary"), F.lit(separator)).alias("piece")
+    of_that_kind = lines.where(F.col("_metadata.file_name").endswith(".gz") == gzipped)
+    return of_that_kind.select("_metadata.file_path", piece, "_metadata.file_block_start")
+
+
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
     """The records of all WARC files at a location, with their file and their number in it.
 
-    A ``.gz`` file of any size streams through one task, as "lines" that end with the terminator. Any other file is
-    loaded whole, because Spark would split it within a record. A damaged file is an error that names it.
+    Each file streams through one task, so memory follows the largest record and not the file. Spark splits an
+    uncompressed file within records, so its pieces are shuffled back into order first; ``.gz`` files need no
+    shuffle. An empty file has no records, and a damaged one is an error that names it.
     """
-    path, is_gzipped = F.col("_metadata.file_path"), F.col("_metadata.file_name").endswith(".gz")
-    lines = spark.read.text(location, lineSep=TERMINATOR.decode()).where(is_gzipped)
-    streamed = lines.select(path, F.concat(F.col("value").cast("binary"), F.lit(TERMINATOR)).alias("piece"))
-    whole = spark.read.format("binaryFile").load(location).where(~is_gzipped).select(path, "content")
-    return batches.map_partitions(streamed.union(whole), _read_files, RECORDS)
+    gzipped = _pieces(spark, location, TERMINATOR, gzipped=True)
+    # The terminator overlaps itself, so two splits could disagree on where one starts. A single byte cannot.
+    plain = _pieces(spark, location, b"\r", gzipped=False).withColumn("number", F.monotonically_increasing_id())
+    in_order = plain.repartition("file_path").sortWithinPartitions("file_path", "file_block_start", "number")
+    pieces = gzipped.select("file_path", "piece").union(in_order.select("file_path", "piece"))
+    return batches.map_partitions(pieces, _read_files, RECORDS)
