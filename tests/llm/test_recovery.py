@@ -3,39 +3,83 @@
 from collections import Counter
 from itertools import islice
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 
 from tests.llm import corpora
-from tickertone.llm import batches, jaccard, lm_scoring, routing, staging, suffix_dedup
+from tickertone.llm import (
+    batches,
+    hard_negatives,
+    jaccard,
+    lexical_search,
+    lm_scoring,
+    queries,
+    routing,
+    staging,
+    substring_dedup,
+    suffix_dedup,
+)
 
 
-def relayed_scores(docs):
-    return lm_scoring.score_texts(docs, lm_scoring.train_language_model(docs, lm_scoring.Smoothing(order=2)), 0)
-
-
-@pytest.mark.parametrize("run", [jaccard.group_near_duplicates, suffix_dedup.find_repeated_bytes, relayed_scores])
-def test_failed_attempts_change_no_row(spark, monkeypatch, tmp_path, run):
-    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(routing, "MAX_FAN_OUT", 2)
-    monkeypatch.setattr(lm_scoring, "_TEXT_BYTES_PER_SHARD", 40_000)
-    docs, map_partitions = corpora.frame(spark, corpora.corpus_with_copies(1)), batches.map_partitions
-
-    def rows():
-        return Counter(map(repr, run(docs).collect()))
+@pytest.fixture
+def assert_recovers(monkeypatch, tmp_path_factory):
+    """Compare a run with one in which the first task of every Python stage dies once, after sending rows."""
+    failures, map_partitions = tmp_path_factory.mktemp("failures"), batches.map_partitions
 
     def dying_once(frame, function, schema):
         def attempt(partition):
             task, results = TaskContext.get(), iter(function(partition))
             yield from islice(results, 1)
             if task.attemptNumber() == task.partitionId() == 0:
-                (tmp_path / str(task.stageId())).touch()
+                (failures / str(task.stageId())).touch()
                 raise RuntimeError("lost on purpose")
             yield from results
 
         return map_partitions(frame, attempt, schema)
 
-    undisturbed = rows()
-    monkeypatch.setattr(batches, "map_partitions", dying_once)
-    assert rows() == undisturbed
-    assert len(list(tmp_path.iterdir())) >= 4
+    def compare(run, failed_stages):
+        undisturbed = Counter(map(repr, run().collect()))
+        monkeypatch.setattr(batches, "map_partitions", dying_once)
+        assert undisturbed and Counter(map(repr, run().collect())) == undisturbed
+        assert len(list(failures.iterdir())) >= failed_stages
+
+    return compare
+
+
+def relayed_scores(docs):
+    return lm_scoring.score_texts(docs, lm_scoring.train_language_model(docs, lm_scoring.Smoothing(order=2)), 0)
+
+
+def shuffled_passages(docs):
+    return substring_dedup.find_copied_passages(docs, max_broadcast_bytes=0)
+
+
+@pytest.mark.parametrize(
+    "run", [jaccard.group_near_duplicates, suffix_dedup.find_repeated_bytes, relayed_scores, shuffled_passages]
+)
+def test_failed_attempts_change_no_row(spark, monkeypatch, assert_recovers, run):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(routing, "MAX_FAN_OUT", 2)
+    monkeypatch.setattr(lm_scoring, "_TEXT_BYTES_PER_SHARD", 40_000)
+    docs = corpora.frame(spark, corpora.corpus_with_copies(1))
+    assert_recovers(lambda: run(docs), failed_stages=4)
+
+
+def test_failed_attempts_count_no_document_twice_in_a_ranking(spark, assert_recovers):
+    docs = corpora.frame(spark, corpora.corpus_with_copies(1))
+    items = docs.where("doc_id < 5").withColumnRenamed("doc_id", "item_id")
+    assert_recovers(lambda: lexical_search.search_documents(docs, items, k=5), failed_stages=3)
+
+
+def test_failed_attempts_change_no_triple(spark, assert_recovers):
+    vectors = np.random.default_rng(1).normal(size=(200, 6)).tolist()
+    labelled = [(number, vector, number % 3) for number, vector in enumerate(vectors)]
+    rows = spark.createDataFrame(labelled, "vec_id long, embedding array<float>, label int")
+    assert_recovers(lambda: hard_negatives.mine_hard_negatives(rows, rows.where("vec_id < 5")), failed_stages=2)
+
+
+def test_failed_attempts_neither_lose_nor_double_an_archived_page(spark, tmp_path, assert_recovers):
+    pages = spark.range(0, 60, 1, 2).selectExpr("id AS page_id", "'about:blank' AS url", "string(id % 25) AS html")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    assert_recovers(lambda: queries.archived_pages(spark, str(tmp_path)), failed_stages=2)
