@@ -5,7 +5,8 @@ from unittest import mock
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day
-from tickertone.operators import labels, series
+from tickertone.operators import indicators, labels, series
+from tickertone.operators.bars import clean_bars
 from tickertone.session import spread_by_size
 from tickertone.sources.schemas import PRICE_COLUMNS
 from tickertone.sources.tables import store_parquet
@@ -46,3 +47,7 @@ def test_rows_of_unknown_size_get_the_sessions_partitions(spark):
     dealt = spread_by_size(rows, "symbol", bytes_per_task=1)
     assert dealt.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_same_rows(dealt, rows)
+
+
+def test_the_latest_bars_of_more_symbols_take_more_tasks_and_not_larger_ones(spark, tmp_path):
+    assert_tasks_stay_small(spark, tmp_path, lambda bars: indicators.latest_indicators(clean_bars(bars)))
