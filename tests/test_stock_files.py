@@ -83,3 +83,44 @@ def test_an_unreadable_cell_is_named(spark, tmp_path, cells, column):
     days = stock_files.read_joined_days(spark, str(joined_file(tmp_path / "joined.csv", **cells)), "ABC")
     with pytest.raises(PySparkException, match=f"{column} has the unreadable cell"):
         days.collect()
+
+
+def test_opening_many_stocks_takes_far_fewer_tasks_than_folders(spark, tmp_path):
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    stocks = 40 + 10 * context.defaultParallelism
+    for number in range(stocks):
+        (tmp_path / f"symbol=S{number}").mkdir()
+        joined_file(tmp_path / f"symbol=S{number}" / "joined.csv")
+    context.setLocalProperty("spark.jobGroup.id", "opening-stocks")
+    try:
+        days = stock_files.read_joined_days(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(days.groupBy("symbol").count(), [(f"S{number}", 20) for number in range(stocks)])
+    tracker = context.statusTracker()
+    jobs = tracker.getJobIdsForGroup("opening-stocks")
+    stages = [stage for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < stocks / 2
+    assert spark.conf.get(setting, None) is None
+
+
+@pytest.mark.parametrize(
+    ("written", "read"),
+    [
+        ("{'negative': 10, 'neutral': 1, 'positive': 2}", '{"negative":10,"neutral":1,"positive":2}'),
+        ("{'positive': 2, 'neutral': 1}", '{"neutral":1,"positive":2}'),
+        ("{'neutral': 0, 'positive': 02}", '{"positive":2}'),
+        ("{'neutral': 1, 'neutral': 3, 'other': 4}", '{"neutral":3}'),
+        ("{}", "{}"),
+    ],
+)
+def test_label_counts_in_any_spelling_become_the_same_json(spark, tmp_path, written, read):
+    days = stock_files.read_joined_days(spark, str(joined_file(tmp_path / "joined.csv", distribution=written)), "ABC")
+    assert {row.label_distribution for row in days.collect()} == {read, None}
+
+
+@pytest.mark.parametrize("written", ["{'neutral': 1,}", "{'neutral': 1'positive': 2}", "{'neutral': 1} "])
+def test_almost_tidy_label_counts_are_unreadable(spark, tmp_path, written):
+    days = stock_files.read_joined_days(spark, str(joined_file(tmp_path / "joined.csv", distribution=written)), "ABC")
+    with pytest.raises(PySparkException, match="label_distribution has the unreadable cell"):
+        days.collect()

@@ -43,6 +43,10 @@ JOINED_HEADERS = {
 # pandas holds counts with gaps as floats.
 _COUNTS_WITH_GAPS = ("comment_count", "total_comments", "article_count")
 
+# Label counts with sorted, known labels and plain positive numbers differ from our JSON only in quotes and spaces.
+_TIDY_ENTRY = r"""(?:(?:'{0}'|"{0}"): ?[1-9][0-9]{{0,17}}(?:, ?(?=['"])|(?=\}})))?"""
+_TIDY_COUNTS = r"\A\{" + "".join(map(_TIDY_ENTRY.format, sorted(CLASSES))) + r"\}\z"
+
 
 def _cell(rows: DataFrame, name: str) -> Column:
     """A column as pandas spells it."""
@@ -71,6 +75,7 @@ def write_joined_files(days: DataFrame, location: str) -> None:
 def read_joined_days(spark: SparkSession, location: str, symbol: str | None = None) -> DataFrame:
     """Read a joined table, ours or single-stock files. Label counts in either quoting become our JSON."""
     text = F.col("label_distribution")
-    counts = F.when(is_label_counts(text), label_distribution({name: label_count(text, name) for name in CLASSES}))
+    decoded = label_distribution({name: label_count(text, name) for name in CLASSES})
+    counts = F.when(text.rlike(_TIDY_COUNTS), F.translate(text, "' ", '"')).when(is_label_counts(text), decoded)
     days = read_table(spark, location, JOINED_DAYS, symbol)
     return days.withColumn("label_distribution", or_unreadable(counts, text, "label_distribution"))
