@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, command, expected_rows
 from tickertone.jobs.daily_update import DailyCycle
 from tickertone.jobs.news_store import BY_ARTICLE, DailyTotals
 from tickertone.models.features import PRICE_FEATURES
-from tickertone.models.forest import SignalModel
+from tickertone.models.forest import ForestSettings, SignalModel
 from tickertone.models.text_models import WordWeightModel, score_headlines
 from tickertone.operators import alignment, labels, sentiment
 from tickertone.operators.versions import latest_per_key
@@ -95,3 +95,16 @@ def test_stored_totals_follow_edited_moved_and_unscored_articles_after_missed_ru
     articles.upsert(scored((4, 3, 2, None), (6, 5, 3, 0.7), (1, 1, 11, 0.65)))
     assert not totals.catch_up().isEmpty() and totals.catch_up().isEmpty()
     assert_same_rows(totals.daily_sentiment(), sentiment.daily_sentiment(articles.read()))
+
+
+def test_only_days_that_get_a_signal_pass_through_the_forest(spark, awkward_dir, tmp_path):
+    bars, articles, weights = (
+        load(spark, str(awkward_dir), name) for name in ("price_bars", "news_articles", "word_weights")
+    )
+    cycle = DailyCycle(spark, str(tmp_path))
+    with mock.patch.object(SignalModel, "predict", autospec=True, side_effect=SignalModel.predict) as predict:
+        cycle.start_from(bars, articles, WordWeightModel(weights), ForestSettings(trees=2, max_depth=1))
+    stored = cycle.signals.read()
+    issued = stored.dropna(subset=["predicted_signal"])
+    assert 0 < issued.count() < stored.count()
+    assert_same_rows(predict.call_args.args[1].select(BAR_KEY), issued.select(BAR_KEY))

@@ -100,7 +100,7 @@ class DailyCycle:
             # The arrivals name their symbols too, because a resumed run may find nothing left to change.
             symbols = materialize(revised.union(with_news).union(arrived.select("symbol")).distinct(), "symbols")
         days = self._features(self.history.bars.read(within=symbols), self.totals.daily_sentiment(symbols))
-        self.signals.replace_groups(symbols, self._with_signals(days))
+        self.signals.replace_groups(symbols, self._with_signals(materialize(days, "features")))
         return self.signals.read()
 
     def _merge_articles(self, arrived: DataFrame, text_model: TextModel) -> DataFrame:
@@ -136,10 +136,14 @@ class DailyCycle:
         files.write_text(self._spark, self._forest_pointer, name)
 
     def _with_signals(self, days: DataFrame) -> DataFrame:
-        """Add the saved forest's signal and its override, for the days after those that it learned from."""
+        """Add the saved forest's signal and its override, for the days after those that it learned from.
+
+        Only those days pass through the trees, so ``days`` is read twice.
+        """
         location = files.child(self._output, "forests", files.read_text(self._spark, self._forest_pointer))
         last_dates = self._spark.read.parquet(files.child(location, "trained_until"))
-        predicted = SignalModel.load(self._spark, location).predict(days.join(last_dates, "symbol", "left"))
+        dated = days.join(last_dates, "symbol", "left")
         is_new = ~(F.col("trade_date") <= F.col("trained_until")).eqNullSafe(True)
-        issued = {name: F.when(is_new, F.col(name)) for name in ("predicted_signal", "adjusted_signal")}
-        return signals.with_override(predicted, *self._thresholds).withColumns(issued).select(DAILY_SIGNALS.names)
+        predicted = SignalModel.load(self._spark, location).predict(dated.where(is_new))
+        issued = signals.with_override(predicted, *self._thresholds)
+        return issued.unionByName(dated.where(~is_new), allowMissingColumns=True).select(DAILY_SIGNALS.names)
