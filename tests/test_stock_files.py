@@ -124,3 +124,13 @@ def test_almost_tidy_label_counts_are_unreadable(spark, tmp_path, written):
     days = stock_files.read_joined_days(spark, str(joined_file(tmp_path / "joined.csv", distribution=written)), "ABC")
     with pytest.raises(PySparkException, match="label_distribution has the unreadable cell"):
         days.collect()
+
+
+def test_a_stock_costs_one_file_and_no_hidden_companion(spark, tmp_path):
+    days = stock_files.read_joined_days(spark, str(joined_file(tmp_path / "joined.csv")), "ABC")
+    for _ in range(2):
+        stock_files.write_joined_files(days, str(tmp_path / "stocks"))
+    assert [path.suffix for path in (tmp_path / "stocks" / "symbol=ABC").iterdir()] == [".csv"]
+    assert_same_rows(stock_files.read_joined_days(spark, str(tmp_path / "stocks")), days)
+    days.write.parquet(str(tmp_path / "table"))
+    assert list((tmp_path / "table").glob(".part-*.crc"))
