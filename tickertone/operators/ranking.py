@@ -39,32 +39,37 @@ def with_rank(rows: DataFrame, keys: Sequence[str], bands: Mapping[str, Column],
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, parts: int) -> DataFrame:
     """Each group's ``quantiles`` of a finite column: its ``ceil(k * n / parts)``-th smallest values, for k from 1.
 
-    Equal values are counted first, and then added up in bands a thousandth of their size wide, each by
-    a task of its own. Only the bands' totals meet in one place. ``rows`` is read twice.
+    Values are first counted in bands a thousandth of their size wide. That shows which bands hold a
+    quantile, fewer than ``parts`` per group, and only the distinct values in those are shuffled and
+    sorted. Those bands are broadcast, so the groups should be few. ``rows`` is read twice.
     """
-    keys, value, count = list(keys), F.col(column), F.col("count")
+    keys, value, count, before = list(keys), F.col(column), F.col("count"), F.col("_before")
     # The smallest double is 2 ** -1074, so the magnitude is positive and the sign keeps the order.
     magnitude = F.floor((F.log2(F.abs(value)) + 1075) * 1024)
     banded = rows.withColumn("_band", F.coalesce(F.signum(value) * magnitude, F.lit(0.0)))
-    offsets = (
+    cuts = F.transform(F.lit(list(range(1, parts))), lambda k: k * F.col("_total"))
+
+    def own_cuts(through: Column) -> Column:
+        return F.filter(cuts, lambda cut: ((through - count) * parts < cut) & (cut <= through * parts))
+
+    cut_bands = (
         banded.groupBy(*keys, "_band")
         .count()
-        .select(
-            *keys,
-            "_band",
-            (F.sum(count).over(Window.partitionBy(keys).orderBy("_band")) - count).alias("_before"),
-            F.sum(count).over(Window.partitionBy(keys)).alias("_total"),
+        .withColumns(
+            {
+                "_before": F.sum(count).over(Window.partitionBy(keys).orderBy("_band")) - count,
+                "_total": F.sum(count).over(Window.partitionBy(keys)),
+            }
         )
+        .where(F.size(own_cuts(before + count)) > 0)
+        .drop("count")
     )
-    through = F.col("_before") + F.col("_in_band")
-    cuts = F.transform(F.lit(list(range(1, parts))), lambda k: k * F.col("_total"))
-    own_cuts = F.filter(cuts, lambda cut: ((through - count) * parts < cut) & (cut <= through * parts))
     return (
-        banded.groupBy(*keys, "_band", value)
+        banded.join(F.broadcast(cut_bands), [*keys, "_band"])
+        .groupBy(*cut_bands.columns, value)
         .count()
         .withColumn("_in_band", F.sum(count).over(Window.partitionBy(*keys, "_band").orderBy(value)))
-        .join(offsets, [*keys, "_band"])
-        .select(*keys, value, F.explode(own_cuts))
+        .select(*keys, value, F.explode(own_cuts(before + F.col("_in_band"))))
         .groupBy(keys)
         .agg(F.sort_array(F.collect_list(value)).alias("quantiles"))
     )
