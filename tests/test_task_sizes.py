@@ -5,7 +5,7 @@ from unittest import mock
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day
-from tickertone.operators import indicators, labels, series
+from tickertone.operators import alignment, indicators, labels, series
 from tickertone.operators.bars import clean_bars
 from tickertone.session import spread_by_size
 from tickertone.sources.schemas import PRICE_COLUMNS
@@ -51,3 +51,12 @@ def test_rows_of_unknown_size_get_the_sessions_partitions(spark):
 
 def test_the_latest_bars_of_more_symbols_take_more_tasks_and_not_larger_ones(spark, tmp_path):
     assert_tasks_stay_small(spark, tmp_path, lambda bars: indicators.latest_indicators(clean_bars(bars)))
+
+
+def test_joining_news_to_more_symbols_takes_more_tasks_and_not_larger_ones(spark, tmp_path):
+    def with_news(bars):
+        news = bars.select("symbol", F.col("trade_date").alias("publish_date"), F.lit(5.0).alias("sentiment_score"))
+        return alignment.joined_days(alignment.align_days(indicators.with_indicators(bars), news))
+
+    with mock.patch.object(alignment, "_STORED_BYTES_PER_TASK", 320 << 10, create=True):
+        assert_tasks_stay_small(spark, tmp_path, with_news)
