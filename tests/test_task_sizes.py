@@ -2,9 +2,12 @@
 
 from unittest import mock
 
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day
+from tickertone.models import splits, symbol_forests
+from tickertone.models.forest import ForestSettings
 from tickertone.operators import alignment, indicators, labels, series
 from tickertone.operators.bars import clean_bars
 from tickertone.session import spread_by_size
@@ -60,3 +63,18 @@ def test_joining_news_to_more_symbols_takes_more_tasks_and_not_larger_ones(spark
 
     with mock.patch.object(alignment, "_STORED_BYTES_PER_TASK", 320 << 10, create=True):
         assert_tasks_stay_small(spark, tmp_path, with_news)
+
+
+def test_the_forests_of_more_symbols_take_more_tasks_and_not_larger_ones(spark, tmp_path):
+    def most_rows_in_a_task(symbols):
+        days = stored_bars(spark, tmp_path, symbols).withColumn("barrier_label", F.lit(1))
+        with (
+            mock.patch.object(symbol_forests, "_STORED_BYTES_PER_TASK", 160 << 10, create=True),
+            mock.patch.object(GroupedData, "applyInArrow", autospec=True, side_effect=GroupedData.applyInArrow) as grow,
+        ):
+            symbol_forests.per_symbol_signals(splits.chronological_split(days), ForestSettings(features=PRICE_COLUMNS))
+        dealt = grow.call_args.args[0]._df
+        return dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    symbols = 40 * spark.sparkContext.defaultParallelism
+    assert most_rows_in_a_task(6 * symbols) < 2 * most_rows_in_a_task(symbols)

@@ -14,7 +14,7 @@ from tickertone.models.features import feature_array
 from tickertone.models.forest import DEFAULT_FOREST, ForestSettings
 from tickertone.models.splits import is_train
 from tickertone.operators.series import BY_SYMBOL
-from tickertone.session import spread
+from tickertone.session import spread_by_size
 from tickertone.sources.schemas import BAR_KEY
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(trees)
 
 # A group holds as many of a symbol's trees as keep its trees times rows near this.
 _TREE_ROWS_PER_GROUP = 60_000
+# About 15,000 joined days in Parquet, before they are copied to their groups.
+_STORED_BYTES_PER_TASK = 1 << 20
 
 
 def per_symbol_signals(split: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
@@ -30,6 +32,7 @@ def per_symbol_signals(split: DataFrame, settings: ForestSettings = DEFAULT_FORE
     The unit of work is some trees of one symbol. A long history is copied to several groups, each
     growing part of the forest, and Spark adds up their votes. A tree's random draws depend only on
     the seed and its number, so results are independent of the grouping, other symbols and input order.
+    The groups are dealt to tasks by the size of the input, so more symbols take more tasks and not larger ones.
     """
     seed, width = settings.seed, len(settings.features)
     kept = [*BAR_KEY, "split_name", "barrier_label"]
@@ -62,7 +65,7 @@ def per_symbol_signals(split: DataFrame, settings: ForestSettings = DEFAULT_FORE
     totals = F.array([F.sum(name) for name in vote_columns])
     winner = (F.array_position(totals, F.array_max(totals)) - 1 + SELL).cast("int")
     return (
-        spread(work, *group_key)
+        spread_by_size(work, *group_key, bytes_per_task=_STORED_BYTES_PER_TASK)
         .groupBy(group_key)
         .applyInArrow(vote, result)
         .groupBy(kept)
